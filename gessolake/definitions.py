@@ -20,7 +20,11 @@ def definition_file(job: Callable) -> Path:
 
 def definition(job: Callable) -> str:
     """One statement over the stored tables that gives the function's result with its defaults."""
-    body = definition_file(job).read_text(encoding="utf-8")
+    return with_views(definition_file(job).read_text(encoding="utf-8"))
+
+
+def with_views(body: str) -> str:
+    """Complete a statement with the shared views that it uses."""
     views = [f"{name} AS (\n{text})" for name, text in _views_used(body).items()]
     return "WITH " + ",\n".join(views) + f"\nSELECT * FROM (\n{body})" if views else body
 

@@ -86,6 +86,7 @@ class ResumableLoad:
 
     def run(self, lines: DataFrame, max_files: int | None = None) -> None:
         """Load the files that the ledger lacks, or the first ``max_files`` of them by name."""
+        lines = lines.where(F.col("table_name").isin(*CATALOGUE))
         files = lines.select(*FILE_KEY).distinct().join(self.ledger(), FILE_KEY, "left_anti")
         if max_files is not None:
             files = files.orderBy(*FILE_KEY).limit(max_files)

@@ -17,13 +17,13 @@ from gessolake.sources.sinks import save_table
 
 
 def load_tables(
-    spark: SparkSession, source: str, target: str | None = None, *, file_format: str = "parquet"
+    spark: SparkSession, dataset: str, target: str | None = None, *, file_format: str = "parquet"
 ) -> DataFrame:
-    """Load the files under ``source`` into a new dataset of typed tables, and count its rows.
+    """Load a dataset of files in ``file_format`` into typed Parquet tables, and count their rows.
 
     Nothing is written unless every table is there with its required columns.
     """
-    files = Catalogue.from_files(spark, source, file_format).check()
+    files = Catalogue.from_files(spark, dataset, file_format).check()
     folder = files.output_folder(target, "loaded")
     writes = [partial(save_table, files.raw(name), table_path(folder, name)) for name in CATALOGUE]
     saved = zip(CATALOGUE, run_together(spark, writes), strict=True)

@@ -1,6 +1,6 @@
 """Naive Bayes for features that are too many for one process, such as artist ids."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gessolake.functions.columns import or_zero
@@ -42,8 +42,14 @@ def classify(examples: DataFrame, features: DataFrame) -> DataFrame:
     blocks = labels.groupBy("block").agg(
         F.sort_array(F.collect_list(F.struct("slot", "candidate")))["candidate"].alias("candidates")
     )
-    best = lookup(evidence, blocks, "block").select(
-        "id", F.array_max(F.array(*map(_scored, slots))).alias("best")
+    candidates = F.col("candidates")
+    scores = F.array(*[F.get(candidates, slot)["score"] + F.col(f"w{slot}") for slot in slots])
+    winner = F.element_at(candidates, F.array_position("scores", F.col("score")).cast("int"))
+    best = (
+        lookup(evidence, blocks, "block")
+        .select("id", candidates, scores.alias("scores"))
+        .withColumn("score", F.array_max("scores"))
+        .select("id", F.struct("score", winner["label"].alias("label")).alias("best"))
     )
     if n_labels > LABELS_PER_BLOCK:
         best = best.groupBy("id").agg(F.max("best").alias("best"))
@@ -66,9 +72,3 @@ def _numbered_labels(labelled: DataFrame) -> DataFrame:
             F.struct(F.log(share).alias("score"), "label").alias("candidate"),
         )
     )
-
-
-def _scored(slot: int) -> Column:
-    candidate = F.get("candidates", slot)
-    score = candidate["score"] + F.col(f"w{slot}")
-    return F.struct(score.alias("score"), candidate["label"].alias("label"))

@@ -37,8 +37,6 @@ def museum_segments(
 def _segments(profiles: DataFrame, k: int, attempts: int) -> DataFrame:
     by_use = profiles.groupBy("style").count().orderBy(F.desc("count"), "style")
     styles = [row["style"] for row in by_use.take(OWN_AXES)]
-    if not styles:
-        return profiles.select("museum_id", F.lit(0).alias("segment"))
     shares = [
         or_zero(F.sum(F.when(F.col("axis") == axis, F.col("n")))) / F.sum("n")
         for axis in range(len(styles) + 1)
@@ -48,7 +46,11 @@ def _segments(profiles: DataFrame, k: int, attempts: int) -> DataFrame:
         .groupBy("museum_id")
         .agg(F.array(*shares).alias("shares"))
         .sortWithinPartitions("museum_id")
-    ).select("museum_id", array_to_vector("shares").alias("features"))
+    )
+    k = len(points.select("shares").distinct().take(k))
+    if k < 2:
+        return points.select("museum_id", F.lit(0).alias("segment"))
+    points = points.select("museum_id", array_to_vector("shares").alias("features"))
     fits = [partial(KMeans(k=k, seed=seed).fit, points) for seed in range(attempts)]
     models = run_together(profiles.sparkSession, fits)
     tightest = min(models, key=lambda model: model.summary.trainingCost)

@@ -78,7 +78,7 @@ def extreme_rows(df: DataFrame, column: str, *, null_is_lowest: bool = False) ->
         df = df.where(value.isNotNull())
     ends = df.agg(F.struct(lowest.alias("low"), F.max(column).alias("high"))).scalar()
     flagged = df.withColumn("is_highest", value.eqNullSafe(ends["high"]))
-    return reusable(flagged.where(F.col("is_highest") | value.eqNullSafe(ends["low"])))
+    return materialise(flagged.where(F.col("is_highest") | value.eqNullSafe(ends["low"])))
 
 
 def extreme_rows_within(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Approximate answers from sketches: one pass over the stored rows, and next to no shuffle."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from gessolake.operators.skew import lookup
 from gessolake.plans.holdings import museum_countries
 from gessolake.sources.catalogue import Catalogue, Dataset
+from gessolake.sources.schemas import PRICE
 
 # 2^14 HyperLogLog registers have a standard error of 0.8%.
 REGISTER_BITS = 14
 
-# A quantile's place is off by at most the number of prices divided by this.
-QUANTILE_ACCURACY = 500
+# A KLL sketch of this size misplaces a quantile by about 0.1% of the prices.
+QUANTILE_SKETCH_SIZE = 1_000
 
 # With this many counters, a count is off by less than 0.03% of all rows.
 TRACKED_ARTISTS = 10_000
@@ -43,18 +45,24 @@ def approx_artists_per_country(spark: SparkSession, dataset: Dataset) -> DataFra
 def approx_price_quantiles(
     spark: SparkSession, dataset: Dataset, *, percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
-    """For each canvas size, asking prices that stand near the given percentiles."""
+    """For each canvas size, asking prices that stand near the given percentiles.
+
+    The sketch holds whole cents. ``percentile_approx`` would round large prices to doubles.
+    """
     offers = Catalogue.open(spark, dataset).raw("product_size").select("size_id", "sale_price")
-    fractions = [percent / 100 for percent in percents]
+    sketch = F.kll_sketch_agg_bigint((F.col("sale_price") * 100).cast("long"), QUANTILE_SKETCH_SIZE)
+    cents = F.kll_sketch_get_quantile_bigint(sketch, F.lit([percent / 100 for percent in percents]))
     return (
         offers.dropna()
         .groupBy("size_id")
-        .agg(
-            F.count("*").alias("n_prices"),
-            F.percentile_approx("sale_price", fractions, QUANTILE_ACCURACY).alias("prices"),
+        .agg(F.count("*").alias("n_prices"), cents.alias("cents"))
+        .select("size_id", "n_prices", F.posexplode("cents").alias("place", "cents"))
+        .select(
+            "size_id",
+            F.lit(list(percents))[F.col("place")].alias("pct"),
+            "n_prices",
+            (F.col("cents") * F.lit(Decimal("0.01"))).cast(PRICE).alias("price"),
         )
-        .select("size_id", "n_prices", F.posexplode("prices").alias("place", "price"))
-        .select("size_id", F.lit(list(percents))[F.col("place")].alias("pct"), "n_prices", "price")
     )
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gessolake.functions.offers import cost_flag
 from gessolake.operators.ranking import extreme_rows, extreme_rows_within, with_ranks
-from gessolake.operators.relations import distinct_ids
 from gessolake.operators.skew import lookup
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.workspace import reusable
@@ -62,9 +61,9 @@ def price_extremes_ranked(spark: SparkSession, dataset: Dataset) -> DataFrame:
 def _extreme_offers(tables: Catalogue, null_is_lowest: bool) -> DataFrame:
     offers = tables.clean("product_size").select(*PRICED_OFFER)
     offers = extreme_rows(offers, "sale_price", null_is_lowest=null_is_lowest)
-    # When the offers are few, Spark moves this semi join below the cleaning of the works.
-    works = tables.clean("artwork").join(distinct_ids(offers, "work_id"), "work_id", "left_semi")
-    works = works.select("work_id", F.col("name").alias("painting_name"), "artist_id", "museum_id")
+    works = tables.clean_works_of(offers).select(
+        "work_id", F.col("name").alias("painting_name"), "artist_id", "museum_id"
+    )
     details = {
         "size_id": tables.raw("canvas_size").select("size_id", "label"),
         "artist_id": tables.raw("artist").select("artist_id", "full_name"),

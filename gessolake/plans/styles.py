@@ -8,7 +8,7 @@ from gessolake.operators.relations import having_match
 from gessolake.operators.skew import lookup
 from gessolake.plans.holdings import count_per_museum_row, count_works
 from gessolake.sources.catalogue import Catalogue, Dataset
-from gessolake.workspace import reusable
+from gessolake.workspace import materialise, reusable
 
 
 def works_per_style(spark: SparkSession, dataset: Dataset) -> DataFrame:
@@ -53,7 +53,7 @@ def top_style_pair(spark: SparkSession, dataset: Dataset) -> DataFrame:
     The result is empty when another style has the largest holding; see ``top_style_museum``.
     """
     tables = Catalogue.open(spark, dataset)
-    holdings = reusable(style_holdings(spark, tables).where(F.col("style").isNotNull()))
+    holdings = materialise(style_holdings(spark, tables).where(F.col("style").isNotNull()))
     commonest = top_k(_style_totals(holdings), "total", 1, tie_break=["style"]).select("style")
     largest = top_with_ties(holdings.where(F.col("museum_id").isNotNull()), "no_of_paintings")
     winners = largest.where(F.col("style") == commonest.scalar())
@@ -67,7 +67,7 @@ def top_style_museum(spark: SparkSession, dataset: Dataset) -> DataFrame:
     Works without a style compete as one, so the result is empty if they alone are the most.
     """
     tables = Catalogue.open(spark, dataset)
-    holdings = reusable(style_holdings(spark, tables))
+    holdings = materialise(style_holdings(spark, tables))
     commonest = top_with_ties(_style_totals(holdings), "total")
     contenders = count_per_museum_row(tables, having_match(holdings, commonest, "style"), "name")
     return top_with_ties(contenders, "no_of_paintings").select(

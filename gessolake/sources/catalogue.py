@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gessolake.operators.duplicates import dedupe, drop_nth_duplicate
+from gessolake.operators.relations import having_match
 from gessolake.operators.skew import cluster_unless_hot
 from gessolake.session import run_together
 from gessolake.sources import paths
 from gessolake.sources.files import read_files
 from gessolake.sources.schemas import CATALOGUE, FEEDS, KEYS, conform, schema_of
 from gessolake.sources.sinks import Versions
-from gessolake.workspace import new_folder
+from gessolake.workspace import is_small, new_folder
 
 DEDUPED_TABLES = ["artwork", "product_size", "work_subject", "image_link"]
 INVALID_HOURS_COPY = 2
@@ -97,6 +98,12 @@ class Catalogue:
             rows = cluster_unless_hot(rows, ["work_id"])
         return dedupe(rows, KEYS[table]) if table in DEDUPED_TABLES else rows
 
+    def clean_works_of(self, rows: DataFrame) -> DataFrame:
+        """Clean works, among them all that ``rows`` names. If those are few, no other is cleaned."""
+        if self.is_clean or not is_small(rows):
+            return self.clean("artwork")
+        return dedupe(having_match(self.raw("artwork"), rows, "work_id"), KEYS["artwork"])
+
     def check(self) -> Catalogue:
         """Open all eight catalogue tables, failing unless each has its required columns."""
         run_together(self.spark, [partial(self.raw, table) for table in CATALOGUE])
@@ -120,7 +127,8 @@ class Catalogue:
             source = paths.qualified(self.spark, self.folder)
             wanted = paths.qualified(self.spark, target)
             tables = tuple(f"{paths.table_path(source, table)}/" for table in CATALOGUE | FEEDS)
-            if wanted == source or f"{wanted}/".startswith(tables):
+            is_source = source in (wanted, Versions(self.spark, wanted).latest())
+            if is_source or f"{wanted}/".startswith(tables):
                 raise ValueError(f"target {target} would write into the source dataset")
         return target
 

@@ -4,6 +4,7 @@ A line is ``malformed`` if its quoting or its number of fields is wrong, and a `
 id or a price in it is not a plainly written number that fits its column. Nothing is trimmed.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -24,31 +25,36 @@ ORIGIN = ["line_id", "table_name", "file_name", "line_no"]
 
 def judge_lines(lines: DataFrame, tables: Iterable[str] = CATALOGUE) -> DataFrame:
     """The lines meant for ``tables``, with their ``status`` and their fields as text columns."""
-    tables = list(tables)
-    widest = max(len(CATALOGUE[table]) for table in tables)
-    status = F.when(F.col("line_no") == 1, HEADER)
-    for table in tables:
-        status = status.when(F.col("table_name") == table, _verdict(table))
+    widths = {table: len(CATALOGUE[table]) for table in tables}
+    width = F.map_from_arrays(F.lit(list(widths)), F.lit(list(widths.values())))[F.col("table_name")]
+    status = (
+        F.when(F.col("line_no") == 1, HEADER)
+        .when(~F.array_size("fields").eqNullSafe(width), MALFORMED)
+        .when(_has_bad_value(widths), BAD_VALUE)
+        .otherwise(LOADED)
+    )
+    texts = {f"field_{no}": unquote(F.get("fields", no)) for no in range(max(widths.values()))}
     return (
-        lines.where(F.col("table_name").isin(tables))
+        lines.where(F.col("table_name").isin(*widths))
         .select(*ORIGIN, "line_text", split_fields(F.col("line_text")).alias("fields"))
-        .withColumns({f"field_{no}": unquote(F.get("fields", no)) for no in range(widest)})
+        .withColumns(texts)
         .withColumn("status", status)
         .drop("fields")
     )
 
 
-def _verdict(table: str) -> Column:
-    unreadable = [
-        F.col(f"field_{no}").isNotNull() & read_value(F.col(f"field_{no}"), field.dataType).isNull()
-        for no, field in enumerate(CATALOGUE[table])
-        if field.dataType != TEXT
+def _has_bad_value(tables: Iterable[str]) -> Column:
+    """One test for each position and type of number, shared by the tables that have it there."""
+    sharing = defaultdict(list)
+    for table in tables:
+        for no, field in enumerate(CATALOGUE[table]):
+            if field.dataType != TEXT:
+                sharing[f"field_{no}", field.dataType].append(table)
+    tests = [
+        F.col("table_name").isin(names) & F.isnotnull(text) & read_value(F.col(text), kind).isNull()
+        for (text, kind), names in sharing.items()
     ]
-    return (
-        F.when(~F.array_size("fields").eqNullSafe(len(CATALOGUE[table])), MALFORMED)
-        .when(reduce(or_, unreadable), BAD_VALUE)
-        .otherwise(LOADED)
-    )
+    return reduce(or_, tests)
 
 
 def is_rejected() -> Column:

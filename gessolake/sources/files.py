@@ -3,10 +3,13 @@
 Every value survives a round trip, except that CSV gives empty text back as null.
 """
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from gessolake.sources.paths import first_file
 from gessolake.sources.schemas import TEXT, conform, require_columns, schema_of
 
 # Quotes are doubled, backslashes are ordinary characters, and spaces belong to the value.
@@ -36,7 +39,15 @@ def read_files(spark: SparkSession, table: str, path: str, file_format: str) ->
         return conform(table, _read_csv(spark, table, path))
     if file_format == "json":
         return _read_json(spark, table, path)
-    return conform(table, spark.read.format(file_format).load(path))
+    witness = first_file(spark, path)
+    schema = _stored_schema(spark, path, file_format, witness) if witness else None
+    return conform(table, spark.read.load(path, file_format, schema))
+
+
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str, file_format: str, witness: tuple) -> StructType:
+    """Reading a file's schema takes a Spark job, so it is kept for as long as ``witness`` holds."""
+    return spark.read.load(path, file_format).schema
 
 
 def _read_csv(spark: SparkSession, table: str, path: str) -> DataFrame:

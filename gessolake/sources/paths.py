@@ -25,6 +25,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def first_file(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    """Name, length and time of change of the first data file at or directly under a path."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if not name.startswith(("_", ".")):
+            return (name, entry.getLen(), entry.getModificationTime()) if entry.isFile() else None
+    return None
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Its appearance is atomic, on object stores too."""
     file_system, location = _locate(spark, path)

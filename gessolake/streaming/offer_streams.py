@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gessolake.functions.offers import is_deep_discount, is_marked_up, is_upsert
-from gessolake.operators.relations import distinct_ids
 from gessolake.operators.skew import lookup
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.sources.changes import (
@@ -16,7 +15,7 @@ from gessolake.sources.changes import (
     usable_changes,
 )
 from gessolake.sources.deliveries import judge_lines, line_outcomes, loaded_rows, rejected_lines
-from gessolake.sources.schemas import CATALOGUE, FEEDS
+from gessolake.sources.schemas import CATALOGUE, FEEDS, ID, TEXT, columns
 from gessolake.sources.sinks import Versions
 from gessolake.streaming.keyed_table import KeyedTable
 from gessolake.streaming.runner import (
@@ -105,16 +104,14 @@ def stream_discount_alerts(
         .where(is_usable() & is_upsert() & is_deep_discount(ratio))
         .select("change_id", *OFFER_COLUMNS, "changed_at")
     )
-    works = tables.clean("artwork").select(
-        "work_id", F.col("name").alias("painting_name"), "museum_id"
-    )
-    alerts = Versions(spark, f"{folder}/alerts", StructType([*discounts.schema, *works.schema[1:]]))
+    details = columns(painting_name=TEXT, museum_id=ID)
+    alerts = Versions(spark, f"{folder}/alerts", StructType([*discounts.schema, *details]))
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         new = materialise(batch)
-        # For a small batch, Spark moves this semi join below the cleaning of the works.
-        concerned = works.join(distinct_ids(new, "work_id"), "work_id", "left_semi")
-        save_batch(alerts, lookup(new, concerned, "work_id", "left"), batch_id)
+        works = tables.clean_works_of(new).withColumnRenamed("name", "painting_name")
+        described = lookup(new, works.select("work_id", *details.names), "work_id", "left")
+        save_batch(alerts, described, batch_id)
 
     follow(first_arrivals(discounts), alert, folder, pace)
     return alerts.read_all()
