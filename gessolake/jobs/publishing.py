@@ -1,11 +1,14 @@
-"""Tables for people outside the data team: the wide offer catalogue and the price list."""
+"""Tables for others to use: the wide offer catalogue, the price list and a database."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gessolake.operators.duplicates import dedupe
+from gessolake.jobs.reports import count_report
 from gessolake.operators.skew import lookup
 from gessolake.operators.windows import number_rows
+from gessolake.session import run_together, shuffle_partitions
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.sources.schemas import CATALOGUE, KEYS, OFFER_KEY
 from gessolake.sources.sinks import Versions, save_table
@@ -28,7 +31,7 @@ def publish_offer_catalogue(
 
     def details(table: str, **renamed: str) -> DataFrame:
         picked = [F.col(column).alias(name) for name, column in renamed.items()]
-        return dedupe(tables.raw(table), KEYS[table]).select(*KEYS[table], *picked)
+        return tables.directory(table).select(*KEYS[table], *picked)
 
     works = tables.clean("artwork").select(
         "work_id", F.col("name").alias("painting_name"), "style", "artist_id", "museum_id"
@@ -58,3 +61,27 @@ def sorted_price_list(
     price_list = numbered.select("list_position", *OFFER_COLUMNS)
     save_table(price_list, folder)
     return price_list
+
+
+def publish_database(
+    spark: SparkSession, dataset: Dataset, *, database: str, buckets: int | None = None
+) -> DataFrame:
+    """Create the eight clean tables in a database of the session's catalog, and count their rows.
+
+    Works, offers, tags and images are bucketed by work id, so joins among them need no shuffle.
+    Open the result with ``Catalogue.from_database(spark, database, is_clean=True)``.
+    """
+    tables = Catalogue.open(spark, dataset).check()
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+
+    def create(table: str) -> dict[str, DataFrame]:
+        rows = tables.clean(table)
+        writer = rows.write
+        if "work_id" in KEYS[table]:
+            count = buckets or shuffle_partitions(spark)
+            writer = rows.repartition(count, "work_id").write.bucketBy(count, "work_id")
+        writer.format("parquet").saveAsTable(f"{database}.{table}")
+        return {"n_rows": spark.table(f"{database}.{table}")}
+
+    created = run_together(spark, [partial(create, table) for table in CATALOGUE])
+    return count_report(spark, dict(zip(CATALOGUE, created, strict=True)))

@@ -35,8 +35,9 @@ def count_per_museum_row(tables: Catalogue, counts: DataFrame, detail: str) -> D
 
     A museum row that comes twice would double its works in that join, so it doubles the count.
     """
-    copies = tables.raw("museum").groupBy("museum_id", detail).agg(F.count("*").alias("copies"))
-    paired = counts.join(copies, "museum_id")
+    museums = tables.raw("museum")
+    copies = museums.groupBy("museum_id", detail).agg(F.count("*").alias("copies"))
+    paired = lookup(copies, counts, "museum_id", profile=museums)
     return paired.withColumn("no_of_paintings", F.col("no_of_paintings") * F.col("copies"))
 
 

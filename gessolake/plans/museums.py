@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gessolake.functions.clock import count_weekdays
 from gessolake.functions.columns import or_zero
-from gessolake.operators.duplicates import dedupe
 from gessolake.operators.ranking import top_k, top_with_ties, with_ranks
 from gessolake.operators.relations import certainly_absent, distinct_ids, lacking_match
 from gessolake.operators.skew import lookup
@@ -28,8 +27,7 @@ def certainly_empty_museums(spark: SparkSession, dataset: Dataset) -> DataFrame:
 
 def museum_directory(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """One row per non-null museum id, for joins in which a repeated row must not count twice."""
-    museums = Catalogue.open(spark, dataset).raw("museum")
-    return dedupe(museums.where(F.col("museum_id").isNotNull()), ["museum_id"])
+    return Catalogue.open(spark, dataset).directory("museum")
 
 
 def top_museums(spark: SparkSession, dataset: Dataset, *, k: int = 5) -> DataFrame:

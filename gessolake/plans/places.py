@@ -13,7 +13,6 @@ from gessolake.operators.relations import having_match
 from gessolake.operators.similarity import count_together
 from gessolake.operators.skew import lookup
 from gessolake.plans.holdings import count_per_museum_row, museum_sizes, works_in_countries
-from gessolake.plans.museums import museum_directory
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.workspace import reusable
 
@@ -120,7 +119,7 @@ def works_by_place(spark: SparkSession, dataset: Dataset) -> DataFrame:
     ``place_level`` tells a subtotal from a place that is missing.
     """
     tables = Catalogue.open(spark, dataset)
-    museums = museum_directory(spark, tables).select("museum_id", *PLACE)
+    museums = tables.directory("museum").select("museum_id", *PLACE)
     sized = museums.join(museum_sizes(tables, "n_works"), "museum_id", "left")
     # A rollup of no rows has no total, so add one row that counts for nothing.
     blank = spark.range(0, 1, 1, 1).toDF("n_works")

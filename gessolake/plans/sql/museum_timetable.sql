@@ -1 +1 @@
-SELECT h.*, name, city FROM clean_museum_hours h JOIN museum USING (museum_id)
+SELECT h.*, name, city FROM clean_museum_hours h JOIN single_museums USING (museum_id)

@@ -1,2 +1,2 @@
 SELECT work_id, w.name AS title, full_name, m.name AS museum_name, city
-FROM clean_artwork w JOIN artist USING (artist_id) JOIN museum m USING (museum_id)
+FROM clean_artwork w JOIN single_artists USING (artist_id) JOIN single_museums m USING (museum_id)

@@ -71,9 +71,11 @@ class Catalogue:
         return cls(spark, frames.__getitem__, is_clean=is_clean)
 
     @classmethod
-    def from_database(cls, spark: SparkSession, database: str) -> Catalogue:
+    def from_database(
+        cls, spark: SparkSession, database: str, *, is_clean: bool = False
+    ) -> Catalogue:
         """Use the tables of a database in the session's catalog."""
-        return cls(spark, lambda table: spark.table(f"{database}.{table}"))
+        return cls(spark, lambda table: spark.table(f"{database}.{table}"), is_clean=is_clean)
 
     def raw(self, table: str) -> DataFrame:
         """All rows and columns of a table as stored."""
@@ -98,6 +100,10 @@ class Catalogue:
             rows = cluster_unless_hot(rows, ["work_id"])
         return dedupe(rows, KEYS[table]) if table in DEDUPED_TABLES else rows
 
+    def directory(self, table: str) -> DataFrame:
+        """A table with one row per non-null key, for joins that must not multiply rows."""
+        return dedupe(self.raw(table).dropna(subset=KEYS[table]), KEYS[table])
+
     def clean_works_of(self, rows: DataFrame) -> DataFrame:
         """Clean works, among them all that ``rows`` names. If those are few, no other is cleaned."""
         if self.is_clean or not is_small(rows):

@@ -31,7 +31,7 @@ def read_folders(spark: SparkSession, folders: list[str], schema: StructType | N
     if schema is None:
         raise FileNotFoundError("the table has no finished version")
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).select(*nulls).where(F.lit(False))
 
 
 class Versions:

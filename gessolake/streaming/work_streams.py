@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gessolake.operators.duplicates import dedupe
 from gessolake.operators.ranking import top_with_ties
-from gessolake.operators.relations import stack
+from gessolake.operators.relations import having_match, stack
 from gessolake.operators.skew import balanced_join
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.sources.schemas import CATALOGUE, COUNT, ID, TEXT, columns
@@ -88,8 +88,8 @@ def stream_match_images(
     """Append to ``matches`` each combination of a work's titles and image urls, once both are in.
 
     A partner may come any time later. Spark's join of two streams would hold all rows of a hot work
-    in one task for good. So the distinct rows of both streams are saved as ``seen``, and each batch
-    joins what is new to what is there, with hot works spread out.
+    in one task for good. So the distinct rows of both streams are saved as ``seen`` instead. A batch
+    fetches the rows of its own works from there, and joins them with hot works spread out.
     """
     tables = Catalogue.open(spark, dataset)
     folder = tables.output_folder(target, "matches")
@@ -107,11 +107,15 @@ def stream_match_images(
         return rows.where(is_image).drop("name")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        save_batch(seen, batch, batch_id)
-        old, new = seen.read_all(before=batch_id), seen.read_latest()
-        with_new_image = balanced_join(titles(seen.read_all()), images(new), "work_id")
+        old = seen.read_all(before=batch_id)
+        if batch_id > 0:
+            batch = materialise(batch)
+            old = materialise(having_match(old, batch, "work_id"))
+        save_batch(seen, batch.distinct().subtract(old), batch_id)
+        new = seen.read_latest()
+        with_new_image = balanced_join(titles(old.union(new)), images(new), "work_id")
         with_old_image = balanced_join(images(old), titles(new), "work_id")
         save_batch(matches, with_new_image.unionByName(with_old_image), batch_id)
 
-    follow(first_arrivals(arrivals), match, folder, pace)
+    follow(arrivals, match, folder, pace)
     return matches.read_all()

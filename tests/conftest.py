@@ -2,10 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from gessolake import build_session
 from gessolake.operators.skew import MIN_ROWS_SETTING
 from tests.odd_catalogue import odd_tables
+from tests.plan_rules import scalable
 from tests.support import CASES, write_dataset
 
 
@@ -24,6 +26,16 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def every_saved_step_scales():
+    """Hold whatever any test writes or checkpoints, intermediate steps too, to the plan rules."""
+    write, checkpoint = DataFrame.write.fget, DataFrame.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(lambda df: write(scalable(df))))
+        patch.setattr(DataFrame, "checkpoint", lambda df: checkpoint(scalable(df)))
+        yield
+
+
 @pytest.fixture(scope="session")
 def large_scale(spark):
     """A session that treats every table as large: nothing is small, and any key can be hot."""

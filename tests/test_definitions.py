@@ -6,13 +6,14 @@ import pytest
 
 from gessolake.commands import commands
 from gessolake.definitions import SHARED_VIEWS, definition, definition_file
+from tests.plan_rules import scalable
 from tests.support import CASES, assert_same_table, run_sql
 
 DEFINED = {name: job for name, job in commands().items() if definition_file(job).exists()}
 
 
 def both_results(job, spark, dataset):
-    return job(spark, dataset).toArrow(), run_sql(dataset, definition(job))
+    return scalable(job(spark, dataset)).toArrow(), run_sql(dataset, definition(job))
 
 
 @pytest.fixture(scope="module")
