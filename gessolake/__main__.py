@@ -10,6 +10,7 @@ from gessolake.commands import commands
 from gessolake.session import build_session
 from gessolake.sources.catalogue import Catalogue
 from gessolake.sources.sinks import save_table
+from gessolake.streaming.runner import Pace
 
 
 def option(text: str) -> tuple[str, object]:
@@ -33,6 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("dataset", help="the folder that holds the tables")
     run.add_argument("--target", help="where a job saves its tables, or a question its answer")
     run.add_argument("--option", type=option, action="append", default=[], metavar="NAME=VALUE")
+    run.add_argument("--every", metavar="INTERVAL", help="keep a stream running: '1 minute'")
     run.add_argument("--show", type=int, default=20, metavar="ROWS")
     run.add_argument("--master", help="the Spark master, unless spark-submit names it")
     return parser
@@ -53,6 +55,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     signature = inspect.signature(command)
     if request.target and "target" in signature.parameters:
         options["target"] = request.target
+    if request.every:
+        options["pace"] = Pace(every=request.every)
     try:
         signature.bind(None, request.dataset, **options)
     except TypeError as problem:

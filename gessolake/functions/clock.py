@@ -37,7 +37,7 @@ def clock_minutes(text: Column, strict: bool = False) -> Column:
 
 
 def minutes_between(start: Column, end: Column, wrap: bool = False) -> Column:
-    """Signed minutes from one time of day to another; ``wrap`` puts an earlier end on the next day."""
+    """Signed minutes between two times of day; ``wrap`` puts an earlier end on the next day."""
     return F.pmod(end - start, F.lit(MINUTES_PER_DAY)) if wrap else end - start
 
 

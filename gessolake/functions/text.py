@@ -40,6 +40,6 @@ def compose_accents(text: Column) -> Column:
 
 
 def sorted_list(text: Column | str, separator: str = ", ") -> Column:
-    """Aggregate a group's distinct non-null texts into one ascending list; null if there is none."""
+    """Aggregate a group's distinct non-null texts into an ascending list; null if there is none."""
     members = F.collect_set(text)
     return F.when(F.size(members) > 0, F.array_join(F.sort_array(members), separator))

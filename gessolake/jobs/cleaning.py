@@ -42,7 +42,7 @@ def clean_catalogue(spark: SparkSession, dataset: Dataset, target: str | None =
         table: {"n_raw": tables.raw(table), "n_clean": clean}
         for table, clean in zip(CATALOGUE, saved, strict=True)
     }
-    return count_report(spark, counted).withColumn("n_removed", F.col("n_raw") - F.col("n_clean"))
+    return count_report(counted).withColumn("n_removed", F.col("n_raw") - F.col("n_clean"))
 
 
 def dedupe_work(spark: SparkSession, dataset: Dataset, target: str | None = None) -> DataFrame:
@@ -146,7 +146,7 @@ def purge_orphan_rows(
             }
 
     saved = run_together(spark, [partial(purge, table) for table in DEPENDENT_TABLES])
-    return count_report(spark, dict(zip(DEPENDENT_TABLES, saved, strict=True)))
+    return count_report(dict(zip(DEPENDENT_TABLES, saved, strict=True)))
 
 
 def _with_broken_links(tables: Catalogue, table: str) -> DataFrame:

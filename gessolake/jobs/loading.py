@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gessolake.functions.columns import or_zero
-from gessolake.jobs.reports import name_rows
-from gessolake.operators.relations import stack
+from gessolake.operators.relations import stack, with_every
 from gessolake.operators.skew import lookup
 from gessolake.session import run_together
 from gessolake.sources.catalogue import Catalogue, Dataset
@@ -51,13 +50,15 @@ def load_catalogue(spark: SparkSession, dataset: Dataset, target: str | None = N
             F.lit(table).alias("table_name"), F.lit(LOADED).alias("reason"), nulls.alias("nulls")
         )
 
-    lines = [F.count_if(F.col("reason") == s).alias(f"n_{s}") for s in (LOADED, MALFORMED, BAD_VALUE)]
+    lines = stack([*map(outcomes, CATALOGUE), saved[QUARANTINE].select("table_name", "reason")])
+    counts = [
+        F.count_if(F.col("reason") == status).alias(f"n_{status}")
+        for status in (LOADED, MALFORMED, BAD_VALUE)
+    ]
     return (
-        stack(map(outcomes, CATALOGUE))
-        .unionByName(saved[QUARANTINE].select("table_name", "reason"), allowMissingColumns=True)
-        .unionByName(name_rows(spark, CATALOGUE, "table_name"), allowMissingColumns=True)
+        with_every(lines, "table_name", CATALOGUE)
         .groupBy("table_name")
-        .agg(*lines, or_zero(F.sum("nulls")).alias("n_null_fields"))
+        .agg(*counts, or_zero(F.sum("nulls")).alias("n_null_fields"))
     )
 
 

@@ -14,7 +14,7 @@ from gessolake.operators.duplicates import dedupe
 from gessolake.session import run_together
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.sources.changes import latest_changes, unusable_changes, usable_changes
-from gessolake.sources.deliveries import LOADED, judge_lines, loaded_rows, rejected_lines
+from gessolake.sources.deliveries import judge_lines, loaded_rows, rejected_lines, requiring
 from gessolake.sources.paths import table_path
 from gessolake.sources.schemas import CATALOGUE, OFFER_KEY
 from gessolake.sources.sinks import Versions, save_table
@@ -32,9 +32,7 @@ def upsert_imported_works(
     tables = Catalogue.open(spark, dataset)
     versions = Versions(spark, tables.output_folder(target, "works"))
     judged = judge_lines(tables.raw("import_line"), ["artwork"])
-    lacks_id = (F.col("status") == LOADED) & F.col("field_0").isNull()
-    status = F.when(lacks_id, "missing_work_id").otherwise(F.col("status"))
-    with cached(judged.withColumn("status", status)) as judged:
+    with cached(requiring(judged, "artwork", "work_id")) as judged:
         latest = dedupe(loaded_rows(judged, "artwork"), ["work_id"], ["line_id"], keep_last=True)
         merged = upsert_works(tables.clean("artwork"), latest)
         return _save_version(versions, "artwork", merged, rejected_lines(judged))

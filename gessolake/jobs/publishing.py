@@ -10,10 +10,9 @@ from gessolake.operators.skew import lookup
 from gessolake.operators.windows import number_rows
 from gessolake.session import run_together, shuffle_partitions
 from gessolake.sources.catalogue import Catalogue, Dataset
-from gessolake.sources.schemas import CATALOGUE, KEYS, OFFER_KEY
+from gessolake.sources.schemas import CATALOGUE, KEYS, OFFER_COLUMNS, OFFER_KEY
 from gessolake.sources.sinks import Versions, save_table
 
-OFFER_COLUMNS = CATALOGUE["product_size"].names
 WORK_DETAILS = ["painting_name", "style", "artist_name", "museum_name", "country"]
 
 
@@ -84,4 +83,4 @@ def publish_database(
         return {"n_rows": spark.table(f"{database}.{table}")}
 
     created = run_together(spark, [partial(create, table) for table in CATALOGUE])
-    return count_report(spark, dict(zip(CATALOGUE, created, strict=True)))
+    return count_report(dict(zip(CATALOGUE, created, strict=True)))

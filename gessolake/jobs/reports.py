@@ -1,20 +1,15 @@
 """Row-count reports on what a job has saved."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gessolake.operators.relations import stack
-
-
-def name_rows(spark: SparkSession, names: Iterable[str], column: str) -> DataFrame:
-    """One row per name. Stacked onto the counted rows, it keeps empty tables in a report."""
-    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(names))).alias(column))
+from gessolake.operators.relations import stack, with_every
 
 
 def count_report(
-    spark: SparkSession, frames: Mapping[str, Mapping[str, DataFrame]], key: str = "table_name"
+    frames: Mapping[str, Mapping[str, DataFrame]], key: str = "table_name"
 ) -> DataFrame:
     """Count all of ``frames[name][heading]`` in one stage: a row per name, a column per heading."""
     headings = list(next(iter(frames.values())))
@@ -24,5 +19,4 @@ def count_report(
         for heading, df in counted.items()
     )
     counts = [F.count_if(F.col("heading") == no).alias(name) for no, name in enumerate(headings)]
-    every_name = name_rows(spark, frames, key)
-    return tally.unionByName(every_name, allowMissingColumns=True).groupBy(key).agg(*counts)
+    return with_every(tally, key, frames).groupBy(key).agg(*counts)

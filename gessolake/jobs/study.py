@@ -1,4 +1,4 @@
-"""The whole catalogue study: questions on the stored tables, cleaning, questions on clean tables."""
+"""The whole catalogue study: questions on stored tables, cleaning, questions on clean tables."""
 
 from collections.abc import Callable
 from functools import partial
@@ -100,7 +100,7 @@ def run_catalogue_study(
     name = F.col("answer")
     stage = F.when(name.isin(*on_raw), "raw").when(name.isin(*cleaning), "cleaning")
     counted = {answered: {"n_rows": rows} for answered, rows in answers.items()}
-    return count_report(spark, counted, key="answer").select(
+    return count_report(counted, key="answer").select(
         name, stage.otherwise("clean").alias("stage"), "n_rows"
     )
 

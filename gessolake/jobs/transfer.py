@@ -27,7 +27,7 @@ def load_tables(
     folder = files.output_folder(target, "loaded")
     writes = [partial(save_table, files.raw(name), table_path(folder, name)) for name in CATALOGUE]
     saved = zip(CATALOGUE, run_together(spark, writes), strict=True)
-    return count_report(spark, {table: {"n_rows": rows} for table, rows in saved})
+    return count_report({table: {"n_rows": rows} for table, rows in saved})
 
 
 def export_tables(
@@ -41,4 +41,4 @@ def export_tables(
         write_files(tables.raw(table), table_path(folder, table, file_format), file_format)
 
     run_together(spark, [partial(export, table) for table in CATALOGUE])
-    return count_report(spark, {table: {"n_rows": tables.raw(table)} for table in CATALOGUE})
+    return count_report({table: {"n_rows": tables.raw(table)} for table in CATALOGUE})

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gessolake.operators.relations import stack
 from gessolake.operators.similarity import similar_sets
 from gessolake.operators.skew import lookup
 from gessolake.operators.windows import number_rows
@@ -42,8 +43,7 @@ def recommend_artists_to_museums(
     telling = lookup(shown, chart.where(F.col("museums") > too_many), "artist_id", "left_anti")
     pairs = similar_sets(materialise(telling.toDF("owner", "item")), min_similarity, MIN_ARTISTS)
     candidates = materialise(
-        _peer_votes(shown, materialise(pairs))
-        .unionByName(_most_popular_unshown(shown, chart, k), allowMissingColumns=True)
+        stack([_peer_votes(shown, materialise(pairs)), _most_popular_unshown(shown, chart, k)])
         .groupBy(*HOLDING)
         .agg(F.count("similarity").alias("n_peers"), F.sum("similarity").alias("votes"))
         .join(shown, HOLDING, "left_anti")

@@ -1,7 +1,5 @@
 """Grouping museums by the mix of styles on their walls."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +8,6 @@ from pyspark.sql import functions as F
 from gessolake.functions.columns import or_zero
 from gessolake.operators.skew import lookup
 from gessolake.plans.holdings import count_works
-from gessolake.session import run_together
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.workspace import materialise, reusable
 
@@ -19,22 +16,22 @@ OWN_AXES = 127
 
 
 def museum_segments(
-    spark: SparkSession, dataset: Dataset, *, k: int = 6, min_works: int = 5, attempts: int = 3
+    spark: SparkSession, dataset: Dataset, *, k: int = 6, min_works: int = 5, seed: int = 0
 ) -> DataFrame:
     """Divide the museums with ``min_works`` styled works or more into ``k`` segments by k-means.
 
     A museum's profile is each style's share of its clean works, and ``distance`` is how far that
-    lies from the mean profile of its segment. The tightest of several ``attempts`` is kept.
+    lies from the mean profile of its segment.
     """
     counts = reusable(count_works(Catalogue.open(spark, dataset), "museum_id", "style", name="n"))
     counts = counts.dropna()
     sizes = counts.groupBy("museum_id").agg(F.sum("n").alias("n_works"))
     profiles = materialise(lookup(counts, sizes.where(F.col("n_works") >= min_works), "museum_id"))
-    segments = _segments(profiles, k, attempts)
+    segments = _segments(profiles, k, seed)
     return _distances(materialise(lookup(profiles, segments, "museum_id")))
 
 
-def _segments(profiles: DataFrame, k: int, attempts: int) -> DataFrame:
+def _segments(profiles: DataFrame, k: int, seed: int) -> DataFrame:
     by_use = profiles.groupBy("style").count().orderBy(F.desc("count"), "style")
     styles = [row["style"] for row in by_use.take(OWN_AXES)]
     shares = [
@@ -51,10 +48,8 @@ def _segments(profiles: DataFrame, k: int, attempts: int) -> DataFrame:
     if k < 2:
         return points.select("museum_id", F.lit(0).alias("segment"))
     points = points.select("museum_id", array_to_vector("shares").alias("features"))
-    fits = [partial(KMeans(k=k, seed=seed).fit, points) for seed in range(attempts)]
-    models = run_together(profiles.sparkSession, fits)
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).select("museum_id", F.col("prediction").alias("segment"))
+    model = KMeans(k=k, seed=seed, predictionCol="segment").fit(points)
+    return model.transform(points).select("museum_id", "segment")
 
 
 def _distances(profiles: DataFrame) -> DataFrame:

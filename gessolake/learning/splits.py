@@ -7,7 +7,7 @@ HOLD_OUT_EVERY = 5
 
 
 def split(is_labelled: Column, otherwise: str = "unlabelled") -> Column:
-    """``test`` for a labelled work whose id is divisible by five, ``train`` for the other labelled."""
+    """A labelled work is for ``test`` if its id is divisible by five, and else for ``train``."""
     is_held_out = F.col("work_id") % HOLD_OUT_EVERY == 0
     return F.when(is_labelled, F.when(is_held_out, "test").otherwise("train")).otherwise(otherwise)
 

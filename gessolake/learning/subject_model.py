@@ -27,7 +27,8 @@ def suggest_work_subjects(spark: SparkSession, dataset: Dataset, *, k: int = 3)
         tables.clean("artwork")
         .where(F.col("work_id").isNotNull())
         .join(tagged, "work_id", "left")
-        .select("work_id", "artist_id", "style", split(F.col("is_tagged"), "untagged").alias("split"))
+        .withColumn("split", split(F.col("is_tagged"), "untagged"))
+        .select("work_id", "artist_id", "style", "split")
     )
     styled = lookup(works, _usual_styles(works), "artist_id", "left").select(
         "work_id", "split", F.coalesce("style", "usual_style").alias("style")

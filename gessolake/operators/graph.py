@@ -37,7 +37,7 @@ def clusters(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     renamings = []
     links = _saved_links(links)
     while not links.isEmpty():
-        renaming = materialise(_choose_names(links, len(renamings)))
+        renaming = reusable(_choose_names(links, len(renamings)))
         links = _saved_links(_rename(_rename(links, "a", renaming), "b", renaming, profile=links))
         renamings.append(renaming)
 
@@ -86,11 +86,12 @@ def bipartite_page_rank(edges: DataFrame, iterations: int, damping: float) -> Da
     partitions, and its score is sent to each of them.
     """
     node = ["is_left", "node"]
-    directions = [
-        F.struct(F.lit(is_left).alias("is_left"), F.col(start).alias("node"), F.col(end).alias("to"))
-        for is_left, start, end in [(True, "left", "right"), (False, "right", "left")]
-    ]
-    arcs = materialise(edges).select(F.inline(F.array(*directions)), "weight")
+    edges = materialise(edges)
+    arcs = (
+        edges.select(F.lit(True), "left", "right", "weight")
+        .union(edges.select(F.lit(False), "right", "left", "weight"))
+        .toDF(*node, "to", "weight")
+    )
     totals = materialise(arcs.groupBy(*node).agg(F.sum("weight").alias("total")))
     even_share = 1 / max(totals.count(), 1)
     shares = lookup(arcs, totals, node).select(
@@ -102,7 +103,8 @@ def bipartite_page_rank(edges: DataFrame, iterations: int, damping: float) -> Da
     shares = shares if is_hot is None else salt(shares, is_hot, ["to"])
     scores = totals.select(*node, F.lit(even_share).alias("score"))
     new_score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
-    with cached(shares.repartition(partitions_for(arcs), *keys).sortWithinPartitions(*keys)) as shares:
+    shares = shares.repartition(partitions_for(arcs), *keys).sortWithinPartitions(*keys)
+    with cached(shares):
         for done in range(1, iterations + 1):
             sent = scores if is_hot is None else replicate(scores, is_hot)
             scores = (

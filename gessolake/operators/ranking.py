@@ -58,7 +58,8 @@ def head_and_tail(df: DataFrame, column: str, k: int) -> DataFrame:
         df.select(column).orderBy(column).limit(k + 1).agg(F.when(F.count("*") > k, F.max(value)))
     )
     in_head = F.coalesce(value >= highest.scalar(), F.lit(False))
-    return df.withColumn("in_head", in_head).where(F.col("in_head") | (value < beyond_tail.scalar()))
+    in_tail = value < beyond_tail.scalar()
+    return df.withColumn("in_head", in_head).where(F.col("in_head") | in_tail)
 
 
 def highest_rows(df: DataFrame, column: str) -> DataFrame:
@@ -142,7 +143,7 @@ def top_with_ties_within(df: DataFrame, keys: Sequence[str], column: str, k: int
 
 
 def lower_medians(counts: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
-    """Each key's exact ``median`` from a ``histogram``: of n non-null values, number ceil(n / 2)."""
+    """Each key's exact ``median`` from a ``histogram``: the lower one of two middle values."""
     n = F.col("n")
     totals = running_totals(
         counts.where(F.col(column).isNotNull()).select(*keys, column, "n"),

@@ -6,15 +6,30 @@ The tested side is reduced to its distinct keys first, so its repeats cost nothi
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gessolake.operators.skew import lookup
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, with columns matched by name."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+    """All rows of the frames. Columns are matched by name, and null where a frame lacks them."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def constants(spark: SparkSession, *columns: Column) -> DataFrame:
+    """The row, or with a generator the rows, that constant expressions give."""
+    return spark.sql("SELECT 1").select(*columns)
+
+
+def with_blank_row(df: DataFrame) -> DataFrame:
+    """Add a row of nulls, so that totals appear even if there is nothing to count."""
+    return stack([df, constants(df.sparkSession)])
+
+
+def with_every(df: DataFrame, column: str, values: Iterable) -> DataFrame:
+    """Add an otherwise blank row for each value, so that a report keeps its empty groups."""
+    return stack([df, constants(df.sparkSession, F.explode(F.lit(list(values))).alias(column))])
 
 
 def distinct_ids(df: DataFrame, key: str) -> DataFrame:

@@ -20,47 +20,56 @@ from gessolake.workspace import estimated_bytes, is_small
 MIN_ROWS_SETTING = "spark.gessolake.hotKey.minRows"
 DEFAULT_MIN_ROWS = 10_000
 
-# The sample is just large enough to see that many rows this often.
+# The sample is sized to hold about this many rows of the smallest key worth splitting.
 SIGHTINGS = 100
-BYTES_PER_ROW = 100
+
+# Sampling costs a job, so a table is left alone below this many bytes per minimum row (1 MB).
+NEGLIGIBLE_BYTES_PER_ROW = 100
+
+# Only the heaviest keys are split. Any other holds at most a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
 SALT = "_salt"
 
-_probed: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+_samples: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
 
-def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(df: DataFrame, keys: Sequence[str], *, fans_out: bool = False) -> Column | None:
     """A condition that holds for keys with more than a task's fair share of ``df``, if any has.
 
-    It applies to every DataFrame with these key columns. Null is a key like any other.
+    It applies to every DataFrame with these key columns. Null is a key like any other. Where each
+    row ``fans_out`` into many, a key is hot as soon as it has the minimum number of rows.
     """
-    known = _probed.setdefault(df, {})
-    if tuple(keys) not in known:
-        known[tuple(keys)] = _probe(df, keys)
-    return known[tuple(keys)]
-
-
-def _probe(df: DataFrame, keys: Sequence[str]) -> Column | None:
     spark = df.sparkSession
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    if estimated_bytes(df) < min_rows * BYTES_PER_ROW:
+    if estimated_bytes(df) < min_rows * NEGLIGIBLE_BYTES_PER_ROW:
         return None
     fraction = min(1.0, SIGHTINGS / min_rows)
-    fingerprint = F.xxhash64(*[F.col(key).try_cast(df.schema[key].dataType) for key in keys])
-    heaviest = dict(
-        df.select(*keys)
-        .sample(fraction, seed=0)
-        .select(fingerprint.alias("fingerprint"))
-        .rollup("fingerprint")
-        .count()
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS + 1)
-    )
-    sampled = heaviest.pop(None, 0)
-    enough = max(min_rows * fraction, sampled / shuffle_partitions(spark))
-    hot = [key for key, seen in heaviest.items() if seen >= enough]
-    return fingerprint.isin(hot) if hot else None
+    sampled, heaviest = _sample_keys(df, tuple(keys), fraction)
+    enough = max(min_rows * fraction, 0 if fans_out else sampled / shuffle_partitions(spark))
+    hot = [fingerprint for fingerprint, seen in heaviest.items() if seen >= enough]
+    return _fingerprint(df, keys).isin(hot) if hot else None
+
+
+def _fingerprint(df: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(key).try_cast(df.schema[key].dataType) for key in keys])
+
+
+def _sample_keys(df: DataFrame, keys: tuple[str, ...], fraction: float) -> tuple[int, dict]:
+    """A sample's size and its heaviest keys' counts, remembered for as long as ``df`` lives."""
+    known = _samples.setdefault(df, {})
+    if (keys, fraction) not in known:
+        counts = dict(
+            df.select(*keys)
+            .sample(fraction, seed=0)
+            .select(_fingerprint(df, keys).alias("fingerprint"))
+            .rollup("fingerprint")
+            .count()
+            .orderBy(F.desc("count"))
+            .take(MAX_HOT_KEYS + 1)
+        )
+        known[keys, fraction] = counts.pop(None, 0), counts
+    return known[keys, fraction]
 
 
 def cluster_unless_hot(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -102,14 +111,15 @@ def lookup(
     A table within the session's broadcast limit is broadcast. Beyond it both sides are shuffled,
     with the hot keys salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     When ``facts`` is costly to compute, pass as ``profile`` a cheap DataFrame whose keys are
-    distributed alike, such as the stored table that it derives from.
+    distributed alike, such as the stored table that it derives from. When ``table`` has many rows
+    per key too, name in ``spread_by`` columns that tell the facts of one key apart.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return _join(facts, F.broadcast(table), keys, how, nulls_match)
-    is_hot = hot_key_test(facts if profile is None else profile, keys)
+    is_hot = hot_key_test(facts if profile is None else profile, keys, fans_out=bool(spread_by))
     if is_hot is None:
         return _join(facts, table, keys, how, nulls_match)
     facts, table = salt(facts, is_hot, spread_by), replicate(table, is_hot)

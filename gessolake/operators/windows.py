@@ -113,7 +113,7 @@ def with_neighbours(
     *,
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the structs ``previous`` and ``next``: ``columns`` of the key's adjacent rows, or null."""
+    """Add ``columns`` of the key's adjacent rows as structs ``previous`` and ``next``, or null."""
     values = F.struct(*columns)
 
     def whole(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Questions about artists: how much they painted and where it hangs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gessolake.functions.columns import or_zero
@@ -81,7 +81,9 @@ def artist_itineraries(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Each artist's countries with the works shown there, tiered from most works (1) to fewest."""
     shown = works_in_countries(Catalogue.open(spark, dataset))
     counts = shown.groupBy("artist_id", "country").agg(F.count("*").alias("n_works"))
-    return with_ranks(reusable(counts), "n_works", ["artist_id"], tier="dense_rank_desc")
+    # An artist now has one row per country at most, so a plain window is safe.
+    by_works = Window.partitionBy("artist_id").orderBy(F.desc("n_works"))
+    return counts.withColumn("tier", F.dense_rank().over(by_works).cast("long"))
 
 
 def top_artists_per_country(spark: SparkSession, dataset: Dataset, *, k: int = 5) -> DataFrame:

@@ -12,7 +12,7 @@ from gessolake.operators.ranking import (
     top_with_ties,
     with_ranks,
 )
-from gessolake.operators.relations import distinct_ids, having_match
+from gessolake.operators.relations import distinct_ids, having_match, stack
 from gessolake.operators.skew import lookup
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.workspace import reusable
@@ -49,7 +49,7 @@ def most_offered_sizes(spark: SparkSession, dataset: Dataset, *, k: int = 5) ->
 
 
 def rarest_canvas_sizes(spark: SparkSession, dataset: Dataset, *, k: int = 3) -> DataFrame:
-    """The sizes in which the fewest catalogued works are offered: the ``k`` lowest counts above 0."""
+    """The sizes in which the fewest catalogued works are offered: the ``k`` lowest counts."""
     tables = Catalogue.open(spark, dataset)
     offers = having_match(
         tables.clean("product_size").select("work_id", "size_id"),
@@ -64,7 +64,7 @@ def rarest_canvas_sizes(spark: SparkSession, dataset: Dataset, *, k: int = 3) ->
 
 
 def price_tiers_within_size(spark: SparkSession, dataset: Dataset) -> DataFrame:
-    """Every stored offer with its price's tier within its size, from 1 for a missing or least price.
+    """Every stored offer with its price tier within its size, from 1 for a missing or least price.
 
     ``n_tiers`` and ``size_max_price`` give the size's highest tier and price.
     """
@@ -80,7 +80,7 @@ def price_tiers_within_size(spark: SparkSession, dataset: Dataset) -> DataFrame:
 
 
 def size_price_summary(spark: SparkSession, dataset: Dataset) -> DataFrame:
-    """Per size id of the clean offers: mark-ups, deep discounts, and least, median and top price."""
+    """Per size id of the clean offers: mark-ups, deep discounts, least, median and top price."""
     counts = histogram(
         Catalogue.open(spark, dataset).clean("product_size"),
         "sale_price",
@@ -90,7 +90,7 @@ def size_price_summary(spark: SparkSession, dataset: Dataset) -> DataFrame:
     )
     medians = lower_medians(counts, "sale_price", ["size_id"])
     return (
-        counts.unionByName(medians, allowMissingColumns=True)
+        stack([counts, medians])
         .groupBy("size_id")
         .agg(
             F.sum("n").alias("n_offers"),

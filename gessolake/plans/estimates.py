@@ -19,6 +19,7 @@ QUANTILE_SKETCH_SIZE = 1_000
 
 # With this many counters, a count is off by less than 0.03% of all rows.
 TRACKED_ARTISTS = 10_000
+MERGERS = 256
 
 
 def approx_artists_per_country(spark: SparkSession, dataset: Dataset) -> DataFrame:
@@ -71,19 +72,25 @@ def approx_prolific_artists(
 ) -> DataFrame:
     """The artists with at least ``share`` of all attributed records, and their estimated counts.
 
-    The cut lies a tenth below ``share``, so that an underestimate can't lose such an artist.
+    The cut lies a tenth below ``share``, so that an underestimate can't lose such an artist. The
+    tasks' sketches are merged in two steps, so that no task has to merge them all.
     """
     if not 0.003 <= share <= 1:
         raise ValueError("the sketch tells shares from 0.003 to 1; use artist_ranking below that")
-    cut = share * 0.9
-    heaviest = F.call_function(
-        "approx_top_k", F.col("artist_id"), F.lit(int(2 / cut)), F.lit(TRACKED_ARTISTS)
-    )
+    cut, counters = share * 0.9, F.lit(TRACKED_ARTISTS)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("artist_id"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / cut)))
     return (
         Catalogue.open(spark, dataset)
         .raw("artwork")
         .where(F.col("artist_id").isNotNull())
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("n_total"))
-        .select(F.inline("heaviest").alias("artist_id", "n_estimated"), "n_total")
+        .select("artist_id", (F.spark_partition_id() % MERGERS).alias("merger"))
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        # Without a group, a task that has no sketch to merge would fail.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("n").alias("n_total"))
+        .select(F.inline(heaviest).alias("artist_id", "n_estimated"), "n_total")
         .where(F.col("n_estimated") >= F.col("n_total") * cut)
     )

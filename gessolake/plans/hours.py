@@ -13,7 +13,7 @@ from gessolake.functions.clock import (
 )
 from gessolake.functions.columns import or_zero
 from gessolake.operators.ranking import extreme_rows, top_with_ties, with_ranks
-from gessolake.operators.relations import having_match
+from gessolake.operators.relations import having_match, with_blank_row
 from gessolake.operators.skew import lookup
 from gessolake.plans.holdings import museum_sizes
 from gessolake.sources.catalogue import Catalogue, Dataset
@@ -174,12 +174,10 @@ def works_on_view_by_hour(spark: SparkSession, dataset: Dataset) -> DataFrame:
         .groupBy(*WEEKDAYS)
         .agg(F.count("*").alias("n_museums"), F.sum("n_works").alias("n_works"))
     )
-    # A week without any museum, so that every hour appears even if nothing is ever open.
-    blank = spark.range(0, 1, 1, 1).toDF("n_museums")
     is_open = F.bit_get("mask", "hour_of_day") == 1
     counts = ["n_museums", "n_works"]
     return (
-        weeks.unionByName(blank, allowMissingColumns=True)
+        with_blank_row(weeks)
         .unpivot(counts, WEEKDAYS, "day", "mask")
         .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .groupBy("day", "hour_of_day")
@@ -188,7 +186,7 @@ def works_on_view_by_hour(spark: SparkSession, dataset: Dataset) -> DataFrame:
 
 
 def _weekly_masks(hours: DataFrame) -> DataFrame:
-    """Per museum, a column for each weekday whose bit ``h`` says that it is open at ``h`` o'clock."""
+    """Per museum, a column for each weekday whose bit ``h`` says it is open at ``h`` o'clock."""
 
     def hours_before(minute: Column) -> Column:
         count = F.ceil(minute / 60).cast("int")

@@ -33,8 +33,7 @@ def hours_defects(spark: SparkSession, dataset: Dataset) -> DataFrame:
     }
     found = F.array(*[F.when(applies, name) for name, applies in defects.items()])
     listed = with_times(entries).select(
-        *[F.col(name) for name in ("museum_id", "day", "open", "close")],
-        F.explode(found).alias("defect"),
+        "museum_id", "day", "open", "close", F.explode(found).alias("defect")
     )
     return listed.where(F.col("defect").isNotNull())
 

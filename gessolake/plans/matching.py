@@ -43,9 +43,9 @@ def artist_name_clusters(spark: SparkSession, dataset: Dataset) -> DataFrame:
     artists = Catalogue.open(spark, dataset).raw("artist")
     names = materialise(artists.select("artist_id", name.alias("name")))
     names = names.where(F.col("artist_id").isNotNull() & is_filled(F.col("name")))
-    spellings = names.groupBy("name").agg(F.min("artist_id").alias("artist_id"))
+    spellings = names.groupBy(F.col("name").alias("text")).agg(F.min("artist_id").alias("node"))
     namesakes = link_groups(names, "artist_id", ["name"])
-    links = namesakes.union(one_edit_links(spellings, "artist_id", "name"))
+    links = namesakes.union(one_edit_links(spellings))
     return clusters(distinct_ids(artists, "artist_id"), "artist_id", links)
 
 

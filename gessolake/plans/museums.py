@@ -48,7 +48,7 @@ def top_museums_dense(spark: SparkSession, dataset: Dataset, *, k: int = 5) -> D
 
 
 def museum_size_tiers(spark: SparkSession, dataset: Dataset) -> DataFrame:
-    """Every museum id with its number of clean works and that number's tier, 1 being the largest."""
+    """Every museum id with its number of clean works and that number's tier, 1 for the largest."""
     sizes = museum_sizes(Catalogue.open(spark, dataset), "n_works")
     return with_ranks(reusable(sizes), "n_works", tier="dense_rank_desc")
 

@@ -1,32 +1,34 @@
 """A first look at a dataset: sample rows, sizes and column statistics."""
 
 from collections import defaultdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from gessolake.functions.columns import or_zero, sort_key
-from gessolake.operators.relations import stack
+from gessolake.operators.relations import constants, stack, with_every
+from gessolake.session import run_together
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.sources.schemas import CATALOGUE
 
 
 def preview_tables(spark: SparkSession, dataset: Dataset, *, n: int = 10) -> DataFrame:
-    """Any ``n`` rows of each table, as numbered JSON objects."""
-    tables = Catalogue.open(spark, dataset).check()
-    return stack(
-        tables.raw(table)
-        .limit(n)
-        .agg(F.collect_list(F.to_json(F.struct("*"))).alias("rows"))
-        .select(F.posexplode("rows").alias("place", "row_json"))
-        .select(
-            F.lit(table).alias("table_name"),
-            (F.col("place") + 1).cast("long").alias("row_no"),
-            "row_json",
-        )
-        for table in CATALOGUE
-    )
+    """Any ``n`` rows of each table, as numbered JSON objects.
+
+    ``take`` stops at the first file that has enough rows, where a ``limit`` would open every file.
+    """
+    tables = Catalogue.open(spark, dataset)
+
+    def preview(table: str) -> DataFrame:
+        shown = [row[0] for row in tables.raw(table).select(F.to_json(F.struct("*"))).take(n)]
+        numbered = F.posexplode(F.lit(shown).cast("array<string>")).alias("place", "row_json")
+        row_no = (F.col("place") + 1).cast("long").alias("row_no")
+        listed = constants(spark, F.lit(table).alias("table_name"), numbered)
+        return listed.select("table_name", row_no, "row_json")
+
+    return stack(run_together(spark, [partial(preview, table) for table in CATALOGUE]))
 
 
 def first_works(spark: SparkSession, dataset: Dataset, *, n: int = 10) -> DataFrame:
@@ -78,10 +80,9 @@ def column_profile(spark: SparkSession, dataset: Dataset) -> DataFrame:
         )
         for kind, columns in by_type.items()
     )
-    every_column = spark.range(0, len(names), 1, 1).toDF("column_no")
     name = F.lit(names)[F.col("column_no").cast("int")]
     return (
-        values.unionByName(every_column, allowMissingColumns=True)
+        with_every(values, "column_no", range(len(names)))
         .groupBy("column_no")
         .agg(
             name[0].alias("table_name"),

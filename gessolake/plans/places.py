@@ -3,13 +3,13 @@
 Spellings that differ in case or spaces are different places.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gessolake.functions.columns import or_zero
 from gessolake.functions.text import has_digit, is_numeric, sorted_list
 from gessolake.operators.ranking import Ties, nth_ranked, top_with_ties
-from gessolake.operators.relations import having_match
+from gessolake.operators.relations import having_match, stack, with_blank_row
 from gessolake.operators.similarity import count_together
 from gessolake.operators.skew import lookup
 from gessolake.plans.holdings import count_per_museum_row, museum_sizes, works_in_countries
@@ -48,7 +48,8 @@ def museum_addresses(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Each museum's one-line address; null, rather than misleading, if a part is missing."""
     comma = F.lit(", ")
     address = F.concat("name", comma, "city", comma, "country")
-    return Catalogue.open(spark, dataset).raw("museum").select("museum_id", address.alias("address"))
+    museums = Catalogue.open(spark, dataset).raw("museum")
+    return museums.select("museum_id", address.alias("address"))
 
 
 def cities_per_state(spark: SparkSession, dataset: Dataset) -> DataFrame:
@@ -89,12 +90,12 @@ def top_country_and_city(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """One row with the country and the city name that have most museums, ties comma-separated."""
     tables = Catalogue.open(spark, dataset)
 
-    def leaders(place: str) -> Column:
-        tied = top_with_ties(_count_museums(spark, tables, place).dropna(), "n_museums")
-        return tied.agg(sorted_list(place)).scalar()
+    def leaders(place: str) -> DataFrame:
+        return top_with_ties(_count_museums(spark, tables, place).dropna(), "n_museums")
 
-    one_row = spark.range(0, 1, 1, 1)
-    return one_row.select(leaders("country").alias("countries"), leaders("city").alias("cities"))
+    return stack(map(leaders, ["country", "city"])).agg(
+        sorted_list("country").alias("countries"), sorted_list("city").alias("cities")
+    )
 
 
 def nth_country(
@@ -121,8 +122,6 @@ def works_by_place(spark: SparkSession, dataset: Dataset) -> DataFrame:
     tables = Catalogue.open(spark, dataset)
     museums = tables.directory("museum").select("museum_id", *PLACE)
     sized = museums.join(museum_sizes(tables, "n_works"), "museum_id", "left")
-    # A rollup of no rows has no total, so add one row that counts for nothing.
-    blank = spark.range(0, 1, 1, 1).toDF("n_works")
     level = (
         F.when(F.grouping("country") == 1, "all")
         .when(F.grouping("state") == 1, "country")
@@ -130,7 +129,7 @@ def works_by_place(spark: SparkSession, dataset: Dataset) -> DataFrame:
         .otherwise("city")
     )
     return (
-        sized.unionByName(blank, allowMissingColumns=True)
+        with_blank_row(sized)
         .rollup(*PLACE)
         .agg(
             level.alias("place_level"),

@@ -14,6 +14,7 @@ per_key AS (
 )
 SELECT table_name, count(copies) AS n_keys, count(*) FILTER (copies > 1) AS n_repeated_keys,
        count(*) FILTER (variants > 1) AS n_conflicting_keys,
-       coalesce(sum(copies - 1), 0)::BIGINT AS n_surplus_rows, coalesce(max(copies), 0) AS max_copies
+       coalesce(sum(copies - 1), 0)::BIGINT AS n_surplus_rows,
+       coalesce(max(copies), 0) AS max_copies
 FROM table_layouts LEFT JOIN per_key USING (table_name)
 GROUP BY table_name

@@ -105,7 +105,7 @@ class Catalogue:
         return dedupe(self.raw(table).dropna(subset=KEYS[table]), KEYS[table])
 
     def clean_works_of(self, rows: DataFrame) -> DataFrame:
-        """Clean works, among them all that ``rows`` names. If those are few, no other is cleaned."""
+        """Clean works, including all that ``rows`` names. If those are few, no other is cleaned."""
         if self.is_clean or not is_small(rows):
             return self.clean("artwork")
         return dedupe(having_match(self.raw("artwork"), rows, "work_id"), KEYS["artwork"])
@@ -132,9 +132,9 @@ class Catalogue:
         if self.folder is not None:
             source = paths.qualified(self.spark, self.folder)
             wanted = paths.qualified(self.spark, target)
-            tables = tuple(f"{paths.table_path(source, table)}/" for table in CATALOGUE | FEEDS)
+            tables = tuple(f"{source}/{table}." for table in CATALOGUE | FEEDS)
             is_source = source in (wanted, Versions(self.spark, wanted).latest())
-            if is_source or f"{wanted}/".startswith(tables):
+            if is_source or wanted.startswith(tables):
                 raise ValueError(f"target {target} would write into the source dataset")
         return target
 

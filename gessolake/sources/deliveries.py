@@ -7,6 +7,7 @@ id or a price in it is not a plainly written number that fits its column. Nothin
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,7 @@ ORIGIN = ["line_id", "table_name", "file_name", "line_no"]
 def judge_lines(lines: DataFrame, tables: Iterable[str] = CATALOGUE) -> DataFrame:
     """The lines meant for ``tables``, with their ``status`` and their fields as text columns."""
     widths = {table: len(CATALOGUE[table]) for table in tables}
-    width = F.map_from_arrays(F.lit(list(widths)), F.lit(list(widths.values())))[F.col("table_name")]
+    width = F.create_map(*map(F.lit, chain(*widths.items())))[F.col("table_name")]
     status = (
         F.when(F.col("line_no") == 1, HEADER)
         .when(~F.array_size("fields").eqNullSafe(width), MALFORMED)
@@ -57,6 +58,17 @@ def _has_bad_value(tables: Iterable[str]) -> Column:
     return reduce(or_, tests)
 
 
+def requiring(judged: DataFrame, table: str, column: str) -> DataFrame:
+    """Also reject, as ``missing_<column>``, those lines of one table that leave a column empty."""
+    is_missing = _is_loaded(table) & F.isnull(f"field_{CATALOGUE[table].names.index(column)}")
+    status = F.when(is_missing, f"missing_{column}").otherwise(F.col("status"))
+    return judged.withColumn("status", status)
+
+
+def _is_loaded(table: str) -> Column:
+    return (F.col("table_name") == table) & (F.col("status") == LOADED)
+
+
 def is_rejected() -> Column:
     """Whether a judged line is neither loaded nor a header."""
     return ~F.col("status").isin(LOADED, HEADER)
@@ -68,8 +80,7 @@ def loaded_rows(judged: DataFrame, table: str) -> DataFrame:
         F.col(f"field_{no}").try_cast(field.dataType).alias(field.name)
         for no, field in enumerate(CATALOGUE[table])
     ]
-    is_loaded = (F.col("table_name") == table) & (F.col("status") == LOADED)
-    return judged.where(is_loaded).select(*values, "line_id")
+    return judged.where(_is_loaded(table)).select(*values, "line_id")
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:

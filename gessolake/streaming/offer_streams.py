@@ -15,7 +15,7 @@ from gessolake.sources.changes import (
     usable_changes,
 )
 from gessolake.sources.deliveries import judge_lines, line_outcomes, loaded_rows, rejected_lines
-from gessolake.sources.schemas import CATALOGUE, FEEDS, ID, TEXT, columns
+from gessolake.sources.schemas import FEEDS, ID, OFFER_COLUMNS, TEXT, columns
 from gessolake.sources.sinks import Versions
 from gessolake.streaming.keyed_table import KeyedTable
 from gessolake.streaming.runner import (
@@ -28,7 +28,6 @@ from gessolake.streaming.runner import (
 )
 from gessolake.workspace import cached, materialise
 
-OFFER_COLUMNS = CATALOGUE["product_size"].names
 LATE_AFTER = "INTERVAL 24 HOURS"
 DAY_AND_SIZE = ["change_date", "size_id"]
 

@@ -63,7 +63,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def save_batch(table: Versions, rows: DataFrame, batch_id: int) -> None:
-    """Save a batch's rows as that version of ``table``, once however often the batch is replayed."""
+    """Save a batch's rows as that version of ``table``, once however often it is replayed."""
     if table.has(batch_id):
         # The rows are saved already, but only computing them updates the stream's state.
         rows.write.format("noop").mode("append").save()
@@ -74,7 +74,7 @@ def save_batch(table: Versions, rows: DataFrame, batch_id: int) -> None:
 def follow(
     stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], folder: str, pace: Pace
 ) -> None:
-    """Pass each batch to ``apply_batch`` until the stream ends, keeping progress under ``folder``."""
+    """Pass each batch to ``apply_batch`` until the stream ends, keeping progress in ``folder``."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")

@@ -1 +1,2 @@
-SELECT DISTINCT work_id, name, url FROM artwork JOIN image_link USING (work_id) WHERE url IS NOT NULL
+SELECT DISTINCT work_id, name, url
+FROM artwork JOIN image_link USING (work_id) WHERE url IS NOT NULL

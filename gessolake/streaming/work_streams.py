@@ -21,6 +21,7 @@ from gessolake.streaming.runner import (
     read_stream,
     save_batch,
 )
+from gessolake.workspace import materialise
 
 SIZES = columns(museum_id=ID, no_of_paintings=COUNT)
 LEADERBOARD = columns(museum_id=ID, no_of_paintings=COUNT, rnk=COUNT)
@@ -88,7 +89,7 @@ def stream_match_images(
     """Append to ``matches`` each combination of a work's titles and image urls, once both are in.
 
     A partner may come any time later. Spark's join of two streams would hold all rows of a hot work
-    in one task for good. So the distinct rows of both streams are saved as ``seen`` instead. A batch
+    in one task for good. So the distinct rows of both streams are saved as ``seen``. A batch
     fetches the rows of its own works from there, and joins them with hot works spread out.
     """
     tables = Catalogue.open(spark, dataset)
@@ -96,7 +97,7 @@ def stream_match_images(
     is_image = F.col("url").isNotNull()
     works = read_stream(tables, "artwork", pace).select("work_id", "name")
     links = read_stream(tables, "image_link", pace).where(is_image)
-    arrivals = works.unionByName(links, allowMissingColumns=True).dropna(subset=["work_id"])
+    arrivals = stack([works, links]).dropna(subset=["work_id"])
     seen = Versions(spark, f"{folder}/seen", MATCHES)
     matches = Versions(spark, f"{folder}/matches", MATCHES)
 

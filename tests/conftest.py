@@ -38,8 +38,12 @@ def every_saved_step_scales():
 
 @pytest.fixture(scope="session")
 def large_scale(spark):
-    """A session that treats every table as large: nothing is small, and any key can be hot."""
+    """A session that treats every table as large: nothing is small, and any key can be hot.
+
+    Its clocks change during the odd feed, which must not matter either.
+    """
     session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(MIN_ROWS_SETTING, "1")
     return session

@@ -11,8 +11,9 @@ from gessolake.sources.schemas import CATALOGUE, ID, PRICE
 LONG_TEXT = 'long, "quoted" ' * 2000
 DAYS = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 CLOCKS = [
-    *["09:30:AM", "05:00 pm", "12:00:AM", "12:00:PM", "13:00:PM", "00:30AM", "11:59:PM", "01:00:AM"],
-    *["13:00:AM", "00:10:PM", "9:30:AM", "17:00", "", "05:00:PM ", "10:60:AM", "10:00\nAM", "02:00PM\n"],
+    *["09:30:AM", "05:00 pm", "12:00:AM", "12:00:PM", "13:00:PM", "00:30AM", "11:59:PM"],
+    *["01:00:AM", "13:00:AM", "00:10:PM", "9:30:AM", "17:00", "", "05:00:PM ", "10:60:AM"],
+    *["10:00\nAM", "02:00PM\n"],
 ]
 PRICES = ["50.00", "100.00", "49.99", "4.99", "0.00", "-5.00", "999.90", "9999999999999999.99"]
 
@@ -23,7 +24,7 @@ VALUES = {
     "museum_id": [*range(1, 12), 0],
     "size_id": [*range(1, 8), 0],
     "name": ["Untitled", " untitled\t", "", "a,b", 'say "hi"', "back\\slash", "🌙", "ｚ", LONG_TEXT],
-    "full_name": ["Ana Bé", "ana  bé", "Ana B", "Bo Lind", "Bo Lund", "", "Cy"],
+    "full_name": ["Ana Bé", "ana  be\u0301", "Ana B", "Bo Lind", "Bo Lund", "", "Cy"],
     "style": ["Drift", "drift", "Drift ", "", "Haze", "Grid", "Ember", "Wire", "Éclat"],
     "city": ["Orm", "orm", "75001", "7 Quay", "Nan", "$5", ".", "", "1e5", "５７", "12\n", " 1,200 "],
     "state": ["North", "South", ""],
@@ -44,7 +45,7 @@ FIELDS = {
     PRICE: ["5", "5.5", "-0.01", '"12.34"', "", "9999999999999999.99"],
 }
 TEXT_FIELDS = ["Untitled", " padded ", '"a,b"', '"say ""hi"""', '""', "", "back\\", '""""', "🌙"]
-DAMAGED_FIELDS = [" 5", "+5", "5.", "1.234", "1e3", "５", "9" * 19, 'a"b', '"a"b', '"open', "a,b"]
+DAMAGED = [" 5", "+5", "5.", "1.234", "1e3", "５", "9" * 19, 'a"b', '"a"b', '"open', "a,b"]
 
 
 def odd_tables(seed):
@@ -52,7 +53,9 @@ def odd_tables(seed):
 
     def value(column):
         draw = chance.random()
-        return None if draw < 0.08 else VALUES[column][0] if draw < 0.4 else chance.choice(VALUES[column])
+        if draw < 0.08:
+            return None
+        return VALUES[column][0] if draw < 0.4 else chance.choice(VALUES[column])
 
     def table(name, count):
         records = [tuple(map(value, CATALOGUE[name].names)) for _ in range(count)]
@@ -62,7 +65,7 @@ def odd_tables(seed):
         name = chance.choice([*CATALOGUE, "artwork", "artwork", "product_size", "notes"])
         kinds = [field.dataType for field in CATALOGUE.get(name, CATALOGUE["artist"])]
         fields = [
-            chance.choice(DAMAGED_FIELDS if chance.random() < 0.1 else FIELDS.get(kind, TEXT_FIELDS))
+            chance.choice(DAMAGED if chance.random() < 0.1 else FIELDS.get(kind, TEXT_FIELDS))
             for kind in kinds
         ]
         text = ",".join(fields[: chance.choice([0, 1, *[9] * 20])])
@@ -70,11 +73,12 @@ def odd_tables(seed):
 
     def change(change_id):
         edited = datetime(2025, 3, 8, 23, 59, 59) + timedelta(hours=chance.randrange(0, 80, 3))
-        received = edited + timedelta(hours=chance.choice([0, 24, 200]), seconds=chance.randrange(2))
+        delay = timedelta(hours=chance.choice([0, 24, 200]), seconds=chance.randrange(2))
+        received = edited + delay
         cells = map(value, ["work_id", "size_id", "change_type", "sale_price", "regular_price"])
         return change_id, *cells, edited if chance.random() < 0.95 else None, received
 
-    sizes = {"artist": 24, "museum": 24, "canvas_size": 12, "museum_hours": 200, "product_size": 600}
+    sizes = dict(artist=24, museum=24, canvas_size=12, museum_hours=200, product_size=600)
     changes = [change(change_id) for change_id in chance.sample(range(1000), 400)]
     return {name: table(name, sizes.get(name, 300)) for name in CATALOGUE} | {
         "import_line": [line(line_id) for line_id in range(600)],

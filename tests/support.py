@@ -48,7 +48,9 @@ def write_dataset(folder, **tables):
     for name, schema in (CATALOGUE | FEEDS).items():
         table = Path(folder) / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(schema, tables.get(name, [])), table / f"{uuid.uuid4()}.parquet")
+        # Written under a hidden name, so that a running stream never sees half a file.
+        pq.write_table(arrow_table(schema, tables.get(name, [])), table / "_incoming")
+        (table / "_incoming").rename(table / f"{uuid.uuid4()}.parquet")
     return str(folder)
 
 

@@ -27,7 +27,9 @@ def results(request):
     pool = ThreadPoolExecutor(6)
     yield {
         (chosen["case"], chosen["name"]): pool.submit(
-            both_results, DEFINED[chosen["name"]], *map(request.getfixturevalue, CASES[chosen["case"]])
+            both_results,
+            DEFINED[chosen["name"]],
+            *map(request.getfixturevalue, CASES[chosen["case"]]),
         )
         for chosen in selected
     }

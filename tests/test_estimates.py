@@ -4,6 +4,7 @@ import json
 from bisect import bisect_left, bisect_right
 from decimal import Decimal
 
+from gessolake import Catalogue
 from gessolake.plans import estimates
 from gessolake.plans.overview import preview_tables
 from gessolake.sources.schemas import CATALOGUE
@@ -22,7 +23,8 @@ def test_artists_per_country(case):
     found = estimates.approx_artists_per_country(spark, dataset).collect()
     assert bag(row[:2] for row in found) == bag(row[:2] for row in exact)
     estimated = {row[:2]: row[2] for row in found}
-    assert all(abs(estimated[country, style] - n) <= max(2, 0.05 * n) for country, style, n in exact)
+    for country, style, n in exact:
+        assert abs(estimated[country, style] - n) <= max(2, 0.05 * n)
 
 
 def test_price_quantiles(case):
@@ -52,6 +54,22 @@ def test_prolific_artists(case):
         assert abs(estimated - exact[artist]) <= 0.001 * total
 
 
+def test_sketches_hold_when_they_overflow_and_tasks_are_empty(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    ids = session.range(0, 1_000_000, 1, 5)
+    artist = "CASE WHEN id % 1000 < 5 THEN -1 WHEN id % 1000 < 8 THEN -2 ELSE id END"
+    works = ids.selectExpr("id", "''", artist, "''", "1").toDF(*CATALOGUE["artwork"].names)
+    offers = ids.selectExpr("id", "1", "id", "id").toDF(*CATALOGUE["product_size"].names)
+    tables = Catalogue.from_frames(session, {"artwork": works, "product_size": offers})
+
+    ((artist_id, estimated, total),) = estimates.approx_prolific_artists(session, tables).collect()
+    assert (artist_id, total) == (-1, 1_000_000) and abs(estimated - 5_000) <= 1_000
+    for row in estimates.approx_price_quantiles(session, tables).collect():
+        assert abs(row.price - row.pct * 10_000) <= 10_000
+
+
 def test_previews_show_real_rows(case):
     spark, dataset = case
     shown = preview_tables(spark, dataset).collect()

@@ -70,12 +70,12 @@ def test_only_ascii_digits_count(spark):
 
 
 def test_folding(spark):
-    expected = {" A\t\r\nB ": "a b", "É ": "é ", "\n": "", None: None}
+    expected = {" A\t\r\nB ": "a b", "É\u00a0": "é\u00a0", "\n": "", None: None}
     assert outcomes(spark, fold_case_and_spaces, expected) == expected
 
 
 def test_accents_are_composed(spark):
-    texts = ["plain", "é", "Ạ̊", "Å", "한", "ﬁ 🌙"]
+    texts = ["plain", "e\u0301", "A\u030a\u0323", "\u212b", "\u1112\u1161\u11ab", "ﬁ 🌙"]
     expected = {text: unicodedata.normalize("NFC", text) for text in texts} | {None: None}
     assert outcomes(spark, compose_accents, expected) == expected
 

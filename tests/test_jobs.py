@@ -51,7 +51,8 @@ def test_further_columns_pass_through(spark, odd_dataset, job):
 @pytest.mark.parametrize("job", [*TABLE_JOBS, cleaning.clean_catalogue, study.run_catalogue_study])
 def test_no_job_writes_into_its_source(spark, odd_dataset, job):
     before = files_under(odd_dataset)
-    for spelling in ["{}", "file://{}/", "{}/x/..", "{}/product_size.parquet", "{}/artwork.parquet/x"]:
+    tables = ["{}/product_size.parquet", "{}/artwork.parquet/x"]
+    for spelling in ["{}", "file://{}/", "{}/x/..", *tables]:
         with pytest.raises(ValueError, match="source"):
             job(spark, odd_dataset, spelling.format(odd_dataset))
     assert files_under(odd_dataset) == before
@@ -129,7 +130,8 @@ def test_each_file_lands_once_wherever_a_load_stops(spark, odd_dataset, target):
 
     resume = partial(loading.load_catalogue_resumable, spark, odd_dataset, target)
     assert rows(resume()) == defined_rows(loading.load_catalogue_resumable, odd_dataset)
-    landed = [no for name in [*CATALOGUE, "quarantine"] for no in column(load.table(name), "line_id")]
+    tables = map(load.table, [*CATALOGUE, "quarantine"])
+    landed = [line_id for table in tables for line_id in column(table, "line_id")]
     due = query(odd_dataset, "SELECT line_id FROM judged_lines WHERE status <> 'header'")
     assert bag(zip(landed)) == bag(due)
     assert load.catalogue().raw("artist").count() == load.table("artist").count()
@@ -190,7 +192,8 @@ def test_the_price_list_keeps_its_order(spark, sample_dataset, target):
 def test_the_study_checks_its_tables_first(spark, tiny_dataset, target):
     tables = Catalogue.open(spark, tiny_dataset)
     with pytest.raises(ValueError, match="lacks required columns: url"):
-        study.run_catalogue_study(spark, Catalogue(spark, lambda t: tables.raw(t).drop("url")), target)
+        lacking = Catalogue(spark, lambda table: tables.raw(table).drop("url"))
+        study.run_catalogue_study(spark, lacking, target)
     assert not Path(target).exists()
 
 

@@ -1,4 +1,4 @@
-"""The models: their output, their accuracy on held-out works, and that they never learn from those."""
+"""The models: their output, their accuracy on held-out works, and that they never see those."""
 
 import math
 from collections import Counter, defaultdict
@@ -68,7 +68,9 @@ def test_every_offer_gets_a_price(case):
     spark, dataset = case
     offers = query(dataset, "FROM clean_product_size WHERE work_id NOTNULL AND size_id NOTNULL")
     found = predict_regular_price(spark, dataset).collect()
-    expected = [(work, size, split_of(work, (price or 0) > 0), price) for work, size, _, price in offers]
+    expected = [
+        (work, size, split_of(work, (price or 0) > 0), price) for work, size, _, price in offers
+    ]
     assert bag(row[:4] for row in found) == bag(expected)
     assert all(0 < row.predicted_price < math.inf for row in found)
 
@@ -111,7 +113,9 @@ def test_three_different_known_subjects_are_suggested(case):
     works = query(dataset, "SELECT DISTINCT work_id FROM artwork WHERE work_id IS NOT NULL")
     splits = {work: split_of(work, work in tagged, "untagged") for (work,) in works}
     found = suggest_work_subjects(spark, dataset).collect()
-    expected = [(w, no, split) for w, split in splits.items() if split != "train" for no in (1, 2, 3)]
+    expected = [
+        (work, no, split) for work, split in splits.items() if split != "train" for no in (1, 2, 3)
+    ]
     assert bag(row[:3] for row in found) == bag(expected)
     assert len({(row.work_id, row.subject) for row in found}) == len(found)
     assert {row.subject for row in found} <= {subject for work, subject in tags if work % 5}
@@ -124,7 +128,9 @@ def test_subjects_are_learned_without_the_test_labels(spark, sample_dataset):
     found = suggest_work_subjects(spark, sample_dataset).collect()
     assert sum((row.work_id, row.subject) in tags for row in found) > 1.25 * guessing
 
-    falsified = with_test_labels_changed(spark, sample_dataset, "work_subject", "subject", F.reverse)
+    falsified = with_test_labels_changed(
+        spark, sample_dataset, "work_subject", "subject", F.reverse
+    )
     assert rows(suggest_work_subjects(spark, falsified)) == bag(found)
 
 
@@ -145,7 +151,8 @@ def test_distances_are_to_the_mean_of_the_segment(case):
     profiles, found = style_profiles(dataset), museum_segments(spark, dataset).collect()
     assert bag(row[:2] for row in found) == bag((museum, n) for museum, (n, _) in profiles.items())
     for row in found:
-        centre = np.mean([profiles[r.museum_id][1] for r in found if r.segment == row.segment], axis=0)
+        members = [profiles[other.museum_id][1] for other in found if other.segment == row.segment]
+        centre = np.mean(members, axis=0)
         distance = np.linalg.norm(profiles[row.museum_id][1] - centre)
         assert row.segment in range(6) and row.distance == pytest.approx(distance, abs=1e-7)
 
@@ -154,7 +161,8 @@ def test_segments_explain_a_quarter_of_the_spread(spark, sample_dataset):
     points = np.array([shares for _, shares in style_profiles(sample_dataset).values()])
     found = museum_segments(spark, sample_dataset).collect()
     assert {row.segment for row in found} == set(range(6))
-    assert sum(row.distance**2 for row in found) <= 0.75 * ((points - points.mean(axis=0)) ** 2).sum()
+    spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert sum(row.distance**2 for row in found) <= 0.75 * spread
 
 
 def as_works(holdings):

@@ -34,7 +34,8 @@ def expected_name_clusters(artists):
 def test_chains_stars_and_loners(spark):
     nodes = random.Random(5).sample(range(-1000, 1000), 420)
     links = [*pairwise(nodes[:300]), *[(nodes[300], leaf) for leaf in nodes[300:400]]]
-    found = clusters(frame(spark, "id long", zip(nodes)), "id", frame(spark, "a long, b long", links))
+    ids = frame(spark, "id long", zip(nodes))
+    found = clusters(ids, "id", frame(spark, "a long, b long", links))
     assert rows(found) == components(nodes, links)
 
 
@@ -65,7 +66,7 @@ def test_name_clusters(case):
 
 
 def test_an_edit_at_any_place_links_two_names(spark):
-    chance, names = random.Random(7), ["ab", "ba", "🌙", "x", " ", None, "Zoë Q", "ZOË  Qi"]
+    chance, names = random.Random(7), ["ab", "ba", "🌙", "x", " ", None, "Zoe\u0308 Q", "ZOË  Qi"]
     for length in [*range(3, 9), 700]:
         for place in range(length + 1) if length < 9 else (0, 349, 350, 699, 700):
             for put, lost in [("#", 0), ("#", 1), ("", 1), ("##", 1)]:
@@ -82,7 +83,8 @@ def test_similar_sets_misses_no_pair(any_scale, threshold):
     for size in [1, 2, 3, 5, 5, 8, 13, 40, 300] * 2:
         base = chance.sample(range(3, 600), size)
         for _ in range(4):
-            sets.append({0, 1} | {x if chance.random() < 0.8 else chance.randrange(600) for x in base})
+            variant = {x if chance.random() < 0.8 else chance.randrange(600) for x in base}
+            sets.append({0, 1} | variant)
     expected = [
         (a, b, len(x & y), len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(enumerate(sets), 2)

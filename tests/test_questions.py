@@ -103,8 +103,8 @@ def test_namesakes_and_unknown_countries(spark):
     tables = catalogue(
         spark,
         artist=[(1, "Ana"), (2, "Ana"), (3, "Bo")],
-        museum=[{"museum_id": 1, "country": "A"}, {"museum_id": 2, "country": "B"}, {"museum_id": 3}],
-        artwork=works(*[(1, {"artist_id": artist, "museum_id": museum}) for artist, museum in shown]),
+        museum=[{"museum_id": no, "country": name} for no, name in enumerate(["A", "B", None], 1)],
+        artwork=works(*[(1, {"artist_id": by, "museum_id": at}) for by, at in shown]),
     )
     assert rows(artists.multi_country_artists(spark, tables)) == bag([(3, "Bo", 2)])
     assert rows(artists.multi_country_names(spark, tables)) == bag([("Ana", 2), ("Bo", 2)])
@@ -118,7 +118,8 @@ def test_the_most_widely_shown_come_first(spark, sample_dataset, ask):
 
 def test_most_cities_is_not_most_museums(spark):
     sites = [("A", "P")] * 3 + [("B", "R"), ("B", "Q")]
-    tables = catalogue(spark, museum=[{"country": country, "city": city} for country, city in sites])
+    venues = [{"country": country, "city": city} for country, city in sites]
+    tables = catalogue(spark, museum=venues)
     assert rows(places.country_with_most_cities(spark, tables)) == bag([("B", "Q, R", 2)])
     assert rows(places.top_country_and_city(spark, tables)) == bag([("A", "P")])
 

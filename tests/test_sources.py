@@ -15,8 +15,10 @@ from tests.support import bag, column, defined_rows, frame, query, rows, stored
 
 # Made up to trip a CSV reader.
 AWKWARD_TEXTS = [
-    *['"', '""', '"a', 'a"', '","', "\\", '\\"', "a\\", '"\\', " a ", " ", "\t", "#a", "null", "\\N"],
-    *["\n", "a\r\nb", "a\rb", "a\n", "\r", '"\n"', "﻿a", "a\0b", " ", "🌙", "x" * 2_000_000],
+    *['"', '""', '"a', 'a"', '","', "\\", '\\"', "a\\", '"\\'],
+    *[" a ", " ", "\t", "#a", "null", "\\N"],
+    *["\n", "a\r\nb", "a\rb", "a\n", "\r", '"\n"', "\ufeffa", "a\0b", "\u2028", "🌙"],
+    "x" * 2_000_000,
 ]
 
 
@@ -52,7 +54,8 @@ def test_csv_columns_are_matched_by_header(spark, tmp_path, line_end):
 
 def test_json_records_may_leave_nulls_out(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"artist_id": 1}\n{"full_name": "Bo"}\n')
-    assert rows(read_files(spark, "artist", str(tmp_path), "json")) == bag([(1, None), (None, "Bo")])
+    artists = read_files(spark, "artist", str(tmp_path), "json")
+    assert rows(artists) == bag([(1, None), (None, "Bo")])
 
 
 @pytest.mark.parametrize(

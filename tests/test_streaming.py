@@ -1,6 +1,8 @@
 """Streams give their defined results whatever the order of arrival, the batches and the stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -56,7 +58,8 @@ def test_stops_and_replays_neither_lose_nor_double_rows(spark, tmp_path, target,
 
     write_dataset(dataset, **second)
     for stopping in (stopping_before, stopping_after):
-        with stopping(f"{target}/{STREAMS[job]}"), pytest.raises(StreamingQueryException, match="Stopped"):
+        stopped = pytest.raises(StreamingQueryException, match="Stopped")
+        with stopping(f"{target}/{STREAMS[job]}"), stopped:
             run()
     write_dataset(dataset, **third)
     write_dataset(dataset, **fourth)
@@ -64,6 +67,30 @@ def test_stops_and_replays_neither_lose_nor_double_rows(spark, tmp_path, target,
     assert list(Versions(spark, f"{target}/{STREAMS[job]}").finished()) == [0, 1, 2, 3]
 
 
+def test_a_running_stream_takes_up_new_files(spark, tmp_path, target):
+    session, dataset = spark.newSession(), write_dataset(tmp_path / "in", work_subject=[(1, "a")])
+    tags = Versions(session, f"{target}/tags")
+    job = partial(work_streams.stream_dedupe_subjects, pace=Pace(every="200 milliseconds"))
+
+    def await_batch(number):
+        deadline = time.monotonic() + 120
+        while not tags.has(number):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, session, dataset, target)
+        try:
+            await_batch(0)
+            write_dataset(dataset, work_subject=[(1, "a"), (2, "b")])
+            await_batch(1)
+            session.streams.active[0].processAllAvailable()
+        finally:
+            for stream in session.streams.active:
+                stream.stop()
+    assert rows(running.result()) == bag([(1, "a"), (2, "b")])
+
+
 def test_unusable_changes_are_quarantined(spark, odd_dataset, target):
     offer_streams.stream_latest_offers(spark, odd_dataset, target)
     unusable = query(odd_dataset, "FROM offer_change ANTI JOIN usable_changes USING (change_id)")

@@ -73,7 +73,8 @@ def test_top_lists_follow_their_definitions(spark, values, k):
     df = frame(spark, "no int, value int", list(enumerate(values)))
     for ties, rivals in [("rank", values), ("dense", set(values))]:
         ranked = [(no, value, rank_of(value, rivals)) for no, value in enumerate(values)]
-        assert rows(ranking.top_with_ties(df, "value", k, ties)) == bag(r for r in ranked if r[2] <= k)
+        leaders = [entry for entry in ranked if entry[2] <= k]
+        assert rows(ranking.top_with_ties(df, "value", k, ties)) == bag(leaders)
     ranked = [(no, value, rank_of(value, values)) for no, value in enumerate(values)]
     ends = [(no, value, rank <= k) for no, value, rank in ranked if not k < rank <= len(values) - k]
     assert rows(ranking.head_and_tail(df, "value", k)) == bag(ends)
@@ -84,7 +85,11 @@ def test_top_lists_follow_their_definitions(spark, values, k):
 @pytest.mark.parametrize(
     ("values", "ignoring_null", "null_lowest"),
     [
-        ([None, 5, 7, 9, 9], [(5, False), (9, True), (9, True)], [(None, False), (9, True), (9, True)]),
+        (
+            [None, 5, 7, 9, 9],
+            [(5, False), (9, True), (9, True)],
+            [(None, False), (9, True), (9, True)],
+        ),
         ([4], [(4, True)], [(4, True)]),
         ([None], [], [(None, True)]),
     ],
@@ -97,11 +102,13 @@ def test_extreme_rows(spark, values, ignoring_null, null_lowest):
 
 def test_dedupe_is_idempotent_and_ignores_partitioning(scores):
     once = dedupe(scores, ["team"])
-    assert rows(dedupe(once, ["team"])) == rows(once) == rows(dedupe(scores.repartition(7), ["team"]))
+    assert rows(dedupe(once, ["team"])) == rows(once)
+    assert rows(dedupe(scores.repartition(7), ["team"])) == rows(once)
 
 
 def test_dedupe_keeps_one_whole_row(spark):
-    df = frame(spark, "key int, a int, b int", [(1, 2, 0), (1, 1, 9), (None, 5, 5), (None, None, 7)])
+    records = [(1, 2, 0), (1, 1, 9), (None, 5, 5), (None, None, 7)]
+    df = frame(spark, "key int, a int, b int", records)
     assert rows(dedupe(df, ["key"])) == bag([(1, 1, 9), (None, None, 7)])
     assert rows(dedupe(df, ["key"], ["b"])) == bag([(1, 2, 0), (None, 5, 5)])
     assert rows(dedupe(df, ["key"], ["b"], keep_last=True)) == bag([(1, 1, 9), (None, None, 7)])
@@ -111,7 +118,7 @@ def test_columns_without_an_order_or_with_odd_names_pass_through(any_scale):
     records = [(1, "x", [("k", 2)]), (1, "x", [("k", 1)])]
     df = frame(any_scale, "key int, `a.b c` string, tags map<string, int>", records)
     for kept in (dedupe(df, ["key"]), drop_nth_duplicate(df, ["key"])):
-        assert [row.asDict() for row in kept.collect()] == [{"key": 1, "a.b c": "x", "tags": {"k": 1}}]
+        assert kept.columns == df.columns and kept.collect() == [(1, "x", {"k": 1})]
 
 
 def test_only_the_nth_copy_is_dropped(any_scale):
