@@ -16,7 +16,7 @@ from gessolake.sources.catalogue import CLEAN_MARKER, INVALID_HOURS_COPY, Catalo
 from gessolake.sources.paths import create_marker, table_path
 from gessolake.sources.schemas import CATALOGUE, KEYS, LINKS
 from gessolake.sources.sinks import Versions, save_table
-from gessolake.workspace import cached
+from gessolake.workspace import cached, reusable
 
 log = logging.getLogger(__name__)
 
@@ -85,11 +85,14 @@ def repair_hours(spark: SparkSession, dataset: Dataset, target: str | None = Non
     tables = Catalogue.open(spark, dataset)
     folder = tables.output_folder(target, "hours")
     is_invalid = (F.col("copy_no") == INVALID_HOURS_COPY) & F.lit(not tables.is_clean)
-    numbered = number_copies(tables.raw("museum_hours"), KEYS["museum_hours"]).drop("n_copies")
-    with cached(numbered):
-        save_table(numbered.where(is_invalid).drop("copy_no"), table_path(folder, "removed"))
-        kept = numbered.where(~is_invalid).drop("copy_no")
-        return save_table(kept, table_path(folder, "museum_hours"))
+    numbered = reusable(number_copies(tables.raw("museum_hours"), KEYS["museum_hours"]))
+
+    def save(name: str, wanted: Column) -> DataFrame:
+        entries = numbered.where(wanted).drop("copy_no", "n_copies")
+        return save_table(entries, table_path(folder, name))
+
+    save("removed", is_invalid)
+    return save("museum_hours", ~is_invalid)
 
 
 def delete_rows(

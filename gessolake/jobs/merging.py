@@ -1,7 +1,8 @@
 """Bringing tables up to date from deliveries and from the feed of offer changes.
 
 A merge saves its result as a new version (see ``sinks.Versions``), so a stopped merge leaves the
-earlier version as the one that readers get.
+earlier version as the one that readers get. ``feeds`` names the dataset that holds the delivery or
+the feed, where that is not ``dataset`` itself, as with a clean snapshot.
 """
 
 from functools import partial
@@ -22,7 +23,11 @@ from gessolake.workspace import cached
 
 
 def upsert_imported_works(
-    spark: SparkSession, dataset: Dataset, target: str | None = None
+    spark: SparkSession,
+    dataset: Dataset,
+    target: str | None = None,
+    *,
+    feeds: Dataset | None = None,
 ) -> DataFrame:
     """Merge delivered artwork lines into the clean works; each row's ``action`` says what happened.
 
@@ -31,7 +36,7 @@ def upsert_imported_works(
     """
     tables = Catalogue.open(spark, dataset)
     versions = Versions(spark, tables.output_folder(target, "works"))
-    judged = judge_lines(tables.raw("import_line"), ["artwork"])
+    judged = judge_lines(Catalogue.open(spark, feeds or tables).raw("import_line"), ["artwork"])
     with cached(requiring(judged, "artwork", "work_id")) as judged:
         latest = dedupe(loaded_rows(judged, "artwork"), ["work_id"], ["line_id"], keep_last=True)
         merged = upsert_works(tables.clean("artwork"), latest)
@@ -57,17 +62,23 @@ def upsert_works(works: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def merge_offer_changes(
-    spark: SparkSession, dataset: Dataset, target: str | None = None
+    spark: SparkSession,
+    dataset: Dataset,
+    target: str | None = None,
+    *,
+    feeds: Dataset | None = None,
 ) -> DataFrame:
     """Apply each offer's latest usable change to the clean offers, and quarantine unusable ones.
 
-    ``change_id`` names the change that set an offer, and is null for an untouched one.
+    ``change_id`` names the change that set an offer, and is null for an untouched one. The feed
+    must hold all changes since the offers were taken; ``stream_latest_offers`` takes it in parts.
     """
     tables = Catalogue.open(spark, dataset)
     versions = Versions(spark, tables.output_folder(target, "offers"))
-    feed = tables.raw("offer_change")
+    feed = Catalogue.open(spark, feeds or tables).raw("offer_change")
     # Deduplicated by their whole key, both sides reach the join already partitioned for it.
-    merged = apply_changes(dedupe(tables.raw("product_size"), OFFER_KEY), feed)
+    offers = tables.raw("product_size")
+    merged = apply_changes(offers if tables.is_clean else dedupe(offers, OFFER_KEY), feed)
     return _save_version(versions, "product_size", merged, unusable_changes(feed))
 
 

@@ -1,5 +1,7 @@
 """Recommending artists to museums."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,69 +13,71 @@ from gessolake.plans.holdings import artists_shown
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.workspace import materialise
 
-HOLDING = ["museum_id", "artist_id"]
-
-# An artist shown in more than this share of the museums, and in more than this many, tells
-# nothing about the taste of any of them.
-UBIQUITOUS_SHARE = 0.05
-UBIQUITOUS_MUSEUMS = 20
+HOLDING = ["collection", "artist_id"]
 
-MIN_ARTISTS = 3
-
-# Being shown everywhere counts as much as being shown by this many identical museums.
+# Being shown everywhere counts as much as being shown by this many perfect peers.
 POPULARITY_WEIGHT = 2.0
 
+# Surprise is counted in whole units of this many to a nat, so that its sums are exact.
+SURPRISE_UNITS = 1_000
+
 
 def recommend_artists_to_museums(
     spark: SparkSession, dataset: Dataset, *, k: int = 5, min_similarity: float = 0.2
 ) -> DataFrame:
     """For every museum with an attributed work, the best ``k`` artists that it doesn't show yet.
 
-    A museum's peers are all museums whose artists, apart from the ubiquitous ones, have a Jaccard
-    similarity of ``min_similarity`` or more with its own. An artist's ``score`` adds up the
-    similarities of the ``n_peers`` peers who show them, plus a term for the share of all museums
-    that do. That term also gives a museum without peers its recommendations.
+    Museums that show just the same artists are one collection. Two collections are peers if their
+    Jaccard similarity reaches ``min_similarity`` and is more than chance. An artist's ``score``
+    adds up the similarities of the ``n_peers`` peers who show them, plus a term for the share of
+    all museums that do. That term also gives a museum without peers its recommendations.
     """
     shown = artists_shown(Catalogue.open(spark, dataset))
-    n_museums = shown.agg(F.count_distinct("museum_id")).first()[0]
-    reach = shown.groupBy("artist_id").agg(F.count("*").alias("museums"))
-    chart = materialise(number_rows(reach, [], [F.desc("museums"), "artist_id"], "place"))
+    fingerprint = F.bit_xor(F.xxhash64("artist_id")).alias("collection")
+    museums = materialise(shown.groupBy("museum_id").agg(fingerprint))
+    n_museums = max(museums.count(), 1)
+    reach = shown.groupBy("artist_id").agg((F.count("*") / n_museums).alias("popularity"))
+    chart = materialise(number_rows(reach, [], [F.desc("popularity"), "artist_id"], "place"))
+    collected = lookup(shown, museums, "museum_id").select(*HOLDING).distinct()
+    held = materialise(lookup(collected, chart, "artist_id", profile=shown))
 
-    too_many = max(UBIQUITOUS_MUSEUMS, UBIQUITOUS_SHARE * n_museums)
-    telling = lookup(shown, chart.where(F.col("museums") > too_many), "artist_id", "left_anti")
-    pairs = similar_sets(materialise(telling.toDF("owner", "item")), min_similarity, MIN_ARTISTS)
     candidates = materialise(
-        stack([_peer_votes(shown, materialise(pairs)), _most_popular_unshown(shown, chart, k)])
+        stack([_peer_votes(held, min_similarity, n_museums), _most_popular_unheld(held, chart, k)])
         .groupBy(*HOLDING)
         .agg(F.count("similarity").alias("n_peers"), F.sum("similarity").alias("votes"))
-        .join(shown, HOLDING, "left_anti")
-    )
-    popularity = POPULARITY_WEIGHT * F.col("museums") / max(n_museums, 1)
-    score = F.round(F.coalesce("votes", F.lit(0.0)) + popularity, 12)
-    scored = lookup(candidates, chart, "artist_id").withColumn("score", score)
-    ranked = number_rows(
-        scored, ["museum_id"], [F.desc("score"), "place"], "recommendation_no", profile=candidates
-    )
-    return ranked.where(F.col("recommendation_no") <= k).select(
-        "museum_id", F.col("recommendation_no").cast("int"), "artist_id", "score", "n_peers"
+        .join(held, HOLDING, "left_anti")
     )
+    score = F.coalesce("votes", F.lit(0.0)) + POPULARITY_WEIGHT * F.col("popularity")
+    scored = lookup(candidates, chart, "artist_id").withColumn("score", F.round(score, 12))
+    ranked = number_rows(scored, ["collection"], [F.desc("score"), "place"], profile=candidates)
+    number = F.col("row_no").cast("int").alias("recommendation_no")
+    best = lookup(museums, ranked.where(F.col("row_no") <= k), "collection")
+    return best.select("museum_id", number, "artist_id", "score", "n_peers")
 
 
-def _peer_votes(shown: DataFrame, pairs: DataFrame) -> DataFrame:
+def _peer_votes(held: DataFrame, min_similarity: float, n_museums: int) -> DataFrame:
+    """A row for each artist of each peer of a collection.
+
+    Shared artists are more than chance if, were artists placed independently, at most one museum
+    would be expected to show them all. A few household names alone therefore make no peers.
+    """
+    surprise = F.round(-F.log("popularity") * SURPRISE_UNITS).cast("long")
+    members = held.select(*HOLDING, surprise).toDF("owner", "item", "weight")
+    beyond_chance = round(math.log(n_museums) * SURPRISE_UNITS)
+    pairs = materialise(similar_sets(members, min_similarity, min_weight=beyond_chance))
     peers = pairs.select("a", "b", "similarity").union(pairs.select("b", "a", "similarity"))
-    peers = peers.toDF("museum_id", "peer", "similarity")
-    votes = lookup(shown.toDF("peer", "artist_id"), peers, "peer", spread_by=["artist_id"])
-    return votes.select(*HOLDING, "similarity")
+    theirs = held.select(F.col("collection").alias("peer"), "artist_id")
+    peers = peers.toDF("collection", "peer", "similarity")
+    return lookup(theirs, peers, "peer", spread_by=["artist_id"]).select(*HOLDING, "similarity")
 
 
-def _most_popular_unshown(shown: DataFrame, chart: DataFrame, k: int) -> DataFrame:
-    """Each museum's first ``k`` free places in the chart, without pairing it with the whole chart.
+def _most_popular_unheld(held: DataFrame, chart: DataFrame, k: int) -> DataFrame:
+    """Each collection's first ``k`` free places in the chart, without pairing it with all places.
 
     The n-th free place is n plus the number of held places with fewer than n free ones above them.
     """
-    placed = lookup(shown, chart.select("artist_id", "place"), "artist_id")
-    held = number_rows(placed, ["museum_id"], ["place"], "held_no", profile=shown)
+    numbered = number_rows(held, ["collection"], ["place"], "held_no")
     free_above = F.col("place") - F.col("held_no")
     places = F.array(*[n + F.count_if(free_above < n) for n in range(1, k + 1)])
-    free = materialise(held.groupBy("museum_id").agg(F.explode(places).alias("place")))
+    free = materialise(numbered.groupBy("collection").agg(F.explode(places).alias("place")))
     return lookup(free, chart, "place").select(*HOLDING)

@@ -1,117 +1,97 @@
-"""Exact matching of similar things without comparing everything with everything."""
+"""Finding similar sets without comparing every set with every other.
+
+A set is given as rows ``(owner, item)``, and is never gathered into one row.
+"""
 
-import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gessolake.operators.skew import lookup
-from gessolake.operators.windows import number_rows
-from gessolake.workspace import materialise, partitions_for, reusable
+from gessolake.operators.windows import running_totals
+from gessolake.workspace import materialise, reusable
 
-ITEMS_PER_TILE = 1_000
 SIGNATURE_WORDS = 4
 
+# Sets that must share more items than this have to meet on a quarter of the excess as well.
+SINGLE_MEETING_OVERLAP = 16
+
 
-def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` between texts that are one inserted, deleted or replaced character apart.
+def similar_sets(
+    members: DataFrame, threshold: float, min_size: int = 1, *, min_weight: int = 0
+) -> DataFrame:
+    """All pairs of sets whose Jaccard similarity is at least ``threshold``.
 
-    ``texts`` holds rows ``(node, text)`` with distinct texts. Each is cut open at every position,
-    with and without losing the character there. Two texts are one edit apart just when some cut
-    leaves both with the same head and tail, so there is nothing left to verify. No more texts share
-    a cut than there are characters, and each is linked only to the least of them. A cut travels as
-    128 bits of hash, not as text.
+    ``members`` holds saved, distinct, non-null rows. If it gives each item a ``weight``, the shared
+    items must also weigh ``min_weight`` together. The result has the owners ``a < b``, ``n_shared``
+    and ``similarity``, which are counted exactly for every candidate pair.
     """
-    at = F.col("at")
-    head, tail = F.left("text", at), F.substr("text", at + F.col("lost") + 1)
-    cuts = (
-        _halves_in_doubt(reusable(texts))
-        .select("node", "text", "lost", F.explode(F.sequence("first", "last")).alias("at"))
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    if "weight" not in members.columns:
+        members = members.withColumn("weight", F.lit(0))
+    exact_threshold = Fraction(threshold).limit_denominator(10_000)
+    candidates = _candidates(_by_rarity(members, min_size), exact_threshold, min_weight)
+    shared = F.col("n_shared")
+    return (
+        lookup(_suffixed(members, "a"), candidates, "owner_a", spread_by=["item"])
+        .join(_suffixed(members, "b"), ["owner_b", "item"], "left_semi")
+        .groupBy("owner_a", "owner_b", "sizes", "needed")
+        .agg(F.count("*").alias("n_shared"), F.sum("weight_a").alias("weight"))
+        .where((shared >= F.col("needed")) & (F.col("weight") >= min_weight))
         .select(
-            F.col("node").alias("a"),
-            F.xxhash64(F.lit(1), head, tail).alias("high"),
-            F.xxhash64(F.lit(2), head, tail).alias("low"),
-        )
-    )
-    links = cuts.select("a", F.min("a").over(Window.partitionBy("high", "low")).alias("b"))
-    return links.where(F.col("a") != F.col("b"))
-
-
-def _halves_in_doubt(texts: DataFrame) -> DataFrame:
-    """The positions worth cutting. An edit in one half needs a text with the same other half."""
-    kept = F.length("text") - F.col("lost")
-    middle, in_front = F.shiftright(kept, 1), F.col("in_front")
-    intact = F.when(in_front, F.right("text", kept - middle)).otherwise(F.left("text", middle))
-    halves = (
-        texts.withColumn("lost", F.explode(F.lit([0, 1])))
-        .withColumn("in_front", F.explode(F.lit([True, False])))
-        .where(kept >= 0)
-        .withColumns(
-            {
-                "anchor": F.xxhash64(kept, in_front, intact),
-                "first": F.when(in_front, 0).otherwise(middle),
-                "last": F.when(in_front, middle).otherwise(kept),
-            }
+            F.least("owner_a", "owner_b").alias("a"),
+            F.greatest("owner_a", "owner_b").alias("b"),
+            shared,
+            (shared / (F.col("sizes") - shared)).alias("similarity"),
         )
     )
-    shared = halves.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    in_doubt = lookup(halves, shared, "anchor", "left_semi")
-    return in_doubt.repartition(partitions_for(texts), "text")
 
 
-def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
-    """All pairs of sets whose Jaccard similarity is at least ``threshold``.
-
-    ``members`` holds saved, distinct, non-null rows ``(owner, item)``. The result has the owners
-    ``a < b``, ``n_shared`` and ``similarity``.
+def _candidates(ordered: DataFrame, threshold: Fraction, min_weight: int) -> DataFrame:
+    """Pairs that may share the ``needed`` number of items. No qualifying pair is lost.
 
     With each set's items in order of rarity, a qualifying pair must meet on an item that still has
-    enough items after it in both sets (prefix and position filters; Xiao and others, 2008). Items
-    found almost everywhere come last, and so bring no pairs together on their own. Bit signatures
-    bound the overlap once more (Sandes and others, 2017), and the rest is counted exactly. None of
-    the filters loses a pair, and no set is ever gathered into one row.
+    enough items after it in both sets (Xiao and others, 2008). Items found almost everywhere come
+    last, and so bring no pairs together on their own. Chance meetings are weeded out by bit
+    signatures for small sets (Sandes and others, 2017), and for large ones by asking for several
+    meetings a little further down (Wang, Li and Feng, 2012).
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    part, whole = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
-
-    def reaches(overlap: Column, sizes: Column) -> Column:
-        return overlap * whole >= (sizes - overlap) * part
-
-    size, left = F.col("size"), F.col("left")
-    ordered = _by_rarity(members, min_size)
-    prefixes = materialise(ordered.where(reaches(left, size + left)))
-    smaller = _suffixed(prefixes.where(reaches(left, size + size)), "a")
-    meetings = lookup(smaller, _suffixed(prefixes, "b"), "item", spread_by=["owner_a"])
+    size, left, of_both = F.col("size"), F.col("left"), threshold / (1 + threshold)
+    # Only a first meeting needs the whole weight after it, and further ones have many items left.
+    is_heavy = (F.col("weight_left") >= min_weight) | (left > SINGLE_MEETING_OVERLAP)
+    prefixes = materialise(ordered.where(is_heavy & _is_early(left, _at_least(threshold, size))))
+    as_smaller = _suffixed(prefixes.where(_is_early(left, _at_least(of_both, size * 2))), "a")
 
-    sizes = F.col("size_a") + F.col("size_b")
+    sizes, needed = F.col("size_a") + F.col("size_b"), F.col("needed")
     differing = sum(
         F.bit_count(F.col(f"bits{word}_a").bitwiseXOR(F.col(f"bits{word}_b")))
         for word in range(SIGNATURE_WORDS)
     )
-    most_shared = F.least("left_a", "left_b", F.shiftright(sizes - differing, 1))
-    candidates = materialise(
-        meetings.where(F.struct("size_a", "owner_a") < F.struct("size_b", "owner_b"))
-        .where(reaches(most_shared, sizes))
-        .select("owner_a", "owner_b", sizes.alias("sizes"))
-        .distinct()
+    return materialise(
+        lookup(as_smaller, _suffixed(prefixes, "b"), "item", spread_by=["owner_a"])
+        .where(F.struct("size_a", "owner_a") < F.struct("size_b", "owner_b"))
+        .withColumns({"sizes": sizes, "needed": _at_least(of_both, sizes)})
+        .where(_is_early(F.least("left_a", "left_b"), needed) & (sizes - differing >= needed * 2))
+        .groupBy("owner_a", "owner_b", "sizes", "needed")
+        .count()
+        .where(F.col("count") > _further_meetings(needed))
     )
 
-    shared, sizes = F.col("n_shared"), F.col("sizes")
-    return (
-        lookup(_suffixed(members, "a"), candidates, "owner_a", spread_by=["item"])
-        .join(_suffixed(members, "b"), ["owner_b", "item"], "left_semi")
-        .groupBy("owner_a", "owner_b", "sizes")
-        .agg(F.count("*").alias("n_shared"))
-        .where(reaches(shared, sizes))
-        .select(
-            F.least("owner_a", "owner_b").alias("a"),
-            F.greatest("owner_a", "owner_b").alias("b"),
-            shared,
-            (shared / (sizes - shared)).alias("similarity"),
-        )
-    )
+
+def _at_least(share: Fraction, count: Column) -> Column:
+    """``share`` of ``count``, rounded up in whole numbers."""
+    scaled = count * share.numerator + (share.denominator - 1)
+    return F.call_function("div", scaled, F.lit(share.denominator))
+
+
+def _further_meetings(needed: Column) -> Column:
+    return F.shiftright(F.greatest(needed - SINGLE_MEETING_OVERLAP, F.lit(0)), 2)
+
+
+def _is_early(left: Column, needed: Column) -> Column:
+    return left >= needed - _further_meetings(needed)
 
 
 def _by_rarity(members: DataFrame, min_size: int) -> DataFrame:
@@ -124,43 +104,15 @@ def _by_rarity(members: DataFrame, min_size: int) -> DataFrame:
     ]
     sets = members.groupBy("owner").agg(F.count("*").alias("size"), *signature)
     owners = members.groupBy("item").agg(F.count("*").alias("owners"))
-    placed = number_rows(
-        lookup(members, owners.where(F.col("owners") > 1), "item"),
+    placed = running_totals(
+        reusable(lookup(members, owners.where(F.col("owners") > 1), "item")),
         ["owner"],
         [F.desc("owners"), F.desc("item")],
-        "left",
-        profile=members,
-    )
-    return lookup(
-        placed.drop("owners"), sets.where(F.col("size") >= min_size), "owner", profile=members
-    )
+        running={"left": F.lit(1), "weight_left": F.col("weight")},
+        overall={},
+    ).drop("owners", "weight")
+    return lookup(placed, sets.where(F.col("size") >= min_size), "owner", profile=members)
 
 
 def _suffixed(df: DataFrame, side: str) -> DataFrame:
     return df.toDF(*[name if name == "item" else f"{name}_{side}" for name in df.columns])
-
-
-def count_together(df: DataFrame, group: str, item: str) -> DataFrame:
-    """In how many groups ``n`` the items ``a <= b`` both occur; ``a = b`` is an item's own count.
-
-    Groups become baskets of items, and equal baskets are merged before any pair is formed. The
-    vocabulary is measured first and, if large, cut into tiles. No basket then exceeds a tile, and
-    the work of one huge group is spread over its pairs of tiles. Nulls and repeats are ignored.
-    """
-    rows = df.select(group, item).dropna()
-    tiles = math.ceil(rows.agg(F.approx_count_distinct(item)).first()[0] / ITEMS_PER_TILE)
-    basket = F.sort_array(F.collect_set(item)).alias("basket")
-    if tiles <= 1:
-        baskets = rows.groupBy(group).agg(basket).groupBy("basket").count()
-        baskets = baskets.withColumn("other", F.col("basket"))
-    else:
-        tile = F.pmod(F.xxhash64(item), F.lit(tiles))
-        pieces = rows.groupBy(group, tile).agg(basket).select(group, "basket")
-        baskets = pieces.join(pieces.toDF(group, "other"), group).groupBy("basket", "other").count()
-    return (
-        baskets.select(F.explode("basket").alias("a"), "other", "count")
-        .select("a", F.explode("other").alias("b"), "count")
-        .where(F.col("a") <= F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.sum("count").alias("n"))
-    )

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gessolake.functions.text import compose_accents, fold_case_and_spaces, is_filled
+from gessolake.operators.edits import one_edit_links
 from gessolake.operators.graph import clusters, link_groups
 from gessolake.operators.relations import distinct_ids
-from gessolake.operators.similarity import one_edit_links, similar_sets
+from gessolake.operators.similarity import similar_sets
 from gessolake.operators.skew import lookup
 from gessolake.plans.holdings import artists_shown
 from gessolake.sources.catalogue import Catalogue, Dataset

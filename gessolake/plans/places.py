@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from gessolake.functions.columns import or_zero
 from gessolake.functions.text import has_digit, is_numeric, sorted_list
+from gessolake.operators.baskets import count_together
 from gessolake.operators.ranking import Ties, nth_ranked, top_with_ties
 from gessolake.operators.relations import having_match, stack, with_blank_row
-from gessolake.operators.similarity import count_together
 from gessolake.operators.skew import lookup
 from gessolake.plans.holdings import count_per_museum_row, museum_sizes, works_in_countries
 from gessolake.sources.catalogue import Catalogue, Dataset

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gessolake.functions.text import sorted_list
+from gessolake.operators.baskets import count_together
 from gessolake.operators.ranking import head_and_tail, top_with_ties
 from gessolake.operators.relations import having_match
-from gessolake.operators.similarity import count_together
 from gessolake.operators.skew import lookup
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.workspace import materialise

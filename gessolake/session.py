@@ -9,13 +9,24 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Jobs here plan many short, similar queries. These three cut the fixed cost of each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("gessolake").config("spark.ui.enabled", "false")
+    """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    This is a convenience: everything works in any classic session.
+    """
+    builder = SparkSession.builder.appName("gessolake")
     if master:
         builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -143,19 +143,15 @@ def test_each_file_lands_once_wherever_a_load_stops(spark, odd_dataset, target):
 
 def test_merging_works_again_changes_none(spark, odd_dataset, target):
     merged = merging.upsert_imported_works(spark, odd_dataset, target).drop("action")
-    lines = Catalogue.open(spark, odd_dataset).raw("import_line")
-    again = Catalogue.from_frames(spark, {"artwork": merged, "import_line": lines})
     unchanged = merged.withColumn("action", F.lit("unchanged"))
-    assert rows(merging.upsert_imported_works(spark, again)) == rows(unchanged)
+    assert rows(merging.upsert_imported_works(spark, target, feeds=odd_dataset)) == rows(unchanged)
     reasons = {line[-1] for line in stored(Versions(spark, target).latest(), "quarantine")}
     assert reasons == {"malformed", "bad_value", "missing_work_id"}
 
 
 def test_merging_changes_again_changes_nothing(spark, odd_dataset, target):
     merged = merging.merge_offer_changes(spark, odd_dataset, target)
-    feed = Catalogue.open(spark, odd_dataset).raw("offer_change")
-    again = Catalogue.from_frames(spark, {"product_size": merged, "offer_change": feed})
-    assert rows(merging.merge_offer_changes(spark, again)) == rows(merged)
+    assert rows(merging.merge_offer_changes(spark, target, feeds=odd_dataset)) == rows(merged)
     quarantined = stored(Versions(spark, target).latest(), "quarantine")
     unusable = query(odd_dataset, "FROM offer_change ANTI JOIN usable_changes USING (change_id)")
     assert bag(change[:-1] for change in quarantined) == bag(unusable)

@@ -174,17 +174,18 @@ def test_recommendations_equal_scoring_every_artist(case):
     holdings, shown = query(dataset, HOLDINGS), defaultdict(set)
     for museum, artist in holdings:
         shown[museum].add(artist)
-    reach = Counter(artist for _, artist in holdings)
-    taste = {m: {a for a in shown[m] if reach[a] <= max(20, 0.05 * len(shown))} for m in shown}
-    expected = []
-    for museum, own in taste.items():
-        scores = {artist: 2 * n / len(shown) for artist, n in reach.items()}
-        for peer, theirs in taste.items():
-            if min(len(own), len(theirs)) >= 3 and 5 * len(own & theirs) >= len(own | theirs):
-                for artist in shown[peer]:
-                    scores[artist] += len(own & theirs) / len(own | theirs)
-        best = sorted(set(reach) - shown[museum], key=lambda a, s=scores: (-round(s[a], 12), a))
-        expected += [(museum, no, artist) for no, artist in enumerate(best[:5], 1)]
+    shares = {artist: n / len(shown) for artist, n in Counter(a for _, a in holdings).items()}
+    collections, expected = set(map(frozenset, shown.values())), []
+    for museum, own in shown.items():
+        scores = {artist: 2 * share for artist, share in shares.items() if artist not in own}
+        for theirs in collections:
+            similarity = len(own & theirs) / len(own | theirs)
+            surprise = sum(round(-1000 * math.log(shares[artist])) for artist in own & theirs)
+            if similarity >= 0.2 and surprise >= round(1000 * math.log(len(shown))):
+                for artist in theirs - own:
+                    scores[artist] += similarity
+        best = sorted((-round(score, 12), artist) for artist, score in scores.items())[:5]
+        expected += [(museum, no, artist) for no, (_, artist) in enumerate(best, 1)]
     found = recommend_artists_to_museums(spark, dataset).collect()
     assert bag(row[:3] for row in found) == bag(expected)
 

@@ -9,8 +9,9 @@ from itertools import combinations, combinations_with_replacement, pairwise
 
 import pytest
 
-from gessolake.operators import similarity
+from gessolake.operators.baskets import ITEMS_PER_TILE, count_together
 from gessolake.operators.graph import clusters
+from gessolake.operators.similarity import similar_sets
 from gessolake.plans.matching import artist_name_clusters, duplicate_work_clusters
 from gessolake.plans.network import network_popularity
 from tests.support import bag, catalogue, components, frame, query, rows, stored, within_one_edit
@@ -77,8 +78,10 @@ def test_an_edit_at_any_place_links_two_names(spark):
     assert rows(found) == expected_name_clusters(artists)
 
 
-@pytest.mark.parametrize("threshold", ["1/5", "1/2", "1"])
-def test_similar_sets_misses_no_pair(any_scale, threshold):
+@pytest.mark.parametrize(
+    ("threshold", "min_weight"), [("1/5", 0), ("1/2", 0), ("1", 0), ("1/5", 900), ("1/2", 7000)]
+)
+def test_similar_sets_misses_no_pair(any_scale, threshold, min_weight):
     chance, sets = random.Random(11), []
     for size in [1, 2, 3, 5, 5, 8, 13, 40, 300] * 2:
         base = chance.sample(range(3, 600), size)
@@ -89,19 +92,20 @@ def test_similar_sets_misses_no_pair(any_scale, threshold):
         (a, b, len(x & y), len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
         if min(len(x), len(y)) >= 4 and Fraction(len(x & y), len(x | y)) >= Fraction(threshold)
+        if sum(x & y) >= min_weight
     ]
-    members = [(owner, item) for owner, items in enumerate(sets) for item in items]
-    members = frame(any_scale, "owner long, item long", members)
-    assert expected
-    assert rows(similarity.similar_sets(members, float(Fraction(threshold)), 4)) == bag(expected)
+    members = [(owner, item, item) for owner, items in enumerate(sets) for item in items]
+    members = frame(any_scale, "owner long, item long, weight long", members)
+    found = similar_sets(members, float(Fraction(threshold)), 4, min_weight=min_weight)
+    assert expected and rows(found) == bag(expected)
 
 
 def test_counting_together_over_a_vocabulary_of_several_tiles(any_scale):
-    chance, vocabulary = random.Random(13), range(3 * similarity.ITEMS_PER_TILE)
+    chance, vocabulary = random.Random(13), range(3 * ITEMS_PER_TILE)
     baskets = [chance.choices(vocabulary, k=size) for size in [120, *[4] * 900]]
     members = [(no, item) for no, basket in enumerate(baskets) for item in [*basket, None]]
     pairs = Counter(p for b in baskets for p in combinations_with_replacement(sorted(set(b)), 2))
-    counted = similarity.count_together(frame(any_scale, "no int, item int", members), "no", "item")
+    counted = count_together(frame(any_scale, "no int, item int", members), "no", "item")
     assert rows(counted) == bag((*pair, n) for pair, n in pairs.items())
 
 
