@@ -46,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     request, known = parser.parse_args(arguments), commands()
     if request.action == "list":
         for name, command in known.items():
-            print(f"{name:32}{inspect.getdoc(command).splitlines()[0]}")
+            print(f"{name:32}{inspect.getdoc(command).splitlines()[0].replace('``', '')}")
         return
     if request.name not in known:
         parser.error(f"unknown name {request.name!r}; 'gessolake list' shows them all")
@@ -65,10 +65,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("gessolake").setLevel(logging.INFO)
     spark = build_session(request.master)
-    result = command(spark, request.dataset, **options)
-    if request.target and "target" not in options:
-        folder = Catalogue.open(spark, request.dataset).output_folder(request.target, "answer")
-        result = save_table(result, folder)
+    try:
+        result = command(spark, request.dataset, **options)
+        if request.target and "target" not in options:
+            folder = Catalogue.open(spark, request.dataset).output_folder(request.target, "answer")
+            result = save_table(result, folder)
+    except (FileNotFoundError, ValueError) as refusal:
+        parser.exit(1, f"gessolake: {refusal}\n")
     result.show(request.show, truncate=60)
 
 

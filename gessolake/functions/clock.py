@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gessolake.functions.columns import or_zero, single_bit
+
 WEEKDAYS = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 MINUTES_PER_DAY = 24 * 60
 
@@ -49,5 +51,4 @@ def clock_text(minutes: Column) -> Column:
 
 def count_weekdays(day: Column) -> Column:
     """Aggregate: how many of the seven weekdays a group names."""
-    as_bit = F.call_function("shiftleft", F.lit(1), weekday_number(day))
-    return F.coalesce(F.bit_count(F.bit_or(as_bit)), F.lit(0)).cast("long")
+    return or_zero(F.bit_count(F.bit_or(single_bit(weekday_number(day))))).cast("long")

@@ -28,3 +28,8 @@ def sort_key(field: T.StructField) -> Column:
 def or_zero(count: Column | str) -> Column:
     """A count that is 0 rather than null where there was nothing to count."""
     return F.coalesce(count, F.lit(0))
+
+
+def single_bit(place: Column) -> Column:
+    """A 64-bit mask in which only bit number ``place`` modulo 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)

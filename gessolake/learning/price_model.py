@@ -14,6 +14,9 @@ from gessolake.workspace import materialise
 # further offers at the expected price.
 SHRINKAGE = {"size_id": 1.0, "style": 10.0, "artist_id": 5.0}
 
+# Effects are rounded, so that the order in which tasks add up doesn't show in the predictions.
+DIGITS = 6
+
 
 def predict_regular_price(spark: SparkSession, dataset: Dataset, *, passes: int = 1) -> DataFrame:
     """Predict every clean offer's regular price as a product of size, style and artist factors.
@@ -30,7 +33,7 @@ def predict_regular_price(spark: SparkSession, dataset: Dataset, *, passes: int
         lookup(offers, works, "work_id", "left", profile=tables.raw("product_size"))
     )
     train, log_price = offers.where(is_train()), F.log("regular_price")
-    mean = F.lit(train.agg(F.avg(log_price)).first()[0]).cast("double")
+    mean = F.lit(train.agg(F.round(F.avg(log_price), DIGITS)).first()[0]).cast("double")
 
     def with_estimate(rows: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
         for factor, effect in effects.items():
@@ -40,8 +43,9 @@ def predict_regular_price(spark: SparkSession, dataset: Dataset, *, passes: int
     effects: dict[str, DataFrame] = {}
     for factor in list(SHRINKAGE) * passes:
         effects.pop(factor, None)
-        effect = F.sum(log_price - F.col("estimate")) / (F.count("*") + SHRINKAGE[factor])
-        fitted = with_estimate(train, effects).groupBy(factor).agg(effect.alias(f"{factor}_effect"))
+        unexplained = F.sum(log_price - F.col("estimate")) / (F.count("*") + SHRINKAGE[factor])
+        effect = F.round(unexplained, DIGITS).alias(f"{factor}_effect")
+        fitted = with_estimate(train, effects).groupBy(factor).agg(effect)
         effects[factor] = materialise(fitted)
     return with_estimate(offers, effects).select(
         *OFFER_KEY, "split", "regular_price", F.exp("estimate").alias("predicted_price")

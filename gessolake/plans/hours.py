@@ -11,7 +11,7 @@ from gessolake.functions.clock import (
     minutes_between,
     weekday_number,
 )
-from gessolake.functions.columns import or_zero
+from gessolake.functions.columns import or_zero, single_bit
 from gessolake.operators.ranking import extreme_rows, top_with_ties, with_ranks
 from gessolake.operators.relations import having_match, with_blank_row
 from gessolake.operators.skew import lookup
@@ -189,8 +189,7 @@ def _weekly_masks(hours: DataFrame) -> DataFrame:
     """Per museum, a column for each weekday whose bit ``h`` says it is open at ``h`` o'clock."""
 
     def hours_before(minute: Column) -> Column:
-        count = F.ceil(minute / 60).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), count) - 1
+        return single_bit(F.ceil(minute / 60).cast("int")) - 1
 
     start = F.col("open_minute")
     entries = with_times(hours.where(F.col("museum_id").isNotNull())).select(

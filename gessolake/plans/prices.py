@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gessolake.functions.columns import single_bit
 from gessolake.functions.offers import cost_flag
 from gessolake.operators.ranking import extreme_rows, extreme_rows_within, with_ranks
 from gessolake.operators.skew import lookup
 from gessolake.sources.catalogue import Catalogue, Dataset
-from gessolake.workspace import reusable
+from gessolake.workspace import is_small, materialise, reusable
 
 PRICED_OFFER = ["work_id", "size_id", "sale_price"]
 
@@ -59,9 +60,9 @@ def price_extremes_ranked(spark: SparkSession, dataset: Dataset) -> DataFrame:
 
 
 def _extreme_offers(tables: Catalogue, null_is_lowest: bool) -> DataFrame:
-    offers = tables.clean("product_size").select(*PRICED_OFFER)
+    offers = _contending_offers(tables, null_is_lowest).select(*PRICED_OFFER)
     offers = extreme_rows(offers, "sale_price", null_is_lowest=null_is_lowest)
-    works = tables.clean_works_of(offers).select(
+    works = tables.clean_for("artwork", offers).select(
         "work_id", F.col("name").alias("painting_name"), "artist_id", "museum_id"
     )
     details = {
@@ -77,6 +78,29 @@ def _extreme_offers(tables: Catalogue, null_is_lowest: bool) -> DataFrame:
     return rows
 
 
+def _contending_offers(tables: Catalogue, null_is_lowest: bool) -> DataFrame:
+    """The clean offers of the few works that can hold an extreme price, so the rest stay uncleaned.
+
+    If a work's offers all set different bits, by size, none is a copy and cleaning keeps them all.
+    The price range of such works is thus certain, and only works that reach its ends can contend.
+    """
+    stored, price = tables.raw("product_size"), F.col("sale_price")
+    if tables.is_clean or is_small(stored):
+        return tables.clean("product_size")
+    works = stored.groupBy("work_id").agg(
+        F.min(price).alias("low"),
+        F.max(price).alias("high"),
+        F.bool_or(price.isNull() & F.lit(null_is_lowest)).alias("lowest_anyway"),
+        (F.bit_count(F.bit_or(single_bit(F.hash("size_id")))) == F.count("*")).alias("is_certain"),
+    )
+    works = materialise(works)
+    ends = F.struct(F.min("low").alias("low"), F.max("high").alias("high"))
+    certain = works.where("is_certain").agg(ends).scalar()
+    stays_inside = (F.col("low") > certain["low"]) & (F.col("high") < certain["high"])
+    contenders = works.where(F.col("lowest_anyway") | ~stays_inside.eqNullSafe(True))
+    return tables.clean_for("product_size", materialise(contenders.select("work_id")))
+
+
 def museum_price_extremes(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """Within every museum, the clean offers at its highest and at its lowest price."""
     tables = Catalogue.open(spark, dataset)

@@ -9,14 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gessolake.operators.duplicates import dedupe, drop_nth_duplicate
-from gessolake.operators.relations import having_match
-from gessolake.operators.skew import cluster_unless_hot
+from gessolake.operators.skew import cluster_unless_hot, lookup
 from gessolake.session import run_together
 from gessolake.sources import paths
 from gessolake.sources.files import read_files
 from gessolake.sources.schemas import CATALOGUE, FEEDS, KEYS, conform, schema_of
 from gessolake.sources.sinks import Versions
-from gessolake.workspace import is_small, new_folder
+from gessolake.workspace import new_folder
 
 DEDUPED_TABLES = ["artwork", "product_size", "work_subject", "image_link"]
 INVALID_HOURS_COPY = 2
@@ -104,11 +103,11 @@ class Catalogue:
         """A table with one row per non-null key, for joins that must not multiply rows."""
         return dedupe(self.raw(table).dropna(subset=KEYS[table]), KEYS[table])
 
-    def clean_works_of(self, rows: DataFrame) -> DataFrame:
-        """Clean works, including all that ``rows`` names. If those are few, no other is cleaned."""
-        if self.is_clean or not is_small(rows):
-            return self.clean("artwork")
-        return dedupe(having_match(self.raw("artwork"), rows, "work_id"), KEYS["artwork"])
+    def clean_for(self, table: str, wanted: DataFrame) -> DataFrame:
+        """The clean rows of just the work ids in ``wanted``, null too. No other is cleaned."""
+        ids = wanted.select("work_id").distinct()
+        rows = lookup(self.raw(table), ids, "work_id", "left_semi", nulls_match=True)
+        return rows if self.is_clean else dedupe(rows, KEYS[table])
 
     def check(self) -> Catalogue:
         """Open all eight catalogue tables, failing unless each has its required columns."""

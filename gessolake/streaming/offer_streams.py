@@ -108,7 +108,7 @@ def stream_discount_alerts(
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         new = materialise(batch)
-        works = tables.clean_works_of(new).withColumnRenamed("name", "painting_name")
+        works = tables.clean_for("artwork", new).withColumnRenamed("name", "painting_name")
         described = lookup(new, works.select("work_id", *details.names), "work_id", "left")
         save_batch(alerts, described, batch_id)
 

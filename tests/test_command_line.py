@@ -29,9 +29,10 @@ def test_a_job_saves_to_the_target(spark, tiny_dataset, target):
         (["run", "paint", "data"], "unknown name"),
         (["run", "top_museums", "data", "--option", "colour=red"], "colour"),
         (["run", "top_museums", "data", "--option", "k"], "NAME=VALUE"),
+        (["run", "top_museums", "no-such-folder"], "has no table"),
     ],
 )
-def test_mistakes_are_explained(arguments, complaint, capsys):
+def test_mistakes_are_explained(spark, arguments, complaint, capsys):
     with pytest.raises(SystemExit):
         main(arguments)
     assert complaint in capsys.readouterr().err

@@ -138,6 +138,18 @@ def test_a_missing_price_is_the_lowest_only_when_ranking(any_scale):
     assert column(prices.price_extremes_ranked(any_scale, tables), "sale_price") == [None, 9]
 
 
+def test_an_extreme_offer_without_a_work_promotes_no_runner_up(any_scale):
+    tables = catalogue(
+        any_scale,
+        product_size=[(0, 1, 5, 1), (1, 1, 7, 1), (2, 1, 9, 1), (None, 1, 50, 1), (None, 1, 60, 1)],
+        artwork=works((3, {"artist_id": 1, "museum_id": 1})),
+        artist=[(1, "Ana")],
+        museum=[{"museum_id": 1}],
+        canvas_size=[(1, "small")],
+    )
+    assert column(prices.price_extremes_flagged(any_scale, tables), "sale_price") == [5]
+
+
 def test_a_tie_can_skip_the_fifth_rank(spark):
     tables = catalogue(
         spark,
