@@ -18,7 +18,7 @@ from gessolake.sources.deliveries import (
     LOADED,
     MALFORMED,
     is_rejected,
-    judge_lines,
+    check_lines,
     line_outcomes,
     loaded_rows,
     rejected_lines,
@@ -65,12 +65,12 @@ def load_catalogue(spark: SparkSession, dataset: Dataset, target: str | None = N
 def load_artwork_rows(
     spark: SparkSession, dataset: Dataset, target: str | None = None
 ) -> DataFrame:
-    """Load just the artwork lines, and return each line's verdict with the values saved from it."""
+    """Load just the artwork lines, and return each line's status with the values saved from it."""
     source = Catalogue.open(spark, dataset)
     folder = source.output_folder(target, "loaded")
-    with cached(judge_lines(source.raw("import_line"), ["artwork"])) as judged:
-        rows = save_table(loaded_rows(judged, "artwork"), table_path(folder, "artwork"))
-        rejected = save_table(rejected_lines(judged), table_path(folder, QUARANTINE))
+    with cached(check_lines(source.raw("import_line"), ["artwork"])) as checked:
+        rows = save_table(loaded_rows(checked, "artwork"), table_path(folder, "artwork"))
+        rejected = save_table(rejected_lines(checked), table_path(folder, QUARANTINE))
     return line_outcomes("artwork", rows, rejected)
 
 
@@ -94,13 +94,13 @@ class ResumableLoad:
         pending = materialise(files)
         if pending.isEmpty():
             return
-        judged = _stage(lookup(lines, pending, FILE_KEY, "left_semi"))
-        entries = judged.groupBy(*FILE_KEY).agg(
+        checked = _stage(lookup(lines, pending, FILE_KEY, "left_semi"))
+        entries = checked.groupBy(*FILE_KEY).agg(
             F.count_if(F.col("status") == LOADED).alias("n_loaded"),
             F.count_if(is_rejected()).alias("n_rejected"),
         )
         with self.instalments.adding() as folder:
-            _save_tables(judged, folder, {LEDGER: entries})
+            _save_tables(checked, folder, {LEDGER: entries})
 
     def ledger(self) -> DataFrame:
         """Every finished file with its numbers of loaded and rejected lines."""
@@ -135,15 +135,15 @@ def load_catalogue_resumable(
 
 
 def _stage(lines: DataFrame) -> DataFrame:
-    """Judge every line once. Saved by table, each target then reads only its own lines."""
-    judged = judge_lines(lines).withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
-    return materialise(judged, partition_by=["table_name"])
+    """Check every line once. Saved by table, each target then reads only its own lines."""
+    checked = check_lines(lines).withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
+    return materialise(checked, partition_by=["table_name"])
 
 
 def _save_tables(
-    judged: DataFrame, folder: str, further: dict[str, DataFrame] | None = None
+    checked: DataFrame, folder: str, further: dict[str, DataFrame] | None = None
 ) -> dict[str, DataFrame]:
-    tables = {table: loaded_rows(judged, table) for table in CATALOGUE}
-    tables |= {QUARANTINE: rejected_lines(judged), **(further or {})}
+    tables = {table: loaded_rows(checked, table) for table in CATALOGUE}
+    tables |= {QUARANTINE: rejected_lines(checked), **(further or {})}
     writes = [partial(save_table, rows, table_path(folder, name)) for name, rows in tables.items()]
-    return dict(zip(tables, run_together(judged.sparkSession, writes), strict=True))
+    return dict(zip(tables, run_together(checked.sparkSession, writes), strict=True))

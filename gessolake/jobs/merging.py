@@ -15,7 +15,7 @@ from gessolake.operators.duplicates import dedupe
 from gessolake.session import run_together
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.sources.changes import latest_changes, unusable_changes, usable_changes
-from gessolake.sources.deliveries import judge_lines, loaded_rows, rejected_lines, requiring
+from gessolake.sources.deliveries import check_lines, loaded_rows, rejected_lines, requiring
 from gessolake.sources.paths import table_path
 from gessolake.sources.schemas import CATALOGUE, OFFER_KEY
 from gessolake.sources.sinks import Versions, save_table
@@ -36,11 +36,11 @@ def upsert_imported_works(
     """
     tables = Catalogue.open(spark, dataset)
     versions = Versions(spark, tables.output_folder(target, "works"))
-    judged = judge_lines(Catalogue.open(spark, feeds or tables).raw("import_line"), ["artwork"])
-    with cached(requiring(judged, "artwork", "work_id")) as judged:
-        latest = dedupe(loaded_rows(judged, "artwork"), ["work_id"], ["line_id"], keep_last=True)
+    checked = check_lines(Catalogue.open(spark, feeds or tables).raw("import_line"), ["artwork"])
+    with cached(requiring(checked, "artwork", "work_id")) as checked:
+        latest = dedupe(loaded_rows(checked, "artwork"), ["work_id"], ["line_id"], keep_last=True)
         merged = upsert_works(tables.clean("artwork"), latest)
-        return _save_version(versions, "artwork", merged, rejected_lines(judged))
+        return _save_version(versions, "artwork", merged, rejected_lines(checked))
 
 
 def upsert_works(works: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -1,3 +1,3 @@
 SELECT file_name, table_name, count(*) FILTER (status = 'loaded') AS n_loaded,
        count(*) FILTER (status IN ('malformed', 'bad_value')) AS n_rejected
-FROM judged_lines GROUP BY file_name, table_name
+FROM checked_lines GROUP BY file_name, table_name

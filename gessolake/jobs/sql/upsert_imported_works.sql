@@ -2,7 +2,7 @@ WITH revised AS (
     SELECT try_cast(fields[1] AS BIGINT) AS work_id, fields[2] AS name,
            try_cast(fields[3] AS BIGINT) AS artist_id, fields[4] AS style,
            try_cast(fields[5] AS BIGINT) AS museum_id
-    FROM judged_lines WHERE table_name = 'artwork' AND status = 'loaded' AND work_id IS NOT NULL
+    FROM checked_lines WHERE table_name = 'artwork' AND status = 'loaded' AND work_id IS NOT NULL
     QUALIFY line_id = max(line_id) OVER (PARTITION BY work_id)
 )
 SELECT *, 'inserted' AS action FROM revised ANTI JOIN clean_artwork USING (work_id)

@@ -1,4 +1,4 @@
-"""The division of labelled works into those a model learns from and those it is judged on."""
+"""The division of labelled works into those a model learns from and those it is tested on."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

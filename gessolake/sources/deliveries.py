@@ -1,4 +1,4 @@
-"""Delivered CSV lines (the ``import_line`` feed): a verdict for each, and the rows that they hold.
+"""Delivered CSV lines (the ``import_line`` feed): a status for each, and the rows that they hold.
 
 A line is ``malformed`` if its quoting or its number of fields is wrong, and a ``bad_value`` if an
 id or a price in it is not a plainly written number that fits its column. Nothing is trimmed.
@@ -24,7 +24,7 @@ BAD_VALUE = "bad_value"
 ORIGIN = ["line_id", "table_name", "file_name", "line_no"]
 
 
-def judge_lines(lines: DataFrame, tables: Iterable[str] = CATALOGUE) -> DataFrame:
+def check_lines(lines: DataFrame, tables: Iterable[str] = CATALOGUE) -> DataFrame:
     """The lines meant for ``tables``, with their ``status`` and their fields as text columns."""
     widths = {table: len(CATALOGUE[table]) for table in tables}
     width = F.create_map(*map(F.lit, chain(*widths.items())))[F.col("table_name")]
@@ -58,11 +58,11 @@ def _has_bad_value(tables: Iterable[str]) -> Column:
     return reduce(or_, tests)
 
 
-def requiring(judged: DataFrame, table: str, column: str) -> DataFrame:
+def requiring(checked: DataFrame, table: str, column: str) -> DataFrame:
     """Also reject, as ``missing_<column>``, those lines of one table that leave a column empty."""
     is_missing = _is_loaded(table) & F.isnull(f"field_{CATALOGUE[table].names.index(column)}")
     status = F.when(is_missing, f"missing_{column}").otherwise(F.col("status"))
-    return judged.withColumn("status", status)
+    return checked.withColumn("status", status)
 
 
 def _is_loaded(table: str) -> Column:
@@ -70,22 +70,23 @@ def _is_loaded(table: str) -> Column:
 
 
 def is_rejected() -> Column:
-    """Whether a judged line is neither loaded nor a header."""
+    """Whether a checked line is neither loaded nor a header."""
     return ~F.col("status").isin(LOADED, HEADER)
 
 
-def loaded_rows(judged: DataFrame, table: str) -> DataFrame:
-    """The typed rows of one table among judged lines, each followed by its ``line_id``."""
+def loaded_rows(checked: DataFrame, table: str) -> DataFrame:
+    """The typed rows of one table among checked lines, each followed by its ``line_id``."""
     values = [
         F.col(f"field_{no}").try_cast(field.dataType).alias(field.name)
         for no, field in enumerate(CATALOGUE[table])
     ]
-    return judged.where(_is_loaded(table)).select(*values, "line_id")
+    return checked.where(_is_loaded(table)).select(*values, "line_id")
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(checked: DataFrame) -> DataFrame:
     """The lines to quarantine, with their origin, their text and the ``reason``."""
-    return judged.where(is_rejected()).select(*ORIGIN, "line_text", F.col("status").alias("reason"))
+    reason = F.col("status").alias("reason")
+    return checked.where(is_rejected()).select(*ORIGIN, "line_text", reason)
 
 
 def line_outcomes(table: str, rows: DataFrame, rejected: DataFrame) -> DataFrame:

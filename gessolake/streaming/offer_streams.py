@@ -14,7 +14,7 @@ from gessolake.sources.changes import (
     unusable_changes,
     usable_changes,
 )
-from gessolake.sources.deliveries import judge_lines, line_outcomes, loaded_rows, rejected_lines
+from gessolake.sources.deliveries import check_lines, line_outcomes, loaded_rows, rejected_lines
 from gessolake.sources.schemas import FEEDS, ID, OFFER_COLUMNS, TEXT, columns
 from gessolake.sources.sinks import Versions
 from gessolake.streaming.keyed_table import KeyedTable
@@ -37,20 +37,20 @@ def stream_load_offers(
 ) -> DataFrame:
     """Append delivered offer lines to the table ``offers``, and bad lines to ``quarantine``.
 
-    Returns each line's verdict with the values saved from it.
+    Returns each line's status with the values saved from it.
     """
     tables = Catalogue.open(spark, dataset)
     folder = tables.output_folder(target, "offer-lines")
-    judged = judge_lines(read_stream(tables, "import_line", pace), ["product_size"])
-    offers = Versions(spark, f"{folder}/offers", loaded_rows(judged, "product_size").schema)
-    quarantine = Versions(spark, f"{folder}/quarantine", rejected_lines(judged).schema)
+    checked = check_lines(read_stream(tables, "import_line", pace), ["product_size"])
+    offers = Versions(spark, f"{folder}/offers", loaded_rows(checked, "product_size").schema)
+    quarantine = Versions(spark, f"{folder}/quarantine", rejected_lines(checked).schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             save_batch(offers, loaded_rows(batch, "product_size"), batch_id)
             save_batch(quarantine, rejected_lines(batch), batch_id)
 
-    follow(judged, load, folder, pace)
+    follow(checked, load, folder, pace)
     return line_outcomes("product_size", offers.read_all(), quarantine.read_all())
 
 

@@ -113,10 +113,10 @@ def test_loaded_tables_are_typed_and_bad_lines_keep_their_text(spark, odd_datase
     loading.load_catalogue(spark, odd_dataset, target)
     for table, schema in CATALOGUE.items():
         assert spark.read.parquet(f"{target}/{table}.parquet").drop("line_id").schema == schema
-    bad_lines = """SELECT l.*, status FROM import_line l JOIN judged_lines USING (line_id)
+    bad_lines = """SELECT l.*, status FROM import_line l JOIN checked_lines USING (line_id)
                    WHERE status IN ('malformed', 'bad_value')"""
     assert bag(stored(target, "quarantine")) == bag(query(odd_dataset, bad_lines))
-    artists = """SELECT try_cast(fields[1] AS BIGINT), fields[2], line_id FROM judged_lines
+    artists = """SELECT try_cast(fields[1] AS BIGINT), fields[2], line_id FROM checked_lines
                  WHERE table_name = 'artist' AND status = 'loaded'"""
     assert bag(stored(target, "artist")) == bag(query(odd_dataset, artists))
 
@@ -132,7 +132,7 @@ def test_each_file_lands_once_wherever_a_load_stops(spark, odd_dataset, target):
     assert rows(resume()) == defined_rows(loading.load_catalogue_resumable, odd_dataset)
     tables = map(load.table, [*CATALOGUE, "quarantine"])
     landed = [line_id for table in tables for line_id in column(table, "line_id")]
-    due = query(odd_dataset, "SELECT line_id FROM judged_lines WHERE status <> 'header'")
+    due = query(odd_dataset, "SELECT line_id FROM checked_lines WHERE status <> 'header'")
     assert bag(zip(landed)) == bag(due)
     assert load.catalogue().raw("artist").count() == load.table("artist").count()
 
