@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gessolake.functions.columns import single_bit
+from gessolake.functions.columns import or_zero, single_bit
 from gessolake.operators.skew import lookup
 from gessolake.operators.windows import running_totals
 from gessolake.workspace import materialise, reusable
@@ -98,9 +98,8 @@ def _is_early(left: Column, needed: Column) -> Column:
 def _by_rarity(members: DataFrame, min_size: int) -> DataFrame:
     """Shared items with their set's ``size`` and signature, and how many are ``left`` from each."""
     bit = F.pmod(F.hash("item"), F.lit(64 * SIGNATURE_WORDS))
-    mask = single_bit(bit)
     signature = [
-        F.bit_xor(F.when(F.floor(bit / 64) == word, mask).otherwise(0)).alias(f"bits{word}")
+        F.bit_xor(or_zero(F.when(F.floor(bit / 64) == word, single_bit(bit)))).alias(f"bits{word}")
         for word in range(SIGNATURE_WORDS)
     ]
     sets = members.groupBy("owner").agg(F.count("*").alias("size"), *signature)

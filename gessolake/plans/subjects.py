@@ -65,14 +65,9 @@ def subject_pairs(spark: SparkSession, dataset: Dataset) -> DataFrame:
     for side in ("a", "b"):
         pairs = lookup(pairs, alone.toDF(side, f"n_{side}"), side, profile=together)
     n_tagged = tags.agg(F.count_distinct("work_id")).scalar()
-    return pairs.select(
-        F.col("a").alias("subject_a"),
-        F.col("b").alias("subject_b"),
-        F.col("n").alias("n_works"),
-        (F.col("n").cast("double") * n_tagged / (F.col("n_a").cast("double") * F.col("n_b"))).alias(
-            "lift"
-        ),
-    )
+    by_chance = F.col("n_a") / n_tagged * F.col("n_b")
+    lifted = pairs.select("a", "b", "n", F.col("n") / by_chance)
+    return lifted.toDF("subject_a", "subject_b", "n_works", "lift")
 
 
 def _tag_counts(spark: SparkSession, dataset: Dataset) -> DataFrame:
