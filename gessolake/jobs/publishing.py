@@ -30,7 +30,7 @@ def publish_offer_catalogue(
 
     def details(table: str, **renamed: str) -> DataFrame:
         picked = [F.col(column).alias(name) for name, column in renamed.items()]
-        return tables.directory(table).select(*KEYS[table], *picked)
+        return tables.one_per_key(table).select(*KEYS[table], *picked)
 
     works = tables.clean("artwork").select(
         "work_id", F.col("name").alias("painting_name"), "style", "artist_id", "museum_id"

@@ -42,7 +42,9 @@ def hot_key_test(df: DataFrame, keys: Sequence[str], *, fans_out: bool = False)
     """
     spark = df.sparkSession
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    if estimated_bytes(df) < min_rows * NEGLIGIBLE_BYTES_PER_ROW:
+    # Under a collation, equal texts hash differently. Such a column must not tell keys apart.
+    keys = [key for key in keys if "collate" not in df.schema[key].dataType.simpleString()]
+    if not keys or estimated_bytes(df) < min_rows * NEGLIGIBLE_BYTES_PER_ROW:
         return None
     fraction = min(1.0, SIGHTINGS / min_rows)
     sampled, heaviest = _sample_keys(df, tuple(keys), fraction)

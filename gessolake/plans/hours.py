@@ -80,7 +80,7 @@ def weekend_saturdays(spark: SparkSession, dataset: Dataset) -> DataFrame:
 def museum_timetable(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """The repaired opening hours of every catalogued museum, under its name and city."""
     tables = Catalogue.open(spark, dataset)
-    museums = tables.directory("museum").select("museum_id", "name", "city")
+    museums = tables.one_per_key("museum").select("museum_id", "name", "city")
     hours = tables.clean("museum_hours").select("museum_id", "day", "open", "close")
     return lookup(hours, museums, "museum_id", profile=tables.raw("museum_hours"))
 

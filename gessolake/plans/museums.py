@@ -27,7 +27,7 @@ def certainly_empty_museums(spark: SparkSession, dataset: Dataset) -> DataFrame:
 
 def museum_directory(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """One row per non-null museum id, for joins in which a repeated row must not count twice."""
-    return Catalogue.open(spark, dataset).directory("museum")
+    return Catalogue.open(spark, dataset).one_per_key("museum")
 
 
 def top_museums(spark: SparkSession, dataset: Dataset, *, k: int = 5) -> DataFrame:

@@ -120,7 +120,7 @@ def works_by_place(spark: SparkSession, dataset: Dataset) -> DataFrame:
     ``place_level`` tells a subtotal from a place that is missing.
     """
     tables = Catalogue.open(spark, dataset)
-    museums = tables.directory("museum").select("museum_id", *PLACE)
+    museums = tables.one_per_key("museum").select("museum_id", *PLACE)
     sized = museums.join(museum_sizes(tables, "n_works"), "museum_id", "left")
     level = (
         F.when(F.grouping("country") == 1, "all")

@@ -59,10 +59,10 @@ def wall_labels(spark: SparkSession, dataset: Dataset) -> DataFrame:
     works = tables.clean("artwork").select(
         "work_id", F.col("name").alias("title"), "artist_id", "museum_id"
     )
-    museums = tables.directory("museum").select(
+    museums = tables.one_per_key("museum").select(
         "museum_id", F.col("name").alias("museum_name"), "city"
     )
-    artists = tables.directory("artist").select("artist_id", "full_name")
+    artists = tables.one_per_key("artist").select("artist_id", "full_name")
     hung = lookup(works, museums, "museum_id", profile=stored)
     return lookup(hung, artists, "artist_id", profile=stored).select(
         "work_id", "title", "full_name", "museum_name", "city"

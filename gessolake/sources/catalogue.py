@@ -99,7 +99,7 @@ class Catalogue:
             rows = cluster_unless_hot(rows, ["work_id"])
         return dedupe(rows, KEYS[table]) if table in DEDUPED_TABLES else rows
 
-    def directory(self, table: str) -> DataFrame:
+    def one_per_key(self, table: str) -> DataFrame:
         """A table with one row per non-null key, for joins that must not multiply rows."""
         return dedupe(self.raw(table).dropna(subset=KEYS[table]), KEYS[table])
 

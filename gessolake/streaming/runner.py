@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gessolake.sources import paths
 from gessolake.sources.catalogue import Catalogue
 from gessolake.sources.schemas import schema_of
 from gessolake.sources.sinks import Versions
@@ -38,6 +39,10 @@ def read_stream(tables: Catalogue, table: str, pace: Pace) -> DataFrame:
     """A table's files, present and future, as a stream under its declared schema."""
     if tables.folder is None:
         raise ValueError("only a dataset that lies in a folder can be streamed")
+    path = paths.table_path(tables.folder, table)
+    # Opening the table refuses a missing one or wrong columns. An empty folder is yet to be filled.
+    if not paths.exists(tables.spark, path) or paths.first_file(tables.spark, path):
+        tables.raw(table)
     if pace.files_per_batch:
         limit = {"maxFilesPerTrigger": pace.files_per_batch}
     else:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gessolake import Catalogue
 from gessolake.commands import commands
-from gessolake.jobs import cleaning, loading, merging, publishing, study
+from gessolake.jobs import cleaning, loading, merging, publishing, spellings, study
 from gessolake.sources.schemas import CATALOGUE
 from gessolake.sources.sinks import Versions
 from tests.support import (
@@ -109,6 +109,13 @@ def test_orphans_are_quarantined_once_with_all_their_reasons(spark, target):
     )
 
 
+def test_the_commonest_spelling_replaces_the_others(any_scale, target):
+    tags = [(1, "Sea"), (2, "Sea"), (2, "SEA "), (3, " Sea"), (4, None), (5, "b"), (6, "B")]
+    spellings.unify_spellings(any_scale, catalogue(any_scale, work_subject=tags), target)
+    unified = Catalogue.open(any_scale, target).check().clean("work_subject")
+    assert column(unified, "subject") == [None, " Sea", "B", "B", "Sea", "Sea"]
+
+
 def test_loaded_tables_are_typed_and_bad_lines_keep_their_text(spark, odd_dataset, target):
     loading.load_catalogue(spark, odd_dataset, target)
     for table, schema in CATALOGUE.items():

@@ -51,6 +51,13 @@ def test_balanced_join_equals_a_plain_join(any_scale):
     assert rows(balanced_join(left, right, "key")) == rows(left.join(right, "key"))
 
 
+def test_keys_that_are_equal_under_a_collation_stay_together(large_scale):
+    days = frame(large_scale, "id int, day string", [(1, "monday")] * 40 + [(1, "MONDAY")])
+    days = days.withColumn("day", F.collate("day", "UTF8_LCASE"))
+    for keys in (["day"], ["id", "day"]):
+        assert column(number_rows(days, keys, ["id"]), "row_no") == list(range(1, 42))
+
+
 def test_even_keys_are_not_hot(uncoalesced):
     assert hot_key_test(uncoalesced.range(1_200_000), ["id"]) is None
 

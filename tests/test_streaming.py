@@ -91,6 +91,13 @@ def test_a_running_stream_takes_up_new_files(spark, tmp_path, target):
     assert rows(running.result()) == bag([(1, "a"), (2, "b")])
 
 
+def test_a_stream_needs_its_table_but_not_yet_a_file(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="work_subject"):
+        work_streams.stream_dedupe_subjects(spark, tmp_path)
+    (tmp_path / "work_subject.parquet").mkdir()
+    assert work_streams.stream_dedupe_subjects(spark, tmp_path).isEmpty()
+
+
 def test_unusable_changes_are_quarantined(spark, odd_dataset, target):
     offer_streams.stream_latest_offers(spark, odd_dataset, target)
     unusable = query(odd_dataset, "FROM offer_change ANTI JOIN usable_changes USING (change_id)")
