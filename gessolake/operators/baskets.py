@@ -5,6 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gessolake.session import shuffle_partitions
+
 ITEMS_PER_TILE = 1_000
 
 
@@ -24,7 +26,13 @@ def count_together(df: DataFrame, group: str, item: str) -> DataFrame:
     else:
         tile = F.pmod(F.xxhash64(item), F.lit(tiles))
         pieces = rows.groupBy(group, tile).agg(basket).select(group, "basket")
-        baskets = pieces.join(pieces.toDF(group, "other"), group).groupBy("basket", "other").count()
+        # The count is explicit, or adaptive execution would merge these few but costly rows.
+        baskets = (
+            pieces.join(pieces.toDF(group, "other"), group)
+            .groupBy("basket", "other")
+            .count()
+            .repartition(shuffle_partitions(df.sparkSession), "other", "basket")
+        )
     return (
         baskets.select(F.explode("basket").alias("a"), "other", "count")
         .select("a", F.explode("other").alias("b"), "count")

@@ -1,37 +1,42 @@
 """Sketches and previews against the exact answers."""
 
 import json
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import product
+
+import pytest
 
 from gessolake import Catalogue
 from gessolake.plans import estimates
 from gessolake.plans.overview import preview_tables
 from gessolake.sources.schemas import CATALOGUE
-from tests.support import bag, query, stored
+from tests.support import bag, stored
 
 
 def test_artists_per_country(case):
     spark, dataset = case
-    exact = query(
-        dataset,
-        """SELECT country, style, count(DISTINCT artist_id)
-           FROM artwork JOIN museum USING (museum_id)
-           WHERE artist_id IS NOT NULL AND country IS NOT NULL
-           GROUP BY country, ROLLUP (style) HAVING style IS NOT NULL OR grouping(style) = 1""",
-    )
+    countries, exact = defaultdict(set), defaultdict(set)
+    for museum, *_, country in stored(dataset, "museum"):
+        if museum is not None and country is not None:
+            countries[museum].add(country)
+    for _, _, artist, style, museum in stored(dataset, "artwork"):
+        if artist is not None:
+            for group in product(countries[museum], [style, None]):
+                exact[group].add(artist)
     found = estimates.approx_artists_per_country(spark, dataset).collect()
-    assert bag(row[:2] for row in found) == bag(row[:2] for row in exact)
-    estimated = {row[:2]: row[2] for row in found}
-    for country, style, n in exact:
-        assert abs(estimated[country, style] - n) <= max(2, 0.05 * n)
+    assert bag(row[:2] for row in found) == bag(exact)
+    for country, style, estimated in found:
+        assert estimated == pytest.approx(len(exact[country, style]), rel=0.05, abs=2)
 
 
 def test_price_quantiles(case):
     spark, dataset = case
-    statement = """SELECT size_id, list(sale_price ORDER BY sale_price) FROM product_size
-                   WHERE size_id IS NOT NULL AND sale_price IS NOT NULL GROUP BY size_id"""
-    exact = dict(query(dataset, statement))
+    exact = defaultdict(list)
+    for _, size, price, _ in stored(dataset, "product_size"):
+        if size is not None and price is not None:
+            insort(exact[size], price)
     found = sorted(estimates.approx_price_quantiles(spark, dataset).collect())
     percents = (1, 25, 50, 75, 99)
     assert [row[:2] for row in found] == [(size, pct) for size in sorted(exact) for pct in percents]
@@ -44,9 +49,8 @@ def test_price_quantiles(case):
 
 def test_prolific_artists(case):
     spark, dataset = case
-    statement = "SELECT artist_id, count(*) FROM artwork WHERE artist_id IS NOT NULL GROUP BY ALL"
-    exact = dict(query(dataset, statement))
-    total = sum(exact.values())
+    exact = Counter(work[2] for work in stored(dataset, "artwork") if work[2] is not None)
+    total = exact.total()
     found = estimates.approx_prolific_artists(spark, dataset).collect()
     assert {row.artist_id for row in found} >= {a for a, n in exact.items() if n >= 0.005 * total}
     for artist, estimated, n_total in found:
