@@ -1,2 +1,3 @@
-SELECT DISTINCT work_id, name, url
-FROM artwork JOIN image_link USING (work_id) WHERE url IS NOT NULL
+SELECT work_id, name, url
+FROM (SELECT DISTINCT work_id, name FROM artwork)
+JOIN (SELECT DISTINCT work_id, url FROM image_link WHERE url IS NOT NULL) USING (work_id)
