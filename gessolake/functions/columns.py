@@ -1,5 +1,7 @@
 """Small helpers for expressions over columns whose names or types aren't known in advance."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +12,14 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """``wanted``, behind as many underscores as set it apart from every taken name in any case."""
+    taken = {name.lower() for name in taken}
+    while wanted.lower() in taken:
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def is_sortable(kind: T.DataType) -> bool:
     """Whether Spark can order values of this type. It can't order maps and variants."""
     if isinstance(kind, T.ArrayType):
