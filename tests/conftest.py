@@ -58,14 +58,21 @@ def any_scale(request):
     return request.getfixturevalue(request.param)
 
 
+def sample_folder(name):
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root or not Path(root, name).is_dir():
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the dataset {name}", pytrace=False)
+    return str(Path(root, name))
+
+
 @pytest.fixture(scope="session")
 def tiny_dataset():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dataset():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -86,10 +86,9 @@ def column(df, name):
 
 def run_sql(dataset, statement):
     with duckdb.connect() as database:
-        for name in CATALOGUE | FEEDS:
-            path = Path(dataset) / f"{name}.parquet"
+        for path in Path(dataset).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return database.sql(statement).to_arrow_table()
 
 
