@@ -40,6 +40,8 @@ TILE_SHINGLES, TEXTS_PER_TILE = 400_000, 500
 # Keeps rounding from pushing a product such as 0.8 * 5 across a whole number.
 SLACK = 1e-9
 
+LINKS = "leader binary, a binary, b binary, is_led boolean"
+
 
 class Likeness(NamedTuple):
     """When two texts are near duplicates, and how hard they are looked for.
@@ -79,10 +81,8 @@ def near_duplicate_classes(
             spread(texts).select("key", "node", _sketched("text", likeness).alias("sketch"))
         )
         members = _bucket_members(sketched)
-        candidates = lookup(
-            texts, materialise(members.select("node").distinct()), "node", profile=sketched
-        )
-        candidates = materialise(candidates.select("node", "text").dropDuplicates(["node"]))
+        distinct = texts.select("node", "text").dropDuplicates(["node"])
+        candidates = materialise(distinct.join(members.select("node").distinct(), "node"))
         followers = _followers(members, candidates, likeness)
         links = _verified_links(followers, candidates, likeness, tile_shingles)
         names = clusters(candidates.select("node"), "node", links).where("cluster_size > 1")
@@ -200,10 +200,8 @@ def _verified_links(
 
     def verify(seats: DataFrame, cell: list[str]) -> DataFrame:
         with_texts = lookup(seats, candidates, "node", spread_by=cell)
-        linked = with_texts.groupBy(*cell).applyInArrow(
-            lambda rows: _link_cell(rows, likeness), "leader binary, a binary, b binary"
-        )
-        return materialise(linked)
+        cells = with_texts.groupBy(*cell)
+        return materialise(cells.applyInArrow(lambda rows: _link_cell(rows, likeness), LINKS))
 
     leaders = groups.select("leader", F.col("leader").alias("node"), every_tile)
     first = verify(seated.where("node != leader").union(leaders), ["leader", "tile"])
@@ -211,7 +209,7 @@ def _verified_links(
     if large.isEmpty():
         return first
 
-    apart = lookup(first.where("b != leader"), large, "leader").withColumnRenamed("a", "node")
+    apart = lookup(first.where("NOT is_led"), large, "leader").withColumnRenamed("a", "node")
     apart = materialise(apart.join(followers, ["leader", "node"]))
     parties = materialise(apart.groupBy("leader").agg(F.ceil(load / tile_shingles).alias("parties")))
     visitors = lookup(apart, parties, "leader").select(
@@ -224,10 +222,12 @@ def _verified_links(
 
 
 def _link_cell(rows: pa.Table, likeness: Likeness) -> pa.Table:
-    """Link each text of a cell to one text of its class there: the leader, if it is in it."""
-    rows = rows.take(pc.sort_indices(pc.not_equal(rows["node"], rows["leader"])))
+    """Link each text of a cell to the least of its class there, and mark the leader's class."""
+    rows = rows.sort_by("node")
+    leader, nodes = rows["leader"], rows["node"]
     firsts = connect(_word_hashes(rows["text"].combine_chunks()), likeness)
-    return pa.table({"leader": rows["leader"], "a": rows["node"], "b": rows["node"].take(firsts)})
+    is_led = np.isin(firsts, firsts[pc.equal(nodes, leader).to_numpy()])
+    return pa.table({"leader": leader, "a": nodes, "b": nodes.take(firsts), "is_led": is_led})
 
 
 def connect(texts: list[np.ndarray], likeness: Likeness) -> np.ndarray:
