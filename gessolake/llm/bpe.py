@@ -16,7 +16,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,15 +26,16 @@ from gessolake.llm.transducer import Transducer, byte_symbols, decode_stream
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-# How a byte-level vocabulary cuts text into words unless its file names another pattern.
+# The two supported ways of cutting text into words: with their white space, or dropping it.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPACELESS_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # Text is normalised and cut into words in stretches that end at the first gap after this length.
 STRETCH = 8192
 GAP = r"(?<=\S) "
 
 # Each task remembers the tokens of at most so many words of at most so many characters.
-CACHED_WORDS, CACHED_LENGTH = 250_000, 48
+CACHED_WORDS, CACHED_LENGTH = 600_000, 48
 
 
 class Vocabulary:
@@ -128,9 +128,10 @@ class WordCutter:
 
     def __init__(self, spec: dict):
         self.steps = [_normaliser(step) for step in _steps(spec["normalizer"], "normalizers")]
-        self.word = regex.compile(_word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")))
-        self.gap = regex.compile(GAP)
-        self.recent = re.compile(_recent_characters())
+        pattern = _word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers"))
+        self.word = re.compile(_spell_out_categories(pattern))
+        self.gap = re.compile(GAP)
+        self.disputed = re.compile(f"[^{_ranges(_is_agreed)}]")
         bare = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self.library = tokenizers.Tokenizer.from_str(json.dumps(spec | bare))
 
@@ -146,7 +147,7 @@ class WordCutter:
     def _words(self, text: str) -> list[str]:
         # Python and the library know different versions of Unicode. For young characters, such
         # as emoji, only the library's own tables give the words that its vocabularies expect.
-        if self.recent.search(text):
+        if self.disputed.search(text):
             text = self.library.normalizer.normalize_str(text) if self.steps else text
             return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
         for step in self.steps:
@@ -208,9 +209,8 @@ def _normaliser(step: dict) -> Callable[[str], str]:
             # Letter by letter, without Python's rule for a sigma at the end of a word.
             return lambda text: text.replace("Σ", "σ").lower()
         case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
-            # The same result, without stopping at every single space.
-            untidy = regex.compile(r"\s{2,}|[^\S ]")
-            return lambda text: untidy.sub(" ", text)
+            # The brackets keep white space at either end from being stripped.
+            return lambda text: " ".join(f"[{text}]".split())[1:-1]
     raise ValueError(f"the normaliser {step} is not supported")
 
 
@@ -221,13 +221,26 @@ def _word_pattern(steps: list[dict]) -> str:
         case [
             {"type": "Split", "pattern": {"Regex": words}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ]:
+        ] if words == SPACELESS_WORDS:
             return words
     raise ValueError(f"the pre-tokenizer {steps} is not supported")
 
 
-def _recent_characters() -> str:
-    """A pattern for every character outside the basic plane of Unicode 3.2."""
-    runs = groupby(range(0x10000), lambda point: unicodedata.ucd_3_2_0.category(chr(point)) != "Cn")
-    old = [list(points) for is_old, points in runs if is_old]
-    return "[^" + "".join(rf"\u{run[0]:04x}-\u{run[-1]:04x}" for run in old) + "]"
+def _spell_out_categories(pattern: str) -> str:
+    """Put ranges in place of ``\\p{L}`` and ``\\p{N}``, which Python's fast engine doesn't know."""
+    pattern = re.sub(r"(?<=\?)\\p\{.\}", r"[\g<0>]", pattern)
+    for category in "LN":
+        members = _ranges(lambda character: unicodedata.category(character)[0] == category)
+        pattern = pattern.replace(rf"\p{{{category}}}", members)
+    return pattern
+
+
+def _is_agreed(character: str) -> bool:
+    """Whether it was in Unicode 3.2, and isn't a control that only Python counts as a space."""
+    return unicodedata.ucd_3_2_0.category(character) != "Cn" and character not in "\x1c\x1d\x1e\x1f"
+
+
+def _ranges(test: Callable[[str], bool]) -> str:
+    """The characters of the basic plane that pass a test, as the inside of a character class."""
+    runs = [list(run) for passes, run in groupby(map(chr, range(0x10000)), test) if passes]
+    return "".join(rf"\u{ord(run[0]):04x}-\u{ord(run[-1]):04x}" for run in runs)

@@ -96,6 +96,15 @@ def test_any_text_gets_the_ids_of_the_library(both, text):
     assert ids.tolist() == both[1].encode(text, add_special_tokens=False).ids
 
 
+def test_every_character_of_the_basic_plane_is_cut_as_the_library_does(both):
+    cutter, library = both[0].encoder.cutter, both[1]
+    for point in [*range(0xD800), *range(0xE000, 0x10000)]:
+        text = "a{0}\u0323! {0}{0}1".format(chr(point))
+        normal = library.normalizer.normalize_str(text) if library.normalizer else text
+        expected = [normal[a:b] for _, (a, b) in library.pre_tokenizer.pre_tokenize_str(normal)]
+        assert list(cutter.stretches(text)) == [expected], hex(point)
+
+
 def test_columns_encode_and_decode_as_the_library_does(spark, both):
     ours, library = both
     docs = texts(spark, enumerate(ODD_TEXTS)).withColumn("ids", ours.encode("text"))
