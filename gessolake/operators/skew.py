@@ -13,6 +13,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gessolake.functions.columns import named, unused_name
 from gessolake.session import shuffle_partitions
 from gessolake.workspace import estimated_bytes, is_small
 
@@ -26,8 +27,12 @@ SIGHTINGS = 100
 # Sampling costs a job, so a table is left alone below this many bytes per minimum row (1 MB).
 NEGLIGIBLE_BYTES_PER_ROW = 100
 
-# Only the heaviest keys are split. Any other holds at most a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# So many of the heaviest keys are looked at for each task. Any other holds less than a task's share.
+KEYS_PER_TASK = 2
+MIN_KEYS = 1_000
+
+# The pairs of one key are cut into at most this many cells for each task.
+CELLS_PER_TASK = 8
 
 SALT = "_salt"
 
@@ -40,8 +45,7 @@ def hot_key_test(df: DataFrame, keys: Sequence[str], *, fans_out: bool = False)
     It applies to every DataFrame with these key columns. Null is a key like any other. Where each
     row ``fans_out`` into many, a key is hot as soon as it has the minimum number of rows.
     """
-    spark = df.sparkSession
-    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    spark, min_rows = df.sparkSession, _min_rows(df)
     # Under a collation, equal texts hash differently. Such a column must not tell keys apart.
     keys = [key for key in keys if "collate" not in df.schema[key].dataType.simpleString()]
     if not keys or estimated_bytes(df) < min_rows * NEGLIGIBLE_BYTES_PER_ROW:
@@ -53,6 +57,10 @@ def hot_key_test(df: DataFrame, keys: Sequence[str], *, fans_out: bool = False)
     return _fingerprint(df, keys).isin(hot) if hot else None
 
 
+def _min_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+
+
 def _fingerprint(df: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).try_cast(df.schema[key].dataType) for key in keys])
 
@@ -68,7 +76,7 @@ def _sample_keys(df: DataFrame, keys: tuple[str, ...], fraction: float) -> tuple
             .rollup("fingerprint")
             .count()
             .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS + 1)
+            .take(max(MIN_KEYS, KEYS_PER_TASK * shuffle_partitions(df.sparkSession)) + 1)
         )
         known[keys, fraction] = counts.pop(None, 0), counts
     return known[keys, fraction]
@@ -82,20 +90,22 @@ def cluster_unless_hot(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(*keys) if hot_key_test(df, keys) is None else df
 
 
-def salt(df: DataFrame, is_hot: Column, spread_by: Sequence[str] = ()) -> DataFrame:
+def salt(
+    df: DataFrame, is_hot: Column, spread_by: Sequence[str] = (), name: str = SALT
+) -> DataFrame:
     """Deal the rows of hot keys out over the salts, by ``spread_by`` or else by input partition.
 
     Neither depends on the order of rows, so a task that is run again deals them the same way.
     """
     source = F.xxhash64(*spread_by) if spread_by else F.spark_partition_id()
     share = F.pmod(source, F.lit(shuffle_partitions(df.sparkSession))).cast("int")
-    return df.withColumn(SALT, F.when(is_hot, share).otherwise(0))
+    return df.withColumn(name, F.when(is_hot, share).otherwise(0))
 
 
-def replicate(df: DataFrame, is_hot: Column) -> DataFrame:
+def replicate(df: DataFrame, is_hot: Column, name: str = SALT) -> DataFrame:
     """The other side of ``salt``: repeat the rows of hot keys once for every salt."""
     last = F.when(is_hot, shuffle_partitions(df.sparkSession) - 1).otherwise(0)
-    return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+    return df.withColumn(name, F.explode(F.sequence(F.lit(0), last)))
 
 
 def lookup(
@@ -124,24 +134,51 @@ def lookup(
     is_hot = hot_key_test(facts if profile is None else profile, keys, fans_out=bool(spread_by))
     if is_hot is None:
         return _join(facts, table, keys, how, nulls_match)
-    facts, table = salt(facts, is_hot, spread_by), replicate(table, is_hot)
-    return _join(facts, table, [*keys, SALT], how, nulls_match).drop(SALT)
+    name = unused_name(SALT, facts.columns + table.columns)
+    facts, table = salt(facts, is_hot, spread_by, name), replicate(table, is_hot, name)
+    return _join(facts, table, [*keys, name], how, nulls_match).drop(name)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join of two stored tables, either of which may have hot keys."""
-    is_hot = hot_key_test(right, [key])
-    if is_hot is None:
-        return lookup(left, right, key)
-    ordinary = lookup(left, right.where(~is_hot), key)
-    return ordinary.unionByName(lookup(right.where(is_hot), left.where(is_hot), key, profile=right))
+    """An inner join of two stored tables of distinct rows, in which a key may be hot in both.
+
+    A key's weight is its number of pairs. Those of a heavy key are cut into a grid of cells, as
+    square as can be: each left row goes to one row of the grid, and each right row to one column.
+    """
+    tasks, n_left, n_right = shuffle_partitions(left.sparkSession), F.col("_left"), F.col("_right")
+    sizes = _join(
+        left.groupBy(key).agg(F.count("*").alias("_left")),
+        right.groupBy(key).agg(F.count("*").alias("_right")),
+        [key],
+        "inner",
+        nulls_match=False,
+    )
+    cells = F.least(n_left / _min_rows(left) * n_right, F.lit(float(CELLS_PER_TASK * tasks)))
+    height = F.ceil(F.least(F.sqrt(cells * n_left / n_right), cells))
+    grids = sizes.where(cells > 1).select(
+        key, height.alias("_height"), F.ceil(cells / height).alias("_width")
+    )
+    if grids.isEmpty():
+        return _join(left, right, [key], "inner", nulls_match=False)
+
+    cell = [key, "_height", "_width"]
+
+    def in_cells(side: DataFrame, chosen: str, every: str) -> DataFrame:
+        own = F.pmod(F.xxhash64(*map(named, side.columns)), F.coalesce(chosen, F.lit(1)))
+        others = F.explode(F.sequence(F.lit(0), F.coalesce(every, F.lit(1)) - 1))
+        placed = lookup(side, grids, key, "left").withColumn(chosen, own).withColumn(every, others)
+        # The count is explicit, or adaptive execution would merge these few but costly rows.
+        return placed.repartition(tasks, *cell).hint("merge")
+
+    sides = in_cells(left, "_height", "_width"), in_cells(right, "_width", "_height")
+    return _join(*sides, cell, "inner", nulls_match=False).drop("_height", "_width")
 
 
 def _join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, nulls_match: bool
 ) -> DataFrame:
     """Join on same-named keys, leaving the left side's columns first and in their order."""
-    twins = {key: f"_right_{key}" for key in keys}
+    twins = {key: unused_name(f"_right_{key}", left.columns + right.columns) for key in keys}
     equal = [
         F.col(key).eqNullSafe(F.col(twin)) if nulls_match else F.col(key) == F.col(twin)
         for key, twin in twins.items()

@@ -2,8 +2,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from gessolake.operators.relations import certainly_absent, having_match, lacking_match
-from gessolake.operators.skew import balanced_join, cluster_unless_hot, hot_key_test, lookup
+from gessolake.operators.skew import (
+    MIN_ROWS_SETTING,
+    balanced_join,
+    cluster_unless_hot,
+    hot_key_test,
+    lookup,
+)
 from gessolake.operators.windows import number_rows
+from gessolake.workspace import materialise
 from tests.support import column, frame, rows
 
 FACTS = [(key, no) for no, key in enumerate([1] * 40 + [None] * 30 + list(range(2, 30)))]
@@ -70,6 +77,20 @@ def test_lookup_spreads_a_hot_key(uncoalesced, hot):
     assert largest_share(lookup(facts, table, "key", "left")) < 0.1
 
 
+def test_the_pairs_of_a_key_that_is_hot_on_both_sides_are_spread(spark):
+    titles = spark.range(3_000, numPartitions=1).select(F.lit(1).alias("key"), "id")
+    joined = balanced_join(materialise(titles), materialise(titles.toDF("key", "url")), "key")
+    assert joined.count() == 9_000_000 and largest_share(joined) < 0.3
+
+
+def test_the_number_of_split_keys_grows_with_the_partitions(large_scale):
+    session = large_scale.newSession()
+    session.conf.set(MIN_ROWS_SETTING, "1")
+    session.conf.set("spark.sql.shuffle.partitions", "3000")
+    keys = session.range(4_500, numPartitions=1).select((F.col("id") % 1_500).alias("key"))
+    assert keys.where(hot_key_test(keys, ["key"])).count() == 4_500
+
+
 def test_numbering_spreads_identical_rows(uncoalesced):
     numbered = number_rows(third_alike(uncoalesced, -1), ["key"], ["key"])
     hot = numbered.where(F.col("key") == -1)
