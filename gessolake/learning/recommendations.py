@@ -1,83 +1,89 @@
-"""Recommending artists to museums."""
+"""Recommending artists to museums from the circles that they belong to.
 
-import math
+A museum's anchors are its rarest artists that some other museum shows too, and every two of them
+name a circle. The model is the count of each artist in each circle. Museums are never paired: one
+belongs to a fixed number of circles at most, so the work grows with the holdings however alike the
+museums are.
+"""
+
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gessolake.operators.relations import stack
-from gessolake.operators.similarity import similar_sets
 from gessolake.operators.skew import lookup
 from gessolake.operators.windows import number_rows
 from gessolake.plans.holdings import artists_shown
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.workspace import materialise
 
-HOLDING = ["collection", "artist_id"]
-
-# Being shown everywhere counts as much as being shown by this many perfect peers.
-POPULARITY_WEIGHT = 2.0
+ANCHORS = 6
+MEMBERSHIP = ["museum_id", "circle"]
 
-# Surprise is counted in whole units of this many to a nat, so that its sums are exact.
-SURPRISE_UNITS = 1_000
+# The circle of all museums, whose chart is plain popularity.
+EVERYONE = ""
 
 
-def recommend_artists_to_museums(
-    spark: SparkSession, dataset: Dataset, *, k: int = 5, min_similarity: float = 0.2
-) -> DataFrame:
+def recommend_artists_to_museums(spark: SparkSession, dataset: Dataset, *, k: int = 5) -> DataFrame:
     """For every museum with an attributed work, the best ``k`` artists that it doesn't show yet.
 
-    Museums that show just the same artists are one collection. Two collections are peers if their
-    Jaccard similarity reaches ``min_similarity`` and is more than chance. An artist's ``score``
-    adds up the similarities of the ``n_peers`` peers who show them, plus a term for the share of
-    all museums that do. That term also gives a museum without peers its recommendations.
+    In a circle, an artist's appeal is the share of the other members who show them, plus the share
+    of all museums that do. A museum's affinity to the circle is its Jaccard similarity to the mean
+    other member, with one of the two artists that they share by construction left out. The ``score``
+    is the highest affinity times appeal in any circle, and at least that share of all museums.
     """
     shown = artists_shown(Catalogue.open(spark, dataset))
-    fingerprint = F.bit_xor(F.xxhash64("artist_id")).alias("collection")
-    museums = materialise(shown.groupBy("museum_id").agg(fingerprint))
-    n_museums = max(museums.count(), 1)
-    reach = shown.groupBy("artist_id").agg((F.count("*") / n_museums).alias("popularity"))
-    chart = materialise(number_rows(reach, [], [F.desc("popularity"), "artist_id"], "place"))
-    collected = lookup(shown, museums, "museum_id").select(*HOLDING).distinct()
-    held = materialise(lookup(collected, chart, "artist_id", profile=shown))
-
-    candidates = materialise(
-        stack([_peer_votes(held, min_similarity, n_museums), _most_popular_unheld(held, chart, k)])
-        .groupBy(*HOLDING)
-        .agg(F.count("similarity").alias("n_peers"), F.sum("similarity").alias("votes"))
-        .join(held, HOLDING, "left_anti")
-    )
-    score = F.coalesce("votes", F.lit(0.0)) + POPULARITY_WEIGHT * F.col("popularity")
-    scored = lookup(candidates, chart, "artist_id").withColumn("score", F.round(score, 12))
-    ranked = number_rows(scored, ["collection"], [F.desc("score"), "place"], profile=candidates)
+    n_museums = max(shown.select("museum_id").distinct().count(), 1)
+    reach = shown.groupBy("artist_id").agg(F.count("*").alias("reach"))
+    held = materialise(lookup(shown, reach, "artist_id"))
+    in_circles = materialise(lookup(held, _memberships(held), "museum_id"))
+
+    popularity, others = F.col("reach") / n_museums, F.col("members") - 1
+    in_circle = F.when(F.col("circle") != EVERYONE, F.col("count") / others).otherwise(0)
+    counts = in_circles.groupBy("circle", "members", "artist_id", "reach").count()
+    counts = counts.select("circle", "artist_id", "count", (in_circle + popularity).alias("appeal"))
+    by_appeal = [F.desc("appeal"), "artist_id"]
+    charts = materialise(number_rows(materialise(counts), ["circle"], by_appeal, "place"))
+
+    placed = materialise(lookup(in_circles, charts, ["circle", "artist_id"]))
+    score = F.round(F.max(F.col("affinity") * F.col("appeal")), 12).alias("score")
+    offers = lookup(_free_places(placed, k), charts, ["circle", "place"])
+    scored = materialise(offers.groupBy("museum_id", "artist_id").agg(score))
+    ranked = number_rows(scored, ["museum_id"], [F.desc("score"), "artist_id"])
     number = F.col("row_no").cast("int").alias("recommendation_no")
-    best = lookup(museums, ranked.where(F.col("row_no") <= k), "collection")
-    return best.select("museum_id", number, "artist_id", "score", "n_peers")
-
-
-def _peer_votes(held: DataFrame, min_similarity: float, n_museums: int) -> DataFrame:
-    """A row for each artist of each peer of a collection.
-
-    Shared artists are more than chance if, were artists placed independently, at most one museum
-    would be expected to show them all. A few household names alone therefore make no peers.
-    """
-    surprise = F.round(-F.log("popularity") * SURPRISE_UNITS).cast("long")
-    members = held.select(*HOLDING, surprise).toDF("owner", "item", "weight")
-    beyond_chance = round(math.log(n_museums) * SURPRISE_UNITS)
-    pairs = materialise(similar_sets(members, min_similarity, min_weight=beyond_chance))
-    peers = pairs.select("a", "b", "similarity").union(pairs.select("b", "a", "similarity"))
-    theirs = held.select(F.col("collection").alias("peer"), "artist_id")
-    peers = peers.toDF("collection", "peer", "similarity")
-    return lookup(theirs, peers, "peer", spread_by=["artist_id"]).select(*HOLDING, "similarity")
+    return ranked.where(F.col("row_no") <= k).select("museum_id", number, "artist_id", "score")
+
+
+def _memberships(held: DataFrame) -> DataFrame:
+    """Each museum's circles, with their numbers of ``members`` and of those members' ``holdings``."""
+    shared = held.where(F.col("reach") > 1)
+    rarest = number_rows(shared, ["museum_id"], ["reach", "artist_id"]).where(f"row_no <= {ANCHORS}")
+    anchors = rarest.groupBy("museum_id").agg(F.sort_array(F.collect_list("artist_id")).alias("of"))
+    names = [
+        F.concat(F.get("of", a), F.lit("+"), F.get("of", b))
+        for a, b in combinations(range(ANCHORS), 2)
+    ]
+    circle = F.explode(F.array_compact(F.array(F.lit(EVERYONE), *names))).alias("circle")
+    sizes = held.groupBy("museum_id").count()
+    joined = materialise(sizes.join(anchors, "museum_id", "left").select("museum_id", "count", circle))
+    totals = joined.groupBy("circle").agg(
+        F.count("*").alias("members"), F.sum("count").alias("holdings")
+    )
+    lively = totals.where((F.col("members") > 1) | (F.col("circle") == EVERYONE))
+    return materialise(lookup(joined.drop("count"), lively, "circle"))
 
 
-def _most_popular_unheld(held: DataFrame, chart: DataFrame, k: int) -> DataFrame:
-    """Each collection's first ``k`` free places in the chart, without pairing it with all places.
+def _free_places(placed: DataFrame, k: int) -> DataFrame:
+    """Each member's ``affinity``, with the first ``k`` places in the circle's chart that it lacks.
 
     The n-th free place is n plus the number of held places with fewer than n free ones above them.
     """
-    numbered = number_rows(held, ["collection"], ["place"], "held_no")
+    numbered = number_rows(placed, MEMBERSHIP, ["place"], "held_no")
     free_above = F.col("place") - F.col("held_no")
     places = F.array(*[n + F.count_if(free_above < n) for n in range(1, k + 1)])
-    free = materialise(numbered.groupBy("collection").agg(F.explode(places).alias("place")))
-    return lookup(free, chart, "place").select(*HOLDING)
+    others, own, common = F.col("members") - 1, F.count("*"), F.sum(F.col("count") - 1)
+    either = own * others + (F.col("holdings") - own) - common
+    affinity = F.when(F.col("circle") == EVERYONE, 1.0).otherwise((common - others) / either)
+    members = numbered.groupBy(*MEMBERSHIP, "members", "holdings")
+    members = members.agg(affinity.alias("affinity"), places.alias("places"))
+    return materialise(members.select(*MEMBERSHIP, "affinity", F.explode("places").alias("place")))

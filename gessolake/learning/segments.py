@@ -1,18 +1,22 @@
 """Grouping museums by the mix of styles on their walls."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gessolake.functions.columns import or_zero
 from gessolake.operators.skew import lookup
+from gessolake.operators.windows import number_rows
 from gessolake.plans.holdings import count_works
+from gessolake.session import run_together
 from gessolake.sources.catalogue import Catalogue, Dataset
-from gessolake.workspace import materialise, reusable
+from gessolake.sources.schemas import ID, columns
+from gessolake.workspace import materialise, new_folder, reusable
 
-# The commonest styles get an axis each for clustering, and any others share one more.
-OWN_AXES = 127
+# K-means can settle on a poor division, so the best of several starts is taken.
+STARTS = 3
 
 
 def museum_segments(
@@ -32,24 +36,35 @@ def museum_segments(
 
 
 def _segments(profiles: DataFrame, k: int, seed: int) -> DataFrame:
-    by_use = profiles.groupBy("style").count().orderBy(F.desc("count"), "style")
-    styles = [row["style"] for row in by_use.take(OWN_AXES)]
-    shares = [
-        or_zero(F.sum(F.when(F.col("axis") == axis, F.col("n")))) / F.sum("n")
-        for axis in range(len(styles) + 1)
-    ]
-    points = materialise(
-        profiles.withColumn("axis", F.array_position(F.lit(styles), F.col("style")))
-        .groupBy("museum_id")
-        .agg(F.array(*shares).alias("shares"))
-        .sortWithinPartitions("museum_id")
-    )
-    k = len(points.select("shares").distinct().take(k))
+    points = _sparse_vectors(profiles)
+    k = len(points.select("features").distinct().take(k))
     if k < 2:
         return points.select("museum_id", F.lit(0).alias("segment"))
-    points = points.select("museum_id", array_to_vector("shares").alias("features"))
-    model = KMeans(k=k, seed=seed, predictionCol="segment").fit(points)
-    return model.transform(points).select("museum_id", "segment")
+    starts = [KMeans(k=k, seed=seed + start, predictionCol="segment") for start in range(STARTS)]
+    models = run_together(points.sparkSession, [partial(start.fit, points) for start in starts])
+    best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
+    return best.transform(points).select("museum_id", "segment")
+
+
+def _sparse_vectors(profiles: DataFrame) -> DataFrame:
+    """Each museum's shares as ``features``, with an axis for every style that there is."""
+    spark = profiles.sparkSession
+    axes = materialise(number_rows(profiles.select("style").distinct(), [], ["style"], "axis"))
+    share = (F.col("n") / F.col("n_works")).alias("share")
+    entry = F.struct((F.col("axis") - 1).cast("int").alias("axis"), share)
+    museums = lookup(profiles, axes, "style").groupBy("museum_id")
+    vector = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(axes.count()).alias("size"),
+        F.col("entries.axis").alias("indices"),
+        F.col("entries.share").alias("values"),
+    )
+    # No SQL function makes a sparse vector, but this is how Parquet stores one.
+    stored = museums.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    stored = stored.select("museum_id", vector.alias("features")).sortWithinPartitions("museum_id")
+    folder = new_folder(spark, "vectors")
+    stored.write.parquet(folder)
+    return spark.read.schema(columns(museum_id=ID, features=VectorUDT())).parquet(folder)
 
 
 def _distances(profiles: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
+import json
 import uuid
 from collections import Counter
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
@@ -16,6 +18,7 @@ from gessolake import Catalogue
 from gessolake.definitions import definition, with_views
 from gessolake.sources.paths import create_marker
 from gessolake.sources.schemas import CATALOGUE, FEEDS, PRICE, schema_of
+from gessolake.sources.sinks import FINISHED_MARKER
 
 # Each case names the fixtures for its session and its dataset.
 CASES = {
@@ -55,8 +58,35 @@ def write_dataset(folder, **tables):
 
 
 def stored(dataset, table):
-    """The rows of a saved table, read without Spark."""
-    return tuples(pq.read_table(f"{dataset}/{table}.parquet"))
+    """The rows of a table in a folder, or in its newest snapshot, read without Spark."""
+    snapshots = [marker.parent for marker in Path(dataset).glob(f"v*/{FINISHED_MARKER}")]
+    return tuples(pq.read_table(f"{max(snapshots, default=dataset)}/{table}.parquet"))
+
+
+@contextmanager
+def counting_rows(spark, folder):
+    """Yield the numbers of rows that the block's tasks read, wrote and shuffled, once it has ended."""
+    context, log, counts = spark.sparkContext._jsc.sc(), Path(folder, uuid.uuid4().hex), Counter()
+    log.mkdir()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    listener = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", spark._jvm.scala.Option.empty(), spark._jvm.java.net.URI(log.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield counts
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for event in map(json.loads, (log / "events").read_text().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            counts["read"] += metrics["Input Metrics"]["Records Read"]
+            counts["written"] += metrics["Output Metrics"]["Records Written"]
+            counts["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
 def files_under(folder):

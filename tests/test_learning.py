@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import combinations
 from statistics import fmean
 
 import numpy as np
@@ -14,7 +15,7 @@ from gessolake.learning.recommendations import recommend_artists_to_museums
 from gessolake.learning.segments import museum_segments
 from gessolake.learning.style_model import predict_work_style
 from gessolake.learning.subject_model import suggest_work_subjects
-from tests.support import bag, catalogue, column, query, rows
+from tests.support import bag, catalogue, column, counting_rows, query, rows
 
 TAGS = """SELECT work_id, subject FROM clean_work_subject SEMI JOIN artwork USING (work_id)
           WHERE subject IS NOT NULL"""
@@ -165,6 +166,19 @@ def test_segments_explain_a_quarter_of_the_spread(spark, sample_dataset):
     assert sum(row.distance**2 for row in found) <= 0.75 * spread
 
 
+def test_segments_are_told_apart_by_rare_styles_too(spark):
+    common = [f"common {no}" for no in range(150)]
+    held = [
+        (museum, style)
+        for museum in range(60)
+        for style in common + [f"rare {museum % 6}"] * (30 + museum // 6)
+    ]
+    works = [{"work_id": no, "museum_id": m, "style": s} for no, (m, s) in enumerate(held)]
+    found = museum_segments(spark, catalogue(spark, artwork=works)).collect()
+    assert len({row.segment for row in found}) == 6
+    assert len({(row.segment, row.museum_id % 6) for row in found}) == 6
+
+
 def as_works(holdings):
     return [{"museum_id": museum, "artist_id": artist} for museum, artist in holdings]
 
@@ -175,15 +189,19 @@ def test_recommendations_equal_scoring_every_artist(case):
     for museum, artist in holdings:
         shown[museum].add(artist)
     shares = {artist: n / len(shown) for artist, n in Counter(a for _, a in holdings).items()}
-    collections, expected = set(map(frozenset, shown.values())), []
+    circles, expected = defaultdict(set), []
+    for museum, own in shown.items():
+        anchors = sorted((shares[a], a) for a in own if shares[a] > 1 / len(shown))[:6]
+        for pair in combinations(anchors, 2):
+            circles[pair].add(museum)
     for museum, own in shown.items():
-        scores = {artist: 2 * share for artist, share in shares.items() if artist not in own}
-        for theirs in collections:
-            similarity = len(own & theirs) / len(own | theirs)
-            surprise = sum(round(-1000 * math.log(shares[artist])) for artist in own & theirs)
-            if similarity >= 0.2 and surprise >= round(1000 * math.log(len(shown))):
-                for artist in theirs - own:
-                    scores[artist] += similarity
+        scores = {artist: share for artist, share in shares.items() if artist not in own}
+        for members in circles.values():
+            if museum in members and (others := [shown[m] for m in members - {museum}]):
+                affinity = sum(len(own & o) - 1 for o in others) / sum(len(own | o) for o in others)
+                for artist in set().union(*others) - own:
+                    appeal = sum(artist in o for o in others) / len(others) + shares[artist]
+                    scores[artist] = max(scores[artist], affinity * appeal)
         best = sorted((-round(score, 12), artist) for artist, score in scores.items())[:5]
         expected += [(museum, no, artist) for no, (_, artist) in enumerate(best, 1)]
     found = recommend_artists_to_museums(spark, dataset).collect()
@@ -204,3 +222,14 @@ def test_recommendations_find_more_hidden_artists_than_popularity(spark, sample_
     found = recommend_artists_to_museums(spark, catalogue(spark, artwork=as_works(known))).collect()
     hits = len(hidden & {(row.museum_id, row.artist_id) for row in found})
     assert hits > 1.15 * len(hidden.intersection(popular))
+
+
+def test_recommending_to_nearly_equal_museums_takes_linear_work(spark, tmp_path):
+    def work_for(museums):
+        holdings = [(m, a) for m in range(museums) for a in [*range(10), 100 + m]]
+        tables = catalogue(spark, artwork=as_works(holdings))
+        with counting_rows(spark, tmp_path) as counted:
+            assert recommend_artists_to_museums(spark, tables).count() == 5 * museums
+        return counted["written"] + counted["shuffled"]
+
+    assert work_for(800) < 4.5 * work_for(200)
