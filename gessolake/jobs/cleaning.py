@@ -1,21 +1,23 @@
-"""Removing duplicates, orphans and unwanted rows. Columns beyond the declared ones pass through."""
+"""Removing duplicates, orphans and unwanted rows. Columns beyond the declared ones pass through.
+
+Each job adds a snapshot of the whole dataset to ``target`` (see ``Catalogue.save_change``). Any
+question can then take ``target`` as its dataset, and the next job both as dataset and as target.
+"""
 
 import logging
-from functools import partial
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gessolake.functions.columns import unused_name
 from gessolake.functions.offers import is_marked_up
 from gessolake.jobs.reports import count_report
 from gessolake.operators.duplicates import number_copies
 from gessolake.operators.relations import distinct_ids
 from gessolake.operators.skew import lookup
-from gessolake.session import run_together
-from gessolake.sources.catalogue import CLEAN_MARKER, INVALID_HOURS_COPY, Catalogue, Dataset
-from gessolake.sources.paths import create_marker, table_path
+from gessolake.sources.catalogue import CLEANED_TABLES, INVALID_HOURS_COPY, Catalogue, Dataset
 from gessolake.sources.schemas import CATALOGUE, KEYS, LINKS
-from gessolake.sources.sinks import Versions, save_table
 from gessolake.workspace import cached, reusable
 
 log = logging.getLogger(__name__)
@@ -24,23 +26,21 @@ log = logging.getLogger(__name__)
 DEPENDENT_TABLES = ["product_size", "work_subject", "image_link", "museum_hours"]
 
 
-def clean_catalogue(spark: SparkSession, dataset: Dataset, target: str | None = None) -> DataFrame:
+def clean_catalogue(
+    spark: SparkSession, dataset: Dataset, target: str | None = None, *, standalone: bool = True
+) -> DataFrame:
     """Save all eight tables as a clean snapshot, and report how many rows each lost.
 
-    ``target`` can then be opened as a dataset. A snapshot becomes visible only once every table is
-    written; until then readers see the one before it.
+    Unless the snapshot is to be ``standalone``, the tables that need no cleaning aren't copied.
     """
     tables = Catalogue.open(spark, dataset).check()
-    with Versions(spark, tables.output_folder(target, "clean")).adding() as folder:
-
-        def save(table: str) -> DataFrame:
-            return save_table(tables.clean(table), table_path(folder, table))
-
-        saved = run_together(spark, [partial(save, table) for table in CATALOGUE])
-        create_marker(spark, f"{folder}/{CLEAN_MARKER}")
+    root = tables.output_folder(target, "clean")
+    dirty = [table for table in CLEANED_TABLES if table not in tables.clean_tables]
+    cleaned = {table: tables.clean(table) for table in (CATALOGUE if standalone else dirty)}
+    saved = tables.save_change(root, cleaned, clean=CLEANED_TABLES)
     counted = {
-        table: {"n_raw": tables.raw(table), "n_clean": clean}
-        for table, clean in zip(CATALOGUE, saved, strict=True)
+        table: {"n_raw": tables.raw(table), "n_clean": saved.get(table, tables.raw(table))}
+        for table in CATALOGUE
     }
     return count_report(counted).withColumn("n_removed", F.col("n_raw") - F.col("n_clean"))
 
@@ -73,26 +73,23 @@ def dedupe_image_link(
 
 def _save_clean(spark: SparkSession, dataset: Dataset, table: str, target: str | None) -> DataFrame:
     tables = Catalogue.open(spark, dataset)
-    folder = tables.output_folder(target, table)
-    return save_table(tables.clean(table), folder)
+    root, clean = tables.output_folder(target, table), tables.clean_tables | {table}
+    return tables.save_change(root, {table: tables.clean(table)}, clean=clean)[table]
 
 
 def repair_hours(spark: SparkSession, dataset: Dataset, target: str | None = None) -> DataFrame:
     """Save the opening hours without the second entry of each museum and day.
 
-    The result is ``museum_hours.parquet`` under ``target``; ``removed.parquet`` holds the rest.
+    Those entries go to ``removed.parquet`` in the snapshot. Repaired hours aren't repaired again.
     """
-    tables = Catalogue.open(spark, dataset)
-    folder = tables.output_folder(target, "hours")
-    is_invalid = (F.col("copy_no") == INVALID_HOURS_COPY) & F.lit(not tables.is_clean)
-    numbered = reusable(number_copies(tables.raw("museum_hours"), KEYS["museum_hours"]))
-
-    def save(name: str, wanted: Column) -> DataFrame:
-        entries = numbered.where(wanted).drop("copy_no", "n_copies")
-        return save_table(entries, table_path(folder, name))
-
-    save("removed", is_invalid)
-    return save("museum_hours", ~is_invalid)
+    tables, table = Catalogue.open(spark, dataset), "museum_hours"
+    root = tables.output_folder(target, "hours")
+    number = unused_name("copy_no", tables.raw(table).columns)
+    numbered = reusable(number_copies(tables.raw(table), KEYS[table], name=number, total=None))
+    is_invalid = (F.col(number) == INVALID_HOURS_COPY) & F.lit(table not in tables.clean_tables)
+    parts = {table: numbered.where(~is_invalid), "removed": numbered.where(is_invalid)}
+    parts = {name: entries.drop(number) for name, entries in parts.items()}
+    return tables.save_change(root, parts, clean=tables.clean_tables | {table})[table]
 
 
 def delete_rows(
@@ -110,7 +107,8 @@ def delete_rows(
     tables = Catalogue.open(spark, dataset)
     is_deleted = F.expr(condition) if isinstance(condition, str) else condition
     kept = tables.raw(table).where(~is_deleted.eqNullSafe(True))
-    return save_table(kept, tables.output_folder(target, table))
+    root = tables.output_folder(target, table)
+    return tables.save_change(root, {table: kept}, clean=tables.clean_tables)[table]
 
 
 def delete_marked_up_offers(
@@ -133,31 +131,32 @@ def purge_orphan_rows(
 ) -> DataFrame:
     """Save offers, tags, images and hours without the rows whose work, size or museum is unknown.
 
-    The orphans go to ``quarantine/<table>.parquet``, with a ``reason`` that names every broken
-    link. The report counts both parts as saved.
+    The orphans go to ``quarantine/<table>.parquet`` in the snapshot, with a last column that names
+    every broken link: ``reason``, or ``_reason`` if that is taken. The report counts both parts.
     """
     tables = Catalogue.open(spark, dataset)
-    folder = tables.output_folder(target, "purged")
-    is_sound = F.col("reason") == ""
-
-    def purge(table: str) -> dict[str, DataFrame]:
-        with cached(_with_broken_links(tables, table)) as rows:
-            kept, orphans = rows.where(is_sound).drop("reason"), rows.where(~is_sound)
-            return {
-                "n_kept": save_table(kept, table_path(folder, table)),
-                "n_quarantined": save_table(orphans, table_path(f"{folder}/quarantine", table)),
-            }
-
-    saved = run_together(spark, [partial(purge, table) for table in DEPENDENT_TABLES])
-    return count_report(dict(zip(DEPENDENT_TABLES, saved, strict=True)))
-
-
-def _with_broken_links(tables: Catalogue, table: str) -> DataFrame:
+    root, parts = tables.output_folder(target, "purged"), {}
+    with ExitStack() as caches:
+        for table in DEPENDENT_TABLES:
+            reason = unused_name("reason", tables.raw(table).columns)
+            rows = caches.enter_context(cached(_with_broken_links(tables, table, reason)))
+            parts[table] = rows.where(F.col(reason) == "").drop(reason)
+            parts[f"quarantine/{table}"] = rows.where(F.col(reason) != "")
+        saved = tables.save_change(root, parts, clean=tables.clean_tables)
+    return count_report(
+        {
+            table: {"n_kept": saved[table], "n_quarantined": saved[f"quarantine/{table}"]}
+            for table in DEPENDENT_TABLES
+        }
+    )
+
+
+def _with_broken_links(tables: Catalogue, table: str, name: str) -> DataFrame:
     rows, reasons = tables.raw(table), {}
     for link in LINKS:
         if link.child == table:
-            found = f"_found_{link.column}"
+            found = unused_name(f"found_{link.column}", rows.columns)
             known = distinct_ids(tables.raw(link.parent), link.column).withColumn(found, F.lit(1))
             rows = lookup(rows, known, link.column, "left", profile=tables.raw(table))
             reasons[found] = F.when(F.col(found).isNull(), f"unknown_{link.column}")
-    return rows.withColumn("reason", F.concat_ws(", ", *reasons.values())).drop(*reasons)
+    return rows.withColumn(name, F.concat_ws(", ", *reasons.values())).drop(*reasons)

@@ -1,29 +1,32 @@
 """Loading delivered CSV lines into typed tables, setting the bad lines aside.
 
-Loaded rows keep the ``line_id`` that they came from, as a last column.
+Loaded tables have exactly their declared columns. A bad line keeps its origin, text and reason.
 """
 
+import os
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gessolake.functions.columns import or_zero
+from gessolake.jobs.reports import count_report
 from gessolake.operators.relations import stack, with_every
 from gessolake.operators.skew import lookup
 from gessolake.session import run_together
 from gessolake.sources.catalogue import Catalogue, Dataset
+from gessolake.sources.csv_folder import read_lines
 from gessolake.sources.deliveries import (
     BAD_VALUE,
     LOADED,
     MALFORMED,
-    is_rejected,
     check_lines,
+    is_rejected,
     line_outcomes,
     loaded_rows,
     rejected_lines,
 )
-from gessolake.sources.paths import table_path
+from gessolake.sources.paths import qualified, table_path
 from gessolake.sources.schemas import CATALOGUE, COUNT, TEXT, columns
 from gessolake.sources.sinks import Versions, read_folders, save_table
 from gessolake.workspace import cached, materialise
@@ -69,11 +72,60 @@ def load_artwork_rows(
     source = Catalogue.open(spark, dataset)
     folder = source.output_folder(target, "loaded")
     with cached(check_lines(source.raw("import_line"), ["artwork"])) as checked:
-        rows = save_table(loaded_rows(checked, "artwork"), table_path(folder, "artwork"))
+        rows = materialise(loaded_rows(checked, "artwork", "line_id"))
         rejected = save_table(rejected_lines(checked), table_path(folder, QUARANTINE))
+    save_table(rows.drop("line_id"), table_path(folder, "artwork"))
     return line_outcomes("artwork", rows, rejected)
 
 
+def load_csv_folder(spark: SparkSession, dataset: str, target: str | None = None) -> DataFrame:
+    """Load a folder of CSV files into eight typed tables, and quarantine the bad lines.
+
+    Files lie at ``<table>.csv`` or under ``<table>/``, and have a header and one record per line.
+    The report counts each table's saved rows, and the copies of each bad line in each file.
+    """
+    source = qualified(spark, os.fspath(dataset))
+    folder = Catalogue.from_files(spark, source, "csv").output_folder(target, "loaded")
+    if qualified(spark, folder).startswith(f"{source}/"):
+        raise ValueError(f"target {target} would write into the source folder")
+    saved = _save_tables(_stage(read_lines(spark, source)), folder)
+    loaded = count_report({table: {"n_lines": saved[table]} for table in CATALOGUE})
+    bad_line = ["table_name", F.col("reason").alias("status"), "file_name", "line_text"]
+    bad = saved[QUARANTINE].groupBy(*bad_line).agg(F.count("*").alias("n_lines"))
+    return stack([bad, loaded.withColumn("status", F.lit(LOADED))])
+
+
+def append_delivery(
+    spark: SparkSession,
+    dataset: Dataset,
+    target: str | None = None,
+    *,
+    feeds: Dataset | None = None,
+) -> DataFrame:
+    """Add delivered rows to the tables of a dataset, as a new snapshot; count rows before and after.
+
+    Artwork lines revise works, and are left to ``upsert_imported_works``. Further columns are null
+    in the new rows. A table without delivered rows isn't copied; one with them is raw again.
+    """
+    tables = Catalogue.open(spark, dataset)
+    root = tables.output_folder(target, "appended")
+    lines = Catalogue.open(spark, feeds or tables).raw("import_line")
+    checked = _stage(lines.where(F.col("table_name") != "artwork"))
+    delivered = checked.where(F.col("status") == LOADED).select("table_name").distinct()
+    grown = {
+        table: stack([tables.raw(table), loaded_rows(checked, table)])
+        for [table] in delivered.take(len(CATALOGUE))
+    }
+    parts = grown | {QUARANTINE: rejected_lines(checked)}
+    saved = tables.save_change(root, parts, clean=tables.clean_tables - grown.keys())
+    return count_report(
+        {
+            table: {"n_before": tables.raw(table), "n_after": saved.get(table, tables.raw(table))}
+            for table in CATALOGUE
+        }
+    )
+
+
 class ResumableLoad:
     """A dataset that is loaded in instalments, so that each delivered file lands exactly once.
 
@@ -87,14 +139,21 @@ class ResumableLoad:
 
     def run(self, lines: DataFrame, max_files: int | None = None) -> None:
         """Load the files that the ledger lacks, or the first ``max_files`` of them by name."""
-        lines = lines.where(F.col("table_name").isin(*CATALOGUE))
-        files = lines.select(*FILE_KEY).distinct().join(self.ledger(), FILE_KEY, "left_anti")
+        self.load(lines, self.pending(lines), max_files)
+
+    def pending(self, lines: DataFrame) -> DataFrame:
+        """The saved list of the delivered files that the ledger lacks."""
+        files = lines.where(F.col("table_name").isin(*CATALOGUE)).select(*FILE_KEY).distinct()
+        return materialise(files.join(self.ledger(), FILE_KEY, "left_anti"))
+
+    def load(self, lines: DataFrame, files: DataFrame, max_files: int | None = None) -> None:
+        """Load some ``pending`` files as one instalment. A few are picked out by the scan itself."""
         if max_files is not None:
             files = files.orderBy(*FILE_KEY).limit(max_files)
-        pending = materialise(files)
-        if pending.isEmpty():
+            lines = lines.where(F.col("file_name").isin([row[0] for row in files.take(max_files)]))
+        if files.isEmpty():
             return
-        checked = _stage(lookup(lines, pending, FILE_KEY, "left_semi"))
+        checked = _stage(lookup(lines, files, FILE_KEY, "left_semi"))
         entries = checked.groupBy(*FILE_KEY).agg(
             F.count_if(F.col("status") == LOADED).alias("n_loaded"),
             F.count_if(is_rejected()).alias("n_rejected"),
@@ -128,9 +187,12 @@ def load_catalogue_resumable(
     """
     source = Catalogue.open(spark, dataset)
     load = ResumableLoad(spark, source.output_folder(target, "loaded"))
+    lines = source.raw("import_line")
+    files = load.pending(lines)
     if pilot_files and not load.instalments.finished():
-        load.run(source.raw("import_line"), max_files=pilot_files)
-    load.run(source.raw("import_line"))
+        load.load(lines, files, pilot_files)
+        files = files.join(load.ledger(), FILE_KEY, "left_anti")
+    load.load(lines, files)
     return load.ledger()
 
 

@@ -1,26 +1,27 @@
 """Bringing tables up to date from deliveries and from the feed of offer changes.
 
-A merge saves its result as a new version (see ``sinks.Versions``), so a stopped merge leaves the
-earlier version as the one that readers get. ``feeds`` names the dataset that holds the delivery or
-the feed, where that is not ``dataset`` itself, as with a clean snapshot.
+A merge adds a snapshot of the whole dataset to ``target`` (see ``Catalogue.save_change``), in which
+the merged table has exactly the columns that it had. What the merge did is saved beside it as
+``changes.parquet``, and joined to the rows that are returned; should the table have a column of
+that name, the report's gets a leading underscore. ``feeds`` names the dataset that holds the
+delivery or the feed, where that is not ``dataset`` itself.
 """
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gessolake.functions.columns import unused_name
 from gessolake.functions.offers import is_upsert
 from gessolake.operators.duplicates import dedupe
-from gessolake.session import run_together
+from gessolake.operators.skew import lookup
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.sources.changes import latest_changes, unusable_changes, usable_changes
 from gessolake.sources.deliveries import check_lines, loaded_rows, rejected_lines, requiring
-from gessolake.sources.paths import table_path
-from gessolake.sources.schemas import CATALOGUE, OFFER_KEY
-from gessolake.sources.sinks import Versions, save_table
+from gessolake.sources.schemas import CATALOGUE, KEYS, OFFER_KEY
 from gessolake.workspace import cached
 
+UNCHANGED = "unchanged"
+
 
 def upsert_imported_works(
     spark: SparkSession,
@@ -35,28 +36,32 @@ def upsert_imported_works(
     without a work id are quarantined.
     """
     tables = Catalogue.open(spark, dataset)
-    versions = Versions(spark, tables.output_folder(target, "works"))
+    root = tables.output_folder(target, "works")
+    action = unused_name("action", tables.raw("artwork").columns)
     checked = check_lines(Catalogue.open(spark, feeds or tables).raw("import_line"), ["artwork"])
     with cached(requiring(checked, "artwork", "work_id")) as checked:
-        latest = dedupe(loaded_rows(checked, "artwork"), ["work_id"], ["line_id"], keep_last=True)
-        merged = upsert_works(tables.clean("artwork"), latest)
-        return _save_version(versions, "artwork", merged, rejected_lines(checked))
+        lines = loaded_rows(checked, "artwork", "line_id")
+        latest = dedupe(lines, ["work_id"], ["line_id"], keep_last=True)
+        merged = upsert_works(tables.clean("artwork"), latest, action)
+        is_changed = F.col(action) != UNCHANGED
+        saved = _save_merge(tables, root, "artwork", merged, is_changed, rejected_lines(checked))
+    return saved.withColumn(action, F.coalesce(action, F.lit(UNCHANGED)))
 
 
-def upsert_works(works: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Apply ``revisions`` to ``works``, both with one row per work id, and add ``action``."""
+def upsert_works(works: DataFrame, revisions: DataFrame, report: str = "action") -> DataFrame:
+    """Apply ``revisions`` to ``works``, both with one row per work id, and add the action."""
     details = [name for name in CATALOGUE["artwork"].names if name != "work_id"]
     old, new = F.col("_old"), F.col("_new")
     action = (
         F.when(old.isNull(), "inserted")
-        .when(new.isNull() | (new == old), "unchanged")
+        .when(new.isNull() | (new == old), UNCHANGED)
         .otherwise("updated")
     )
     values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in details}
     return (
         works.withColumn("_old", F.struct(*details))
         .join(revisions.select("work_id", F.struct(*details).alias("_new")), "work_id", "full")
-        .withColumns(values | {"action": action})
+        .withColumns(values | {report: action})
         .drop("_old", "_new")
     )
 
@@ -74,34 +79,40 @@ def merge_offer_changes(
     must hold all changes since the offers were taken; ``stream_latest_offers`` takes it in parts.
     """
     tables = Catalogue.open(spark, dataset)
-    versions = Versions(spark, tables.output_folder(target, "offers"))
+    root, table = tables.output_folder(target, "offers"), "product_size"
     feed = Catalogue.open(spark, feeds or tables).raw("offer_change")
-    offers = tables.raw("product_size")
     # Deduplicated by their whole key, both sides reach the join already partitioned for it.
-    merged = apply_changes(offers if tables.is_clean else dedupe(offers, OFFER_KEY), feed)
-    return _save_version(versions, "product_size", merged, unusable_changes(feed))
+    offers = tables.raw(table)
+    offers = offers if table in tables.clean_tables else dedupe(offers, OFFER_KEY)
+    change_id = unused_name("change_id", offers.columns)
+    merged = apply_changes(offers, feed, change_id)
+    return _save_merge(tables, root, table, merged, F.isnotnull(change_id), unusable_changes(feed))
 
 
-def apply_changes(offers: DataFrame, feed: DataFrame) -> DataFrame:
+def apply_changes(offers: DataFrame, feed: DataFrame, report: str = "change_id") -> DataFrame:
     """``offers``, one row per key, after the feed. Applying the same feed again changes nothing."""
-    if "change_id" not in offers.columns:
-        offers = offers.withColumn("change_id", F.lit(None).cast("long"))
-    replaced = ["sale_price", "regular_price", "change_id"]
+    prices = ["sale_price", "regular_price"]
     winners = latest_changes(usable_changes(feed)).select(
-        *OFFER_KEY, F.struct(*replaced, is_upsert().alias("keeps")).alias("_new")
+        *OFFER_KEY, F.struct(*prices, "change_id", is_upsert().alias("keeps")).alias("_new")
     )
     new = F.col("_new")
-    values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in replaced}
+    values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in prices}
     merged = offers.join(winners, OFFER_KEY, "full").where(new.isNull() | new["keeps"])
-    return merged.withColumns(values).drop("_new")
+    return merged.withColumns(values | {report: new["change_id"]}).drop("_new")
 
 
-def _save_version(
-    versions: Versions, table: str, rows: DataFrame, quarantined: DataFrame
+def _save_merge(
+    tables: Catalogue,
+    root: str,
+    table: str,
+    merged: DataFrame,
+    is_changed: Column,
+    quarantined: DataFrame,
 ) -> DataFrame:
-    with versions.adding() as folder:
-        writes = [
-            partial(save_table, rows, table_path(folder, table)),
-            partial(save_table, quarantined, table_path(folder, "quarantine")),
-        ]
-        return run_together(versions.spark, writes)[0]
+    """Save the table apart from the report in its last column, and return both joined again."""
+    report = merged.columns[-1]
+    with cached(merged):
+        changes = merged.where(is_changed).select(*KEYS[table], report)
+        parts = {table: merged.drop(report), "changes": changes, "quarantine": quarantined}
+        saved = tables.save_change(root, parts, clean=tables.clean_tables | {table})
+    return lookup(saved[table], saved["changes"], KEYS[table], "left")

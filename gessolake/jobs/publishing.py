@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gessolake.jobs.reports import count_report
 from gessolake.operators.skew import lookup
 from gessolake.operators.windows import number_rows
+from gessolake.plans.holdings import with_belongings
 from gessolake.session import run_together, shuffle_partitions
-from gessolake.sources.catalogue import Catalogue, Dataset
+from gessolake.sources.catalogue import CLEAN_MARKER, Catalogue, Dataset
+from gessolake.sources.paths import create_marker, qualified, table_path
 from gessolake.sources.schemas import CATALOGUE, KEYS, OFFER_COLUMNS, OFFER_KEY
 from gessolake.sources.sinks import Versions, save_table
 
@@ -63,24 +64,39 @@ def sorted_price_list(
 
 
 def publish_database(
-    spark: SparkSession, dataset: Dataset, *, database: str, buckets: int | None = None
+    spark: SparkSession,
+    dataset: Dataset,
+    target: str | None = None,
+    *,
+    database: str = "art_catalogue",
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Create the eight clean tables in a database of the session's catalog, and count their rows.
+    """Publish the clean tables in a database of the session's catalog, and list its works.
 
     Works, offers, tags and images are bucketed by work id, so joins among them need no shuffle.
-    Open the result with ``Catalogue.from_database(spark, database, is_clean=True)``.
+    Every run writes new files under ``target`` and points the tables to them, one by one. Open the
+    result with ``Catalogue.from_database(spark, database, is_clean=True)``.
     """
     tables = Catalogue.open(spark, dataset).check()
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    root = qualified(spark, tables.output_folder(target, "database"))
+    spark.sql(
+        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :root",
+        {"name": database, "root": root},
+    )
 
-    def create(table: str) -> dict[str, DataFrame]:
+    def publish(table: str, folder: str) -> None:
         rows = tables.clean(table)
         writer = rows.write
         if "work_id" in KEYS[table]:
             count = buckets or shuffle_partitions(spark)
             writer = rows.repartition(count, "work_id").write.bucketBy(count, "work_id")
-        writer.format("parquet").saveAsTable(f"{database}.{table}")
-        return {"n_rows": spark.table(f"{database}.{table}")}
-
-    created = run_together(spark, [partial(create, table) for table in CATALOGUE])
-    return count_report(dict(zip(CATALOGUE, created, strict=True)))
+        path = table_path(folder, table)
+        writer.saveAsTable(f"{database}.{table}", "parquet", "overwrite", path=path)
+
+    with Versions(spark, root).adding() as folder:
+        run_together(spark, [partial(publish, table, folder) for table in CATALOGUE])
+        create_marker(spark, f"{folder}/{CLEAN_MARKER}")
+    published = Catalogue.from_database(spark, database, is_clean=True)
+    declared = CATALOGUE["artwork"].names
+    works = with_belongings(published.raw("artwork").select(*declared), published)
+    return works.select(*declared, "n_offers", "n_subjects", "url")

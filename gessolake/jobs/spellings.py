@@ -9,9 +9,7 @@ from gessolake.operators.relations import stack
 from gessolake.operators.skew import lookup
 from gessolake.session import run_together
 from gessolake.sources.catalogue import Catalogue, Dataset
-from gessolake.sources.paths import table_path
 from gessolake.sources.schemas import CATALOGUE
-from gessolake.sources.sinks import Versions, save_table
 from gessolake.workspace import materialise
 
 # The text columns by which questions group and match rows.
@@ -34,7 +32,7 @@ def unify_spellings(spark: SparkSession, dataset: Dataset, target: str | None =
     It is raw again, since rows that differed only in spelling have become duplicates.
     """
     tables = Catalogue.open(spark, dataset).check()
-    versions = Versions(spark, tables.output_folder(target, "unified"))
+    root = tables.output_folder(target, "unified")
     finds = [partial(_rarer_spellings, tables.raw(table), text) for table, text in COMPARED_TEXTS]
     changes = dict(zip(COMPARED_TEXTS, run_together(spark, finds), strict=True))
 
@@ -43,9 +41,7 @@ def unify_spellings(spark: SparkSession, dataset: Dataset, target: str | None =
         usual = rarer.select("spelling", "replaced_by").toDF(text, "_usual")
         rows = lookup(unified[table], usual, text, "left", profile=tables.raw(table))
         unified[table] = rows.withColumn(text, F.coalesce("_usual", text)).drop("_usual")
-    with versions.adding() as folder:
-        writes = [partial(save_table, df, table_path(folder, name)) for name, df in unified.items()]
-        run_together(spark, writes)
+    tables.save_change(root, unified, clean=[])
     return stack(
         rarer.select(F.lit(table).alias("table_name"), F.lit(text).alias("column_name"), "*")
         for (table, text), rarer in changes.items()

@@ -1,5 +1,6 @@
 """The whole catalogue study: questions on stored tables, cleaning, questions on clean tables."""
 
+import hashlib
 from collections.abc import Callable
 from functools import partial
 
@@ -22,9 +23,12 @@ from gessolake.plans import (
 )
 from gessolake.session import run_together
 from gessolake.sources.catalogue import Catalogue, Dataset
+from gessolake.sources.paths import read_note, write_note
 from gessolake.sources.schemas import CATALOGUE
 from gessolake.sources.sinks import Versions
 
+SOURCE_NOTE = "_SOURCE.json"
+
 RAW_QUESTIONS = [
     works.undisplayed_works,
     museums.empty_museums,
@@ -76,9 +80,11 @@ def run_catalogue_study(
 
     The clean tables are answers too. They are saved once, and the later questions read them.
     Running again with the same ``target`` keeps the finished answers and adds the missing ones.
+    A target that holds answers about another dataset, or another snapshot of it, is refused.
     """
     stored = Catalogue.open(spark, dataset).check()
     folder = stored.output_folder(target, "study")
+    _require_same_source(stored, folder)
 
     def answer(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         saved = Versions(spark, f"{folder}/{name}")
@@ -105,6 +111,23 @@ def run_catalogue_study(
     )
 
 
+def _require_same_source(stored: Catalogue, folder: str) -> None:
+    """Note a digest of each table's file names on the first run, and hold later runs to it.
+
+    Tables that don't come from files are told apart by their plans.
+    """
+    source = {}
+    for table in CATALOGUE:
+        rows = stored.raw(table)
+        identity = "\n".join(sorted(rows.inputFiles())) or str(rows.semanticHash())
+        source[table] = hashlib.sha256(identity.encode()).hexdigest()
+    noted = read_note(stored.spark, f"{folder}/{SOURCE_NOTE}")
+    if noted is None:
+        write_note(stored.spark, f"{folder}/{SOURCE_NOTE}", source)
+    elif noted != source:
+        raise ValueError(f"target {folder} holds a study of another source")
+
+
 def read_answer(spark: SparkSession, target: str, answer: str) -> DataFrame:
     """One saved answer of the study that was run into ``target``."""
     return Versions(spark, f"{target}/{answer}").read_latest()

@@ -17,13 +17,19 @@ from gessolake.sources.sinks import save_table
 
 
 def load_tables(
-    spark: SparkSession, dataset: str, target: str | None = None, *, file_format: str = "parquet"
+    spark: SparkSession,
+    dataset: str,
+    target: str | None = None,
+    *,
+    file_format: str = "parquet",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Load a dataset of files in ``file_format`` into typed Parquet tables, and count their rows.
 
-    Nothing is written unless every table is there with its required columns.
+    Nothing is written unless every table is there with its required columns. If no CSV value holds
+    a line break, ``multi_line=False`` lets several tasks share a large file.
     """
-    files = Catalogue.from_files(spark, dataset, file_format).check()
+    files = Catalogue.from_files(spark, dataset, file_format, multi_line=multi_line).check()
     folder = files.output_folder(target, "loaded")
     writes = [partial(save_table, files.raw(name), table_path(folder, name)) for name in CATALOGUE]
     saved = zip(CATALOGUE, run_together(spark, writes), strict=True)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from gessolake.functions.columns import is_sortable, named, sort_key
+from gessolake.functions.columns import is_sortable, named, sort_key, unused_name
 from gessolake.operators.windows import number_rows
 
 
@@ -37,17 +37,24 @@ def dedupe(
     )
 
 
-def number_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Add ``copy_no`` and ``n_copies``. Copy 1 is the row that ``dedupe`` keeps."""
+def number_copies(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = (),
+    name: str = "copy_no",
+    total: str | None = "n_copies",
+) -> DataFrame:
+    """Add each row's number among its key's, and their total. ``dedupe`` keeps copy 1."""
     ordering = [sort_key(field) for field in _compared_fields(df, keys, order)] or keys
-    return number_rows(df, keys, ordering, "copy_no", total="n_copies")
+    return number_rows(df, keys, ordering, name, total=total)
 
 
 def drop_nth_duplicate(
     df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), n: int = 2
 ) -> DataFrame:
     """Remove only the ``n``-th copy of each key. Unlike ``dedupe``, a second run removes more."""
-    return number_copies(df, keys, order).where(F.col("copy_no") != n).drop("copy_no", "n_copies")
+    number = unused_name("copy_no", df.columns)
+    return number_copies(df, keys, order, number, None).where(F.col(number) != n).drop(number)
 
 
 def _compared_fields(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[StructField]:

@@ -26,7 +26,10 @@ def top_k(df: DataFrame, column: str, k: int, tie_break: Sequence[str]) -> DataF
 def top_with_ties(
     df: DataFrame, column: str, k: int = 1, ties: Ties = "rank", *, lowest: bool = False
 ) -> DataFrame:
-    """Every row whose rank or dense rank is at most ``k``, with that rank as ``rnk``."""
+    """Every row whose rank or dense rank is at most ``k``, with that rank as ``rnk``.
+
+    ``df`` is read twice, for the leading values and for their rows, so save a costly one first.
+    """
     if ties not in ("rank", "dense"):
         raise ValueError(f"ties must be 'rank' or 'dense', not {ties!r}")
     values = df.select(column).distinct() if ties == "dense" else df.select(column)

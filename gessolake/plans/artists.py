@@ -26,7 +26,10 @@ def top_artists(spark: SparkSession, dataset: Dataset, *, k: int = 5) -> DataFra
 
 
 def artist_ranking(spark: SparkSession, dataset: Dataset) -> DataFrame:
-    """The full league table: every artist id with its number of clean works and its rank."""
+    """The full league table: every artist id with its number of clean works and its rank.
+
+    Unattributed works take no place here, whereas ``top_artists`` ranks them as one more artist.
+    """
     counts = count_works(Catalogue.open(spark, dataset), "artist_id", name="n_works").dropna()
     return with_ranks(reusable(counts), "n_works", rnk="rank_desc")
 

@@ -15,7 +15,7 @@ from gessolake.operators.ranking import (
 from gessolake.operators.relations import distinct_ids, having_match, stack
 from gessolake.operators.skew import lookup
 from gessolake.sources.catalogue import Catalogue, Dataset
-from gessolake.workspace import reusable
+from gessolake.workspace import materialise, reusable
 
 
 def priciest_canvas(spark: SparkSession, dataset: Dataset) -> DataFrame:
@@ -59,7 +59,7 @@ def rarest_canvas_sizes(spark: SparkSession, dataset: Dataset, *, k: int = 3) ->
     )
     counts = offers.groupBy("size_id").agg(F.count("*").alias("no_of_paintings"))
     known = counts.join(distinct_ids(_labels(tables), "size_id"), "size_id")
-    rarest = top_with_ties(known, "no_of_paintings", k, "dense", lowest=True)
+    rarest = top_with_ties(materialise(known), "no_of_paintings", k, "dense", lowest=True)
     return lookup(_labels(tables), rarest.drop("rnk"), "size_id")
 
 

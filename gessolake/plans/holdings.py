@@ -44,3 +44,16 @@ def count_per_museum_row(tables: Catalogue, counts: DataFrame, detail: str) -> D
 def artists_shown(tables: Catalogue) -> DataFrame:
     """The saved, distinct pairs of ``museum_id`` and ``artist_id`` among the stored works."""
     return materialise(tables.raw("artwork").select("museum_id", "artist_id").dropna().distinct())
+
+
+def with_belongings(works: DataFrame, tables: Catalogue) -> DataFrame:
+    """Add to works their ``n_offers``, ``top_price``, ``n_subjects`` and ``url`` in clean tables."""
+    offers = tables.clean("product_size").groupBy("work_id")
+    tags = tables.clean("work_subject").groupBy("work_id")
+    for details in (
+        offers.agg(F.count("*").alias("n_offers"), F.max("sale_price").alias("top_price")),
+        tags.agg(F.count("*").alias("n_subjects")),
+        tables.clean("image_link").select("work_id", "url"),
+    ):
+        works = works.join(details, "work_id", "left")
+    return works.fillna(0, ["n_offers", "n_subjects"])

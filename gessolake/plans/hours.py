@@ -17,6 +17,7 @@ from gessolake.operators.relations import having_match, with_blank_row
 from gessolake.operators.skew import lookup
 from gessolake.plans.holdings import museum_sizes
 from gessolake.sources.catalogue import Catalogue, Dataset
+from gessolake.workspace import materialise
 
 
 def with_times(hours: DataFrame, strict: bool = False) -> DataFrame:
@@ -128,7 +129,7 @@ def longest_opening(
         .where(F.col(minutes).isNotNull())
     )
     museums = tables.raw("museum").select("museum_id", "name", "state")
-    return lookup(museums, top_with_ties(openings, minutes), "museum_id").select(
+    return lookup(museums, top_with_ties(materialise(openings), minutes), "museum_id").select(
         "name",
         "state",
         F.round(F.col(minutes) / 60, 6).alias("hr_open"),

@@ -8,7 +8,7 @@ from gessolake.functions.offers import cost_flag
 from gessolake.operators.ranking import extreme_rows, extreme_rows_within, with_ranks
 from gessolake.operators.skew import lookup
 from gessolake.sources.catalogue import Catalogue, Dataset
-from gessolake.workspace import is_small, materialise, reusable
+from gessolake.workspace import materialise, reusable
 
 PRICED_OFFER = ["work_id", "size_id", "sale_price"]
 
@@ -85,8 +85,8 @@ def _contending_offers(tables: Catalogue, null_is_lowest: bool) -> DataFrame:
     The price range of such works is thus certain, and only works that reach its ends can contend.
     """
     stored, price = tables.raw("product_size"), F.col("sale_price")
-    if tables.is_clean or is_small(stored):
-        return tables.clean("product_size")
+    if "product_size" in tables.clean_tables:
+        return stored
     works = stored.groupBy("work_id").agg(
         F.min(price).alias("low"),
         F.max(price).alias("high"),
@@ -140,7 +140,10 @@ def offers_in_price_range(spark: SparkSession, dataset: Dataset) -> DataFrame:
 
 
 def offers_with_work_top_price(spark: SparkSession, dataset: Dataset) -> DataFrame:
-    """Every stored offer of a work beside the highest price asked for that work in any size."""
+    """Every stored offer beside the highest price asked for its work in any size.
+
+    Offers without a work id are compared with each other.
+    """
     offers = Catalogue.open(spark, dataset).raw("product_size").select(*PRICED_OFFER)
     top_prices = offers.groupBy("work_id").agg(F.max("sale_price").alias("work_top_price"))
-    return lookup(offers, top_prices, "work_id")
+    return lookup(offers, top_prices, "work_id", nulls_match=True)

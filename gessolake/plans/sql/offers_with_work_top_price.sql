@@ -1,2 +1,2 @@
 SELECT work_id, size_id, sale_price, max(sale_price) OVER (PARTITION BY work_id) AS work_top_price
-FROM product_size WHERE work_id IS NOT NULL
+FROM product_size

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +14,18 @@ from gessolake.session import run_together
 from gessolake.sources import paths
 from gessolake.sources.files import read_files
 from gessolake.sources.schemas import CATALOGUE, FEEDS, KEYS, conform, schema_of
-from gessolake.sources.sinks import Versions
+from gessolake.sources.sinks import Versions, save_table
 from gessolake.workspace import new_folder
 
 DEDUPED_TABLES = ["artwork", "product_size", "work_subject", "image_link"]
+CLEANED_TABLES = [*DEDUPED_TABLES, "museum_hours"]
 INVALID_HOURS_COPY = 2
 
-# Marks a saved dataset as clean. Repairing its opening hours again would drop more rows.
+# A snapshot's note on where its unchanged tables lie, and which tables are clean already. The
+# latter matters because repairing opening hours again would drop more rows.
+SNAPSHOT_NOTE = "_SNAPSHOT.json"
+
+# Says of a folder of tables that all of them are clean.
 CLEAN_MARKER = "_CLEAN"
 
 
@@ -37,7 +42,8 @@ class Catalogue:
     ):
         self.spark = spark
         self.folder = folder
-        self.is_clean = is_clean
+        self.clean_tables = set(CLEANED_TABLES if is_clean else [])
+        self.locations: dict[str, str] = {}
         self._read = read
         self._opened: dict[str, DataFrame] = {}
 
@@ -50,17 +56,26 @@ class Catalogue:
         return cls.from_files(spark, Versions(spark, root).latest() or root, "parquet")
 
     @classmethod
-    def from_files(cls, spark: SparkSession, folder: str, file_format: str) -> Catalogue:
+    def from_files(
+        cls, spark: SparkSession, folder: str, file_format: str, *, multi_line: bool = True
+    ) -> Catalogue:
         """Open a folder of ``<table>.csv``, ``.json``, ``.orc`` or ``.parquet`` entries."""
+        folder = paths.qualified(spark, os.fspath(folder))
+        note = paths.read_note(spark, f"{folder}/{SNAPSHOT_NOTE}") or {}
+        own = {table: paths.table_path(folder, table, file_format) for table in CATALOGUE | FEEDS}
+        locations = own | note.get("unchanged", {})
 
         def read(table: str) -> DataFrame:
-            path = paths.table_path(folder, table, file_format)
+            path = locations[table]
             if not paths.exists(spark, path):
                 raise FileNotFoundError(f"dataset {folder} has no table {table!r}")
-            return read_files(spark, table, path, file_format)
+            return read_files(spark, table, path, path.rpartition(".")[2], multi_line=multi_line)
 
         is_clean = paths.exists(spark, f"{folder}/{CLEAN_MARKER}")
-        return cls(spark, read, folder=os.fspath(folder), is_clean=is_clean)
+        tables = cls(spark, read, folder=folder, is_clean=is_clean)
+        tables.clean_tables.update(note.get("clean", []))
+        tables.locations = locations
+        return tables
 
     @classmethod
     def from_frames(
@@ -90,7 +105,7 @@ class Catalogue:
         second entry of a museum and day. Artists, museums and canvas sizes stay as they are.
         """
         rows = self.raw(table)
-        if self.is_clean:
+        if table in self.clean_tables:
             return rows
         if table == "museum_hours":
             return drop_nth_duplicate(rows, KEYS[table], n=INVALID_HOURS_COPY)
@@ -107,7 +122,7 @@ class Catalogue:
         """The clean rows of just the work ids in ``wanted``, null too. No other is cleaned."""
         ids = wanted.select("work_id").distinct()
         rows = lookup(self.raw(table), ids, "work_id", "left_semi", nulls_match=True)
-        return rows if self.is_clean else dedupe(rows, KEYS[table])
+        return rows if table in self.clean_tables else dedupe(rows, KEYS[table])
 
     def check(self) -> Catalogue:
         """Open all eight catalogue tables, failing unless each has its required columns."""
@@ -123,19 +138,39 @@ class Catalogue:
     def output_folder(self, target: str | None, purpose: str) -> str:
         """Where a job on this dataset writes: ``target``, or else a new shared folder.
 
-        A target that is the dataset itself, or is or lies in one of its tables, is refused.
+        A target that holds the dataset's tables, or is or lies in one of them, is refused. The
+        folder of a series of snapshots is fine, since a job only adds to it.
         """
         if target is None:
             return new_folder(self.spark, purpose)
         target = os.fspath(target)
-        if self.folder is not None:
-            source = paths.qualified(self.spark, self.folder)
-            wanted = paths.qualified(self.spark, target)
-            tables = tuple(f"{source}/{table}." for table in CATALOGUE | FEEDS)
-            is_source = source in (wanted, Versions(self.spark, wanted).latest())
-            if is_source or wanted.startswith(tables):
+        wanted = paths.qualified(self.spark, target)
+        for location in self.locations.values():
+            is_parent = wanted == location.rpartition("/")[0]
+            if is_parent or wanted.startswith(location.rpartition(".")[0] + "."):
                 raise ValueError(f"target {target} would write into the source dataset")
         return target
 
+    def save_change(
+        self, root: str, frames: Mapping[str, DataFrame], *, clean: Iterable[str]
+    ) -> dict[str, DataFrame]:
+        """Add to ``root`` a snapshot of this dataset with ``frames``, and return them as saved.
+
+        A frame with a table's name replaces that table; any other, such as a quarantine, is saved
+        beside the tables. ``clean`` names the tables that are clean afterwards. The other tables
+        aren't copied: the snapshot points to their files, or lacks them if they have none. Readers
+        of ``root`` see all of the change or, if it is stopped, none of it.
+        """
+        with Versions(self.spark, root).adding() as folder:
+            writes = [
+                partial(save_table, rows, paths.table_path(folder, name))
+                for name, rows in frames.items()
+            ]
+            saved = dict(zip(frames, run_together(self.spark, writes), strict=True))
+            unchanged = {table: at for table, at in self.locations.items() if table not in frames}
+            note = {"unchanged": unchanged, "clean": sorted(clean)}
+            paths.write_note(self.spark, f"{folder}/{SNAPSHOT_NOTE}", note)
+        return saved
+
 
 Dataset = str | os.PathLike | Catalogue

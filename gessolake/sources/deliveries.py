@@ -74,13 +74,13 @@ def is_rejected() -> Column:
     return ~F.col("status").isin(LOADED, HEADER)
 
 
-def loaded_rows(checked: DataFrame, table: str) -> DataFrame:
-    """The typed rows of one table among checked lines, each followed by its ``line_id``."""
+def loaded_rows(checked: DataFrame, table: str, *origin: str) -> DataFrame:
+    """The typed rows of one table among checked lines, followed by any ``origin`` columns."""
     values = [
         F.col(f"field_{no}").try_cast(field.dataType).alias(field.name)
         for no, field in enumerate(CATALOGUE[table])
     ]
-    return checked.where(_is_loaded(table)).select(*values, "line_id")
+    return checked.where(_is_loaded(table)).select(*values, *origin)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ CSV_DIALECT = {
 }
 WRITE_OPTIONS = {"csv": CSV_DIALECT, "json": {"ignoreNullFields": False}, "orc": {}, "parquet": {}}
 
+# JSON records with more distinct keys than this are refused as not being a table.
+MAX_COLUMNS = 10_000
+
 
 def write_files(df: DataFrame, path: str, file_format: str) -> None:
     """Write a table to a new folder, in the dialect that ``read_files`` expects."""
@@ -28,15 +31,17 @@ def write_files(df: DataFrame, path: str, file_format: str) -> None:
     df.write.format(file_format).options(**WRITE_OPTIONS[file_format]).save(path)
 
 
-def read_files(spark: SparkSession, table: str, path: str, file_format: str) -> DataFrame:
+def read_files(
+    spark: SparkSession, table: str, path: str, file_format: str, *, multi_line: bool = True
+) -> DataFrame:
     """Read a table, refusing files that lack a required column and failing on a damaged record.
 
-    No type is inferred. CSV values may hold line breaks, so Spark can't split a CSV file: deliver
-    a large table as many files.
+    No type is inferred: further CSV and JSON columns are text. While CSV values may hold line
+    breaks, one task has to read a whole file. Turn ``multi_line`` off if they don't.
     """
     _check_format(file_format)
     if file_format == "csv":
-        return conform(table, _read_csv(spark, table, path))
+        return conform(table, _read_csv(spark, table, path, multi_line))
     if file_format == "json":
         return _read_json(spark, table, path)
     witness = first_file(spark, path)
@@ -50,8 +55,8 @@ def _stored_schema(spark: SparkSession, path: str, file_format: str, witness: tu
     return spark.read.load(path, file_format).schema
 
 
-def _read_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
-    options = CSV_DIALECT | {"multiLine": True}
+def _read_csv(spark: SparkSession, table: str, path: str, multi_line: bool) -> DataFrame:
+    options = CSV_DIALECT | {"multiLine": multi_line}
     header = spark.read.options(**options).csv(path).columns
     declared = {field.name: field for field in schema_of(table)}
     schema = StructType([declared.get(name, StructField(name, TEXT)) for name in header])
@@ -60,17 +65,16 @@ def _read_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
 
 
 def _read_json(spark: SparkSession, table: str, path: str) -> DataFrame:
-    schema = schema_of(table)
-    keys = spark.read.text(path).select(F.json_object_keys("value").alias("keys")).dropna()
-    first = keys.first()
-    if first is not None:
-        # Records may leave their nulls out, so a column is lacking only if no record has it.
-        present = [
-            name
-            for name in schema.names
-            if name in first["keys"] or not keys.where(F.array_contains("keys", name)).isEmpty()
-        ]
-        require_columns(table, present)
+    # Records may leave their nulls out, so the columns are the keys of all records together.
+    keys = spark.read.text(path).select(F.explode_outer(F.json_object_keys("value"))).distinct()
+    found = sorted(key for [key] in keys.take(MAX_COLUMNS + 2) if key is not None)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"table {table!r} has more than {MAX_COLUMNS} columns")
+    if found:
+        require_columns(table, found)
+    declared = schema_of(table)
+    further = [StructField(name, TEXT) for name in found if name not in declared.names]
+    schema = StructType([*declared, *further])
     return spark.read.options(mode="FAILFAST").json(path, schema)
 
 

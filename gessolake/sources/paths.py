@@ -1,5 +1,8 @@
 """File-system questions, asked through Hadoop so that they work wherever Spark can read."""
 
+import json
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -47,3 +50,36 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The full, normalised URI of a path, by which two spellings of it can be compared."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString().rstrip("/")
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder, rather than a file or nothing, is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def write_note(spark: SparkSession, path: str, content: object) -> None:
+    """Save a small value as a JSON file that must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(json.dumps(content, indent=1).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """What ``write_note`` saved, or None if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as file:
+        return json.loads(file.readAllBytes())
+
+
+def holds_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a data file lies anywhere under a folder."""
+    file_system, location = _locate(spark, folder)
+    entries, start = file_system.listFiles(location, True), len(qualified(spark, folder))
+    while entries.hasNext():
+        within = entries.next().getPath().toString()[start:]
+        if "/_" not in within and "/." not in within:
+            return True
+    return False

@@ -3,7 +3,7 @@ import pytest
 from gessolake.__main__ import main
 from gessolake.commands import commands
 from gessolake.jobs.cleaning import dedupe_subject
-from tests.support import defined_rows, rows
+from tests.support import bag, defined_rows, stored
 
 
 def test_every_command_is_listed_with_its_purpose(capsys):
@@ -20,7 +20,7 @@ def test_an_answer_is_shown_and_saved(spark, tiny_dataset, target, capsys):
 
 def test_a_job_saves_to_the_target(spark, tiny_dataset, target):
     main(["run", "dedupe_subject", tiny_dataset, "--target", target])
-    assert rows(spark.read.parquet(target)) == defined_rows(dedupe_subject, tiny_dataset)
+    assert bag(stored(target, "work_subject")) == defined_rows(dedupe_subject, tiny_dataset)
 
 
 @pytest.mark.parametrize(

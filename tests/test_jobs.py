@@ -37,9 +37,9 @@ TABLE_JOBS = [
 ]
 
 
-def with_note(spark, dataset):
+def with_note(spark, dataset, name="note"):
     tables = Catalogue.open(spark, dataset)
-    return Catalogue(spark, lambda table: tables.raw(table).withColumn("note", F.lit("kept")))
+    return Catalogue(spark, lambda table: tables.raw(table).withColumn(name, F.lit("kept")))
 
 
 @pytest.mark.parametrize("job", TABLE_JOBS)
@@ -59,9 +59,31 @@ def test_no_job_writes_into_its_source(spark, odd_dataset, job):
 
 
 def test_an_existing_table_is_not_overwritten(spark, tiny_dataset, target):
-    cleaning.dedupe_subject(spark, tiny_dataset, target)
+    publishing.sorted_price_list(spark, tiny_dataset, target)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        cleaning.dedupe_work(spark, tiny_dataset, target)
+        publishing.sorted_price_list(spark, tiny_dataset, target)
+
+
+def test_a_change_adds_one_table_and_leaves_earlier_files_alone(spark, odd_dataset, target):
+    repaired = rows(cleaning.repair_hours(spark, odd_dataset, target))
+    before = files_under(target)
+    cleaning.dedupe_work(spark, target, target)
+    assert before.items() < files_under(target).items()
+    saved = sorted(path.name for path in Path(target).glob("v*/*.parquet"))
+    assert saved == ["artwork.parquet", "museum_hours.parquet", "removed.parquet"]
+    assert rows(Catalogue.open(spark, target).check().clean("museum_hours")) == repaired
+
+
+@pytest.mark.parametrize("name", ["copy_no", "n_copies", "Reason"])
+def test_columns_named_like_working_columns_survive(large_scale, target, name):
+    hours = [(1, "Monday", "a", "b"), (1, "Monday", "c", "d"), (2, "Monday", "e", "f")]
+    tables = catalogue(large_scale, museum=[{"museum_id": 1}], museum_hours=hours)
+    tables, noted = with_note(large_scale, tables, name), [(*entry, "kept") for entry in hours]
+    assert rows(cleaning.repair_hours(large_scale, tables)) == bag(noted[::2])
+    assert rows(tables.clean("museum_hours")) == bag(noted[::2])
+    cleaning.purge_orphan_rows(large_scale, tables, target)
+    assert bag(stored(target, "museum_hours")) == bag(noted[:2])
+    assert stored(target, "quarantine/museum_hours") == [(*noted[2], "unknown_museum_id")]
 
 
 def test_the_remaining_image_links_are_reported(spark, caplog):
@@ -95,7 +117,7 @@ def test_a_clean_snapshot_appears_whole_and_is_not_cleaned_twice(spark, odd_data
     assert rows(snapshot.clean("museum_hours").drop("note")) == expected
     assert rows(cleaning.repair_hours(spark, target).drop("note")) == expected
     with pytest.raises(ValueError, match="source"):
-        cleaning.clean_catalogue(spark, target, target)
+        cleaning.clean_catalogue(spark, target, Versions(spark, target).latest())
 
 
 def test_orphans_are_quarantined_once_with_all_their_reasons(spark, target):
@@ -104,7 +126,7 @@ def test_orphans_are_quarantined_once_with_all_their_reasons(spark, target):
     tables = catalogue(spark, artwork=works, canvas_size=[(1, "small")], product_size=offers)
     cleaning.purge_orphan_rows(spark, tables, target)
     assert stored(target, "product_size") == offers[:1]
-    assert bag(stored(f"{target}/quarantine", "product_size")) == bag(
+    assert bag(stored(target, "quarantine/product_size")) == bag(
         [(*offers[1], "unknown_size_id"), (*offers[2], "unknown_work_id, unknown_size_id")]
     )
 
@@ -119,11 +141,11 @@ def test_the_commonest_spelling_replaces_the_others(any_scale, target):
 def test_loaded_tables_are_typed_and_bad_lines_keep_their_text(spark, odd_dataset, target):
     loading.load_catalogue(spark, odd_dataset, target)
     for table, schema in CATALOGUE.items():
-        assert spark.read.parquet(f"{target}/{table}.parquet").drop("line_id").schema == schema
+        assert spark.read.parquet(f"{target}/{table}.parquet").schema == schema
     bad_lines = """SELECT l.*, status FROM import_line l JOIN checked_lines USING (line_id)
                    WHERE status IN ('malformed', 'bad_value')"""
     assert bag(stored(target, "quarantine")) == bag(query(odd_dataset, bad_lines))
-    artists = """SELECT try_cast(fields[1] AS BIGINT), fields[2], line_id FROM checked_lines
+    artists = """SELECT try_cast(fields[1] AS BIGINT), fields[2] FROM checked_lines
                  WHERE table_name = 'artist' AND status = 'loaded'"""
     assert bag(stored(target, "artist")) == bag(query(odd_dataset, artists))
 
@@ -137,10 +159,12 @@ def test_each_file_lands_once_wherever_a_load_stops(spark, odd_dataset, target):
 
     resume = partial(loading.load_catalogue_resumable, spark, odd_dataset, target)
     assert rows(resume()) == defined_rows(loading.load_catalogue_resumable, odd_dataset)
-    tables = map(load.table, [*CATALOGUE, "quarantine"])
-    landed = [line_id for table in tables for line_id in column(table, "line_id")]
-    due = query(odd_dataset, "SELECT line_id FROM checked_lines WHERE status <> 'header'")
-    assert bag(zip(landed)) == bag(due)
+    landed = [(name, row[0]) for name in CATALOGUE for row in load.table(name).collect()]
+    landed += [("quarantine", line_id) for line_id in column(load.table("quarantine"), "line_id")]
+    due = """SELECT if(status = 'loaded', table_name, 'quarantine'),
+                    if(status = 'loaded', try_cast(fields[1] AS BIGINT), line_id)
+             FROM checked_lines WHERE status <> 'header'"""
+    assert bag(landed) == bag(query(odd_dataset, due))
     assert load.catalogue().raw("artist").count() == load.table("artist").count()
 
     before = files_under(target)
@@ -174,7 +198,9 @@ def test_a_stopped_merge_leaves_the_earlier_snapshot(
     job(spark, tiny_dataset, target)
     with stopping_before(target), pytest.raises(Stopped):
         job(spark, odd_dataset, target)
-    assert rows(Catalogue.open(spark, target).raw(table)) == defined_rows(job, tiny_dataset)
+    saved = Catalogue.open(spark, target).raw(table)
+    assert saved.schema == CATALOGUE[table]
+    assert rows(saved) == bag(row[:-1] for row in defined_rows(job, tiny_dataset).elements())
 
 
 def test_publishing_again_replaces_the_table(spark, tiny_dataset, odd_dataset, target):
@@ -200,10 +226,12 @@ def test_the_study_checks_its_tables_first(spark, tiny_dataset, target):
     assert not Path(target).exists()
 
 
-def test_a_stopped_study_resumes_to_the_defined_answers(spark, odd_dataset, target):
+def test_a_stopped_study_resumes_to_the_defined_answers(spark, odd_dataset, tiny_dataset, target):
     with stopping_before("open_daily_counts", "top_artists"), pytest.raises(Stopped):
         study.run_catalogue_study(spark, odd_dataset, target)
     before = files_under(target)
+    with pytest.raises(ValueError, match="another source"):
+        study.run_catalogue_study(spark, tiny_dataset, target)
     report = study.run_catalogue_study(spark, odd_dataset, target).collect()
 
     after = files_under(target)

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from gessolake import Catalogue
 from gessolake.jobs.cleaning import clean_catalogue
 from gessolake.jobs.publishing import publish_database
-from gessolake.plans import artists, canvases, history, integrity, subjects, works
+from gessolake.operators.relations import stack
+from gessolake.operators.skew import MIN_ROWS_SETTING
+from gessolake.plans import artists, canvases, history, hours, integrity, subjects, works
+from gessolake.workspace import materialise
 from tests.plan_rules import plan_text, scalable
-from tests.support import defined_rows, rows
+from tests.support import counting_rows, defined_rows, rows
 
 
 @pytest.fixture
@@ -79,8 +82,24 @@ def test_a_clean_snapshot_is_counted_from_one_column(spark, tiny_dataset, target
     assert "ReadSchema: struct<artist_id:bigint>" in plan_text(answer)
 
 
-def test_published_tables_join_without_a_shuffle(shuffling, tiny_dataset):
-    publish_database(shuffling, tiny_dataset, database="published")
+@pytest.mark.parametrize(
+    ("ask", "table"),
+    [(canvases.rarest_canvas_sizes, "product_size"), (hours.longest_opening, "museum_hours")],
+)
+def test_a_ranking_scans_its_large_table_once(spark, tiny_dataset, tmp_path, ask, table):
+    session = spark.newSession()
+    session.conf.set(MIN_ROWS_SETTING, "1000000")
+    tables = Catalogue.open(session, tiny_dataset)
+    large = materialise(stack([tables.raw(table), session.range(100_000).select()]))
+    grown = Catalogue(session, lambda name: large if name == table else tables.raw(name))
+    with counting_rows(session, tmp_path) as counted:
+        ask(session, grown).collect()
+    assert large.count() <= counted["read"] < 1.5 * large.count()
+
+
+def test_published_tables_join_without_a_shuffle(shuffling, odd_dataset, tiny_dataset):
+    for dataset in (odd_dataset, tiny_dataset):
+        publish_database(shuffling, dataset, database="published")
     tables = Catalogue.from_database(shuffling, "published", is_clean=True)
     assert shuffle_keys(tables.clean("product_size").join(tables.clean("artwork"), "work_id")) == []
     expected = defined_rows(artists.artist_reach, tiny_dataset)

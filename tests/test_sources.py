@@ -52,6 +52,21 @@ def test_csv_columns_are_matched_by_header(spark, tmp_path, line_end):
     assert rows(artists) == bag([(None, 'Bo "B", Jr', "1900"), (7, "Cy", "1901")])
 
 
+def test_further_json_fields_are_kept_as_text(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"artist_id": 1, "full_name": "Bo"}\n{"born": 1900}\n')
+    artists = read_files(spark, "artist", str(tmp_path), "json")
+    assert rows(artists) == bag([(1, "Bo", None), (None, None, "1900")])
+
+
+def test_a_single_line_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    (tmp_path / "a.csv").write_text("artist_id,full_name\n" + "1,Bo\n" * 5_000)
+    artists = read_files(session, "artist", str(tmp_path), "csv", multi_line=False)
+    assert artists.select(F.spark_partition_id()).distinct().count() > 5
+    assert rows(artists) == {(1, "Bo"): 5_000}
+
+
 def test_json_records_may_leave_nulls_out(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"artist_id": 1}\n{"full_name": "Bo"}\n')
     artists = read_files(spark, "artist", str(tmp_path), "json")
