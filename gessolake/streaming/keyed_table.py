@@ -4,10 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from gessolake.operators.skew import lookup
 from gessolake.sources.sinks import Versions
+from gessolake.streaming.fetching import fetch, in_key_order
 from gessolake.streaming.runner import save_batch
-from gessolake.workspace import materialise
 
 
 class KeyedTable:
@@ -15,7 +14,7 @@ class KeyedTable:
 
     Every ``compact_every``-th batch saves the whole table instead, which bounds what a reader has
     to resolve. ``resolve`` reduces any rows to each key's winner, whatever their order. Keep
-    ``compact_every`` the same for the life of a table.
+    ``compact_every`` the same for the life of a table. Rows are laid out by their first column.
     """
 
     def __init__(
@@ -32,7 +31,7 @@ class KeyedTable:
         """Merge one batch into the table."""
         if batch_id % self.compact_every == 0:
             rows = rows.unionByName(self._contenders(before=batch_id))
-        save_batch(self.versions, self.resolve(rows), batch_id)
+        save_batch(self.versions, in_key_order(self.resolve(rows), rows.columns[0]), batch_id)
 
     def read(self) -> DataFrame:
         """Each key's current winner."""
@@ -45,8 +44,7 @@ class KeyedTable:
         saved, earlier = self.versions.read_latest(before=batch_id + 1), self._contenders(batch_id)
         if batch_id % self.compact_every == 0:
             return self.resolve(earlier), saved
-        touched = lookup(earlier, saved.select(key), key, "left_semi", nulls_match=True)
-        before = materialise(self.resolve(touched))
+        before = self.resolve(fetch(earlier, saved, key))
         return before, self.resolve(before.unionByName(saved))
 
     def _contenders(self, before: int) -> DataFrame:

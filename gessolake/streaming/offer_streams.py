@@ -1,5 +1,7 @@
 """Following deliveries of offers and the feed of price changes."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +19,7 @@ from gessolake.sources.changes import (
 from gessolake.sources.deliveries import check_lines, line_outcomes, loaded_rows, rejected_lines
 from gessolake.sources.schemas import FEEDS, ID, OFFER_COLUMNS, TEXT, columns
 from gessolake.sources.sinks import Versions
+from gessolake.streaming.fetching import fetch, in_key_order
 from gessolake.streaming.keyed_table import KeyedTable
 from gessolake.streaming.runner import (
     CATCH_UP,
@@ -42,12 +45,16 @@ def stream_load_offers(
     tables = Catalogue.open(spark, dataset)
     folder = tables.output_folder(target, "offer-lines")
     checked = check_lines(read_stream(tables, "import_line", pace), ["product_size"])
-    offers = Versions(spark, f"{folder}/offers", loaded_rows(checked, "product_size").schema)
+
+    def offers_in(lines: DataFrame) -> DataFrame:
+        return loaded_rows(lines, "product_size", "line_id")
+
+    offers = Versions(spark, f"{folder}/offers", offers_in(checked).schema)
     quarantine = Versions(spark, f"{folder}/quarantine", rejected_lines(checked).schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            save_batch(offers, loaded_rows(batch, "product_size"), batch_id)
+            save_batch(offers, offers_in(batch), batch_id)
             save_batch(quarantine, rejected_lines(batch), batch_id)
 
     follow(checked, load, folder, pace)
@@ -95,6 +102,7 @@ def stream_discount_alerts(
     """Append to ``alerts`` each change that puts an offer below ``ratio`` of its regular price.
 
     A change alerts once, however often it is delivered, and carries its work's title and museum.
+    The works are cleaned once for each run, and a batch fetches only its own.
     """
     tables = Catalogue.open(spark, dataset)
     folder = tables.output_folder(target, "alerts")
@@ -106,11 +114,15 @@ def stream_discount_alerts(
     details = columns(painting_name=TEXT, museum_id=ID)
     alerts = Versions(spark, f"{folder}/alerts", StructType([*discounts.schema, *details]))
 
+    @cache
+    def standing_works() -> DataFrame:
+        works = tables.clean("artwork").select("work_id", "name", "museum_id")
+        return materialise(in_key_order(works.toDF("work_id", *details.names), "work_id"))
+
     def alert(batch: DataFrame, batch_id: int) -> None:
         new = materialise(batch)
-        works = tables.clean_for("artwork", new).withColumnRenamed("name", "painting_name")
-        described = lookup(new, works.select("work_id", *details.names), "work_id", "left")
-        save_batch(alerts, described, batch_id)
+        works = fetch(standing_works(), new, "work_id")
+        save_batch(alerts, lookup(new, works, "work_id", "left"), batch_id)
 
     follow(first_arrivals(discounts), alert, folder, pace)
     return alerts.read_all()

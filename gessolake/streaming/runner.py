@@ -36,20 +36,26 @@ CATCH_UP = Pace()
 
 
 def read_stream(tables: Catalogue, table: str, pace: Pace) -> DataFrame:
-    """A table's files, present and future, as a stream under its declared schema."""
-    if tables.folder is None:
+    """A table's files, present and future, as a stream under its declared schema.
+
+    The table may be one file, a flat folder, or a folder partitioned by any columns.
+    """
+    if table not in tables.locations:
         raise ValueError("only a dataset that lies in a folder can be streamed")
-    path = paths.table_path(tables.folder, table)
+    spark, path, schema = tables.spark, tables.locations[table], schema_of(table)
+    is_folder = paths.is_folder(spark, path)
     # Opening the table refuses a missing one or wrong columns. An empty folder is yet to be filled.
-    if not paths.exists(tables.spark, path) or paths.first_file(tables.spark, path):
+    if not is_folder or paths.holds_files(spark, path):
         tables.raw(table)
     if pace.files_per_batch:
         limit = {"maxFilesPerTrigger": pace.files_per_batch}
     else:
         limit = {"maxBytesPerTrigger": pace.bytes_per_batch}
-    # As a pattern, the path may name a single file as well as a folder.
-    pattern = f"{tables.folder}/{{{table}.parquet}}"
-    return tables.spark.readStream.schema(schema_of(table)).options(**limit).parquet(pattern)
+    if not is_folder:
+        # A stream takes a single file only as a pattern, which would hide a folder's partitions.
+        parent, _, name = path.rpartition("/")
+        path = f"{parent}/{{{name}}}"
+    return spark.readStream.schema(schema).options(**limit).parquet(path).select(*schema.names)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

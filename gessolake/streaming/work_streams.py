@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from gessolake.operators.duplicates import dedupe
 from gessolake.operators.ranking import top_with_ties
-from gessolake.operators.relations import having_match, stack
+from gessolake.operators.relations import stack
 from gessolake.operators.skew import balanced_join
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.sources.schemas import CATALOGUE, COUNT, ID, TEXT, columns
 from gessolake.sources.sinks import Versions
+from gessolake.streaming.fetching import fetch, in_key_order
 from gessolake.streaming.keyed_table import KeyedTable
 from gessolake.streaming.runner import (
     CATCH_UP,
@@ -21,7 +22,7 @@ from gessolake.streaming.runner import (
     read_stream,
     save_batch,
 )
-from gessolake.workspace import materialise
+from gessolake.workspace import cached
 
 SIZES = columns(museum_id=ID, no_of_paintings=COUNT)
 LEADERBOARD = columns(museum_id=ID, no_of_paintings=COUNT, rnk=COUNT)
@@ -75,7 +76,8 @@ def stream_museum_leaderboard(
             .agg(F.sum("no_of_paintings").alias("no_of_paintings"))
             .where(F.col("museum_id").isNotNull() & (F.col("no_of_paintings") > 0))
         )
-        save_batch(sizes, totals, batch_id)
+        with cached(before):
+            save_batch(sizes, totals, batch_id)
         leaders = top_with_ties(sizes.read_latest(), "no_of_paintings", k, "dense")
         save_batch(leaderboard, leaders, batch_id)
 
@@ -108,15 +110,12 @@ def stream_match_images(
         return rows.where(is_image).drop("name")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        old = seen.read_all(before=batch_id)
-        if batch_id > 0:
-            batch = materialise(batch)
-            old = materialise(having_match(old, batch, "work_id"))
-        save_batch(seen, batch.distinct().subtract(old), batch_id)
-        new = seen.read_latest()
-        with_new_image = balanced_join(titles(old.union(new)), images(new), "work_id")
-        with_old_image = balanced_join(images(old), titles(new), "work_id")
-        save_batch(matches, with_new_image.unionByName(with_old_image), batch_id)
+        with cached(batch), cached(fetch(seen.read_all(before=batch_id), batch, "work_id")) as old:
+            save_batch(seen, in_key_order(batch.distinct().subtract(old), "work_id"), batch_id)
+            new = seen.read_latest()
+            with_new_image = balanced_join(titles(old.union(new)), images(new), "work_id")
+            with_old_image = balanced_join(images(old), titles(new), "work_id")
+            save_batch(matches, with_new_image.unionByName(with_old_image), batch_id)
 
     follow(arrivals, match, folder, pace)
     return matches.read_all()

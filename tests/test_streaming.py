@@ -5,17 +5,23 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gessolake.operators.duplicates import dedupe
+from gessolake.sources.schemas import CATALOGUE, schema_of
 from gessolake.sources.sinks import Versions
 from gessolake.streaming import offer_streams, work_streams
+from gessolake.streaming.fetching import fetch
 from gessolake.streaming.keyed_table import KeyedTable
 from gessolake.streaming.runner import STATE_SETTINGS, Pace
 from tests.odd_catalogue import odd_tables
 from tests.support import (
+    arrow_table,
     bag,
+    counting_rows,
     defined_rows,
     frame,
     query,
@@ -67,6 +73,41 @@ def test_stops_and_replays_neither_lose_nor_double_rows(spark, tmp_path, target,
     assert list(Versions(spark, f"{target}/{STREAMS[job]}").finished()) == [0, 1, 2, 3]
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_partitioned_folders_and_new_partitions_are_followed(spark, tmp_path, target, job):
+    standing = ["artwork"] if job is offer_streams.stream_discount_alerts else []
+    declared = {"offer_change": ["change_type"], "import_line": ["table_name"]}
+    for month, part in enumerate(deliveries(2, standing)):
+        flat = write_dataset(tmp_path / "flat", **part)
+        for table, records in part.items():
+            folder = tmp_path / "parted" / f"{table}.parquet" / f"month={month}"
+            pq.write_to_dataset(arrow_table(schema_of(table), records), folder, declared.get(table))
+        assert rows(job(spark, tmp_path / "parted", target)) == defined_rows(job, flat)
+
+
+@pytest.mark.parametrize(
+    "job", [work_streams.stream_match_images, work_streams.stream_museum_leaderboard]
+)
+def test_a_one_row_batch_does_not_read_the_whole_saved_table(spark, tmp_path, target, job):
+    size, dataset = 1_000_000, write_dataset(tmp_path / "dataset")
+    values = ["id", F.lit("title"), "id", F.lit("style"), F.col("id") % 3]
+    works = spark.range(size, numPartitions=2).select(*values).toDF(*CATALOGUE["artwork"].names)
+    works.write.mode("append").parquet(f"{dataset}/artwork.parquet")
+    job(spark, dataset, target)
+    write_dataset(dataset, artwork=[(7, "a", 1, None, 5)], image_link=[(7, "seven.jpg")])
+    with counting_rows(spark, tmp_path) as counted:
+        result = job(spark, dataset, target)
+    assert counted["read"] < size / 4 and rows(result) == defined_rows(job, dataset)
+
+
+@pytest.mark.parametrize("wanted", [[], [None, 3, 3], [None, *range(0, 900, 3)]])
+def test_fetching_gives_just_the_rows_of_a_batch(spark, wanted):
+    saved = [(key,) for key in [None, *range(1000)] * 2]
+    batch = frame(spark, "key long", [(key,) for key in wanted])
+    found = fetch(frame(spark, "key long", saved), batch, "key")
+    assert rows(found) == bag(row for row in saved if row[0] in wanted)
+
+
 def test_a_running_stream_takes_up_new_files(spark, tmp_path, target):
     session, dataset = spark.newSession(), write_dataset(tmp_path / "in", work_subject=[(1, "a")])
     tags = Versions(session, f"{target}/tags")
