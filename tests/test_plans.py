@@ -12,6 +12,7 @@ from gessolake.jobs.publishing import publish_database
 from gessolake.operators.relations import stack
 from gessolake.operators.skew import MIN_ROWS_SETTING
 from gessolake.plans import artists, canvases, history, hours, integrity, subjects, works
+from gessolake.sources.schemas import CATALOGUE, KEYS
 from gessolake.workspace import materialise
 from tests.plan_rules import plan_text, scalable
 from tests.support import counting_rows, defined_rows, rows
@@ -90,7 +91,8 @@ def test_a_ranking_scans_its_large_table_once(spark, tiny_dataset, tmp_path, ask
     session = spark.newSession()
     session.conf.set(MIN_ROWS_SETTING, "1000000")
     tables = Catalogue.open(session, tiny_dataset)
-    large = materialise(stack([tables.raw(table), session.range(100_000).select()]))
+    keys = [F.col("id").cast(CATALOGUE[table][key].dataType).alias(key) for key in KEYS[table]]
+    large = materialise(stack([tables.raw(table), session.range(-100_000, 0).select(*keys)]))
     grown = Catalogue(session, lambda name: large if name == table else tables.raw(name))
     with counting_rows(session, tmp_path) as counted:
         ask(session, grown).collect()
