@@ -7,6 +7,7 @@ shuffled, never texts, and never the index itself, however large it has grown.
 
 import hashlib
 import string
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,11 +50,9 @@ class DigestIndex:
             f" LOCATION '{quoted}'"
         )
 
-    @classmethod
-    def sized_for(cls, docs: DataFrame, folder: str | None = None) -> "DigestIndex":
-        """The index in ``folder``, or in a new shared folder, with buckets to suit ``docs``."""
-        spark = docs.sparkSession
-        return cls(spark, folder or new_folder(spark, "digest-index"), partitions_for(docs))
+    def close(self) -> None:
+        """Take the index out of the session's catalog. Its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
     def entries(self) -> DataFrame:
         """The ``digest`` and ``keep_id`` of every text admitted so far."""
@@ -93,11 +92,19 @@ class DigestIndex:
         entries.repartition(self.buckets, "digest").write.insertInto(self.table)
 
 
-def drop_exact_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
-    """The whole rows of the documents that ``index``, by default a new one, lets stay.
+def find_exact_copies(docs: DataFrame, index: str | None = None) -> DataFrame:
+    """``DigestIndex.admit`` with the index in that folder, or with a new one in the shared folder."""
+    spark = docs.sparkSession
+    folder = index or new_folder(spark, "digest-index")
+    with closing(DigestIndex(spark, folder, partitions_for(docs))) as digests:
+        return digests.admit(docs)
+
+
+def drop_exact_copies(docs: DataFrame, index: str | None = None) -> DataFrame:
+    """The whole rows of the documents that ``find_exact_copies`` lets stay.
 
     Each text comes out once: of rows that share id and digest, the least.
     """
-    staying = (index or DigestIndex.sized_for(docs)).admit(docs).where("kept")
+    staying = find_exact_copies(docs, index).where("kept")
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest"))
     return keep_documents(docs, staying.select(F.struct("doc_id", "digest")), key)

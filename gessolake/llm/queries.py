@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gessolake.llm.bpe import Vocabulary
 from gessolake.llm.corpus import read_table, spread, text_of
-from gessolake.llm.digest_index import DigestIndex
+from gessolake.llm.digest_index import find_exact_copies
 from gessolake.llm.labelers import KINDS
 from gessolake.llm.languages import identify_languages, is_accepted
 from gessolake.llm.markup import markup_language, visible_text
@@ -33,7 +33,7 @@ def exact_copies(spark: SparkSession, dataset: str, *, index: str | None = None)
     """
     docs = read_table(spark, dataset, "documents")
     text_sha256 = F.lower(F.hex("digest")).alias("text_sha256")
-    admitted = DigestIndex.sized_for(docs, index).admit(docs)
+    admitted = find_exact_copies(docs, index)
     return admitted.select("doc_id", "keep_id", "group_size", "kept", text_sha256)
 
 

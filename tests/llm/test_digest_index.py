@@ -43,7 +43,7 @@ def test_odd_rows(any_scale, tmp_path):
 def test_later_deliveries_meet_the_saved_index_and_replays_add_nothing(spark, target):
     first = DigestIndex(spark, target, buckets=3)
     assert verdicts(first, texts(spark, [(1, "a"), (2, "b")])) == bag([(1, 1, 1, True), (2, 2, 1, True)])
-    spark.sql(f"DROP TABLE {first.table}")
+    first.close()
 
     reopened = DigestIndex(spark, target, buckets=99)
     later = texts(spark, [(7, "A"), (8, "c"), (9, "c")])
