@@ -140,8 +140,8 @@ def _bucket_members(sketched: DataFrame) -> DataFrame:
     )
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     shared = materialise(shared.select("bucket", (F.col("count") > CROWD).alias("is_crowded")))
-    profile = sketched.select(F.explode("sketch.buckets").alias("bucket"))
-    return materialise(lookup(entries, shared, "bucket", profile=profile))
+    # Both sides come straight from a shuffle, so adaptive execution splits a crowded bucket.
+    return materialise(entries.join(shared.hint("merge"), "bucket"))
 
 
 def _followers(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
