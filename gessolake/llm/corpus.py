@@ -47,7 +47,8 @@ def document_key() -> Column:
 def keep_documents(docs: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
     """One whole row of ``docs`` for each value of ``key`` in the single column of ``keys``."""
     name = unused_name("_key", docs.columns)
-    once = dedupe(docs.withColumn(name, key), [name])
+    # With the very same type on both sides, the join reuses the shuffle of the deduplication.
+    once = dedupe(docs.withColumn(name, key.cast(keys.schema[0].dataType)), [name])
     return once.join(keys.toDF(name), name, "left_semi").drop(name)
 
 
