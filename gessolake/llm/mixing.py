@@ -6,12 +6,14 @@ goes to the released block with the earliest deadline. No deadline is ever misse
 ``t`` slots each source is less than one block away from ``w * t``, for as long as it has blocks.
 
 With whole-number weights the schedule repeats after as many slots as the weights add up to. One
-period is worked out beforehand, and each block finds its slot from that by arithmetic.
+period is worked out beforehand, and each block finds its slot from that by arithmetic. Rows are
+numbered in one range-partitioned sort, so no source ever has to fit a task.
 """
 
 import heapq
 import math
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,18 +110,21 @@ def _scheduled(
         raise ValueError("blocks need a positive size, and weights must be finite and not negative")
     lot = F.xxhash64(F.lit(seed), document_key() if order is None else order).alias("lot")
     rows = docs.select(packed(docs), named("source").cast("string").alias("source"), lot)
-    timetable, natural_end = _timetable(_count_blocks(rows, block_size), weights)
+    sizes = _source_sizes(rows)
+    blocks = {name: -(-size // block_size) for name, size in sizes.items()}
+    timetable, natural_end = _timetable(blocks, weights)
     period = sum(map(len, timetable.values()))
-    table = constant_table(
-        docs.sparkSession,
-        [{"name": name, "turns": turns} for name, turns in timetable.items()],
-        "name: string, turns: array<bigint>",
-    )
+    sources = [
+        {"name": name, "first_row": first_row, "turns": timetable.get(name)}
+        for name, first_row in zip(sizes, accumulate(sizes.values(), initial=1))
+    ]
+    columns = "name: string, first_row: bigint, turns: array<bigint>"
+    table = constant_table(docs.sparkSession, sources, columns)
 
-    index, block, slot = F.col("row_no") - 1, F.col("block"), F.col("slot")
+    index, block, slot = F.col("row_no") - F.col("first_row"), F.col("block"), F.col("slot")
     parts = F.array_size("turns")
     return (
-        number_rows(rows, ["source"], ["lot"])
+        number_rows(rows, [], ["source", "lot"])
         .join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name")), "left")
         .withColumn("block", _quotient(index, F.lit(block_size)))
         .withColumns(
@@ -142,12 +147,12 @@ def _scheduled(
     )
 
 
-def _count_blocks(rows: DataFrame, block_size: int) -> dict[str | None, int]:
-    counts = rows.groupBy("source").count().take(MAX_SOURCES + 1)
-    if len(counts) > MAX_SOURCES:
+def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
+    """The number of rows of each source, in Spark's order of their names."""
+    sizes = rows.groupBy("source").count().orderBy("source").take(MAX_SOURCES + 1)
+    if len(sizes) > MAX_SOURCES:
         raise ValueError(f"at most {MAX_SOURCES} sources can be mixed; group them first")
-    counts.sort(key=lambda row: (row[0] is not None, row[0]))
-    return {name: -(-n // block_size) for name, n in counts}
+    return dict(sizes)
 
 
 def _timetable(
