@@ -93,7 +93,7 @@ class DigestIndex:
 
 
 def find_exact_copies(docs: DataFrame, index: str | None = None) -> DataFrame:
-    """``DigestIndex.admit`` with the index in that folder, or with a new one in the shared folder."""
+    """``DigestIndex.admit`` with the index in that folder, or a new one in the shared folder."""
     spark = docs.sparkSession
     folder = index or new_folder(spark, "digest-index")
     with closing(DigestIndex(spark, folder, partitions_for(docs))) as digests:

@@ -29,7 +29,9 @@ IMPERSONAL_WORDS = """
     hotel inc institute license ltd museum park public river road school square states street
     university
 """.split()
-TOP_LEVEL_DOMAINS = "at|au|be|br|ca|ch|cn|com|de|edu|es|eu|fr|gov|in|io|it|jp|mx|net|nl|org|ru|uk|us"
+TOP_LEVEL_DOMAINS = (
+    "at|au|be|br|ca|ch|cn|com|de|edu|es|eu|fr|gov|in|io|it|jp|mx|net|nl|org|ru|uk|us"
+)
 FILE_ENDINGS = "css|gif|jpe?g|js|png|svg|webp"
 CARD_ISSUERS = r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)"
 CALLING_CODES = r"^\+(?:1|2[07]|3[0-49]|4[013-9]|5[1-8]|6[0-6]|7|8[1246]|9[0-58])"

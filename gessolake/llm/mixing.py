@@ -74,8 +74,8 @@ def mix_sources(
 def tempered_quotas(blocks: Mapping[str | None, int], power: float = 0.5) -> dict[str | None, int]:
     """How many blocks to take from each source so that none drowns out the others.
 
-    A source up to the mean size is used whole. One that is ``r`` times the mean gives ``r ** power``
-    times the mean. Nothing has to be repeated, and a tiny source does not shrink the mix.
+    A source up to the mean size is used whole. One that is ``r`` times the mean gives
+    ``r ** power`` times the mean. Nothing is repeated, and a tiny source does not shrink the mix.
     """
     mean = sum(blocks.values()) / max(len(blocks), 1)
     return {name: min(n, math.ceil(mean * (n / mean) ** power)) for name, n in blocks.items()}

@@ -47,11 +47,11 @@ class Likeness(NamedTuple):
     """When two texts are near duplicates, and how hard they are looked for.
 
     Words are lower-cased and parted by ASCII white space. Two texts are linked if the Jaccard
-    similarity of their labelled shingles reaches ``min_overlap`` and their edit similarity in words,
-    one less the distance over the greater length, reaches ``min_alignment``. A text whose parts have
-    only changed places is thus no duplicate. A pair with similarity ``J`` whose shared shingles are
-    in the same order is missed with probability ``(1 - J ** picks) ** sketches``: by default, less
-    than one in a million.
+    similarity of their labelled shingles reaches ``min_overlap`` and their edit similarity in
+    words, one less the distance over the greater length, reaches ``min_alignment``. A text whose
+    parts have only changed places is thus no duplicate. A pair with similarity ``J`` whose shared
+    shingles are in the same order is missed with probability ``(1 - J ** picks) ** sketches``: by
+    default, less than one in a million.
     """
 
     shingle_words: int = 5
@@ -211,7 +211,8 @@ def _verified_links(
 
     apart = lookup(first.where("NOT is_led"), large, "leader").withColumnRenamed("a", "node")
     apart = materialise(apart.join(followers, ["leader", "node"]))
-    parties = materialise(apart.groupBy("leader").agg(F.ceil(load / tile_shingles).alias("parties")))
+    party_count = F.ceil(load / tile_shingles).alias("parties")
+    parties = materialise(apart.groupBy("leader").agg(party_count))
     visitors = lookup(apart, parties, "leader").select(
         "leader", "node", every_tile, F.pmod(F.hash("node"), F.col("parties")).alias("party")
     )

@@ -54,7 +54,7 @@ class SpanClassifier(NamedTuple):
 
         Each span has ``start``, ``end``, ``kind``, a ``score`` from 0 to 1, and whether its kind is
         ``certain``. Certain spans are always reported and others from ``threshold`` on. Spans of
-        different kinds may overlap. Null and empty texts have none, and repeated rows have the same.
+        different kinds may overlap. Null and empty texts have none; repeated rows have the same.
         """
         weights = constant(self.weights, "array<double>")
 
@@ -86,7 +86,7 @@ class SpanClassifier(NamedTuple):
 
 
 def proposals(text: Column | str) -> Column:
-    """Every kind's matches, each with ``start``, the number of its ``kind``, ``end`` and features."""
+    """All kinds' matches, with ``start``, the number of its ``kind``, ``end`` and features."""
     return let(
         decodable(text),
         lambda whole: F.concat(*[_propose(whole, *numbered) for numbered in enumerate(KINDS)]),

@@ -108,7 +108,7 @@ def corpus_languages(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, dataset: str, *, window: int = 20) -> DataFrame:
-    """How many words each document loses to passages that came earlier, and a digest of the rest."""
+    """How many words each document loses to earlier passages, and a digest of the rest."""
     cut = remove_repeated_passages(read_table(spark, dataset, "documents"), window)
     kept_sha256 = F.sha2("kept_text", 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", kept_sha256)

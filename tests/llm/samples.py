@@ -51,7 +51,9 @@ def texts(spark, records):
 
 
 def save(folder, table, columns, records):
-    pq.write_table(arrow_table(StructType.fromDDL(columns), records), Path(folder, f"{table}.parquet"))
+    pq.write_table(
+        arrow_table(StructType.fromDDL(columns), records), Path(folder, f"{table}.parquet")
+    )
     return str(folder)
 
 

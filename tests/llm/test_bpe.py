@@ -123,7 +123,9 @@ def test_readable_decoding_restores_the_words(spark):
 
 
 def test_the_report_digests_what_the_library_gives(spark, tiny_dataset, tmp_path):
-    records = [row[:2] for row in stored(tiny_dataset, "documents")] + [(None, None), (1, "x"), (1, "x")]
+    records = [
+        row[:2] for row in stored(tiny_dataset, "documents")
+    ] + [(None, None), (1, "x"), (1, "x")]
     library, expected = Tokenizer.from_file(vocabulary_file()), []
     for doc_id, text in records:
         ids = library.encode(text or "", add_special_tokens=False).ids

@@ -42,7 +42,9 @@ def test_odd_rows(any_scale, tmp_path):
 
 def test_later_deliveries_meet_the_saved_index_and_replays_add_nothing(spark, target):
     first = DigestIndex(spark, target, buckets=3)
-    assert verdicts(first, texts(spark, [(1, "a"), (2, "b")])) == bag([(1, 1, 1, True), (2, 2, 1, True)])
+    assert verdicts(
+        first, texts(spark, [(1, "a"), (2, "b")])
+    ) == bag([(1, 1, 1, True), (2, 2, 1, True)])
     first.close()
 
     reopened = DigestIndex(spark, target, buckets=99)
@@ -64,7 +66,9 @@ def test_the_index_is_merged_without_being_shuffled(spark, target):
 
 def test_dropping_copies_keeps_one_whole_row_per_text(any_scale):
     columns = "doc_id long, text string, _key int, digest int"
-    records = [(1, "a", 1, 1), (2, "A", 2, 2), (2, "A", 3, 3), (None, "b", 4, None), (3, None, 5, 5)]
+    records = [
+        (1, "a", 1, 1), (2, "A", 2, 2), (2, "A", 3, 3), (None, "b", 4, None), (3, None, 5, 5)
+    ]
     docs = frame(any_scale, columns, records).withColumn("odd.name", F.lit(0))
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns

@@ -30,7 +30,9 @@ def test_each_kind_of_evidence_decides_where_the_text_cannot(any_scale):
         ("", "en", None, "und"),
         (None, None, None, "und"),
     ]
-    docs = frame(any_scale, DOCUMENTS, CORPUS + [(-1 - n, *case[:3]) for n, case in enumerate(cases)])
+    docs = frame(
+        any_scale, DOCUMENTS, CORPUS + [(-1 - n, *case[:3]) for n, case in enumerate(cases)]
+    )
     found = identify_languages(docs, *map(F.col, ["text", "lang", "source"]), ["doc_id"]).collect()
     expected = {n: lang for n, _, lang, _ in CORPUS} | {-1 - n: c[3] for n, c in enumerate(cases)}
     assert {row.doc_id: row.language for row in found} == expected
@@ -38,7 +40,9 @@ def test_each_kind_of_evidence_decides_where_the_text_cannot(any_scale):
 
 
 def test_priors_are_smoothed_from_suffix_to_domain_to_host(any_scale):
-    votes = [("a.x.org", 0)] * 3 + [("b.x.org", 1)] * 2 + [("y.org", 1)] * 10 + [("feed", 0), (None, 1)]
+    votes = [("a.x.org", 0)] * 3 + [("b.x.org", 1)] * 2 + [("y.org", 1)] * 10 + [
+        ("feed", 0), (None, 1)
+    ]
     evidence = frame(any_scale, "host string, vote int", votes)
     priors = dict(host_priors(evidence, F.array(F.lit(0.5), F.lit(0.5))).collect())
     suffix = (3 + 5 * 0.5) / (15 + 5)
@@ -49,12 +53,16 @@ def test_priors_are_smoothed_from_suffix_to_domain_to_host(any_scale):
 
 
 def test_pages_and_addresses_are_taken_apart(spark):
-    page = F.lit("<HTML dir=ltr LANG='pt-BR'><script>x='</p>'</script><nav>n</nav><p>a &amp; b<!-- c")
+    page = F.lit(
+        "<HTML dir=ltr LANG='pt-BR'><script>x='</p>'</script><nav>n</nav><p>a &amp; b<!-- c"
+    )
     text, tag = markup.visible_text(page), markup.language_code(markup.markup_language(page))
     row = spark.range(1).select(text, tag).first()
     assert (row[0].split(), row[1]) == (["a", "b"], "pt")
 
-    addresses = [("HTTPS://me@A.B.co.uk.:80/x.de?q",), ("http://10.0.0.1/",), ("feed7",), ("",), (None,)]
+    addresses = [
+        ("HTTPS://me@A.B.co.uk.:80/x.de?q",), ("http://10.0.0.1/",), ("feed7",), ("",), (None,)
+    ]
     host = markup.host_name(F.col("url"))
     parts = frame(spark, "url string", addresses).select(
         host, markup.domain_name(host), markup.address_suffix(host)
@@ -68,7 +76,9 @@ def test_pages_and_addresses_are_taken_apart(spark):
 def test_filtering_keeps_whole_rows_and_corrects_their_language(any_scale):
     wrong = (None, prose(5, 80, "fr"), "de", None)
     odd = [wrong, wrong, (None, None, None, None), (0, "!!!", "en", "x")]
-    docs = frame(any_scale, DOCUMENTS, CORPUS + odd).withColumns({"_key": F.lit(1), "language": F.lit(2)})
+    docs = frame(any_scale, DOCUMENTS, CORPUS + odd).withColumns(
+        {"_key": F.lit(1), "language": F.lit(2)}
+    )
     expected = [r for r in CORPUS if r[2] != "de"] + [(None, wrong[1], "fr", None)] * 2
     assert rows(keep_languages(docs, ["en", "fr"])) == bag((*r, 1, 2) for r in expected)
 

@@ -64,7 +64,9 @@ def test_blocks_lie_in_their_windows_whatever_the_partitioning(spark, large_scal
     assert sorted(row.position for row in found if row.selected) == list(range(80))
     for row in found:
         share = Fraction(7 if row.source == "a" else 3, 10)
-        assert (row.release, row.deadline) == (floor(row.block / share), ceil((row.block + 1) / share))
+        assert (row.release, row.deadline) == (
+            floor(row.block / share), ceil((row.block + 1) / share)
+        )
         assert row.release <= row.slot == row.position // 4 < row.deadline
     assert rows(placed(spark, 1)) == rows(placed(large_scale, 5))
 

@@ -23,7 +23,9 @@ def classes_of_all_pairs(records):
         (a, b)
         for a, b in combinations(said, 2)
         if not shingles[a].keys().isdisjoint(shingles[b])
-        and (shingles[a] & shingles[b]).total() >= Fraction(4, 5) * (shingles[a] | shingles[b]).total()
+        and (
+            shingles[a] & shingles[b]
+        ).total() >= Fraction(4, 5) * (shingles[a] | shingles[b]).total()
         and 5 * edit_distance(said[a], said[b]) <= max(len(said[a]), len(said[b]))
     ]
     return components(said, links)

@@ -15,7 +15,9 @@ def hashed(numbers):
 
 
 def agreement(a, b):
-    first, second = (sketch(labelled_shingles(hashed(x), 1), hash_functions(4000), 3) for x in (a, b))
+    first, second = (
+        sketch(labelled_shingles(hashed(x), 1), hash_functions(4000), 3) for x in (a, b)
+    )
     return np.mean(first == second)
 
 

@@ -59,7 +59,9 @@ def test_odd_rows(any_scale):
     docs = texts(any_scale, records).withColumns({"chunk": F.lit("x"), "lot": F.lit("y")})
     expected = [(None, 30, 0, shared), (1, 0, 0, ""), (2, 0, 0, ""), (3, 1, 0, "a b\x1cc")]
     expected += [(4, 200_030, 30, long), (5, 50, 49, "la"), (6, 20, 0, prose(3, 20))]
-    assert rows(remove_repeated_passages(docs).drop("removed")) == bag(expected + [(6, 20, 20, "")] * 39)
+    assert rows(
+        remove_repeated_passages(docs).drop("removed")
+    ) == bag(expected + [(6, 20, 20, "")] * 39)
     assert remove_repeated_passages(texts(any_scale, [])).collect() == []
 
 

@@ -31,7 +31,9 @@ PLAIN = {
 }
 
 ADDED = {
-    "Write to jo.doe [at] example [dot] org today": ("spelled_email", "jo.doe [at] example [dot] org"),
+    "Write to jo.doe [at] example [dot] org today": (
+        "spelled_email", "jo.doe [at] example [dot] org"
+    ),
     "please call (212) 555-0147 soon": ("local_phone", "(212) 555-0147"),
     "IBAN: DE89 3704 0044 0532 0130 00.": ("bank_account", "DE89 3704 0044 0532 0130 00"),
     "the SSN is 219-09-9999": ("national_id", "219-09-9999"),
@@ -64,7 +66,9 @@ def classifier(spark):
 
 
 def test_certain_spans_equal_those_of_the_plain_patterns(spark, sample_dataset, tmp_path):
-    parts = "a@b.c|@|x.y|+|+49 |(030) |555-0100|4111 1111 1111 1111|1.2.3.4|255.|256|007|-| |.|_|é|😀|\n"
+    parts = (
+        "a@b.c|@|x.y|+|+49 |(030) |555-0100|4111 1111 1111 1111|1.2.3.4|255.|256|007|-| |.|_|é|😀|\n"
+    )
     rng = random.Random(0)
     cases = ["".join(rng.choices(parts.split("|"), k=rng.randint(0, 14))) for _ in range(3000)]
     cases += [None, *[row[1] for row in stored(sample_dataset, "documents")]]
@@ -81,7 +85,9 @@ def test_certain_spans_equal_those_of_the_plain_patterns(spark, sample_dataset,
 def test_reliabilities_are_recovered_from_agreement_alone():
     rng, true = np.random.default_rng(0), np.array([0.92, 0.8, 0.65])
     truth = np.where(rng.random(30_000) < 0.3, 1, -1)[:, None]
-    votes = np.where(rng.random((30_000, 3)) < true, truth, -truth) * (rng.random((30_000, 3)) < 0.8)
+    votes = np.where(
+        rng.random((30_000, 3)) < true, truth, -truth
+    ) * (rng.random((30_000, 3)) < 0.8)
     distinct, counts = np.unique(votes, axis=0, return_counts=True)
     estimated, beliefs = estimate_reliabilities(distinct, np.ones((len(counts), 1)), counts)
     assert estimated == pytest.approx(true, abs=0.02)

@@ -34,7 +34,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
         assert row.n_tokens == len(row.token_ids)
 
 
-@pytest.mark.parametrize(("stage", "staying"), list(zip(dict(corpus_pipeline.STAGES), [3, 3, 3, 5, 5])))
+@pytest.mark.parametrize(
+    ("stage", "staying"), list(zip(dict(corpus_pipeline.STAGES), [3, 3, 3, 5, 5]))
+)
 def test_each_stage_takes_odd_rows_and_further_columns(spark, stage, staying):
     records = [(None,) * 4, (1, "", "en", None), (2, prose(1, 100_000), "en", "a")]
     extras = {name: F.lit(name) for name in ("row", "key", "_key", "_salt", "count", "slot", "a.b")}

@@ -43,7 +43,9 @@ def test_the_shuffle_is_uniform_and_repeatable(spark):
     # 171 degrees of freedom; the range holds all but a few in ten thousand uniform shuffles.
     assert 110 < ((cells - 100) ** 2 / 100).sum() < 250
     assert np.mean(shard[1:] == shard[:-1]) == pytest.approx(0.25, abs=0.015)
-    assert rows(placed) == rows(shard_rows(source, 4, seed=1)) != rows(shard_rows(source, 4, seed=2))
+    assert rows(placed) == rows(
+        shard_rows(source, 4, seed=1)
+    ) != rows(shard_rows(source, 4, seed=2))
 
 
 def test_repeated_rows_and_clashing_columns_are_saved(spark, target):
@@ -56,6 +58,10 @@ def test_repeated_rows_and_clashing_columns_are_saved(spark, target):
 
 def test_the_report_measures_whole_texts(spark, tmp_path):
     records = [(1, None), (None, "é"), (3, "a" * 3_000_000)]
-    report = shuffled_shards(spark, save(tmp_path, "documents", "doc_id long, text string", records))
+    report = shuffled_shards(
+        spark, save(tmp_path, "documents", "doc_id long, text string", records)
+    )
     data = [(doc_id, (text or "").encode()) for doc_id, text in records]
-    assert rows(report.drop("shard")) == bag((i, len(b) + 8, crc32(b), "rows", 0, None) for i, b in data)
+    assert rows(report.drop("shard")) == bag(
+        (i, len(b) + 8, crc32(b), "rows", 0, None) for i, b in data
+    )

@@ -23,7 +23,9 @@ def closed_syncmers(text, k, s):
     def hashed(part):
         return rolling_hashes(np.array([ord(c) for c in part]), s)[0]
 
-    inner = [[hashed(text[j : j + s]) for j in range(i, i + k - s + 1)] for i in range(len(text) - k + 1)]
+    inner = [
+        [hashed(text[j : j + s]) for j in range(i, i + k - s + 1)] for i in range(len(text) - k + 1)
+    ]
     return [i for i, hashes in enumerate(inner) if min(hashes) in (hashes[0], hashes[-1])]
 
 
@@ -60,7 +62,9 @@ def test_likeness_and_positions_of_a_moved_passage(spark):
 
 
 def test_odd_rows(spark):
-    records = [(1, None), (None, ""), (3, "a" * 100), (3, "a" * 100), (4, prose(1, 300_000)), (5, "b")]
+    records = [
+        (1, None), (None, ""), (3, "a" * 100), (3, "a" * 100), (4, prose(1, 300_000)), (5, "b")
+    ]
     docs = texts(spark, records).withColumn("hashes", F.lit("mine"))
     found = docs.withColumn("print", fingerprint("text"))
     rows = found.select(digest(F.col("print")), F.array_max("print.positions"), "hashes").collect()

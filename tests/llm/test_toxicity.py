@@ -28,7 +28,9 @@ def is_held_out(doc_id):
 
 
 def test_features_count_the_distinct_words_that_bear_a_term():
-    found = features(pa.array(["Blorf! blorfer, BLORFER", "", "blor"]), pa.array(["blorf ", "blor"]))
+    found = features(
+        pa.array(["Blorf! blorfer, BLORFER", "", "blor"]), pa.array(["blorf ", "blor"])
+    )
     assert list(zip(found.rows, found.columns)) == [(0, 0), (0, 1), (2, 1)]
     assert found.values == pytest.approx([1.03**-0.75, 2 * 1.03**-0.75, 1.01**-0.75])
 
@@ -51,7 +53,9 @@ def test_unconfirmed_toxic_texts_are_found_and_odd_rows_scored(spark):
     assert flagged == set(range(0, 600, 5))
 
     odd = [None, "", prose(1, 200_000), prose(1, 200_000) + " " + " ".join(INSULTS)]
-    null, empty, long, spiked = (r[0] for r in texts(spark, enumerate(odd)).select(model.score()).collect())
+    null, empty, long, spiked = (
+        r[0] for r in texts(spark, enumerate(odd)).select(model.score()).collect()
+    )
     assert 0 < null == empty < 0.5 and long < 0.5 and long < spiked
 
 
@@ -59,7 +63,9 @@ def test_held_out_labels_and_clean_labels_teach_nothing(spark, tmp_path_factory)
     def scores(labels):
         folder = tmp_path_factory.mktemp("comments")
         save(folder, "documents", "doc_id long, text string", [(i, comment(i)) for i in range(300)])
-        return rows(toxicity_scores(spark, save(folder, "labels", "doc_id long, toxic int", labels)))
+        return rows(
+            toxicity_scores(spark, save(folder, "labels", "doc_id long, toxic int", labels))
+        )
 
     true = [(i, int(i % 5 == 0)) for i in range(150)]
     spare = (i for i in range(150, 300) if not is_held_out(i))
