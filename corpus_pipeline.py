@@ -62,7 +62,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text has no tokens. Input columns of those three names are replaced.
     """
     coded = Vocabulary().round_trip("text", readable=True)
-    added = {"token_ids": coded["ids"], "n_tokens": F.size(coded["ids"]), "decoded": coded["decoded"]}
+    ids = coded["ids"]
+    added = {"token_ids": ids, "n_tokens": F.size(ids), "decoded": coded["decoded"]}
     return docs.withColumns(added).drop("text")
 
 
