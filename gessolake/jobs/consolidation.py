@@ -26,8 +26,8 @@ def merge_duplicate_works(
     """Save a snapshot in which each group of works is one, and list the works with what they hold.
 
     ``groups`` gives each ``work_id`` once, with the ``cluster_id`` of the work that is to stay. By
-    default these are the ``duplicate_work_clusters``. Offers, tags and images move to that work, and
-    where they then collide, the one from the least work id stays. ``replaced.parquet`` in the
+    default these are the ``duplicate_work_clusters``. Offers, tags and images move to that work,
+    and where they then collide, the one from the least work id stays. ``replaced.parquet`` in the
     snapshot records which id replaced which.
     """
     tables = Catalogue.open(spark, dataset)
@@ -37,7 +37,8 @@ def merge_duplicate_works(
     moves = materialise(moves.where(F.col("work_id") != F.col("replaced_by")))
 
     parts = {table: _moved(tables, table, moves) for table in BELONGINGS}
-    parts |= {"artwork": lacking_match(tables.clean("artwork"), moves, "work_id"), "replaced": moves}
+    parts["artwork"] = lacking_match(tables.clean("artwork"), moves, "work_id")
+    parts["replaced"] = moves
     saved = tables.save_change(root, parts, clean=tables.clean_tables | set(DEDUPED_TABLES))
 
     absorbed = saved["replaced"].groupBy(F.col("replaced_by").alias("work_id")).count()

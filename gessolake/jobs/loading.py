@@ -102,7 +102,7 @@ def append_delivery(
     *,
     feeds: Dataset | None = None,
 ) -> DataFrame:
-    """Add delivered rows to the tables of a dataset, as a new snapshot; count rows before and after.
+    """Add delivered rows to a dataset's tables as a new snapshot; count rows before and after.
 
     Artwork lines revise works, and are left to ``upsert_imported_works``. Further columns are null
     in the new rows. A table without delivered rows isn't copied; one with them is raw again.
@@ -147,7 +147,7 @@ class ResumableLoad:
         return materialise(files.join(self.ledger(), FILE_KEY, "left_anti"))
 
     def load(self, lines: DataFrame, files: DataFrame, max_files: int | None = None) -> None:
-        """Load some ``pending`` files as one instalment. A few are picked out by the scan itself."""
+        """Load some ``pending`` files as one instalment. The scan itself picks out a few."""
         if max_files is not None:
             files = files.orderBy(*FILE_KEY).limit(max_files)
             lines = lines.where(F.col("file_name").isin([row[0] for row in files.take(max_files)]))

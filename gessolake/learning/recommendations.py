@@ -29,8 +29,8 @@ def recommend_artists_to_museums(spark: SparkSession, dataset: Dataset, *, k: in
 
     In a circle, an artist's appeal is the share of the other members who show them, plus the share
     of all museums that do. A museum's affinity to the circle is its Jaccard similarity to the mean
-    other member, with one of the two artists that they share by construction left out. The ``score``
-    is the highest affinity times appeal in any circle, and at least that share of all museums.
+    other member, with one of the two artists that they share by construction left out. The
+    ``score`` is the highest affinity times appeal in any circle, and at least that share of all.
     """
     shown = artists_shown(Catalogue.open(spark, dataset))
     n_museums = max(shown.select("museum_id").distinct().count(), 1)
@@ -55,17 +55,18 @@ def recommend_artists_to_museums(spark: SparkSession, dataset: Dataset, *, k: in
 
 
 def _memberships(held: DataFrame) -> DataFrame:
-    """Each museum's circles, with their numbers of ``members`` and of those members' ``holdings``."""
+    """Each museum's circles, with their numbers of ``members`` and of members' ``holdings``."""
     shared = held.where(F.col("reach") > 1)
-    rarest = number_rows(shared, ["museum_id"], ["reach", "artist_id"]).where(f"row_no <= {ANCHORS}")
+    rarest = number_rows(shared, ["museum_id"], ["reach", "artist_id"])
+    rarest = rarest.where(F.col("row_no") <= ANCHORS)
     anchors = rarest.groupBy("museum_id").agg(F.sort_array(F.collect_list("artist_id")).alias("of"))
     names = [
         F.concat(F.get("of", a), F.lit("+"), F.get("of", b))
         for a, b in combinations(range(ANCHORS), 2)
     ]
     circle = F.explode(F.array_compact(F.array(F.lit(EVERYONE), *names))).alias("circle")
-    sizes = held.groupBy("museum_id").count()
-    joined = materialise(sizes.join(anchors, "museum_id", "left").select("museum_id", "count", circle))
+    sizes = held.groupBy("museum_id").count().join(anchors, "museum_id", "left")
+    joined = materialise(sizes.select("museum_id", "count", circle))
     totals = joined.groupBy("circle").agg(
         F.count("*").alias("members"), F.sum("count").alias("holdings")
     )

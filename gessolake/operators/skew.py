@@ -27,7 +27,7 @@ SIGHTINGS = 100
 # Sampling costs a job, so a table is left alone below this many bytes per minimum row (1 MB).
 NEGLIGIBLE_BYTES_PER_ROW = 100
 
-# So many of the heaviest keys are looked at for each task. Any other holds less than a task's share.
+# So many of the heaviest keys are looked at per task. Any other holds less than a task's share.
 KEYS_PER_TASK = 2
 MIN_KEYS = 1_000
 

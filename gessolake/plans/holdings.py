@@ -47,7 +47,7 @@ def artists_shown(tables: Catalogue) -> DataFrame:
 
 
 def with_belongings(works: DataFrame, tables: Catalogue) -> DataFrame:
-    """Add to works their ``n_offers``, ``top_price``, ``n_subjects`` and ``url`` in clean tables."""
+    """Add to works their clean ``n_offers``, ``top_price``, ``n_subjects`` and ``url``."""
     offers = tables.clean("product_size").groupBy("work_id")
     tags = tables.clean("work_subject").groupBy("work_id")
     for details in (

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -65,7 +66,7 @@ def stored(dataset, table):
 
 @contextmanager
 def counting_rows(spark, folder):
-    """Yield the numbers of rows that the block's tasks read, wrote and shuffled, once it has ended."""
+    """Count the rows that the block's tasks read, write and shuffle; filled in when it ends."""
     context, log, counts = spark.sparkContext._jsc.sc(), Path(folder, uuid.uuid4().hex), Counter()
     log.mkdir()
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -138,6 +139,18 @@ def assert_same_table(actual, expected):
     assert got == wanted, f"surplus {list(got - wanted)[:3]}, missing {list(wanted - got)[:3]}"
 
 
+def while_losing_shuffles(spark, action, losses=12):
+    """The result of an action during which all shuffle output vanishes again and again."""
+    shuffle_outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    only_executor = spark.sparkContext.getConf().get("spark.executor.id")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        for _ in range(losses):
+            wait([running], timeout=0.25)
+            shuffle_outputs.removeOutputsOnExecutor(only_executor)
+    return running.result()
+
+
 class Stopped(Exception):
     """Stands in for whatever ends a run early."""
 

@@ -1,11 +1,13 @@
 """Every function that has a SQL definition gives exactly its rows, column names and types."""
 
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from pathlib import Path
 
 import pytest
 
-from gessolake.commands import commands
-from gessolake.definitions import SHARED_VIEWS, definition, definition_file
+from gessolake.commands import PACKAGES, commands
+from gessolake.definitions import definition, definition_file
 from tests.plan_rules import scalable
 from tests.support import CASES, assert_same_table, run_sql
 
@@ -43,5 +45,7 @@ def test_result_equals_definition(results, case, name):
 
 
 def test_every_definition_belongs_to_a_function():
-    files = set(SHARED_VIEWS.parents[1].rglob("*.sql")) - set(SHARED_VIEWS.iterdir())
+    files = {
+        file for name in PACKAGES for file in Path(*import_module(name).__path__).rglob("*.sql")
+    }
     assert files == set(map(definition_file, DEFINED.values()))

@@ -1,15 +1,11 @@
 """Salted joins, block windows and streams give the same rows when stages have to run again."""
 
-from concurrent.futures import ThreadPoolExecutor, wait
-
 import pytest
 
 from gessolake.jobs.publishing import publish_offer_catalogue, sorted_price_list
 from gessolake.plans.integrity import number_repeated_offers
 from gessolake.streaming.offer_streams import stream_daily_price_activity
-from tests.support import defined_rows, rows
-
-LOSSES = 12
+from tests.support import defined_rows, rows, while_losing_shuffles
 
 
 @pytest.mark.parametrize(
@@ -22,11 +18,5 @@ LOSSES = 12
     ],
 )
 def test_results_survive_the_loss_of_all_shuffle_output(large_scale, odd_dataset, job):
-    shuffle_outputs = large_scale.sparkContext._jsc.sc().env().mapOutputTracker()
-    only_executor = large_scale.sparkContext.getConf().get("spark.executor.id")
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(lambda: rows(job(large_scale, odd_dataset)))
-        for _ in range(LOSSES):
-            wait([running], timeout=0.25)
-            shuffle_outputs.removeOutputsOnExecutor(only_executor)
-    assert running.result() == defined_rows(job, odd_dataset)
+    found = while_losing_shuffles(large_scale, lambda: rows(job(large_scale, odd_dataset)))
+    assert found == defined_rows(job, odd_dataset)

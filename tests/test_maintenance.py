@@ -39,7 +39,9 @@ def test_each_step_of_the_upkeep_sees_those_before_it(spark, tmp_path, target):
         work_subject=[(1, "Sea")],
         museum_hours=[(1, "Monday", "a", "b")] * 3,
         import_line=delivery(artwork=["2,B,1,,"], work_subject=["1,Sea", "2,Sea", "8,Sea", "x,y"]),
-        offer_change=[(1, 1, 1, "upsert", 20, 9, NOON, NOON), (2, 2, 1, "upsert", 3, 9, NOON, NOON)],
+        offer_change=[
+            (1, 1, 1, "upsert", 20, 9, NOON, NOON), (2, 2, 1, "upsert", 3, 9, NOON, NOON)
+        ],
     )
     assert sorted(map(tuple, maintain_catalogue(spark, dataset, target).collect())) == [
         (0, "raw", 2, 2, 1, 0, 3, 0, 1, 1),
@@ -80,7 +82,9 @@ def test_artwork_lines_get_a_verdict_each(spark, target):
     lines = delivery(artwork=['1," A, ""B""",,"",7', "x,A,1,,", '2,A"B,1,,'])
     verdicts = loading.load_artwork_rows(spark, catalogue(spark, import_line=lines), target)
     work, blank = (1, ' A, "B"', None, None, 7), (None,) * 5
-    assert rows(verdicts) == bag([(1, "loaded", *work), (2, "bad_value", *blank), (3, "malformed", *blank)])
+    assert rows(verdicts) == bag(
+        [(1, "loaded", *work), (2, "bad_value", *blank), (3, "malformed", *blank)]
+    )
     assert stored(target, "artwork") == [work]
 
 
@@ -97,7 +101,9 @@ def test_a_large_csv_file_is_split_and_its_bad_lines_are_kept(spark, tmp_path, t
     loaded = {table: 0 for table in CATALOGUE} | {"artist": 3000, "canvas_size": 1}
     bad = [("malformed", "artist/a+b é.csv", "", 1), ("bad_value", "artist/a+b é.csv", "x,y", 2)]
     assert rows(loading.load_csv_folder(session, folder, target)) == bag(
-        [(table, "loaded", None, None, n) for table, n in loaded.items()] + [("artist", *b) for b in bad]
+        [
+            (table, "loaded", None, None, n) for table, n in loaded.items()
+        ] + [("artist", *b) for b in bad]
     )
     assert stored(target, "canvas_size") == [(1, '24" wide')]
     assert sorted(line[3] for line in stored(target, "quarantine")) == [3002, 3003, 3004]
@@ -109,13 +115,17 @@ def test_belongings_move_to_the_work_that_stays(any_scale, target):
     tables = catalogue(
         any_scale,
         artwork=[(1, "Sea", 1, None, 4), (2, " SEA", 1, None, 5), (3, "Sky", 1, None, None), {}],
-        product_size=[(1, 1, 50, 9), (2, 1, 99, 9), (2, None, 70, 9), (2, None, 60, 9), (8, 1, 1, 1)],
+        product_size=[
+            (1, 1, 50, 9), (2, 1, 99, 9), (2, None, 70, 9), (2, None, 60, 9), (8, 1, 1, 1)
+        ],
         work_subject=[(1, "a"), (2, "a"), (2, None), (None, "a")],
         image_link=[(2, "two.jpg")],
     )
     merged = merge_duplicate_works(any_scale, tables, target)
     assert rows(merged) == bag([(1, 2, 2, 2, 60, "two.jpg"), (3, 1, 0, 0, None, None)])
-    assert bag(stored(target, "product_size")) == bag([(1, 1, 50, 9), (1, None, 60, 9), (8, 1, 1, 1)])
+    assert bag(stored(target, "product_size")) == bag(
+        [(1, 1, 50, 9), (1, None, 60, 9), (8, 1, 1, 1)]
+    )
     assert stored(target, "replaced") == [(2, 1)] and len(stored(target, "artwork")) == 3
 
     reviewed = frame(any_scale, "work_id long, cluster_id long", [(1, 3)])
@@ -126,9 +136,13 @@ def test_belongings_move_to_the_work_that_stays(any_scale, target):
 def test_differences_between_snapshots(any_scale):
     works = [(1, "a", 1, "x", None), (1, "b", 2, "x", None), (None, "c", 1, None, 1)]
     swapped = [(1, "a", 2, "x", None), (1, "b", 1, "x", None), (None, "C", 1, "", 1)]
-    old = catalogue(any_scale, artwork=works, artist=[(1, "A"), (2, "B")], work_subject=[(1, None)] * 2)
+    old = catalogue(
+        any_scale, artwork=works, artist=[(1, "A"), (2, "B")], work_subject=[(1, None)] * 2
+    )
     new = catalogue(
-        any_scale, artwork=swapped, artist=[(1, "A")], work_subject=[(1, None)], product_size=[(1, 2, 3, 4)]
+        any_scale, artwork=swapped, artist=[(1, "A")], work_subject=[(1, None)], product_size=[
+            (1, 2, 3, 4)
+        ]
     )
     assert rows(diff_catalogues(any_scale, old, newer=new)) == bag(
         [

@@ -18,7 +18,9 @@ from tests.support import bag, catalogue, column, rows
 from tests.test_questions import works
 
 OFFERS = [(1, 1, 10, 30), (2, 1, 10, 5), (3, 1, 200, 200), (None, 1, None, 1), (None, None, 7, 7)]
-VENUES = [(1, "A", "Rome", None, "Italy"), (2, "B", "Lyon", "ARA", "France"), (3, "C", None, None, None)]
+VENUES = [
+    (1, "A", "Rome", None, "Italy"), (2, "B", "Lyon", "ARA", "France"), (3, "C", None, None, None)
+]
 COLLECTION = [
     (1, "a", 1, "Cubism", 1),
     (1, "z", 9, "Dada", 2),
@@ -35,7 +37,9 @@ def test_museums_are_certainly_empty_when_every_work_is_placed(any_scale):
 
 
 def test_a_null_could_be_any_id(spark):
-    tables = catalogue(spark, museum=VENUES, artwork=COLLECTION, artist=[(1, "x"), (7, "y")], image_link=[{}])
+    tables = catalogue(
+        spark, museum=VENUES, artwork=COLLECTION, artist=[(1, "x"), (7, "y")], image_link=[{}]
+    )
     assert rows(integrity.unreferenced_null_aware(spark, tables)) == bag(
         [
             ("museum_without_work", 3, 1),
@@ -52,23 +56,31 @@ def test_audits_of_links_keys_and_columns(spark):
     assert ("artwork", "artist_id", 7, 1, 3, 2, 1) in links and links.total() == 7
     assert ("image_link", "work_id", 0, 0, 0, 0, 5) in links
     keys = rows(integrity.duplicate_key_report(spark, tables))
-    assert {("artwork", 5, 2, 1, 2, 2), ("artist", 3, 0, 0, 0, 1), ("museum", 0, 0, 0, 0, 0)} < set(keys)
+    assert {
+        ("artwork", 5, 2, 1, 2, 2), ("artist", 3, 0, 0, 0, 1), ("museum", 0, 0, 0, 0, 0)
+    } < set(keys)
     profile = rows(overview.column_profile(spark, tables))
-    assert {("artist", "full_name", 3, 2, 2, 2), ("artwork", "artist_id", 7, 6, 3, None)} < set(profile)
+    assert {
+        ("artist", "full_name", 3, 2, 2, 2), ("artwork", "artist_id", 7, 6, 3, None)
+    } < set(profile)
     assert profile.total() == 26
 
 
 def test_cities_that_are_numbers_or_hold_digits(spark):
     cities = ["1,200", " $5", "7 Quay", "Nan", ".", "٣", "", None]
     tables = catalogue(spark, museum=[{"city": city} for city in cities])
-    assert column(places.non_numeric_cities(spark, tables), "city") == [None, "", ".", "7 Quay", "Nan", "٣"]
+    assert column(
+        places.non_numeric_cities(spark, tables), "city"
+    ) == [None, "", ".", "7 Quay", "Nan", "٣"]
     assert column(places.cities_with_digits(spark, tables), "city") == [" $5", "1,200", "7 Quay"]
 
 
 def test_subjects_by_use_and_in_pairs(spark):
     tags = [(1, "a"), (1, "a"), (2, "a"), (1, "b"), (2, None), (77, "b"), (78, "b"), (None, "b")]
     tables = catalogue(spark, artwork=COLLECTION, work_subject=tags)
-    assert rows(subjects.top_subjects(spark, tables)) == bag([("a", 2, 1), ("b", 1, 2), (None, 1, 2)])
+    assert rows(subjects.top_subjects(spark, tables)) == bag(
+        [("a", 2, 1), ("b", 1, 2), (None, 1, 2)]
+    )
     assert rows(subjects.frequent_subjects(spark, tables, above=2)) == bag([("b", 4)])
     assert rows(subjects.subject_pairs(spark, tables)) == bag([("a", "b", 1, 4 / (2 * 3))])
 
@@ -155,4 +167,6 @@ def test_summaries_by_museum_place_and_country(spark):
 def test_museums_are_similar_from_half_of_at_least_five_artists(spark):
     shown = {1: range(6), 2: range(2, 8), 3: range(4), 4: range(5, 12)}
     held = [{"museum_id": no, "artist_id": artist} for no, its in shown.items() for artist in its]
-    assert rows(matching.similar_museums(spark, catalogue(spark, artwork=held))) == bag([(1, 2, 4, 0.5)])
+    assert rows(
+        matching.similar_museums(spark, catalogue(spark, artwork=held))
+    ) == bag([(1, 2, 4, 0.5)])
