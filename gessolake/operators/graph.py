@@ -26,8 +26,8 @@ def link_groups(members: DataFrame, node: str, keys: Sequence[str]) -> DataFrame
     return links.where(F.col("a") != F.col("b"))
 
 
-def clusters(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """Add to distinct ``nodes`` their connected component's least id and its size.
+def component_names(links: DataFrame) -> DataFrame:
+    """Each ``node`` that is linked to another, with one member of its component as ``name``.
 
     In each pass every node takes the name of the first in line among itself and its neighbours,
     and nodes of one name merge. The line is shuffled anew each time, so the graph shrinks by a
@@ -44,6 +44,12 @@ def clusters(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     names = renamings.pop() if renamings else links.toDF("node", "name")
     for earlier in reversed(renamings):
         names = materialise(_rename(earlier, "name", names))
+    return names
+
+
+def clusters(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
+    """Add to distinct ``nodes`` their connected component's least id and its size."""
+    names = component_names(links)
     components = names.groupBy("name").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
