@@ -27,11 +27,13 @@ from gessolake.llm.markup import address_suffix, domain_name, host_name, languag
 from gessolake.operators.skew import lookup
 from gessolake.workspace import materialise
 
-UNDETERMINED = "und"
+# The ISO 639 codes for a language that can't be told, and for one without a code of its own.
+UNDETERMINED, MISCELLANEOUS = "und", "mis"
 LETTER = r"\p{L}"
 LANGUAGE_COLUMNS = ["declared", "host", "text_language", "language", "confidence"]
 
-# The model has a row of hashed trigram counts for each of the most often declared languages.
+# The model has a row of hashed trigram counts for each of the most often declared languages, and
+# one more for all others together.
 MAX_LANGUAGES, TRIGRAM_BITS = 255, 15
 TRIGRAMS = 1 << TRIGRAM_BITS
 
@@ -68,13 +70,22 @@ class TextModel(NamedTuple):
 
 
 def identify_languages(
-    df: DataFrame, text: Column, declared: Column, address: Column, keep: Sequence[Column | str]
+    df: DataFrame,
+    text: Column,
+    declared: Column,
+    address: Column,
+    keep: Sequence[Column | str],
+    *,
+    own_models: int = MAX_LANGUAGES,
 ) -> DataFrame:
     """For every row, the ``keep`` columns, its likeliest ``language`` and the ``confidence`` in it.
 
     ``declared`` is a language tag, and ``address`` a URL or a source's name. The evidence comes
     back too, as ``declared``, ``host`` and ``text_language``. These names replace kept ones.
 
+    Languages beyond the ``own_models`` most often declared are learned as one pool. A text that
+    falls to the pool keeps the rare language that it declares, and is otherwise ``mis``.
+
     A null or unreadable tag or address is no evidence. A text without letters, null and empty ones
     included, is ``und`` with confidence 0; one that resembles no declared language is ``und`` too.
     Long texts are read whole, repeated rows vote once each, and a tie goes to the language that is
@@ -86,12 +97,13 @@ def identify_languages(
         language_code(declared).alias("declared"),
         host_name(address).alias("host"),
     )
-    model = fit_text_model(rows)
+    model = fit_text_model(rows, own_models)
+    claimed = _modelled(model.languages)
     width, names = len(model.languages), constant(model.languages, "array<string>")
     evidence = materialise(
         rows.withColumn("likelihoods", model.likelihoods(F.col("text")))
         .withColumn("vote", F.when(F.col("text").rlike(LETTER), _best("likelihoods")))
-        .withColumn("claim", F.coalesce(F.array_position(names, F.col("declared")) - 1, F.lit(-1)))
+        .withColumn("claim", F.coalesce(F.array_position(names, claimed) - 1, F.lit(-1)))
         .drop("text")
     )
     votes = np.zeros((width + 1, width))
@@ -111,13 +123,15 @@ def identify_languages(
     )
     confidence = F.array_max("weights") / _total("weights")
     has_letters = F.col("vote").isNotNull()
+    confirmed = F.when(F.col("best") == F.col("claim"), F.col("declared"))
     fused = (
         lookup(evidence, materialise(host_priors(evidence, overall)), "host", "left")
         .withColumn("weights", weights)
+        .withColumn("best", F.when(has_letters, _best("weights")).otherwise(0))
         .withColumns(
             {
                 "text_language": names[F.coalesce("vote", F.lit(0))],
-                "language": names[F.when(has_letters, _best("weights")).otherwise(0)],
+                "language": F.coalesce(confirmed, names[F.col("best")]),
                 "confidence": F.when(has_letters, confidence).otherwise(0.0),
             }
         )
@@ -158,10 +172,12 @@ def keep_languages(
     )
 
 
-def fit_text_model(rows: DataFrame) -> TextModel:
-    """Count the trigrams of every ``text`` under its ``declared`` language."""
+def fit_text_model(rows: DataFrame, own_models: int = MAX_LANGUAGES) -> TextModel:
+    """Count the trigrams of every ``text`` under its ``declared`` language, or under the pool."""
     tallies = rows.dropna(subset="declared").groupBy("declared").count()
-    known = [tag for tag, _ in tallies.orderBy(F.desc("count"), "declared").take(MAX_LANGUAGES)]
+    known = [tag for tag, _ in tallies.orderBy(F.desc("count"), "declared").take(own_models + 1)]
+    if len(known) > own_models:
+        known[-1] = MISCELLANEOUS
     cells = len(known) * TRIGRAMS
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +189,7 @@ def fit_text_model(rows: DataFrame) -> TextModel:
                 counts += np.bincount(languages[part][owners] * TRIGRAMS + trigrams, None, cells)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    labelled = rows.where(F.col("declared").isin(known)).select("declared", "text")
+    labelled = rows.dropna(subset="declared").select(_modelled(known).alias("declared"), "text")
     sums = labelled.mapInArrow(count_trigrams, "cell long, n long").groupBy("cell").sum("n")
     cell, total = sums.toArrow().columns
     counts = np.bincount(cell.to_numpy(), total.to_numpy(), cells).reshape(len(known), TRIGRAMS)
@@ -219,6 +235,12 @@ def host_priors(evidence: DataFrame, overall: Column) -> DataFrame:
     return hosts.select("host", "prior")
 
 
+def _modelled(languages: list[str]) -> Column:
+    """The ``declared`` language as the model knows it: by its own name, or as the pool."""
+    declared = F.col("declared")
+    return F.when(declared.isin(languages), declared).when(declared.isNotNull(), MISCELLANEOUS)
+
+
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each byte of a word, its text's number and a hash of it with its two neighbours."""
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), " ", "")

@@ -35,7 +35,7 @@ def markup_language(html: Column | str) -> Column:
 def language_code(tag: Column) -> Column:
     """The two or three letters that begin a tag such as ``pt-BR``; null if it names no language."""
     code = F.regexp_extract(F.lower(F.trim(tag)), r"^([a-z]{2,3})(?:[-_]|$)", 1)
-    return F.when(~code.isin("", "und"), code)
+    return F.when(~code.isin("", "mis", "und"), code)
 
 
 def host_name(address: Column) -> Column:

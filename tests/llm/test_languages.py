@@ -1,8 +1,10 @@
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
 from gessolake.llm import markup
-from gessolake.llm.languages import host_priors, identify_languages, keep_languages
+from gessolake.llm.languages import MAX_LANGUAGES, host_priors, identify_languages, keep_languages
 from gessolake.llm.queries import corpus_languages
 from tests.llm.samples import DOCUMENTS, SYLLABLES, prose
 from tests.support import bag, frame, rows
@@ -39,6 +41,23 @@ def test_each_kind_of_evidence_decides_where_the_text_cannot(any_scale):
     assert all(0 <= row.confidence <= 1 for row in found)
 
 
+def test_languages_without_a_model_of_their_own_are_still_told(spark):
+    cases = [(prose(1, 80, "fr"), None, "mis"), (prose(2, 80, "en"), "zz", "en")]
+    docs = frame(spark, DOCUMENTS, CORPUS + [(-1 - n, *c[:2], None) for n, c in enumerate(cases)])
+    evidence = map(F.col, ["text", "lang", "source"])
+    found = identify_languages(docs, *evidence, ["doc_id"], own_models=2)
+    expected = {n: lang for n, _, lang, _ in CORPUS} | {-1 - n: c[2] for n, c in enumerate(cases)}
+    assert {row.doc_id: row.language for row in found.collect()} == expected
+
+
+def test_a_rare_language_is_kept_among_hundreds_of_tags(spark):
+    tags = ["".join(letters) for letters in product("abcdefg", repeat=3)][:MAX_LANGUAGES]
+    crowd = [(n, prose(n, 30), tag, None) for n, tag in enumerate(tags * 2)]
+    rare = (-1, "これは日本語の文章です。ほかの言語とは似ていません", "ja", None)
+    kept = keep_languages(frame(spark, DOCUMENTS, [*crowd, rare]))
+    assert rows(kept.where("doc_id < 0")) == bag([rare])
+
+
 def test_priors_are_smoothed_from_suffix_to_domain_to_host(any_scale):
     votes = [("a.x.org", 0)] * 3 + [("b.x.org", 1)] * 2 + [("y.org", 1)] * 10 + [
         ("feed", 0), (None, 1)
