@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from gessolake.llm.arrays import in_slices, offsets_of, split_words, stacked
 from gessolake.llm.corpus import decodable, document_key, keep_documents, spread
 from gessolake.llm.order_minhash import hash_functions, labelled_shingles, sketch, within_edits
-from gessolake.operators.graph import clusters
+from gessolake.operators.graph import component_names
 from gessolake.operators.skew import lookup
 from gessolake.workspace import materialise, releasing_shuffles
 
@@ -40,7 +40,7 @@ TILE_SHINGLES, TEXTS_PER_TILE = 400_000, 500
 # Keeps rounding from pushing a product such as 0.8 * 5 across a whole number.
 SLACK = 1e-9
 
-LINKS = "leader binary, a binary, b binary, is_led boolean"
+LINKS = "leader binary, a binary, b binary, size long, is_led boolean"
 
 
 class Likeness(NamedTuple):
@@ -82,14 +82,14 @@ def near_duplicate_classes(
         )
         members = _bucket_members(sketched)
         distinct = texts.select("node", "text").dropDuplicates(["node"])
-        candidates = materialise(distinct.join(members.select("node").distinct(), "node"))
-        followers = _followers(members, candidates, likeness)
-        links = _verified_links(followers, candidates, likeness, tile_shingles)
-        names = clusters(candidates.select("node"), "node", links).where("cluster_size > 1")
+        crowding = members.groupBy("node").agg(F.max("is_crowded").alias("is_crowded"))
+        candidates = materialise(distinct.join(crowding, "node"))
+        followers = _followers(members, candidates.where("is_crowded"), likeness)
+        links = _verified_links(followers, candidates.drop("is_crowded"), likeness, tile_shingles)
         documents = sketched.groupBy("key", "node").count()
         documents = materialise(
-            lookup(documents, materialise(names), "node", "left", profile=sketched).select(
-                "key", "count", F.coalesce("cluster_id", "node").alias("name")
+            lookup(documents, component_names(links), "node", "left", profile=sketched).select(
+                "key", "count", F.coalesce("name", "node").alias("name")
             )
         )
         classes = materialise(
@@ -135,18 +135,16 @@ def _sketched(text: str, likeness: Likeness) -> Column:
 
 def _bucket_members(sketched: DataFrame) -> DataFrame:
     """``bucket``, ``node``, its ``size`` and ``is_crowded``, for buckets with several texts."""
-    entries = sketched.dropDuplicates(["node"]).select(
-        "node", "sketch.size", F.explode("sketch.buckets").alias("bucket")
-    )
+    distinct = materialise(sketched.select("node", "sketch.*").dropDuplicates(["node"]))
+    entries = distinct.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     shared = materialise(shared.select("bucket", (F.col("count") > CROWD).alias("is_crowded")))
     # Both sides come straight from a shuffle, so adaptive execution splits a crowded bucket.
     return materialise(entries.join(shared.hint("merge"), "bucket"))
 
 
-def _followers(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+def _followers(members: DataFrame, crowded: DataFrame, likeness: Likeness) -> DataFrame:
     """Rows ``leader``, ``node``, ``size`` in which any two similar bucket mates share a leader."""
-    crowded = candidates.join(members.where("is_crowded"), "node", "left_semi")
     calm = members.where(~F.col("is_crowded")).select(
         F.col("bucket").alias("group"), "node", "size", F.col("size").alias("rest"), F.lit(0.0)
     )
@@ -209,8 +207,8 @@ def _verified_links(
     if large.isEmpty():
         return first
 
-    apart = lookup(first.where("NOT is_led"), large, "leader").withColumnRenamed("a", "node")
-    apart = materialise(apart.join(followers, ["leader", "node"]))
+    unled = first.where("NOT is_led").select("leader", F.col("a").alias("node"), "size")
+    apart = materialise(lookup(unled, large, "leader"))
     party_count = F.ceil(load / tile_shingles).alias("parties")
     parties = materialise(apart.groupBy("leader").agg(party_count))
     visitors = lookup(apart, parties, "leader").select(
@@ -226,9 +224,12 @@ def _link_cell(rows: pa.Table, likeness: Likeness) -> pa.Table:
     """Link each text of a cell to the least of its class there, and mark the leader's class."""
     rows = rows.sort_by("node")
     leader, nodes = rows["leader"], rows["node"]
-    firsts = connect(_word_hashes(rows["text"].combine_chunks()), likeness)
+    texts = _word_hashes(rows["text"].combine_chunks())
+    firsts, sizes = connect(texts, likeness), [len(words) for words in texts]
     is_led = np.isin(firsts, firsts[pc.equal(nodes, leader).to_numpy()])
-    return pa.table({"leader": leader, "a": nodes, "b": nodes.take(firsts), "is_led": is_led})
+    return pa.table(
+        {"leader": leader, "a": nodes, "b": nodes.take(firsts), "size": sizes, "is_led": is_led}
+    )
 
 
 def connect(texts: list[np.ndarray], likeness: Likeness) -> np.ndarray:
