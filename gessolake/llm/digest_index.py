@@ -31,11 +31,13 @@ class DigestIndex:
     """The digests of all texts admitted so far, each with the id of the document that stays.
 
     The index lives in ``folder`` and can be opened again from any session. ``buckets`` counts only
-    when it is new; choose it so that a bucket will fit one task. One job at a time may write.
+    when it is new; once a bucket no longer fits one task, ``copy_to`` an index with more. One job
+    at a time may write.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         self.spark = spark
+        self.folder = paths.qualified(spark, folder)
         existing = paths.matching(spark, f"{folder}/buckets-*")
         fresh = f"{folder}/buckets-{buckets or shuffle_partitions(spark)}"
         location = paths.qualified(spark, existing[0] if existing else fresh)
@@ -87,6 +89,17 @@ class DigestIndex:
         """The rows whose ``digest`` is not in the index."""
         return digests.join(self.entries().hint("merge"), "digest", "left_anti")
 
+    def copy_to(self, folder: str, buckets: int | None = None) -> None:
+        """Add all entries to the index in ``folder``, which is made with ``buckets`` if it is new.
+
+        Every delivery leaves a file in each bucket, and a new copy has just one again. A stopped
+        copy can be run again. Where both indexes know a digest, the other keeps its own entry.
+        """
+        if paths.qualified(self.spark, folder) == self.folder:
+            raise ValueError("an index can't be copied to its own folder")
+        with closing(DigestIndex(self.spark, folder, buckets or self.buckets)) as other:
+            other._append(other.unknown(self.entries()))
+
     def _append(self, entries: DataFrame) -> None:
         """Add one sorted file to each bucket."""
         entries.repartition(self.buckets, "digest").write.insertInto(self.table)

@@ -1,5 +1,6 @@
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from gessolake.definitions import definition
@@ -73,3 +74,19 @@ def test_dropping_copies_keeps_one_whole_row_per_text(any_scale):
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
     assert rows(kept) == bag((*records[i], 0) for i in (1, 3, 4))
+
+
+def test_a_copy_has_one_file_per_bucket_and_knows_every_text(spark, tmp_path):
+    index, larger = DigestIndex(spark, str(tmp_path / "index"), 2), tmp_path / "larger"
+    for first in (0, 100):
+        index.admit(texts(spark, [(n, f"text {n}") for n in range(first, first + 100)]))
+    for _ in range(2):
+        index.copy_to(str(larger), 5)
+    assert len(list(larger.glob("buckets-5/*_*.parquet"))) == 5
+    with pytest.raises(ValueError, match="own folder"):
+        index.copy_to(str(tmp_path / "index"))
+
+    copy = DigestIndex(spark, str(larger))
+    assert sorted(copy.entries().collect()) == sorted(index.entries().collect())
+    admitted = copy.admit(texts(spark, [(500, "TEXT 7"), (501, "new")]))
+    assert dict(admitted.select("doc_id", "keep_id").collect()) == {500: 7, 501: 501}
