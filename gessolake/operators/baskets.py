@@ -15,11 +15,13 @@ def count_together(df: DataFrame, group: str, item: str) -> DataFrame:
 
     Groups become baskets of items, and equal baskets are merged before any pair is formed. The
     vocabulary is measured first and, if large, cut into tiles. No basket then exceeds a tile, and
-    the work of one huge group is spread over its pairs of tiles. Nulls and repeats are ignored.
+    the work of one huge group is spread over its pairs of tiles. Each pair is formed in one order
+    only. Nulls and repeats are ignored.
     """
     rows = df.select(group, item).dropna()
     tiles = math.ceil(rows.agg(F.approx_count_distinct(item)).first()[0] / ITEMS_PER_TILE)
     basket = F.sort_array(F.collect_set(item)).alias("basket")
+    first, other_first = F.col("basket")[0], F.col("other")[0]
     if tiles <= 1:
         baskets = rows.groupBy(group).agg(basket).groupBy("basket").count()
         baskets = baskets.withColumn("other", F.col("basket"))
@@ -29,14 +31,17 @@ def count_together(df: DataFrame, group: str, item: str) -> DataFrame:
         # The count is explicit, or adaptive execution would merge these few but costly rows.
         baskets = (
             pieces.join(pieces.toDF(group, "other"), group)
+            .where(first <= other_first)
             .groupBy("basket", "other")
             .count()
             .repartition(shuffle_partitions(df.sparkSession), "other", "basket")
         )
+    # Within one basket an item meets only itself and those after it.
+    start = F.when(F.col("is_same"), F.col("place") + 1).otherwise(1)
     return (
-        baskets.select(F.explode("basket").alias("a"), "other", "count")
-        .select("a", F.explode("other").alias("b"), "count")
-        .where(F.col("a") <= F.col("b"))
-        .groupBy("a", "b")
+        baskets.withColumn("is_same", first == other_first)
+        .select(F.posexplode("basket").alias("place", "one"), "other", "is_same", "count")
+        .select("one", F.explode(F.slice("other", start, F.size("other"))).alias("two"), "count")
+        .groupBy(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
         .agg(F.sum("count").alias("n"))
     )
