@@ -8,6 +8,7 @@ counts only once its marker file exists. A stopped write therefore changes nothi
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from gessolake.sources import paths
 
 FINISHED_MARKER = "_FINISHED"
+DIGITS = 9
 
 
 def save_table(df: DataFrame, target: str) -> DataFrame:
@@ -46,13 +48,21 @@ class Versions:
         self.root = root
         self.schema = schema
 
-    def finished(self, before: int | None = None) -> dict[int, str]:
-        """The folder of every finished version, oldest first; optionally below a number."""
-        folders = {}
-        for marker in paths.matching(self.spark, f"{self.root}/v[0-9]*-*/{FINISHED_MARKER}"):
+    def finished(self, before: int | None = None, since: int = 0) -> dict[int, str]:
+        """The folder of every finished version, oldest first; optionally within a range.
+
+        Only folders that share the range's leading digits are looked into, so a short range stays
+        cheap however many versions there are.
+        """
+        wanted, folders = range(max(since, 0), 10**DIGITS if before is None else before), {}
+        if not wanted:
+            return folders
+        stem = commonprefix([f"{number:0{DIGITS}d}" for number in (wanted[0], wanted[-1])])
+        digits = stem + "[0-9]" * (DIGITS - len(stem))
+        for marker in paths.matching(self.spark, f"{self.root}/v{digits}-*/{FINISHED_MARKER}"):
             folder = marker.rpartition("/")[0]
             number = int(folder.rpartition("/v")[2].partition("-")[0])
-            if before is None or number < before:
+            if number in wanted:
                 folders.setdefault(number, folder)
         return folders
 
@@ -62,7 +72,8 @@ class Versions:
 
     def latest(self, before: int | None = None) -> str | None:
         """The folder of the newest finished version, if there is one."""
-        return next(reversed(self.finished(before).values()), None)
+        previous = self.finished(before, since=before - 1) if before else {}
+        return next(reversed((previous or self.finished(before)).values()), None)
 
     @contextmanager
     def adding(self, number: int | None = None) -> Iterator[str]:
@@ -85,8 +96,7 @@ class Versions:
 
     def read_all(self, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of all finished versions together, or of a range of them."""
-        folders = [folder for number, folder in self.finished(before).items() if number >= since]
-        return read_folders(self.spark, folders, self.schema)
+        return read_folders(self.spark, list(self.finished(before, since).values()), self.schema)
 
     def _prefix(self, number: int) -> str:
-        return f"{self.root}/v{number:09d}-"
+        return f"{self.root}/v{number:0{DIGITS}d}-"

@@ -120,9 +120,9 @@ def stream_discount_alerts(
         return materialise(in_key_order(works.toDF("work_id", *details.names), "work_id"))
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        new = materialise(batch)
-        works = fetch(standing_works(), new, "work_id")
-        save_batch(alerts, lookup(new, works, "work_id", "left"), batch_id)
+        with cached(batch):
+            works = fetch(standing_works(), batch, "work_id")
+            save_batch(alerts, lookup(batch, works, "work_id", "left"), batch_id)
 
     follow(first_arrivals(discounts), alert, folder, pace)
     return alerts.read_all()

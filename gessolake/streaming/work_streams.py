@@ -78,8 +78,8 @@ def stream_museum_leaderboard(
         )
         with cached(before):
             save_batch(sizes, totals, batch_id)
-        leaders = top_with_ties(sizes.read_latest(), "no_of_paintings", k, "dense")
-        save_batch(leaderboard, leaders, batch_id)
+        saved = sizes.read_latest(before=batch_id + 1)
+        save_batch(leaderboard, top_with_ties(saved, "no_of_paintings", k, "dense"), batch_id)
 
     follow(read_stream(tables, "artwork", pace), refresh, folder, pace)
     return leaderboard.read_latest()
@@ -112,7 +112,7 @@ def stream_match_images(
     def match(batch: DataFrame, batch_id: int) -> None:
         with cached(batch), cached(fetch(seen.read_all(before=batch_id), batch, "work_id")) as old:
             save_batch(seen, in_key_order(batch.distinct().subtract(old), "work_id"), batch_id)
-            new = seen.read_latest()
+            new = seen.read_latest(before=batch_id + 1)
             with_new_image = balanced_join(titles(old.union(new)), images(new), "work_id")
             with_old_image = balanced_join(images(old), titles(new), "work_id")
             save_batch(matches, with_new_image.unionByName(with_old_image), batch_id)

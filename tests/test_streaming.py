@@ -4,6 +4,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,12 +12,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gessolake.operators.duplicates import dedupe
+from gessolake.sources import paths
 from gessolake.sources.schemas import CATALOGUE, schema_of
 from gessolake.sources.sinks import Versions
 from gessolake.streaming import offer_streams, work_streams
 from gessolake.streaming.fetching import fetch
 from gessolake.streaming.keyed_table import KeyedTable
 from gessolake.streaming.runner import STATE_SETTINGS, Pace
+from gessolake.workspace import shared_folder
 from tests.odd_catalogue import odd_tables
 from tests.support import (
     arrow_table,
@@ -163,3 +166,33 @@ def test_a_keyed_table_is_right_across_compactions(spark, target):
         table.apply(frame(spark, schema, batch), batch_id)
         before, after = map(rows, table.changed_by(batch_id, "key"))
         assert rows(table.read()) == earlier - before + after == bag(least.items())
+
+
+def test_alerts_leave_one_scratch_table_however_many_batches_run(spark, tmp_path, target):
+    job, shared = offer_streams.stream_discount_alerts, Path(shared_folder(spark))
+    for part in deliveries(3, ["artwork"]):
+        dataset = write_dataset(tmp_path / "dataset", **part)
+    earlier = set(shared.iterdir())
+    alerts = job(spark, dataset, target, pace=Pace(files_per_batch=1))
+    assert len(set(shared.iterdir()) - earlier) == 1
+    assert rows(alerts) == defined_rows(job, dataset)
+
+
+def test_recent_versions_are_found_without_looking_into_all(spark, target, monkeypatch):
+    versions, folders, seen, matching = Versions(spark, target), {}, [], paths.matching
+    for number in [*range(105), 120]:
+        with versions.adding(number) as folder:
+            folders[number] = paths.qualified(spark, folder)
+
+    def watched(session, pattern):
+        found = matching(session, pattern)
+        seen.extend(found)
+        return found
+
+    monkeypatch.setattr(paths, "matching", watched)
+    assert versions.latest(before=100) == folders[99]
+    assert list(versions.finished(87, since=80)) == [*range(80, 87)]
+    assert len(seen) <= 11
+    assert list(versions.finished(102, since=96)) == [*range(96, 102)]
+    assert versions.latest(before=120) == folders[104] and versions.latest(before=0) is None
+    assert versions.finished() == folders
