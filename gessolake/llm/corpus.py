@@ -5,7 +5,7 @@ below all others. Different texts under one id are different documents.
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +63,11 @@ def unpacked(df: DataFrame, added: Sequence[str]) -> DataFrame:
     return df.select(*[F.col("row")[name].alias(name) for name in fields], *added)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def constant(value: object, kind: str) -> Column:
     """A nested Python value as one literal of the given type, however many items it has."""
     return F.from_json(F.lit(json.dumps(value)), kind)

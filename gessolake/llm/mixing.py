@@ -1,30 +1,28 @@
-"""Interleaving sources at target weights by proportionate-fair scheduling (Baruah et al., 1996).
+"""Interleaving sources at target weights by proportionate-fair scheduling.
 
-Each source's documents are shuffled and cut into blocks. Block ``j`` of a source with the share
-``w`` is released at slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Every slot
-goes to the released block with the earliest deadline. No deadline is ever missed, so after any
-``t`` slots each source is less than one block away from ``w * t``, for as long as it has blocks.
+Each source's documents are shuffled and cut into blocks, and ``pfair`` gives each block a slot by
+earliest deadline first. However long the mix, every beginning of it has each source less than one
+block away from its share.
 
-With whole-number weights the schedule repeats after as many slots as the weights add up to. One
-period is worked out beforehand, and each block finds its slot from that by arithmetic. Rows are
-numbered in one range-partitioned sort, so no source ever has to fit a task.
+Only keys are numbered, in one range-partitioned sort, so no source ever has to fit a task. Whole
+rows are shuffled once to meet their slots, and once more if they are wanted in order.
 """
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gessolake.functions.columns import named
-from gessolake.llm.corpus import constant_table, document_key, packed, unpacked
+from gessolake.llm.corpus import constant, constant_table, document_key, packed, unpacked
+from gessolake.llm.pfair import due_by, timetable, whole_parts
 from gessolake.operators.windows import number_rows
+from gessolake.workspace import materialise
 
-# These bound what is collected and broadcast: a row per source, and a number per slot of a period.
+# This bounds what is collected and broadcast: a row per source.
 MAX_SOURCES = 100_000
-RESOLUTION = 10_000
 
 Weights = Mapping[str | None, float]
 SCHEDULE_COLUMNS = ["weight", "block", "release", "deadline", "slot", "position", "selected"]
@@ -41,19 +39,20 @@ def schedule(
 ) -> DataFrame:
     """Add to every row its place in the mix.
 
-    That is its source's share ``weight``, its ``block`` with ``release``, ``deadline`` and
-    ``slot``, its own ``position``, and whether it is ``selected``: within the first ``slots``.
-    Documents are shuffled within their source by a hash of ``order``, by default id and text.
+    That is its source's share ``weight``, its ``block``, and whether it is ``selected``: within the
+    first ``slots``. If so it has its block's ``release``, ``deadline`` and ``slot`` and its own
+    ``position``, which are null otherwise. Documents are shuffled within their source by a hash of
+    ``order``, by default id and text.
 
-    ``weights`` are relative. Whole numbers that add up to ``RESOLUTION`` at most are exact; others
-    are rounded up to that many parts. The mix ends by default where the first source runs out, so
-    that every beginning of it is on target. Past that point a spent source's slots stay empty.
-    Without ``weights``, the mix takes from each source what ``tempered_quotas`` allows.
+    ``weights`` are relative, and are read as ``whole_parts`` says. The mix ends by default where
+    the first source runs out, so that every beginning of it is on target. Past that point a spent
+    source's slots stay empty. Without ``weights``, the mix takes from each source what
+    ``tempered_quotas`` allows.
 
-    Null is a source like any other. A source without a positive weight is not selected and has no
-    slot; a weight without a source is ignored. Repeated rows take a position each, null ids and
-    texts of any length make no difference, and tied deadlines go to the first source by name. An
-    empty table stays empty. Input columns with the names of added ones are replaced.
+    Null is a source like any other. A source without a positive weight is not selected; a weight
+    without a source is ignored. Repeated rows take a position each, null ids and texts of any
+    length make no difference, and tied deadlines go to the first source by name. An empty table
+    stays empty. Input columns with the names of added ones are replaced.
     """
     return unpacked(_scheduled(docs, weights, slots, block_size, seed, order), SCHEDULE_COLUMNS)
 
@@ -81,23 +80,6 @@ def tempered_quotas(blocks: Mapping[str | None, int], power: float = 0.5) -> dic
     return {name: min(n, math.ceil(mean * (n / mean) ** power)) for name, n in blocks.items()}
 
 
-def period_slots(parts: Sequence[int]) -> list[list[int]]:
-    """For each source, the slots that earliest-deadline-first gives it in one period."""
-    period = sum(parts)
-    given: list[list[int]] = [[] for _ in parts]
-    waiting = [(0, source) for source in range(len(parts))]
-    released: list[tuple[int, int]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(given[source]) + 1) * period // parts[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        given[source].append(slot)
-        heapq.heappush(waiting, (len(given[source]) * period // parts[source], source))
-    return given
-
-
 def _scheduled(
     docs: DataFrame,
     weights: Weights | None,
@@ -106,45 +88,39 @@ def _scheduled(
     seed: int,
     order: Column | None,
 ) -> DataFrame:
-    if block_size < 1 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
-        raise ValueError("blocks need a positive size, and weights must be finite and not negative")
-    lot = F.xxhash64(F.lit(seed), document_key() if order is None else order).alias("lot")
-    rows = docs.select(packed(docs), named("source").cast("string").alias("source"), lot)
-    sizes = _source_sizes(rows)
-    blocks = {name: -(-size // block_size) for name, size in sizes.items()}
-    timetable, natural_end = _timetable(blocks, weights)
-    period = sum(map(len, timetable.values()))
-    sources = [
-        {"name": name, "first_row": first_row, "turns": timetable.get(name)}
-        for name, first_row in zip(sizes, accumulate(sizes.values(), initial=1))
-    ]
-    columns = "name: string, first_row: bigint, turns: array<bigint>"
-    table = constant_table(docs.sparkSession, sources, columns)
-
-    index, block, slot = F.col("row_no") - F.col("first_row"), F.col("block"), F.col("slot")
-    parts = F.array_size("turns")
-    return (
-        number_rows(rows, [], ["source", "lot"])
-        .join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name")), "left")
-        .withColumn("block", _quotient(index, F.lit(block_size)))
-        .withColumns(
-            {
-                "weight": F.coalesce(parts / max(period, 1), F.lit(0.0)),
-                "release": _quotient(block * period, parts),
-                "deadline": _quotient((block + 1) * period + parts - 1, parts),
-                "slot": _quotient(block, parts) * period
-                + F.get("turns", (block % parts).cast("int")),
-            }
-        )
-        .withColumns(
-            {
-                "position": slot * block_size + index % block_size,
-                "selected": F.coalesce(
-                    slot < (natural_end if slots is None else slots), F.lit(False)
-                ),
-            }
+    if block_size < 1 or (slots or 0) < 0:
+        raise ValueError("blocks need a positive size, and the number of slots can't be negative")
+    if not all(0 <= weight < math.inf for weight in (weights or {}).values()):
+        raise ValueError("weights must be finite and not negative")
+    spark = docs.sparkSession
+    # Rows are saved with their ids, so that a task which is run again sees the same ones.
+    rows = materialise(
+        docs.select(
+            packed(docs),
+            F.monotonically_increasing_id().alias("row_id"),
+            named("source").cast("string").alias("source"),
+            F.xxhash64(F.lit(seed), document_key() if order is None else order).alias("lot"),
         )
     )
+    sizes = _source_sizes(rows)
+    blocks = [-(-size // block_size) for size in sizes.values()]
+    wanted = tempered_quotas(dict(zip(sizes, blocks))) if weights is None else weights
+    parts = whole_parts([wanted.get(name, 0) for name in sizes])
+    if slots is None:
+        slots = sum(parts) if weights is None else _first_empty_slot(spark, parts, blocks)
+    turns = timetable(spark, parts, min(slots, max(due_by(parts, blocks), default=0)))
+
+    index, slot = F.col("row_no") - F.col("first_row"), F.col("slot")
+    position = slot * block_size + index % block_size
+    places = (
+        number_rows(rows.drop("row"), [], ["source", "lot"])
+        .join(F.broadcast(_sources(spark, sizes, parts)), F.col("source").eqNullSafe(F.col("name")))
+        .withColumn("block", F.call_function("div", index, F.lit(block_size)))
+        # Spark estimates the timetable by its frames rather than its slots, and would broadcast it.
+        .join(turns.hint("merge"), ["source_no", "block"], "left")
+        .withColumns({"position": position, "selected": slot.isNotNull()})
+    )
+    return rows.select("row_id", "row").join(places, "row_id")
 
 
 def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
@@ -155,25 +131,21 @@ def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
     return dict(sizes)
 
 
-def _timetable(
-    blocks: Mapping[str | None, int], weights: Weights | None
-) -> tuple[dict[str | None, list[int]], int]:
-    """Each weighted source's slots in one period, and the slot at which the mix ends by default."""
-    wanted = tempered_quotas(blocks) if weights is None else weights
-    wanted = {name: wanted[name] for name in blocks if wanted.get(name)}
-    total = sum(wanted.values())
-    is_whole = all(weight == int(weight) for weight in wanted.values())
-    unit = -(-total // RESOLUTION) if is_whole else total / RESOLUTION
-    parts = [max(1, math.ceil(round(weight / unit, 9))) for weight in wanted.values()]
-    timetable, period = dict(zip(wanted, period_slots(parts))), sum(parts)
-    if weights is None:
-        return timetable, unit * period
-    first_empty = [
-        blocks[name] // len(turns) * period + turns[blocks[name] % len(turns)]
-        for name, turns in timetable.items()
+def _sources(
+    spark: SparkSession, sizes: Mapping[str | None, int], parts: Sequence[int]
+) -> DataFrame:
+    """Each source's ``name``, ``source_no``, ``weight`` and ``first_row`` among all rows."""
+    total, first_rows = max(sum(parts), 1), accumulate(sizes.values(), initial=1)
+    sources = [
+        {"name": name, "source_no": no, "weight": part / total, "first_row": first_row}
+        for no, (name, part, first_row) in enumerate(zip(sizes, parts, first_rows))
     ]
-    return timetable, min(first_empty, default=0)
+    columns = "name: string, source_no: int, weight: double, first_row: bigint"
+    return constant_table(spark, sources, columns)
 
 
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+def _first_empty_slot(spark: SparkSession, parts: Sequence[int], blocks: Sequence[int]) -> int:
+    """The first slot that falls to a source with none of its ``blocks`` left."""
+    at_latest = min(due_by(parts, [count + 1 for count in blocks]), default=0)
+    is_spent = F.col("block") >= constant(blocks, "array<bigint>")[F.col("source_no")]
+    return timetable(spark, parts, at_latest).where(is_spent).agg(F.min("slot")).first()[0] or 0

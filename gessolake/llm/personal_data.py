@@ -17,9 +17,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gessolake.llm.corpus import constant, decodable
+from gessolake.llm.corpus import constant, decodable, let
 from gessolake.llm.labelers import KINDS, LABELERS, Kind
-from gessolake.llm.spans import let, matches, replace_spans
+from gessolake.llm.spans import matches, replace_spans
 
 # What the classifier sees of a span besides votes: patterns for it, or for what stands before it.
 SHAPES = {

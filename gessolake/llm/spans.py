@@ -9,12 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONTEXT_LENGTH = 32
-
+from gessolake.llm.corpus import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+CONTEXT_LENGTH = 32
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

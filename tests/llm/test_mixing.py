@@ -1,13 +1,15 @@
+import random
 from collections import Counter
 from fractions import Fraction
 from math import ceil, floor
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gessolake.llm.mixing import mix_sources, period_slots, schedule, tempered_quotas
+from gessolake.llm.mixing import mix_sources, schedule, tempered_quotas
+from gessolake.llm.pfair import MAX_FRAME_BLOCKS, lanes, timetable, whole_parts
 from gessolake.llm.queries import source_mix
 from tests.plan_rules import scalable
 from tests.support import frame, rows
@@ -33,18 +35,41 @@ def worst_lag(order, weights):
     counts, total, worst = Counter(), sum(weights.values()), 0
     for length, source in enumerate(order, 1):
         counts[source] += 1
-        worst = max(worst, *(abs(counts[s] - w * length / total) for s, w in weights.items()))
-    return worst
+        worst = max(worst, *(abs(counts[s] * total - w * length) for s, w in weights.items()))
+    return worst / total
 
 
-@given(st.lists(st.integers(1, 25), min_size=1, max_size=7))
-def test_a_period_is_the_plain_schedule_and_never_a_block_off(parts):
-    owner = {slot: source for source, slots in enumerate(period_slots(parts)) for slot in slots}
-    order = [owner[slot] for slot in range(sum(parts))]
-    assert order * 2 == list(earliest_deadline_first(parts, 2 * sum(parts)))
+def sources_in_order(spark, parts, slots, **options):
+    found = scalable(timetable(spark, parts, slots, **options)).collect()
+    found.sort(key=lambda row: row.slot)
+    assert [row.slot for row in found] == list(range(slots))
+    assert all(row.release <= row.slot < row.deadline for row in found)
+    return [row.source_no for row in found]
+
+
+@settings(deadline=None, max_examples=20)
+@given(parts=st.lists(st.integers(1, 25), min_size=1, max_size=7))
+def test_frames_join_into_the_plain_schedule_and_are_never_a_block_off(spark, parts):
+    order = sources_in_order(spark, parts, 1_000)
+    assert order == list(earliest_deadline_first(parts, 1_000))
     assert worst_lag(order, dict(enumerate(parts))) < 1
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_weights_far_apart_get_two_lanes_and_are_never_a_block_off(spark, seed):
+    rng = random.Random(seed)
+    parts = [10**11, 0, 10**14 + 1, *[int(10 ** rng.uniform(11, 14)) for _ in range(3 * seed)]]
+    assert len(lanes(parts, 4)) == 2
+    order = sources_in_order(spark, parts, 9_000, frame_blocks=4)
+    assert worst_lag(order, dict(enumerate(parts))) < 1
+
+
+@given(st.lists(st.integers(1, 10**11) | st.floats(1e-30, 1e30), min_size=1, max_size=200))
+def test_frames_stay_bounded_for_any_weights(weights):
+    for lane in lanes(whole_parts(weights)):
+        assert sum(lane.parts.values()) / min(lane.parts.values()) <= 1.01 * MAX_FRAME_BLOCKS
+
+
 def test_the_mix_follows_the_schedule_until_a_source_runs_out(any_scale):
     docs, weights = corpus(any_scale, a=200, b=31, c=90, unwanted=5), {"a": 7, "b": 3, "c": 1}
     mixed = scalable(mix_sources(docs, weights | {"absent": 4})).collect()
@@ -55,13 +80,16 @@ def test_the_mix_follows_the_schedule_until_a_source_runs_out(any_scale):
 
 
 def test_blocks_lie_in_their_windows_whatever_the_partitioning(spark, large_scale):
-    def placed(session, partitions):
+    def placed(session, partitions, slots=10**12):
         docs = corpus(session, a=100, b=41).repartition(partitions)
-        return schedule(docs, {"a": 0.7, "b": 0.3}, block_size=4, slots=20)
+        return schedule(docs, {"a": 0.7, "b": 0.3}, block_size=4, slots=slots)
 
     found = placed(spark, 1).collect()
     assert len({row.position for row in found}) == 141
-    assert sorted(row.position for row in found if row.selected) == list(range(80))
+    beginning = placed(spark, 1, slots=20).collect()
+    assert sorted(row.position for row in beginning if row.selected) == list(range(80))
+    assert {row for row in beginning if row.selected} < set(found)
+    assert [row.slot for row in beginning if not row.selected] == [None] * 61
     for row in found:
         share = Fraction(7 if row.source == "a" else 3, 10)
         assert (row.release, row.deadline) == (
@@ -77,12 +105,13 @@ def test_by_default_only_oversized_sources_are_cut(spark):
     assert Counter(order) == {"a": 150, "b": 74, "c": 1} and worst_lag(order, Counter(order)) < 1
 
 
-def test_a_corpus_of_many_periods_keeps_its_small_sources_whole(spark):
+def test_a_long_mix_keeps_small_sources_whole_and_is_on_target_to_its_end(spark):
     source = F.when(F.col("id") < 3, "tiny").when(F.col("id") < 15_000, "small").otherwise("large")
     docs = spark.range(60_000).select(F.col("id").alias("doc_id"), source.alias("source"))
     selected = schedule(docs, order=F.col("doc_id")).where("selected")
-    taken = dict(selected.groupBy("source").count().collect())
-    assert taken == {"tiny": 3, "small": 14_997, "large": pytest.approx(30_000, abs=5)}
+    positions, order = zip(*sorted(selected.select("position", "source").collect()))
+    assert Counter(order) == {"tiny": 3, "small": 14_997, "large": 30_000}
+    assert positions == tuple(range(45_000)) and worst_lag(order, Counter(order)) < 1
 
 
 def test_odd_rows(any_scale):
