@@ -13,6 +13,9 @@ import xxhash
 SLICE_BYTES = 1 << 20
 ROW_BYTES = 64
 
+# Work on single bytes or characters goes through a text in stretches of this many.
+STRETCH = 1 << 17
+
 # The odd constants of the SplitMix64 generator.
 GOLDEN, MIX_A, MIX_B = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -42,8 +45,13 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """For every word, a 64-bit hash."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.codes]
+        return string_hashes(self.vocabulary)[self.codes]
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    spellings = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gessolake.functions.columns import or_zero, unused_name
-from gessolake.llm.arrays import GOLDEN, in_slices, offsets_of, slices, stacked
+from gessolake.llm.arrays import GOLDEN, STRETCH, in_slices, offsets_of, slices, stacked
 from gessolake.llm.corpus import constant, decodable, document_key, unpacked
 from gessolake.llm.markup import address_suffix, domain_name, host_name, language_code
 from gessolake.operators.skew import lookup
@@ -62,8 +62,9 @@ class TextModel(NamedTuple):
         @F.arrow_udf("array<float>")
         def text_likelihoods(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in in_slices(batches):
-                rows, trigrams = _trigrams(texts)
-                sums = np.array([np.bincount(rows, row[trigrams], len(texts)) for row in table])
+                sums = np.zeros((len(table), len(texts)))
+                for rows, trigrams in _trigrams(texts):
+                    sums += [np.bincount(rows, row[trigrams], len(texts)) for row in table]
                 yield stacked(((sums - sums.max(axis=0)).T / OVERLAP).astype(np.float32))
 
         return text_likelihoods(text)
@@ -185,8 +186,8 @@ def fit_text_model(rows: DataFrame, own_models: int = MAX_LANGUAGES) -> TextMode
         for batch in batches:
             languages = pc.index_in(batch["declared"], pa.array(known, pa.string())).to_numpy()
             for part in slices(batch["text"]):
-                owners, trigrams = _trigrams(batch["text"][part])
-                counts += np.bincount(languages[part][owners] * TRIGRAMS + trigrams, None, cells)
+                for owners, trigrams in _trigrams(batch["text"][part]):
+                    np.add.at(counts, languages[part][owners] * TRIGRAMS + trigrams, 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     labelled = rows.dropna(subset="declared").select(_modelled(known).alias("declared"), "text")
@@ -241,16 +242,22 @@ def _modelled(languages: list[str]) -> Column:
     return F.when(declared.isin(languages), declared).when(declared.isNotNull(), MISCELLANEOUS)
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of a word, its text's number and a hash of it with its two neighbours."""
+def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each byte of a word, its text's number and a hash of it with its two neighbours.
+
+    They come a stretch at a time, so a long text needs no more working memory than a short one.
+    """
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), " ", "")
-    lengths = pc.binary_length(padded).to_numpy()
-    data = np.frombuffer(padded.buffers()[2], np.uint8, lengths.sum())
-    in_word = (data >= 0x80) | (data >= ord("a")) & (data <= ord("z"))
-    data = (data * in_word).astype(np.uint32)
-    trigrams = (data[:-2] << 16 | data[1:-1] << 8 | data[2:])[in_word[1:-1]]
-    rows = np.repeat(np.arange(len(texts)), np.diff(offsets_of(in_word)[offsets_of(lengths)]))
-    return rows, (trigrams * np.uint32(GOLDEN >> 32) >> (32 - TRIGRAM_BITS)).astype(np.int64)
+    offsets = offsets_of(pc.binary_length(padded).to_numpy())
+    whole = np.frombuffer(padded.buffers()[2], np.uint8, offsets[-1])
+    for start in range(0, len(whole) - 2, STRETCH):
+        data = whole[start : start + STRETCH + 2]
+        in_word = (data >= 0x80) | (data >= ord("a")) & (data <= ord("z"))
+        data, counted = (data * in_word).astype(np.uint32), in_word[1:-1]
+        trigrams = (data[:-2] << 16 | data[1:-1] << 8 | data[2:])[counted]
+        borders = offsets_of(counted)[np.clip(offsets - (start + 1), 0, len(counted))]
+        rows = np.repeat(np.arange(len(texts)), np.diff(borders))
+        yield rows, (trigrams * np.uint32(GOLDEN >> 32) >> (32 - TRIGRAM_BITS)).astype(np.int64)
 
 
 def _best(values: str) -> Column:

@@ -17,7 +17,15 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gessolake.llm.arrays import mix, rolling_extreme, rolling_hashes, run_starts, slices, stacked
+from gessolake.llm.arrays import (
+    STRETCH,
+    mix,
+    rolling_extreme,
+    rolling_hashes,
+    run_starts,
+    slices,
+    stacked,
+)
 from gessolake.llm.corpus import decodable
 
 KMER, SMER = 24, 8
@@ -77,18 +85,29 @@ def shared_passages(first: Column, second: Column, k: int = KMER) -> Column:
     return chained_anchors(first, second)
 
 
-def anchors(text: str, k: int, s: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and positions of one text's closed syncmers."""
+def anchors(text: str, k: int, s: int, stretch: int = STRETCH) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and positions of one text's closed syncmers.
+
+    Anchors need no context, so a long text is searched a ``stretch`` of k-mers at a time.
+    """
+    found = [
+        _stretch_anchors(text[start : start + stretch + k - 1], start, k, s)
+        for start in range(0, len(text) - k + 1, stretch)
+    ]
+    if not any(len(hashes) for hashes, _ in found):
+        return np.array([xxhash.xxh3_64_intdigest(text)], np.uint64), np.zeros(1, np.int32)
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _stretch_anchors(text: str, start: int, k: int, s: int) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     smers = rolling_hashes(points, s)
     least = rolling_extreme(smers, k - s + 1, np.minimum)
     positions = np.flatnonzero((least == smers[: len(least)]) | (least == smers[k - s :]))
-    if not len(positions):
-        return np.array([xxhash.xxh3_64_intdigest(text)], np.uint64), np.zeros(1, np.int32)
     hashes = smers[positions + (k - s)]
     for offset in range(0, k - s, s):
         hashes = mix(hashes) + smers[positions + offset]
-    return hashes, positions.astype(np.int32)
+    return hashes, (positions + start).astype(np.int32)
 
 
 def _fingerprint_column(texts: pa.Array, k: int, s: int) -> pa.StructArray:

@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import tracemalloc
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -59,3 +61,13 @@ def save(folder, table, columns, records):
 
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+@contextmanager
+def peak_memory():
+    """Yield a function that tells the most bytes that Python and NumPy have held in the block."""
+    tracemalloc.start()
+    try:
+        yield lambda: tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -3,7 +3,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from gessolake.llm import markup
+from gessolake.llm import languages, markup
 from gessolake.llm.languages import MAX_LANGUAGES, host_priors, identify_languages, keep_languages
 from gessolake.llm.queries import corpus_languages
 from tests.llm.samples import DOCUMENTS, SYLLABLES, prose
@@ -41,6 +41,19 @@ def test_each_kind_of_evidence_decides_where_the_text_cannot(any_scale):
     assert all(0 <= row.confidence <= 1 for row in found)
 
 
+def test_reading_in_stretches_changes_no_likelihood(spark, monkeypatch):
+    records = [row[1:3] for row in CORPUS[:6]] + [("", "en"), ("é", "fr"), ("1", "de")]
+    docs = frame(spark, "text string, declared string", records).coalesce(1)
+
+    def likelihoods():
+        column = languages.fit_text_model(docs).likelihoods(F.col("text"))
+        return [value for [values] in docs.select(column).collect() for value in values]
+
+    at_once = likelihoods()
+    monkeypatch.setattr(languages, "STRETCH", 7)
+    assert likelihoods() == pytest.approx(at_once)
+
+
 def test_languages_without_a_model_of_their_own_are_still_told(spark):
     cases = [(prose(1, 80, "fr"), None, "mis"), (prose(2, 80, "en"), "zz", "en")]
     docs = frame(spark, DOCUMENTS, CORPUS + [(-1 - n, *c[:2], None) for n, c in enumerate(cases)])

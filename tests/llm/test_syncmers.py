@@ -15,7 +15,7 @@ from gessolake.llm.syncmers import (
     likeness,
     shared_passages,
 )
-from tests.llm.samples import prose, texts
+from tests.llm.samples import peak_memory, prose, texts
 from tests.support import frame
 
 
@@ -38,6 +38,18 @@ def test_anchors_are_the_kmers_with_their_least_smer_at_an_edge(text, s, more):
     assert len(set(kmers)) == len(set(hashes)) == len(set(zip(kmers, hashes)))
 
 
+@given(st.text("abé😀", max_size=60), st.integers(1, 9))
+def test_searching_in_stretches_changes_no_anchor(text, stretch):
+    assert list(zip(*anchors(text, 6, 2, stretch))) == list(zip(*anchors(text, 6, 2)))
+
+
+def test_a_long_text_needs_little_more_memory_than_its_anchors():
+    text = prose(1, 20_000) * 60
+    with peak_memory() as peak:
+        anchors(text, KMER, SMER)
+        assert peak() < 5 * len(text)
+
+
 def test_a_passage_keeps_its_anchors_in_any_context_and_has_no_long_gap():
     passage = prose(1, 2000)
     hashes, positions = anchors(passage, KMER, SMER)
