@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gessolake.llm.arrays import as_lists, in_slices, run_starts, split_words
+from gessolake.llm.arrays import Words, as_lists, in_slices, run_starts, split_words, string_hashes
 from gessolake.llm.corpus import decodable, document_key, spread
 from gessolake.workspace import materialise
 
@@ -29,8 +29,9 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # Marks that are stripped from both ends of a word.
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…–—"
 
-# The model's size: terms seen in confirmed texts that are counted, and those that get a weight.
-MAX_CANDIDATES, MAX_TERMS = 100_000, 5_000
+# Tasks learn which terms to count from a sieve with a flag for each of so many hash values. It lets
+# every candidate through, however many there are, and a join drops the strays that pass with them.
+SIEVE_CELLS = 1 << 22
 
 # A term is used if its counts are this much likelier (as a logarithm) for a toxic term than not.
 MIN_EVIDENCE = 3.5
@@ -87,11 +88,14 @@ def fit_toxicity(
     *,
     max_confirmed: int = 20_000,
     max_unlabelled: int = 60_000,
+    max_terms: int = 5_000,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, and all of them unlabelled.
 
     ``prior`` is the share of toxic documents in the corpus. The weights are fitted on at most
-    ``max_confirmed`` and ``max_unlabelled`` documents, chosen by hash.
+    ``max_confirmed`` and ``max_unlabelled`` documents, chosen by hash. Every term that two of those
+    confirmed texts share is counted in the whole corpus, and the model is made of the ``max_terms``
+    with the most evidence.
 
     Null ids confirm nothing, and repeated ones count once. Null texts are empty, and further
     columns are ignored. Without any confirmed document, every text scores ``prior``.
@@ -103,7 +107,7 @@ def fit_toxicity(
     ids = confirmed.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_confirmed)
     positives = materialise(texts.join(F.broadcast(ids), "doc_id", "left_semi").distinct())
     n_positive, n_all = positives.count(), texts.count()
-    terms = _choose_terms(positives, spread(texts), n_positive / n_all, prior) if n_positive else []
+    terms = _choose_terms(positives, spread(texts), n_positive / max(n_all, 1), prior, max_terms)
     if not terms:
         return ToxicityModel([], [], float(np.log(prior / (1 - prior))))
     weights, bias = minimise_risk(
@@ -148,15 +152,26 @@ def minimise_risk(
 
 def features(texts: pa.Array, terms: pa.Array) -> Features:
     """For each text and term, its distinct words that bear the term, scaled by its length."""
+    words = _bare_words(texts)
+    return _features(words, pc.index_in(_terms_of(words.vocabulary), terms))
+
+
+def _bare_words(texts: pa.Array) -> Words:
+    """The words of some texts in lower case, without the punctuation around them."""
     words = split_words(pc.utf8_lower(texts))
     bare = pc.utf8_trim(words.vocabulary.cast(pa.string()), PUNCTUATION).dictionary_encode()
-    borne = pc.index_in(_terms_of(bare.dictionary), terms).fill_null(-1).to_numpy()
-    borne = borne.reshape(1 + len(STEM_LENGTHS), len(bare.dictionary))
-    rows, codes, _ = _count_pairs(words.rows(), bare.indices.to_numpy()[words.codes])
+    return Words(bare.dictionary, bare.indices.to_numpy()[words.codes], words.offsets)
+
+
+def _features(words: Words, term_columns: pa.Array) -> Features:
+    """``features``, given the column, if any, of each of the ``_terms_of`` the vocabulary."""
+    borne = term_columns.fill_null(-1).to_numpy()
+    borne = borne.reshape(1 + len(STEM_LENGTHS), len(words.vocabulary))
+    rows, codes, _ = _count_pairs(words.rows(), words.codes)
     forms, uses = np.nonzero(borne[:, codes] >= 0)
     rows, columns, counts = _count_pairs(rows[uses], borne[forms, codes[uses]])
     scale = (1 + np.diff(words.offsets) / SHORT_TEXT_WORDS) ** -LENGTH_POWER
-    return Features(rows, columns, counts * scale[rows], len(texts))
+    return Features(rows, columns, counts * scale[rows], len(scale))
 
 
 def _terms_of(words: pa.Array) -> pa.Array:
@@ -175,45 +190,42 @@ def _count_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...
     return pairs[starts] >> 32, pairs[starts].astype(np.int32), np.diff(starts, append=len(pairs))
 
 
-def _document_counts(texts: DataFrame, name: str, among: pa.Array | None = None) -> DataFrame:
-    """In how many texts each ``term`` stands: each of ``among``, or else each that occurs."""
+def _document_counts(texts: DataFrame, name: str, sieve: np.ndarray) -> DataFrame:
+    """In how many texts each ``term`` stands whose ``cell`` is flagged in the sieve."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batch["text"] for batch in batches):
-            terms = among
-            if terms is None:
-                spellings = split_words(pc.utf8_lower(part)).vocabulary.cast(pa.string())
-                terms = _terms_of(pc.utf8_trim(spellings, PUNCTUATION)).drop_null().unique()
-            counts = np.bincount(features(part, terms).columns, minlength=len(terms))
-            yield pa.record_batch({"term": terms, "n": counts}).filter(counts > 0)
+            words = _bare_words(part)
+            coded = _terms_of(words.vocabulary).dictionary_encode()
+            terms = coded.dictionary
+            counts = np.bincount(_features(words, coded.indices).columns, minlength=len(terms))
+            cells = (string_hashes(terms) % np.uint64(len(sieve))).astype(np.int32)
+            yield pa.record_batch({"term": terms, "cell": cells, "n": counts}).filter(sieve[cells])
 
-    partial = texts.select("text").mapInArrow(count_terms, "term string, n long")
-    return partial.groupBy("term").agg(F.sum("n").alias(name))
+    partial = texts.select("text").mapInArrow(count_terms, "term string, cell int, n long")
+    return partial.groupBy("term", "cell").agg(F.sum("n").alias(name))
 
 
 def _choose_terms(
-    positives: DataFrame, texts: DataFrame, confirmed_share: float, prior: float
+    positives: DataFrame, texts: DataFrame, confirmed_share: float, prior: float, most: int
 ) -> list[str]:
     """The terms whose texts are confirmed about as often as toxic texts, not as texts at large."""
     toxic_share = PURITY * min(1.0, confirmed_share / prior)
     if toxic_share <= confirmed_share:
         return []
-    candidates = materialise(
-        _document_counts(positives, "confirmed")
-        .where(F.col("confirmed") > 1)
-        .orderBy(F.desc("confirmed"), "term")
-        .limit(MAX_CANDIDATES)
-    )
-    among = candidates.toArrow()["term"].combine_chunks().cast(pa.string())
+    seen = _document_counts(positives, "confirmed", np.ones(SIEVE_CELLS, bool))
+    candidates = materialise(seen.where(F.col("confirmed") > 1))
+    sieve = np.zeros(SIEVE_CELLS, bool)
+    sieve[candidates.select("cell").distinct().toArrow()["cell"].to_numpy()] = True
     if_confirmed = math.log(toxic_share / confirmed_share)
     if_not = math.log((1 - toxic_share) / (1 - confirmed_share))
     evidence = F.col("confirmed") * (if_confirmed - if_not) + F.col("anywhere") * if_not
     chosen = (
-        candidates.join(_document_counts(texts, "anywhere", among), "term")
+        candidates.join(_document_counts(texts, "anywhere", sieve), ["term", "cell"])
         .where(evidence > MIN_EVIDENCE)
         .orderBy(evidence.desc(), "term")
     )
-    return [row.term for row in chosen.take(MAX_TERMS)]
+    return [row.term for row in chosen.take(most)]
 
 
 def _sample(texts: DataFrame, size: int, most: int, terms: list[str]) -> Features:

@@ -59,6 +59,14 @@ def test_unconfirmed_toxic_texts_are_found_and_odd_rows_scored(spark):
     assert 0 < null == empty < 0.5 and long < 0.5 and long < spiked
 
 
+def test_a_rare_insult_is_learned_behind_any_number_of_commoner_words(spark):
+    common = " ".join(f"w{n}" for n in range(110_000))
+    said = [f"{common} {INSULTS[0] * (doc_id < 3)}" for doc_id in range(20)]
+    confirmed = frame(spark, "doc_id long", [(doc_id,) for doc_id in range(4)])
+    model = fit_toxicity(texts(spark, enumerate(said)), confirmed, 0.2, max_terms=2)
+    assert model.terms == ["grum", "grumb"]
+
+
 def test_held_out_labels_and_clean_labels_teach_nothing(spark, tmp_path_factory):
     def scores(labels):
         folder = tmp_path_factory.mktemp("comments")
