@@ -203,7 +203,7 @@ def _document_counts(texts: DataFrame, name: str, sieve: np.ndarray) -> DataFram
             yield pa.record_batch({"term": terms, "cell": cells, "n": counts}).filter(sieve[cells])
 
     partial = texts.select("text").mapInArrow(count_terms, "term string, cell int, n long")
-    return partial.groupBy("term", "cell").agg(F.sum("n").alias(name))
+    return partial.groupBy("term").agg(F.sum("n").alias(name), F.max("cell").alias("cell"))
 
 
 def _choose_terms(
@@ -221,7 +221,7 @@ def _choose_terms(
     if_not = math.log((1 - toxic_share) / (1 - confirmed_share))
     evidence = F.col("confirmed") * (if_confirmed - if_not) + F.col("anywhere") * if_not
     chosen = (
-        candidates.join(_document_counts(texts, "anywhere", sieve), ["term", "cell"])
+        candidates.join(_document_counts(texts, "anywhere", sieve).drop("cell"), "term")
         .where(evidence > MIN_EVIDENCE)
         .orderBy(evidence.desc(), "term")
     )
