@@ -151,9 +151,13 @@ def minimise_risk(
 
 
 def features(texts: pa.Array, terms: pa.Array) -> Features:
-    """For each text and term, its distinct words that bear the term, scaled by its length."""
+    """For each text and term, how often a word bears the term, scaled by the text's length."""
     words = _bare_words(texts)
-    return _features(words, pc.index_in(_terms_of(words.vocabulary), terms))
+    borne = _borne(pc.index_in(_terms_of(words.vocabulary), terms))
+    known = (borne >= 0).any(axis=0)[words.codes]
+    rows, columns, counts = _count_borne(words.rows()[known], words.codes[known], borne)
+    scale = (1 + np.diff(words.offsets) / SHORT_TEXT_WORDS) ** -LENGTH_POWER
+    return Features(rows, columns, counts * scale[rows], len(scale))
 
 
 def _bare_words(texts: pa.Array) -> Words:
@@ -163,15 +167,15 @@ def _bare_words(texts: pa.Array) -> Words:
     return Words(bare.dictionary, bare.indices.to_numpy()[words.codes], words.offsets)
 
 
-def _features(words: Words, term_columns: pa.Array) -> Features:
-    """``features``, given the column, if any, of each of the ``_terms_of`` the vocabulary."""
-    borne = term_columns.fill_null(-1).to_numpy()
-    borne = borne.reshape(1 + len(STEM_LENGTHS), len(words.vocabulary))
-    rows, codes, _ = _count_pairs(words.rows(), words.codes)
+def _borne(term_columns: pa.Array) -> np.ndarray:
+    """The columns of the ``_terms_of`` a vocabulary, by form and word: -1 where there is none."""
+    return term_columns.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
+
+
+def _count_borne(rows: np.ndarray, codes: np.ndarray, borne: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each row and term column, with how many of the row's given words bear that term."""
     forms, uses = np.nonzero(borne[:, codes] >= 0)
-    rows, columns, counts = _count_pairs(rows[uses], borne[forms, codes[uses]])
-    scale = (1 + np.diff(words.offsets) / SHORT_TEXT_WORDS) ** -LENGTH_POWER
-    return Features(rows, columns, counts * scale[rows], len(scale))
+    return _count_pairs(rows[uses], borne[forms, codes[uses]])
 
 
 def _terms_of(words: pa.Array) -> pa.Array:
@@ -198,7 +202,9 @@ def _document_counts(texts: DataFrame, name: str, sieve: np.ndarray) -> DataFram
             words = _bare_words(part)
             coded = _terms_of(words.vocabulary).dictionary_encode()
             terms = coded.dictionary
-            counts = np.bincount(_features(words, coded.indices).columns, minlength=len(terms))
+            rows, codes, _ = _count_pairs(words.rows(), words.codes)
+            _, columns, _ = _count_borne(rows, codes, _borne(coded.indices))
+            counts = np.bincount(columns, minlength=len(terms))
             cells = (string_hashes(terms) % np.uint64(len(sieve))).astype(np.int32)
             yield pa.record_batch({"term": terms, "cell": cells, "n": counts}).filter(sieve[cells])
 

@@ -27,12 +27,12 @@ def is_held_out(doc_id):
     return crc32(str(doc_id).encode()) % 3 == 1
 
 
-def test_features_count_the_distinct_words_that_bear_a_term():
+def test_features_count_every_word_that_bears_a_term():
     found = features(
         pa.array(["Blorf! blorfer, BLORFER", "", "blor"]), pa.array(["blorf ", "blor"])
     )
     assert list(zip(found.rows, found.columns)) == [(0, 0), (0, 1), (2, 1)]
-    assert found.values == pytest.approx([1.03**-0.75, 2 * 1.03**-0.75, 1.01**-0.75])
+    assert found.values == pytest.approx([1.03**-0.75, 3 * 1.03**-0.75, 1.01**-0.75])
 
 
 def test_the_prior_corrects_for_positives_among_the_unlabelled():
@@ -59,6 +59,19 @@ def test_unconfirmed_toxic_texts_are_found_and_odd_rows_scored(spark):
     assert 0 < null == empty < 0.5 and long < 0.5 and long < spiked
 
 
+def test_long_toxic_texts_are_flagged_and_equally_long_clean_ones_are_not(spark):
+    docs = texts(spark, [(i, comment(i)) for i in range(600)])
+    model = fit_toxicity(docs, frame(spark, "doc_id long", [(i,) for i in range(0, 200, 5)]), 0.2)
+
+    def thread(first, length):
+        return " ".join(comment(first + 5 * no) for no in range(length // 80))
+
+    for length in (20_000, 200_000):
+        threads = texts(spark, enumerate([thread(1000, length), thread(1001, length)]))
+        toxic, clean = (row[0] for row in threads.select(model.score()).collect())
+        assert toxic >= 0.7 and clean < 0.5
+
+
 def test_a_rare_insult_is_learned_behind_any_number_of_commoner_words(spark):
     common = " ".join(f"w{n}" for n in range(110_000))
     said = [f"{common} {INSULTS[0] * (doc_id < 3)}" for doc_id in range(20)]
