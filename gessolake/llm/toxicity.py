@@ -88,14 +88,14 @@ def fit_toxicity(
     *,
     max_confirmed: int = 20_000,
     max_unlabelled: int = 60_000,
-    max_terms: int = 5_000,
+    max_terms: int | None = None,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, and all of them unlabelled.
 
     ``prior`` is the share of toxic documents in the corpus. The weights are fitted on at most
     ``max_confirmed`` and ``max_unlabelled`` documents, chosen by hash. Every term that two of those
-    confirmed texts share is counted in the whole corpus, and the model is made of the ``max_terms``
-    with the most evidence.
+    confirmed texts share is counted in the whole corpus, and the model is made of all that have
+    enough evidence. A caller who wants a smaller model can ask for only the best ``max_terms``.
 
     Null ids confirm nothing, and repeated ones count once. Null texts are empty, and further
     columns are ignored. Without any confirmed document, every text scores ``prior``.
@@ -213,7 +213,7 @@ def _document_counts(texts: DataFrame, name: str, sieve: np.ndarray) -> DataFram
 
 
 def _choose_terms(
-    positives: DataFrame, texts: DataFrame, confirmed_share: float, prior: float, most: int
+    positives: DataFrame, texts: DataFrame, confirmed_share: float, prior: float, most: int | None
 ) -> list[str]:
     """The terms whose texts are confirmed about as often as toxic texts, not as texts at large."""
     toxic_share = PURITY * min(1.0, confirmed_share / prior)
@@ -231,7 +231,9 @@ def _choose_terms(
         .where(evidence > MIN_EVIDENCE)
         .orderBy(evidence.desc(), "term")
     )
-    return [row.term for row in chosen.take(most)]
+    if most is not None:
+        chosen = chosen.limit(most)
+    return chosen.select("term").toArrow()["term"].to_pylist()
 
 
 def _sample(texts: DataFrame, size: int, most: int, terms: list[str]) -> Features:

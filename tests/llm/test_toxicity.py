@@ -80,6 +80,15 @@ def test_a_rare_insult_is_learned_behind_any_number_of_commoner_words(spark):
     assert model.terms == ["grum", "grumb"]
 
 
+def test_every_term_with_enough_evidence_gets_a_weight(spark):
+    variants = [f"{INSULTS[0]}{no}" for no in range(6_000)]
+    said = [" ".join(variants) if doc_id < 4 else prose(doc_id, 80) for doc_id in range(20)]
+    confirmed = frame(spark, "doc_id long", [(doc_id,) for doc_id in range(4)])
+    model = fit_toxicity(texts(spark, enumerate(said)), confirmed, 0.2)
+    weights = dict(zip(model.terms, model.weights, strict=True))
+    assert sum(weights.get(f"{variant} ", 0) > 0 for variant in variants) == len(variants)
+
+
 def test_held_out_labels_and_clean_labels_teach_nothing(spark, tmp_path_factory):
     def scores(labels):
         folder = tmp_path_factory.mktemp("comments")
