@@ -41,13 +41,16 @@ def shuffled_shards(
     spark: SparkSession, dataset: str, *, shards: int = 24, seed: int = 0
 ) -> DataFrame:
     """Each document's shard and slot after a uniform shuffle into shards of equally many rows."""
-    records = read_table(spark, dataset, "documents").select(
+    placed = shard_rows(read_table(spark, dataset, "documents"), shards, seed=seed)
+    return placed.select(
         "doc_id",
         (F.octet_length(text_of()).cast("long") + RECORD_OVERHEAD).alias("size"),
         F.crc32(text_of().cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shard_rows(records, shards, seed=seed).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def source_mix(spark: SparkSession, dataset: str, *, weights: Weights | None = None) -> DataFrame:

@@ -65,3 +65,12 @@ def test_the_report_measures_whole_texts(spark, tmp_path):
     assert rows(report.drop("shard")) == bag(
         (i, len(b) + 8, crc32(b), "rows", 0, None) for i, b in data
     )
+
+
+def test_the_report_is_made_from_shuffled_texts(spark, tmp_path):
+    records = [(no, f"text {no}") for no in range(10)]
+    report = shuffled_shards(
+        spark, save(tmp_path, "documents", "doc_id long, text string", records)
+    )
+    permuted = spark.read.parquet(*report.inputFiles())
+    assert rows(permuted.select("row.*")) == bag(records)
