@@ -1,9 +1,9 @@
 """Recommending artists to museums from the circles that they belong to.
 
 A museum's anchors are its rarest artists that some other museum shows too, and every two of them
-name a circle. The model is the count of each artist in each circle. Museums are never paired: one
-belongs to a fixed number of circles at most, so the work grows with the holdings however alike the
-museums are.
+name a circle. It also joins a group, a circle that all its shared artists choose by vote. The model
+is the count of each artist in each circle. A holding casts one vote, and a museum belongs to a
+fixed number of circles at most, so the work grows with the holdings however alike the museums are.
 """
 
 from itertools import combinations
@@ -23,6 +23,9 @@ MEMBERSHIP = ["museum_id", "circle"]
 # The circle of all museums, whose chart is plain popularity.
 EVERYONE = ""
 
+# A group's name is this mark and the id of its host.
+GROUP = "@"
+
 
 def recommend_artists_to_museums(spark: SparkSession, dataset: Dataset, *, k: int = 5) -> DataFrame:
     """For every museum with an attributed work, the best ``k`` artists that it doesn't show yet.
@@ -31,6 +34,9 @@ def recommend_artists_to_museums(spark: SparkSession, dataset: Dataset, *, k: in
     of all museums that do. A museum's affinity to the circle is its Jaccard similarity to the mean
     other member, with one of the two artists that they share by construction left out. The
     ``score`` is the highest affinity times appeal in any circle, and at least that share of all.
+
+    In a group the affinity is 1, and the appeal is the share of all museums times one plus the
+    share of the other members. So a group also guides a collection too large to resemble any other.
     """
     shown = artists_shown(Catalogue.open(spark, dataset))
     n_museums = max(shown.select("museum_id").distinct().count(), 1)
@@ -40,8 +46,10 @@ def recommend_artists_to_museums(spark: SparkSession, dataset: Dataset, *, k: in
 
     popularity, others = F.col("reach") / n_museums, F.col("members") - 1
     in_circle = F.when(F.col("circle") != EVERYONE, F.col("count") / others).otherwise(0)
+    in_group = F.col("circle").startswith(GROUP)
+    appeal = F.when(in_group, popularity * (1 + in_circle)).otherwise(in_circle + popularity)
     counts = in_circles.groupBy("circle", "members", "artist_id", "reach").count()
-    counts = counts.select("circle", "artist_id", "count", (in_circle + popularity).alias("appeal"))
+    counts = counts.select("circle", "artist_id", "count", appeal.alias("appeal"))
     by_appeal = [F.desc("appeal"), "artist_id"]
     charts = materialise(number_rows(materialise(counts), ["circle"], by_appeal, "place"))
 
@@ -65,8 +73,9 @@ def _memberships(held: DataFrame) -> DataFrame:
         for a, b in combinations(range(ANCHORS), 2)
     ]
     circle = F.explode(F.array_compact(F.array(F.lit(EVERYONE), *names))).alias("circle")
-    sizes = held.groupBy("museum_id").count().join(anchors, "museum_id", "left")
-    joined = materialise(sizes.select("museum_id", "count", circle))
+    sizes = materialise(held.groupBy("museum_id").count())
+    anchored = sizes.join(anchors, "museum_id", "left").select("museum_id", "count", circle)
+    joined = materialise(anchored.unionByName(sizes.join(_groups(shared, sizes), "museum_id")))
     totals = joined.groupBy("circle").agg(
         F.count("*").alias("members"), F.sum("count").alias("holdings")
     )
@@ -74,6 +83,25 @@ def _memberships(held: DataFrame) -> DataFrame:
     return materialise(lookup(joined.drop("count"), lively, "circle"))
 
 
+def _groups(shared: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The ``circle`` of each museum's group, and of the group that it hosts, if any.
+
+    An artist's museums line up from the largest collection down. Each votes for the one before it,
+    and the first for the second. A museum joins the host that it voted for most, over all its
+    artists. Ties go to the smaller id.
+    """
+    sized = materialise(lookup(shared, sizes, "museum_id"))
+    lines = materialise(number_rows(sized, ["artist_id"], [F.desc("count"), "museum_id"]))
+    beside = F.when(F.col("row_no") == 1, 2).otherwise(F.col("row_no") - 1)
+    voters = lines.select("museum_id", "artist_id", beside.alias("row_no"))
+    hosts = lines.select(F.col("museum_id").alias("host"), "artist_id", "row_no")
+    votes = voters.join(hosts, ["artist_id", "row_no"]).groupBy("museum_id", "host").count()
+    host = F.min_by("host", F.struct(-F.col("count"), "host")).alias("host")
+    chosen = votes.groupBy("museum_id").agg(host)
+    member = F.explode(F.array("museum_id", "host")).alias("museum_id")
+    return chosen.select(member, F.concat(F.lit(GROUP), "host").alias("circle")).distinct()
+
+
 def _free_places(placed: DataFrame, k: int) -> DataFrame:
     """Each member's ``affinity``, with the first ``k`` places in the circle's chart that it lacks.
 
@@ -84,7 +112,8 @@ def _free_places(placed: DataFrame, k: int) -> DataFrame:
     places = F.array(*[n + F.count_if(free_above < n) for n in range(1, k + 1)])
     others, own, common = F.col("members") - 1, F.count("*"), F.sum(F.col("count") - 1)
     either = own * others + (F.col("holdings") - own) - common
-    affinity = F.when(F.col("circle") == EVERYONE, 1.0).otherwise((common - others) / either)
+    unanchored = (F.col("circle") == EVERYONE) | F.col("circle").startswith(GROUP)
+    affinity = F.when(unanchored, 1.0).otherwise((common - others) / either)
     members = numbered.groupBy(*MEMBERSHIP, "members", "holdings")
     members = members.agg(affinity.alias("affinity"), places.alias("places"))
     return materialise(members.select(*MEMBERSHIP, "affinity", F.explode("places").alias("place")))

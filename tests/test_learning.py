@@ -194,6 +194,15 @@ def test_recommendations_equal_scoring_every_artist(case):
         anchors = sorted((shares[a], a) for a in own if shares[a] > 1 / len(shown))[:6]
         for pair in combinations(anchors, 2):
             circles[pair].add(museum)
+    votes, groups = defaultdict(Counter), defaultdict(set)
+    by_size = sorted(shown, key=lambda m: (-len(shown[m]), m))
+    for artist in shares:
+        if len(line := [m for m in by_size if artist in shown[m]]) > 1:
+            for museum, host in zip(line, [line[1], *line[:-1]], strict=True):
+                votes[museum][host] += 1
+    for museum, cast in votes.items():
+        _, host = min((-n, host) for host, n in cast.items())
+        groups[host] |= {museum, host}
     for museum, own in shown.items():
         scores = {artist: share for artist, share in shares.items() if artist not in own}
         for members in circles.values():
@@ -202,12 +211,27 @@ def test_recommendations_equal_scoring_every_artist(case):
                 for artist in set().union(*others) - own:
                     appeal = sum(artist in o for o in others) / len(others) + shares[artist]
                     scores[artist] = max(scores[artist], affinity * appeal)
+        for members in groups.values():
+            if museum in members:
+                others = [shown[m] for m in members - {museum}]
+                for artist in set().union(*others) - own:
+                    lift = 1 + sum(artist in o for o in others) / len(others)
+                    scores[artist] = max(scores[artist], shares[artist] * lift)
         best = sorted((-round(score, 12), artist) for artist, score in scores.items())[:5]
         expected += [(museum, no, artist) for no, (_, artist) in enumerate(best, 1)]
     found = recommend_artists_to_museums(spark, dataset).collect()
     assert bag(row[:3] for row in found) == bag(expected)
 
 
+def test_recommendations_draw_on_more_than_the_rarest_artists(spark):
+    rare = [(museum, artist) for artist in range(60) for museum in (0, 100 + artist)]
+    common = [(museum, artist) for museum in (0, 1, 2) for artist in (70, 71, 72)]
+    among_peers, popular = [(1, 80), (2, 80)], [(museum, 90) for museum in (3, 4, 5)]
+    tables = catalogue(spark, artwork=as_works(rare + common + among_peers + popular))
+    found = recommend_artists_to_museums(spark, tables).where("museum_id = 0").collect()
+    assert sorted((row.recommendation_no, row.artist_id) for row in found) == [(1, 80), (2, 90)]
+
+
 def test_recommendations_find_more_hidden_artists_than_popularity(spark, sample_dataset):
     holdings = query(sample_dataset, HOLDINGS)
     is_hidden = np.random.default_rng(0).random(len(holdings)) < 0.2
