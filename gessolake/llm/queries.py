@@ -1,17 +1,20 @@
-"""The corpus operators applied to the whole tables of a stored dataset, a row per document.
+"""The corpus operators applied to the whole tables of a stored dataset.
 
-``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``. ``labels`` has ``doc_id`` and
-``toxic`` for some of them, and ``pages`` has ``page_id``, ``url`` and ``html``. Where an operator
-makes texts or tokens, these reports give their digests. Each operator's docstring says what becomes
-of nulls, repeats and other odd rows.
+``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``. ``labels`` has ``doc_id``,
+``toxic`` and ``quality`` for some of them, ``pages`` has ``page_id``, ``url`` and ``html``, and
+``embeddings`` has ``vec_id`` and ``embedding``. Where an operator makes texts or tokens, these
+reports give their digests. Each operator's docstring says what becomes of nulls, repeats and other
+odd rows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gessolake.llm.bpe import Vocabulary
-from gessolake.llm.corpus import read_table, spread, text_of
+from gessolake.llm.corpus import constant, read_table, spread, text_of
 from gessolake.llm.digest_index import find_exact_copies
+from gessolake.llm.filter_audit import audit_orders, with_copy_flag
+from gessolake.llm.jaccard_join import Resemblance, jaccard_components
 from gessolake.llm.labelers import KINDS
 from gessolake.llm.languages import identify_languages, is_accepted
 from gessolake.llm.markup import markup_language, visible_text
@@ -21,10 +24,15 @@ from gessolake.llm.passages import remove_repeated_passages
 from gessolake.llm.personal_data import fit_span_classifier
 from gessolake.llm.sharding import shard_rows
 from gessolake.llm.toxicity import fit_toxicity
+from gessolake.llm.whitening import fit_whitening, identity_error, quantised
+from gessolake.operators.skew import lookup
+from gessolake.workspace import materialise
 
 # What a record takes up in a shard besides its text.
 RECORD_OVERHEAD = 8
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def exact_copies(spark: SparkSession, dataset: str, *, index: str | None = None) -> DataFrame:
     """Each document with the one that stays of its equals, letter case from A to Z aside.
@@ -140,3 +148,80 @@ def personal_data_spans(spark: SparkSession, dataset: str) -> DataFrame:
 def near_copies(spark: SparkSession, dataset: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one that stays."""
     return near_duplicate_classes(read_table(spark, dataset, "documents")).drop("text_hash")
+
+
+def whitened_embeddings(
+    spark: SparkSession,
+    dataset: str,
+    *,
+    components: int = 8,
+    scale: float = 1024,
+    offset: int = 100_000,
+) -> DataFrame:
+    """Each usable embedding, ``quantised`` and whitened, with a row for each leading component.
+
+    ``n`` vectors were fitted, ``deviation`` is the vector's exact squared distance from their mean
+    times ``n`` squared, and ``explained`` is the component's share of the variance.
+    ``identity_error`` is measured on the result: how far its covariance is from the identity.
+    """
+    embeddings = read_table(spark, dataset, "embeddings")
+    vectors = embeddings.select("vec_id", quantised("embedding", scale, offset).alias("x"))
+    vectors = materialise(vectors)
+    model = fit_whitening(vectors, "x")
+    whitened = materialise(
+        vectors.where(model.covers("x")).select(
+            "vec_id",
+            model.deviation("x").alias("deviation"),
+            model.apply("x", components).alias("y"),
+        )
+    )
+    shares = constant(model.explained()[:components].tolist(), "array<double>")
+    return whitened.select("*", F.posexplode("y").alias("no", "whitened")).select(
+        "vec_id",
+        (F.col("no") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("no")].alias("explained"),
+        F.lit(identity_error(whitened, "y")).alias("identity_error"),
+    )
+
+
+def shingle_components(
+    spark: SparkSession, dataset: str, *, shingle_words: int = 3, percent: int = 90
+) -> DataFrame:
+    """Each document's number of shingles, and the least id that a chain of similar sets reaches."""
+    docs = read_table(spark, dataset, "documents")
+    return jaccard_components(docs, Resemblance(shingle_words, percent))
+
+
+def filter_interactions(spark: SparkSession, dataset: str) -> DataFrame:
+    """What five common filters remove from each language, at every step of every order.
+
+    A document fails A with under 100 words, B if under 80 % of them are distinct, C if over 10 % of
+    its characters are capitals from A to Z, D with any of ``#$%&*|``, and E if a smaller id has the
+    same text. ``good_lost`` and ``toxic_lost`` count removed documents that any label marks so.
+    """
+    text = text_of()
+    docs = spread(read_table(spark, dataset, "documents").select("doc_id", "lang", "text"))
+    n_words, n_distinct = (F.size(w).cast("long") for w in ("words", F.array_distinct("words")))
+    capitals = F.regexp_count(text, F.lit("[A-Z]")).cast("long")
+    measured = docs.withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0)).select(
+        "doc_id",
+        "lang",
+        (n_words < 100).alias("A"),
+        (100 * n_distinct < 80 * n_words).alias("B"),
+        (10 * capitals > F.length(text)).alias("C"),
+        text.rlike("[#$%&*|]").alias("D"),
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+    )
+    labels = read_table(spark, dataset, "labels").groupBy("doc_id")
+    labels = labels.agg(*[F.max(F.col(name) == 1).alias(name) for name in ("quality", "toxic")])
+    measured = materialise(measured)
+    flagged = with_copy_flag(measured, "digest", "E").drop("digest")
+    return audit_orders(
+        lookup(flagged, labels, "doc_id", "left", profile=measured),
+        {name: F.col(name) for name in "ABCDE"},
+        part=F.col("lang"),
+        losses={"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")},
+    ).drop("filter")
