@@ -2,5 +2,6 @@
 
 from gessolake.session import build_session
 from gessolake.sources.catalogue import Catalogue
+from gessolake.sources.database import Database
 
-__all__ = ["Catalogue", "build_session"]
+__all__ = ["Catalogue", "Database", "build_session"]

@@ -2,6 +2,7 @@
 
 Each job adds a snapshot of the whole dataset to ``target`` (see ``Catalogue.save_change``). Any
 question can then take ``target`` as its dataset, and the next job both as dataset and as target.
+With one ``Database`` as both, a job changes that database in place.
 """
 
 import logging
@@ -16,7 +17,13 @@ from gessolake.jobs.reports import count_report
 from gessolake.operators.duplicates import number_copies
 from gessolake.operators.relations import distinct_ids
 from gessolake.operators.skew import lookup
-from gessolake.sources.catalogue import CLEANED_TABLES, INVALID_HOURS_COPY, Catalogue, Dataset
+from gessolake.sources.catalogue import (
+    CLEANED_TABLES,
+    INVALID_HOURS_COPY,
+    Catalogue,
+    Dataset,
+    Target,
+)
 from gessolake.sources.schemas import CATALOGUE, KEYS, LINKS
 from gessolake.workspace import cached, reusable
 
@@ -27,14 +34,14 @@ DEPENDENT_TABLES = ["product_size", "work_subject", "image_link", "museum_hours"
 
 
 def clean_catalogue(
-    spark: SparkSession, dataset: Dataset, target: str | None = None, *, standalone: bool = True
+    spark: SparkSession, dataset: Dataset, target: Target = None, *, standalone: bool = True
 ) -> DataFrame:
     """Save all eight tables as a clean snapshot, and report how many rows each lost.
 
     Unless the snapshot is to be ``standalone``, the tables that need no cleaning aren't copied.
     """
     tables = Catalogue.open(spark, dataset).check()
-    root = tables.output_folder(target, "clean")
+    root = tables.destination(target, "clean")
     dirty = [table for table in CLEANED_TABLES if table not in tables.clean_tables]
     cleaned = {table: tables.clean(table) for table in (CATALOGUE if standalone else dirty)}
     saved = tables.save_change(root, cleaned, clean=CLEANED_TABLES)
@@ -45,45 +52,41 @@ def clean_catalogue(
     return count_report(counted).withColumn("n_removed", F.col("n_raw") - F.col("n_clean"))
 
 
-def dedupe_work(spark: SparkSession, dataset: Dataset, target: str | None = None) -> DataFrame:
+def dedupe_work(spark: SparkSession, dataset: Dataset, target: Target = None) -> DataFrame:
     """Save one artwork record per work id: the least by name, artist, style and museum."""
     return _save_clean(spark, dataset, "artwork", target)
 
 
-def dedupe_product_size(
-    spark: SparkSession, dataset: Dataset, target: str | None = None
-) -> DataFrame:
+def dedupe_product_size(spark: SparkSession, dataset: Dataset, target: Target = None) -> DataFrame:
     """Save one offer per work and size: the cheapest, a missing price counting as the least."""
     return _save_clean(spark, dataset, "product_size", target)
 
 
-def dedupe_subject(spark: SparkSession, dataset: Dataset, target: str | None = None) -> DataFrame:
+def dedupe_subject(spark: SparkSession, dataset: Dataset, target: Target = None) -> DataFrame:
     """Save one tag per work and subject."""
     return _save_clean(spark, dataset, "work_subject", target)
 
 
-def dedupe_image_link(
-    spark: SparkSession, dataset: Dataset, target: str | None = None
-) -> DataFrame:
+def dedupe_image_link(spark: SparkSession, dataset: Dataset, target: Target = None) -> DataFrame:
     """Save one image link per work, the least url, and log how many links remain."""
     links = _save_clean(spark, dataset, "image_link", target)
     log.info("saved %d image links", links.count())
     return links
 
 
-def _save_clean(spark: SparkSession, dataset: Dataset, table: str, target: str | None) -> DataFrame:
+def _save_clean(spark: SparkSession, dataset: Dataset, table: str, target: Target) -> DataFrame:
     tables = Catalogue.open(spark, dataset)
-    root, clean = tables.output_folder(target, table), tables.clean_tables | {table}
+    root, clean = tables.destination(target, table), tables.clean_tables | {table}
     return tables.save_change(root, {table: tables.clean(table)}, clean=clean)[table]
 
 
-def repair_hours(spark: SparkSession, dataset: Dataset, target: str | None = None) -> DataFrame:
+def repair_hours(spark: SparkSession, dataset: Dataset, target: Target = None) -> DataFrame:
     """Save the opening hours without the second entry of each museum and day.
 
     Those entries go to ``removed.parquet`` in the snapshot. Repaired hours aren't repaired again.
     """
     tables, table = Catalogue.open(spark, dataset), "museum_hours"
-    root = tables.output_folder(target, "hours")
+    root = tables.destination(target, "hours")
     number = unused_name("copy_no", tables.raw(table).columns)
     numbered = reusable(number_copies(tables.raw(table), KEYS[table], name=number, total=None))
     is_invalid = (F.col(number) == INVALID_HOURS_COPY) & F.lit(table not in tables.clean_tables)
@@ -95,7 +98,7 @@ def repair_hours(spark: SparkSession, dataset: Dataset, target: str | None = Non
 def delete_rows(
     spark: SparkSession,
     dataset: Dataset,
-    target: str | None = None,
+    target: Target = None,
     *,
     table: str,
     condition: Column | str,
@@ -107,35 +110,31 @@ def delete_rows(
     tables = Catalogue.open(spark, dataset)
     is_deleted = F.expr(condition) if isinstance(condition, str) else condition
     kept = tables.raw(table).where(~is_deleted.eqNullSafe(True))
-    root = tables.output_folder(target, table)
+    root = tables.destination(target, table)
     return tables.save_change(root, {table: kept}, clean=tables.clean_tables)[table]
 
 
 def delete_marked_up_offers(
-    spark: SparkSession, dataset: Dataset, target: str | None = None
+    spark: SparkSession, dataset: Dataset, target: Target = None
 ) -> DataFrame:
     """Save the offers without those that ask more than their regular price."""
     return delete_rows(spark, dataset, target, table="product_size", condition=is_marked_up())
 
 
-def delete_blank_tags(
-    spark: SparkSession, dataset: Dataset, target: str | None = None
-) -> DataFrame:
+def delete_blank_tags(spark: SparkSession, dataset: Dataset, target: Target = None) -> DataFrame:
     """Save the tags without those whose subject is missing, empty or nothing but spaces."""
     is_blank = F.col("subject").isNull() | (F.trim("subject") == "")
     return delete_rows(spark, dataset, target, table="work_subject", condition=is_blank)
 
 
-def purge_orphan_rows(
-    spark: SparkSession, dataset: Dataset, target: str | None = None
-) -> DataFrame:
+def purge_orphan_rows(spark: SparkSession, dataset: Dataset, target: Target = None) -> DataFrame:
     """Save offers, tags, images and hours without the rows whose work, size or museum is unknown.
 
     The orphans go to ``quarantine/<table>.parquet`` in the snapshot, with a last column that names
     every broken link: ``reason``, or ``_reason`` if that is taken. The report counts both parts.
     """
     tables = Catalogue.open(spark, dataset)
-    root, parts = tables.output_folder(target, "purged"), {}
+    root, parts = tables.destination(target, "purged"), {}
     with ExitStack() as caches:
         for table in DEPENDENT_TABLES:
             reason = unused_name("reason", tables.raw(table).columns)

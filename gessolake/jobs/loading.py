@@ -14,7 +14,7 @@ from gessolake.jobs.reports import count_report
 from gessolake.operators.relations import stack, with_every
 from gessolake.operators.skew import lookup
 from gessolake.session import run_together
-from gessolake.sources.catalogue import Catalogue, Dataset
+from gessolake.sources.catalogue import Catalogue, Dataset, Target
 from gessolake.sources.csv_folder import read_lines
 from gessolake.sources.deliveries import (
     BAD_VALUE,
@@ -98,7 +98,7 @@ def load_csv_folder(spark: SparkSession, dataset: str, target: str | None = None
 def append_delivery(
     spark: SparkSession,
     dataset: Dataset,
-    target: str | None = None,
+    target: Target = None,
     *,
     feeds: Dataset | None = None,
 ) -> DataFrame:
@@ -108,7 +108,7 @@ def append_delivery(
     in the new rows. A table without delivered rows isn't copied; one with them is raw again.
     """
     tables = Catalogue.open(spark, dataset)
-    root = tables.output_folder(target, "appended")
+    root = tables.destination(target, "appended")
     lines = Catalogue.open(spark, feeds or tables).raw("import_line")
     checked = _stage(lines.where(F.col("table_name") != "artwork"))
     delivered = checked.where(F.col("status") == LOADED).select("table_name").distinct()

@@ -14,8 +14,9 @@ from gessolake.functions.columns import unused_name
 from gessolake.functions.offers import is_upsert
 from gessolake.operators.duplicates import dedupe
 from gessolake.operators.skew import lookup
-from gessolake.sources.catalogue import Catalogue, Dataset
+from gessolake.sources.catalogue import Catalogue, Dataset, Target
 from gessolake.sources.changes import latest_changes, unusable_changes, usable_changes
+from gessolake.sources.database import Database
 from gessolake.sources.deliveries import check_lines, loaded_rows, rejected_lines, requiring
 from gessolake.sources.schemas import CATALOGUE, KEYS, OFFER_KEY
 from gessolake.workspace import cached
@@ -26,7 +27,7 @@ UNCHANGED = "unchanged"
 def upsert_imported_works(
     spark: SparkSession,
     dataset: Dataset,
-    target: str | None = None,
+    target: Target = None,
     *,
     feeds: Dataset | None = None,
 ) -> DataFrame:
@@ -36,7 +37,7 @@ def upsert_imported_works(
     without a work id are quarantined.
     """
     tables = Catalogue.open(spark, dataset)
-    root = tables.output_folder(target, "works")
+    root = tables.destination(target, "works")
     action = unused_name("action", tables.raw("artwork").columns)
     checked = check_lines(Catalogue.open(spark, feeds or tables).raw("import_line"), ["artwork"])
     with cached(requiring(checked, "artwork", "work_id")) as checked:
@@ -69,7 +70,7 @@ def upsert_works(works: DataFrame, revisions: DataFrame, report: str = "action")
 def merge_offer_changes(
     spark: SparkSession,
     dataset: Dataset,
-    target: str | None = None,
+    target: Target = None,
     *,
     feeds: Dataset | None = None,
 ) -> DataFrame:
@@ -79,7 +80,7 @@ def merge_offer_changes(
     must hold all changes since the offers were taken; ``stream_latest_offers`` takes it in parts.
     """
     tables = Catalogue.open(spark, dataset)
-    root, table = tables.output_folder(target, "offers"), "product_size"
+    root, table = tables.destination(target, "offers"), "product_size"
     feed = Catalogue.open(spark, feeds or tables).raw("offer_change")
     # Deduplicated by their whole key, both sides reach the join already partitioned for it.
     offers = tables.raw(table)
@@ -103,7 +104,7 @@ def apply_changes(offers: DataFrame, feed: DataFrame, report: str = "change_id")
 
 def _save_merge(
     tables: Catalogue,
-    root: str,
+    root: str | Database,
     table: str,
     merged: DataFrame,
     is_changed: Column,

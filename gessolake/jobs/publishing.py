@@ -1,16 +1,14 @@
 """Tables for others to use: the wide offer catalogue, the price list and a database."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gessolake.operators.skew import lookup
 from gessolake.operators.windows import number_rows
 from gessolake.plans.holdings import with_belongings
-from gessolake.session import run_together, shuffle_partitions
-from gessolake.sources.catalogue import CLEAN_MARKER, Catalogue, Dataset
-from gessolake.sources.paths import create_marker, qualified, table_path
+from gessolake.session import shuffle_partitions
+from gessolake.sources.catalogue import CLEANED_TABLES, Catalogue, Dataset
+from gessolake.sources.database import Buckets, Database
 from gessolake.sources.schemas import CATALOGUE, KEYS, OFFER_COLUMNS, OFFER_KEY
 from gessolake.sources.sinks import Versions, save_table
 
@@ -74,29 +72,18 @@ def publish_database(
     """Publish the clean tables in a database of the session's catalog, and list its works.
 
     Works, offers, tags and images are bucketed by work id, so joins among them need no shuffle.
-    Every run writes new files under ``target`` and points the tables to them, one by one. Open the
-    result with ``Catalogue.from_database(spark, database, is_clean=True)``.
+    Every run writes new files under ``target`` and only then points the tables to them. Any
+    question or change then takes ``Database(spark, database)`` as its dataset.
     """
     tables = Catalogue.open(spark, dataset).check()
-    root = qualified(spark, tables.output_folder(target, "database"))
-    spark.sql(
-        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :root",
-        {"name": database, "root": root},
+    by_work = Buckets(buckets or shuffle_partitions(spark), ["work_id"])
+    layouts = {table: by_work for table in CATALOGUE if "work_id" in KEYS[table]}
+    stored = Database(spark, database, buckets=layouts)
+    stored.create(tables.output_folder(target, "database"))
+    cleaned = {table: tables.clean(table) for table in CATALOGUE}
+    published = Catalogue.from_frames(
+        spark, tables.save_change(stored, cleaned, clean=CLEANED_TABLES), is_clean=True
     )
-
-    def publish(table: str, folder: str) -> None:
-        rows = tables.clean(table)
-        writer = rows.write
-        if "work_id" in KEYS[table]:
-            count = buckets or shuffle_partitions(spark)
-            writer = rows.repartition(count, "work_id").write.bucketBy(count, "work_id")
-        path = table_path(folder, table)
-        writer.saveAsTable(f"{database}.{table}", "parquet", "overwrite", path=path)
-
-    with Versions(spark, root).adding() as folder:
-        run_together(spark, [partial(publish, table, folder) for table in CATALOGUE])
-        create_marker(spark, f"{folder}/{CLEAN_MARKER}")
-    published = Catalogue.from_database(spark, database, is_clean=True)
     declared = CATALOGUE["artwork"].names
     works = with_belongings(published.raw("artwork").select(*declared), published)
     return works.select(*declared, "n_offers", "n_subjects", "url")

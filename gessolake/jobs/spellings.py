@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gessolake.operators.relations import stack
 from gessolake.operators.skew import lookup
 from gessolake.session import run_together
-from gessolake.sources.catalogue import Catalogue, Dataset
+from gessolake.sources.catalogue import Catalogue, Dataset, Target
 from gessolake.sources.schemas import CATALOGUE
 from gessolake.workspace import materialise
 
@@ -24,7 +24,7 @@ COMPARED_TEXTS = [
 ]
 
 
-def unify_spellings(spark: SparkSession, dataset: Dataset, target: str | None = None) -> DataFrame:
+def unify_spellings(spark: SparkSession, dataset: Dataset, target: Target = None) -> DataFrame:
     """Save a dataset with one spelling per name, place, day, style and subject; list the changes.
 
     Questions compare text exactly, while many databases ignore case and trailing spaces. To get
@@ -32,7 +32,7 @@ def unify_spellings(spark: SparkSession, dataset: Dataset, target: str | None =
     It is raw again, since rows that differed only in spelling have become duplicates.
     """
     tables = Catalogue.open(spark, dataset).check()
-    root = tables.output_folder(target, "unified")
+    root = tables.destination(target, "unified")
     finds = [partial(_rarer_spellings, tables.raw(table), text) for table, text in COMPARED_TEXTS]
     changes = dict(zip(COMPARED_TEXTS, run_together(spark, finds), strict=True))
 

@@ -7,11 +7,13 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gessolake.operators.duplicates import dedupe, drop_nth_duplicate
 from gessolake.operators.skew import cluster_unless_hot, lookup
 from gessolake.session import run_together
 from gessolake.sources import paths
+from gessolake.sources.database import Database, as_database, as_stored, is_noted_clean
 from gessolake.sources.files import read_files
 from gessolake.sources.schemas import CATALOGUE, FEEDS, KEYS, conform, schema_of
 from gessolake.sources.sinks import Versions, save_table
@@ -43,15 +45,20 @@ class Catalogue:
         self.spark = spark
         self.folder = folder
         self.clean_tables = set(CLEANED_TABLES if is_clean else [])
+        self.database: Database | None = None
         self.locations: dict[str, str] = {}
+        # The columns of those Parquet locations whose files alone don't tell them.
+        self.schemas: dict[str, StructType] = {}
         self._read = read
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, dataset: Dataset) -> Catalogue:
-        """Open a folder of ``<table>.parquet`` entries, or the newest snapshot saved in one."""
+        """Open a folder of ``<table>.parquet`` entries, its newest snapshot, or a database."""
         if isinstance(dataset, Catalogue):
             return dataset
+        if database := as_database(spark, dataset):
+            return cls.from_database(spark, database.name)
         root = os.fspath(dataset)
         return cls.from_files(spark, Versions(spark, root).latest() or root, "parquet")
 
@@ -64,17 +71,20 @@ class Catalogue:
         note = paths.read_note(spark, f"{folder}/{SNAPSHOT_NOTE}") or {}
         own = {table: paths.table_path(folder, table, file_format) for table in CATALOGUE | FEEDS}
         locations = own | note.get("unchanged", {})
+        schemas = {name: StructType.fromJson(it) for name, it in note.get("schemas", {}).items()}
 
         def read(table: str) -> DataFrame:
             path = locations[table]
             if not paths.exists(spark, path):
                 raise FileNotFoundError(f"dataset {folder} has no table {table!r}")
+            if table in schemas:
+                return spark.read.schema(schemas[table]).parquet(path)
             return read_files(spark, table, path, path.rpartition(".")[2], multi_line=multi_line)
 
         is_clean = paths.exists(spark, f"{folder}/{CLEAN_MARKER}")
         tables = cls(spark, read, folder=folder, is_clean=is_clean)
         tables.clean_tables.update(note.get("clean", []))
-        tables.locations = locations
+        tables.locations, tables.schemas = locations, schemas
         return tables
 
     @classmethod
@@ -82,14 +92,40 @@ class Catalogue:
         cls, spark: SparkSession, frames: Mapping[str, DataFrame], *, is_clean: bool = False
     ) -> Catalogue:
         """Use DataFrames from any source. Only the tables that a job reads need be there."""
-        return cls(spark, frames.__getitem__, is_clean=is_clean)
+
+        def read(table: str) -> DataFrame:
+            if table not in frames:
+                raise FileNotFoundError(f"dataset has no table {table!r}")
+            return frames[table]
+
+        return cls(spark, read, is_clean=is_clean)
 
     @classmethod
     def from_database(
         cls, spark: SparkSession, database: str, *, is_clean: bool = False
     ) -> Catalogue:
-        """Use the tables of a database in the session's catalog."""
-        return cls(spark, lambda table: spark.table(f"{database}.{table}"), is_clean=is_clean)
+        """Use the tables and views of a database in the session's catalog.
+
+        Tables that a job has saved there as clean are recognised; ``is_clean`` vouches for all.
+        """
+        stored = Database(spark, database)
+        tables = cls(spark, stored.read, is_clean=is_clean)
+        tables.database, names = stored, list(CATALOGUE | FEEDS)
+        layouts = run_together(spark, [partial(stored.layout, table) for table in names])
+        for table, layout in zip(names, layouts, strict=True):
+            if layout:
+                tables.locations[table], tables.schemas[table] = layout.location, layout.schema
+                if is_noted_clean(spark, layout.location):
+                    tables.clean_tables.add(table)
+        return tables
+
+    def has(self, table: str) -> bool:
+        """Whether the dataset holds this table."""
+        try:
+            self.raw(table)
+        except FileNotFoundError:
+            return False
+        return True
 
     def raw(self, table: str) -> DataFrame:
         """All rows and columns of a table as stored."""
@@ -143,34 +179,86 @@ class Catalogue:
         """
         if target is None:
             return new_folder(self.spark, purpose)
+        if as_database(self.spark, target):
+            raise ValueError("this job changes no table, so its target must be a folder")
         target = os.fspath(target)
         wanted = paths.qualified(self.spark, target)
         for location in self.locations.values():
-            is_parent = wanted == location.rpartition("/")[0]
-            if is_parent or wanted.startswith(location.rpartition(".")[0] + "."):
+            parent, _, name = location.rpartition("/")
+            in_any_format = f"{parent}/{name.partition('.')[0]}."
+            if wanted == parent or f"{wanted}/".startswith((in_any_format, f"{location}/")):
                 raise ValueError(f"target {target} would write into the source dataset")
         return target
 
+    def destination(self, target: Target, purpose: str) -> str | Database:
+        """Where a change to this dataset goes: an ``output_folder``, or a database."""
+        database = as_database(self.spark, target)
+        if database is None:
+            return self.output_folder(target, purpose)
+        return database if database.exists() else database.create(new_folder(self.spark, purpose))
+
     def save_change(
-        self, root: str, frames: Mapping[str, DataFrame], *, clean: Iterable[str]
+        self, root: str | Database, frames: Mapping[str, DataFrame], *, clean: Iterable[str]
     ) -> dict[str, DataFrame]:
         """Add to ``root`` a snapshot of this dataset with ``frames``, and return them as saved.
 
         A frame with a table's name replaces that table; any other, such as a quarantine, is saved
-        beside the tables. ``clean`` names the tables that are clean afterwards. The other tables
-        aren't copied: the snapshot points to their files, or lacks them if they have none. Readers
-        of ``root`` see all of the change or, if it is stopped, none of it.
+        beside the tables. ``clean`` names the tables that are clean afterwards. The snapshot points
+        to the files of the other tables, and copies only those that have none, such as views.
+        Readers of a folder see all of the change or, if it is stopped, none of it.
+
+        A database gets the snapshot in its own folder, and then the new tables under their names,
+        each at a stroke. If it is this very dataset, no other table is touched.
         """
+        if isinstance(root, Database):
+            return self._save_to_database(root, frames, set(clean))
+        unstored = [name for name in CATALOGUE | FEEDS if name not in self.locations | dict(frames)]
+        written = {table: self.raw(table) for table in unstored if self.has(table)} | dict(frames)
+        saved = self._add_snapshot(root, written, clean, lambda _, rows, at: save_table(rows, at))
+        return {name: saved[name] for name in frames}
+
+    def _save_to_database(
+        self, database: Database, frames: Mapping[str, DataFrame], clean: set[str]
+    ) -> dict[str, DataFrame]:
+        written = dict(frames)
+        if self.database and self.database.name.lower() == database.name.lower():
+            # A change keeps its table's layout, unless the database is being laid out anew.
+            for table in CATALOGUE.keys() & frames.keys() if database.buckets is None else ():
+                layout = database.layout(table)
+                if layout is None:
+                    raise ValueError(
+                        f"{database.name}.{table} is no unpartitioned Parquet table, so it can't "
+                        "be replaced at a stroke; save the change to a folder or another database"
+                    )
+                written[table] = as_stored(frames[table], layout)
+        else:
+            written = {table: self.raw(table) for table in CATALOGUE if self.has(table)} | written
+
+        with database.replacing() as replacement:
+
+            def write(name: str, rows: DataFrame, path: str) -> DataFrame | None:
+                if name in CATALOGUE:
+                    return replacement.write(name, rows, path, is_clean=name in clean)
+                return save_table(rows, path)
+
+            saved = self._add_snapshot(database.folder(), written, clean, write)
+        return {name: database.read(name) if name in CATALOGUE else saved[name] for name in frames}
+
+    def _add_snapshot(
+        self, root: str, frames: Mapping[str, DataFrame], clean: Iterable[str], write: Callable
+    ) -> dict[str, DataFrame]:
         with Versions(self.spark, root).adding() as folder:
             writes = [
-                partial(save_table, rows, paths.table_path(folder, name))
+                partial(write, name, rows, paths.table_path(folder, name))
                 for name, rows in frames.items()
             ]
             saved = dict(zip(frames, run_together(self.spark, writes), strict=True))
             unchanged = {table: at for table, at in self.locations.items() if table not in frames}
-            note = {"unchanged": unchanged, "clean": sorted(clean)}
+            schemas = {t: self.schemas[t].jsonValue() for t in unchanged if t in self.schemas}
+            note = {"unchanged": unchanged, "schemas": schemas, "clean": sorted(clean)}
             paths.write_note(self.spark, f"{folder}/{SNAPSHOT_NOTE}", note)
         return saved
 
 
-Dataset = str | os.PathLike | Catalogue
+Dataset = str | os.PathLike | Catalogue | Database
+Target = str | os.PathLike | Database | None

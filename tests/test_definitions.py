@@ -2,7 +2,9 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from inspect import signature
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -15,7 +17,9 @@ DEFINED = {name: job for name, job in commands().items() if definition_file(job)
 
 
 def both_results(job, spark, dataset):
-    return scalable(job(spark, dataset)).toArrow(), run_sql(dataset, definition(job))
+    # Cases that run side by side must not share a database.
+    own = {"database": f"case_{uuid4().hex}"} if "database" in signature(job).parameters else {}
+    return scalable(job(spark, dataset, **own)).toArrow(), run_sql(dataset, definition(job))
 
 
 @pytest.fixture(scope="module")
