@@ -5,36 +5,41 @@ from pyspark.sql import functions as F
 
 from gessolake.functions.columns import or_zero, unused_name
 from gessolake.operators.duplicates import dedupe
-from gessolake.operators.relations import lacking_match
+from gessolake.operators.graph import component_names
+from gessolake.operators.relations import distinct_ids, lacking_match
 from gessolake.operators.skew import lookup
 from gessolake.plans.holdings import with_belongings
 from gessolake.plans.matching import duplicate_work_clusters
-from gessolake.sources.catalogue import DEDUPED_TABLES, Catalogue, Dataset
+from gessolake.sources.catalogue import DEDUPED_TABLES, Catalogue, Dataset, Target
 from gessolake.sources.schemas import KEYS
 from gessolake.workspace import materialise
 
 BELONGINGS = ["product_size", "work_subject", "image_link"]
 
+# A refusal names at most so many of the offending ids.
+EXAMPLES = 5
+
 
 def merge_duplicate_works(
     spark: SparkSession,
     dataset: Dataset,
-    target: str | None = None,
+    target: Target = None,
     *,
     groups: DataFrame | None = None,
 ) -> DataFrame:
     """Save a snapshot in which each group of works is one, and list the works with what they hold.
 
-    ``groups`` gives each ``work_id`` once, with the ``cluster_id`` of the work that is to stay. By
-    default these are the ``duplicate_work_clusters``. Offers, tags and images move to that work,
-    and where they then collide, the one from the least work id stays. ``replaced.parquet`` in the
-    snapshot records which id replaced which.
+    ``groups`` gives each ``work_id`` the ``cluster_id`` of the work that is to stay. By default
+    these are the ``duplicate_work_clusters``; reviewed ones go through ``resolve_groups``. Offers,
+    tags and images move to that work, and where they then collide, the one from the least work id
+    stays. ``replaced.parquet`` in the snapshot records which id replaced which.
     """
     tables = Catalogue.open(spark, dataset)
-    root = tables.output_folder(target, "merged-works")
-    groups = duplicate_work_clusters(spark, tables) if groups is None else groups
-    moves = groups.select("work_id", F.col("cluster_id").alias("replaced_by"))
-    moves = materialise(moves.where(F.col("work_id") != F.col("replaced_by")))
+    root = tables.destination(target, "merged-works")
+    if groups is None:
+        moves = _moves(duplicate_work_clusters(spark, tables))
+    else:
+        moves = _moves(resolve_groups(groups, tables.raw("artwork")))
 
     parts = {table: _moved(tables, table, moves) for table in BELONGINGS}
     parts["artwork"] = lacking_match(tables.clean("artwork"), moves, "work_id")
@@ -48,6 +53,38 @@ def merge_duplicate_works(
     return described.select("work_id", n_records, "n_offers", "n_subjects", "top_price", "url")
 
 
+def resolve_groups(groups: DataFrame, works: DataFrame) -> DataFrame:
+    """Each known ``work_id`` that ``groups`` links to another, with its final ``cluster_id``.
+
+    Rows written by hand needn't agree, so all ids that they connect form one group, and a chain is
+    followed to its end. Of several ends the least known one stays, as does the least known work of
+    a circle. Rows with a null say nothing. An id that ``works`` lacks passes a chain on but moves
+    nothing. Known works that would end up under such an id are refused.
+    """
+    asked = _moves(groups)
+    leaving = distinct_ids(asked, "work_id").withColumn("leaves", F.lit(True))
+    known = distinct_ids(works, "work_id").withColumn("is_unknown", F.lit(False))
+    members = materialise(
+        component_names(asked.toDF("a", "b"))
+        .withColumnRenamed("node", "work_id")
+        .join(leaving, "work_id", "left")
+        .join(known, "work_id", "left")
+        .fillna({"leaves": False, "is_unknown": True})
+    )
+    end = F.min(F.struct("leaves", "is_unknown", "work_id")).alias("end")
+    ends = materialise(members.groupBy("name").agg(end))
+    resolved = lookup(members.where("NOT is_unknown"), ends, "name")
+    lost = resolved.where("end.is_unknown").select("end.work_id").distinct().orderBy("work_id")
+    if missing := [str(work_id) for [work_id] in lost.take(EXAMPLES)]:
+        raise ValueError(f"works can't be merged into ids that artwork lacks: {', '.join(missing)}")
+    return resolved.select("work_id", F.col("end.work_id").alias("cluster_id"))
+
+
+def _moves(groups: DataFrame) -> DataFrame:
+    moves = groups.select(F.col("work_id").cast("long"), F.col("cluster_id").cast("long"))
+    return materialise(moves.where("work_id != cluster_id").toDF("work_id", "replaced_by"))
+
+
 def _moved(tables: Catalogue, table: str, moves: DataFrame) -> DataFrame:
     """A table's rows under their new work ids. One deduplication also does the usual cleaning."""
     rows = tables.raw(table)

@@ -133,6 +133,37 @@ def test_belongings_move_to_the_work_that_stays(any_scale, target):
     assert rows(merged) == bag([(2, 1, 2, 2, 99, "two.jpg"), (3, 2, 1, 1, 50, None)])
 
 
+@pytest.mark.parametrize(
+    ("groups", "replaced"),
+    [
+        ([(4, 3), (3, 2), (2, 1), (1, 1)], {2: 1, 3: 1, 4: 1}),
+        ([(1, 2), (2, 4), (None, 3), (3, None)], {1: 4, 2: 4}),
+        ([(2, 3), (3, 4), (4, 2)], {3: 2, 4: 2}),
+        ([(1, 4), (1, 3), (1, 0)], {1: 3, 4: 3}),
+        ([(1, 99), (99, 2), (97, 98)], {1: 2}),
+    ],
+    ids=["chain", "upward chain and nulls", "circle", "several ends", "unknown ids"],
+)
+def test_reviewed_groups_make_no_orphan(spark, target, groups, replaced):
+    offers = [(work_id, work_id, 5, 9) for work_id in (1, 2, 3, 4, 99)]
+    tables = catalogue(spark, artwork=[{"work_id": no} for no in (1, 2, 3, 4)], product_size=offers)
+    reviewed = frame(spark, "work_id int, cluster_id int", groups)
+    merged = merge_duplicate_works(spark, tables, target, groups=reviewed).collect()
+    assert bag(stored(target, "replaced")) == bag(replaced.items())
+    assert {row.work_id for row in merged} == {1, 2, 3, 4} - set(replaced)
+    assert sum(row.n_records for row in merged) == sum(row.n_offers for row in merged) == 4
+    moved = [(replaced.get(work_id, work_id), *rest) for work_id, *rest in offers]
+    assert bag(stored(target, "product_size")) == bag(moved)
+
+
+def test_a_merge_into_an_unknown_work_is_refused_before_anything_is_saved(any_scale, target):
+    tables = catalogue(any_scale, artwork=[{"work_id": 1}, {"work_id": 2}])
+    reviewed = frame(any_scale, "work_id long, cluster_id long", [(1, 99), (2, 1)])
+    with pytest.raises(ValueError, match="artwork lacks: 99"):
+        merge_duplicate_works(any_scale, tables, target, groups=reviewed)
+    assert not Path(target).exists()
+
+
 def test_differences_between_snapshots(any_scale):
     works = [(1, "a", 1, "x", None), (1, "b", 2, "x", None), (None, "c", 1, None, 1)]
     swapped = [(1, "a", 2, "x", None), (1, "b", 1, "x", None), (None, "C", 1, "", 1)]
