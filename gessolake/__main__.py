@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from gessolake.commands import commands
 from gessolake.session import build_session
 from gessolake.sources.catalogue import Catalogue
+from gessolake.sources.parts import open_part
 from gessolake.sources.sinks import save_table
 from gessolake.streaming.runner import Pace
 
@@ -31,7 +32,8 @@ def build_parser() -> argparse.ArgumentParser:
     actions.add_parser("list", help="show every job and question")
     run = actions.add_parser("run", help="run one of them")
     run.add_argument("name")
-    run.add_argument("dataset", help="the folder that holds the tables")
+    run.add_argument("dataset", help="the folder that holds the tables, or catalog:DATABASE")
+    run.add_argument("--part", metavar="COUNTRY", help="use only this part of a split dataset")
     run.add_argument("--target", help="where a job saves its tables, or a question its answer")
     run.add_argument("--option", type=option, action="append", default=[], metavar="NAME=VALUE")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running: '1 minute'")
@@ -66,9 +68,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("gessolake").setLevel(logging.INFO)
     spark = build_session(request.master)
     try:
-        result = command(spark, request.dataset, **options)
+        dataset = request.dataset
+        if request.part is not None:
+            dataset = open_part(spark, dataset, request.part)
+        result = command(spark, dataset, **options)
         if request.target and "target" not in options:
-            folder = Catalogue.open(spark, request.dataset).output_folder(request.target, "answer")
+            folder = Catalogue.open(spark, dataset).output_folder(request.target, "answer")
             result = save_table(result, folder)
     except (FileNotFoundError, ValueError) as refusal:
         parser.exit(1, f"gessolake: {refusal}\n")
