@@ -1,8 +1,12 @@
 """Audits, rankings and summaries on tables so small that their rows were worked out by hand."""
 
+from datetime import datetime
+
+from gessolake.jobs.publishing import publish_database
 from gessolake.plans import (
     artists,
     canvases,
+    history,
     hours,
     hours_quality,
     integrity,
@@ -14,6 +18,7 @@ from gessolake.plans import (
     styles,
     subjects,
 )
+from gessolake.plans.works import incomplete_works, undisplayed_works
 from tests.support import bag, catalogue, column, rows
 from tests.test_questions import works
 
@@ -170,3 +175,89 @@ def test_museums_are_similar_from_half_of_at_least_five_artists(spark):
     assert rows(
         matching.similar_museums(spark, catalogue(spark, artwork=held))
     ) == bag([(1, 2, 4, 0.5)])
+
+
+def test_the_vocabulary_comes_in_order_of_use_and_then_of_spelling(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    expected = [("Sky", 40), ("Sea", 10), (None, 9), ("", 9), ("Zoo", 9), ("apple", 9), ("é", 9)]
+    expected += [(f"rare {no:02}", 8 - no // 5) for no in range(40)]
+    tags = [(work_id, subject) for subject, uses in expected[::-1] for work_id in range(uses)]
+    tables = catalogue(session, work_subject=tags + [(0, "rare 39")] * 50)
+    assert subjects.subjects_by_use(session, tables).collect() == expected
+
+
+def test_every_record_off_display_is_named(spark):
+    off = [(1, "A", 1, None, None)] * 2 + [(2, "", 1, None, None), (None, None, None, None, None)]
+    tables = catalogue(spark, artwork=[*off, (1, "A", 1, None, 404), (3, "B", 1, None, 404)])
+    assert column(undisplayed_works(spark, tables), "paintings") == [None, "", "A", "A"]
+
+
+def test_copies_of_an_offer_are_numbered_from_the_one_that_stays(any_scale):
+    numbered = [(1, 1, None, 9, 1, 4), (1, 1, 5, 8, 2, 4), (1, 1, 5, 9, 3, 4), (1, 1, 5, 9, 4, 4)]
+    numbered += [(None, None, 2, None, 1, 2), (None, None, 2, 1, 2, 2)]
+    offers = [row[:4] for row in numbered[::-1]] + [(1, 2, 5, 9), (None, 1, 5, 9)]
+    tables = catalogue(any_scale, product_size=offers)
+    assert rows(integrity.number_repeated_offers(any_scale, tables)) == bag(numbered)
+
+
+def test_subjects_are_listed_once_and_in_order(spark):
+    tags = [(1, "sea"), (1, "Sky"), (1, "sea"), (1, None), (2, None), (3, "a"), (3, ""), (None, "")]
+    found = subjects.work_subject_lists(spark, catalogue(spark, work_subject=tags))
+    assert rows(found) == bag([(1, "Sky, sea", 2), (2, None, 0), (3, ", a", 2)])
+
+
+def test_a_work_is_complete_only_with_image_subject_and_price(spark):
+    tables = catalogue(
+        spark,
+        artwork=[{"work_id": no} for no in (1, 2, 2, 3, 4, None)],
+        image_link=[(1, "u"), (1, None), (2, ""), (3, " "), (None, "u")],
+        work_subject=[(1, "s"), (2, "s"), (3, ""), (3, None)],
+        product_size=[(1, None, 0, None), (2, 1, 5, 9), (3, 1, None, 9), (9, 1, 5, 9)],
+    )
+    assert rows(incomplete_works(spark, tables)) == bag(
+        [(2, False, True, True), (3, True, False, False), (4, False, False, False)]
+    )
+
+
+def test_a_price_holds_until_the_next_usable_change(any_scale):
+    first, second, third, late = (datetime(2025, 1, day) for day in (1, 2, 3, 9))
+    changes = [
+        (5, 1, 1, "upsert", 8, 9, third, third),
+        (4, 1, 1, "delete", None, None, second, second),
+        *[(3, 1, 1, "upsert", 7, 9, second, second)] * 2,
+        (9, 1, 1, "upsert", 6, 9, first, late),
+        (6, 1, 1, "UPSERT", 1, 9, late, late),
+        (7, 1, 1, "upsert", 1, 9, None, late),
+        (8, 1, 2, "upsert", None, 9, second, second),
+    ]
+    tables = catalogue(any_scale, offer_change=changes)
+    assert rows(history.offer_price_history(any_scale, tables)) == bag(
+        [
+            (9, 1, 1, 6, None, first, second),
+            (3, 1, 1, 7, 6, second, second),
+            (5, 1, 1, 8, None, third, None),
+            (8, 1, 2, None, None, second, None),
+        ]
+    )
+
+
+def test_the_reach_of_artists_and_the_published_works(any_scale):
+    clean = [(1, "a", 1, None, 1), (2, "b", 1, None, 2), (3, "c", 1, None, 404)]
+    clean += [(4, "d", 1, None, None), (None, "e", 9, None, 1)]
+    tables = catalogue(
+        any_scale,
+        artist=[(1, "Ana"), (1, "Ana"), (2, "Bo"), (None, "Nobody")],
+        artwork=[*clean, (1, "z", 2, None, 3)],
+        museum=[*VENUES, (1, "A", "Rome", None, "Vatican")],
+        product_size=[(1, 1, 5, 9), (1, 1, 99, 9), (1, None, 7, 9), (None, 1, 500, 9)],
+        work_subject=[(2, "Sea"), (2, "Sea"), (2, None), (None, "Sky")],
+        image_link=[(1, "b.jpg"), (1, "a.jpg"), (2, "c.jpg"), (2, None), (None, "d.jpg")],
+    )
+    assert rows(artists.artist_reach(any_scale, tables)) == bag(
+        [(1, 4, 1, 3, "France, Italy, Vatican", 7), (2, 0, 0, 0, None, None)]
+    )
+    belongings = [(2, 0, "a.jpg"), (0, 2, None), (0, 0, None), (0, 0, None), (0, 0, None)]
+    assert rows(publish_database(any_scale, tables, database="by_hand")) == bag(
+        (*work, *held) for work, held in zip(clean, belongings, strict=True)
+    )
