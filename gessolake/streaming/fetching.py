@@ -1,33 +1,112 @@
-"""Reading from a large saved table only the rows that a small batch is about.
+"""Reading from a large saved table only the rows that a batch is about.
 
-Rows are saved in order of their key, so the statistics of a Parquet page tell which keys it holds.
-A batch's keys are pushed into the scan, which then skips all other pages.
+Rows are partitioned into buckets by a hash of their key, and lie in hash order in small Parquet
+pages. A batch opens only the buckets of its keys, and pushes their hashes into the scan, which
+skips all other pages. It thus reads about a page per key, however scattered the keys are.
 """
 
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gessolake.functions.columns import unused_name
+from gessolake.operators.relations import stack
 from gessolake.operators.skew import lookup
+from gessolake.sources import paths
+from gessolake.sources.sinks import read_folders
 
-# A batch with more keys than this is described to the scan by the range that they span.
-MAX_PUSHED_KEYS = 100
+# A bucket is about one file. A key costs a page in each file of its bucket.
+BUCKET_ROWS, PAGE_ROWS = 1_000_000, 500
 
+# Keys reach a scan in lists of this length; a longer one would nest too deeply in Parquet's filter.
+KEYS_PER_LIST, KEYS_PER_SCAN = 256, 2_048
 
-def in_key_order(rows: DataFrame, key: str) -> DataFrame:
-    """Lay rows out for ``fetch``. This sorts each file, and costs no shuffle."""
-    return rows.sortWithinPartitions(key)
+# A batch with more keys than this isn't listed on the driver. It reads its buckets whole.
+MAX_LISTED_KEYS = 65_536
 
+# Without this, Spark tells Parquet only the two ends of a list of more than ten keys.
+FETCH_SETTINGS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_LIST)}
 
-def fetch(saved: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``saved`` whose key, null too, occurs in a stored or cached ``batch``."""
-    keys, column = batch.select(key).distinct(), F.col(key)
-    few = [row[0] for row in keys.take(MAX_PUSHED_KEYS + 1)]
-    if len(few) > MAX_PUSHED_KEYS:
-        tests = [column.isNull(), column.between(*keys.agg(F.min(key), F.max(key)).first())]
-    else:
-        tests = [column.isNull() if value is None else column == value for value in few]
-    near = saved.where(reduce(or_, tests, F.lit(False)))
-    return lookup(near, keys, key, "left_semi", nulls_match=True)
+LAYOUT_NOTE = "_LAYOUT.json"
+
+
+class HashedRows:
+    """A write-once folder of rows that are laid out by their first column."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        note = paths.read_note(spark, f"{folder}/{LAYOUT_NOTE}")
+        if note is None:
+            raise ValueError(f"{folder} is not laid out by key; start the stream on a new target")
+        self.stored = StructType.fromJson(note["schema"])
+        self.schema, self.hash_name = self.stored[:-1], self.stored.names[-1]
+        self.size, self.buckets, self.empty = note["size"], note["buckets"], set(note["empty"])
+        self.prefix = f"{folder}/{note['column']}="
+
+    @classmethod
+    def save(cls, rows: DataFrame, folder: str, size: int) -> "HashedRows":
+        """Write about ``size`` rows. A hot key's bucket is spread over tasks by the rebalancing."""
+        spark, buckets = rows.sparkSession, max(1, -(-size // BUCKET_ROWS))
+        hash_name, column = (unused_name(name, rows.columns) for name in ("key_hash", "bucket"))
+        hashed = rows.withColumn(hash_name, F.xxhash64(rows.columns[0]))
+        dealt = hashed.withColumn(column, _bucket(F.col(hash_name), buckets))
+        writer = dealt.hint("rebalance", column).sortWithinPartitions(column, hash_name).write
+        writer.option("parquet.page.row.count.limit", PAGE_ROWS).partitionBy(column).parquet(folder)
+
+        filled = {int(at.rpartition("=")[2]) for at in paths.matching(spark, f"{folder}/*=*")}
+        note = {"schema": hashed.schema.jsonValue(), "size": size, "column": column}
+        note |= {"buckets": buckets, "empty": sorted(set(range(buckets)) - filled)}
+        paths.write_note(spark, f"{folder}/{LAYOUT_NOTE}", note)
+        return cls(spark, folder)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows."""
+        return self._scan(spark, range(self.buckets))
+
+    def scans_for(self, hashes: DataFrame, listed: list[int] | None) -> list[DataFrame]:
+        """Disjoint scans that hold all rows with these hashes, which may have been ``listed``."""
+        spark = hashes.sparkSession
+        if listed is None:
+            touched = hashes.select(_bucket(hashes[0], self.buckets)).distinct()
+            return [self._scan(spark, [no for [no] in touched.take(self.buckets)])]
+        if len(listed) * PAGE_ROWS >= self.size:
+            return [self._scan(spark, map(self._bucket_of, listed))]
+        return [
+            self._scan(spark, map(self._bucket_of, some), _is_one_of(self.hash_name, some))
+            for some in _pieces(sorted(listed), KEYS_PER_SCAN)
+        ]
+
+    def _scan(self, spark: SparkSession, buckets: Iterable[int], test: str = "true") -> DataFrame:
+        folders = [f"{self.prefix}{no}" for no in sorted(set(buckets) - self.empty)]
+        return read_folders(spark, folders, self.stored).where(test).drop(self.hash_name)
+
+    def _bucket_of(self, hashed: int) -> int:
+        return (hashed % 2**64 >> 32) * self.buckets >> 32
+
+
+def fetch(saved: Sequence[HashedRows], batch: DataFrame, schema: StructType) -> DataFrame:
+    """The saved rows whose key, null too, occurs in a stored or cached ``batch``."""
+    key, nothing = schema[0], read_folders(batch.sparkSession, [], schema)
+    if not saved:
+        return nothing
+    keys = batch.select(F.col(key.name).cast(key.dataType)).distinct()
+    hashes = keys.select(F.xxhash64(key.name))
+    first = [hashed for [hashed] in hashes.take(MAX_LISTED_KEYS + 1)]
+    listed = list(set(first)) if len(first) <= MAX_LISTED_KEYS else None
+    near = stack([nothing, *[scan for rows in saved for scan in rows.scans_for(hashes, listed)]])
+    return lookup(near, keys, key.name, "left_semi", nulls_match=True)
+
+
+def _bucket(hashed: Column, buckets: int) -> Column:
+    """Buckets are ranges of hashes, so that a key matches no page of any other bucket."""
+    return F.shiftright(F.shiftrightunsigned(hashed, 32) * buckets, 32)
+
+
+def _is_one_of(column: str, values: list[int]) -> str:
+    lists = (", ".join(map(str, some)) for some in _pieces(values, KEYS_PER_LIST))
+    return " OR ".join(f"{column} IN ({listed})" for listed in lists)
+
+
+def _pieces(items: list, size: int) -> list[list]:
+    return [items[at : at + size] for at in range(0, len(items), size)]

@@ -1,53 +1,70 @@
-"""A saved table with one winning row per key, updated batch by batch."""
+"""A saved table that is updated batch by batch, and in which a batch can look up its own keys."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from gessolake.sources.sinks import Versions
-from gessolake.streaming.fetching import fetch, in_key_order
-from gessolake.streaming.runner import save_batch
+from gessolake.operators.relations import stack
+from gessolake.sources.sinks import Versions, read_folders
+from gessolake.streaming.fetching import HashedRows, fetch
 
 
 class KeyedTable:
-    """Most batches save only their own winners, and readers resolve those against the older rows.
+    """Each batch saves one version, and readers ``resolve`` the rows of a few versions together.
 
-    Every ``compact_every``-th batch saves the whole table instead, which bounds what a reader has
-    to resolve. ``resolve`` reduces any rows to each key's winner, whatever their order. Keep
-    ``compact_every`` the same for the life of a table. Rows are laid out by their first column.
+    Every ``compact_every``-th batch takes in the versions since the last such batch, every
+    ``compact_every``-th of those all that they left, and so on, like the digits of a counter. After
+    n batches a reader thus opens about log n versions, and a row is written about log n times.
+
+    ``resolve`` reduces any rows to those that count, whatever their order. Rows are looked up by
+    their first column. Keep ``compact_every`` the same for the life of a table.
     """
 
     def __init__(
         self,
         versions: Versions,
         resolve: Callable[[DataFrame], DataFrame],
-        compact_every: int = 16,
+        compact_every: int = 4,
     ):
+        if compact_every < 2:
+            raise ValueError("a compaction takes at least two batches")
         self.versions = versions
         self.resolve = resolve
         self.compact_every = compact_every
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge one batch into the table."""
-        if batch_id % self.compact_every == 0:
-            rows = rows.unionByName(self._contenders(before=batch_id))
-        save_batch(self.versions, in_key_order(self.resolve(rows), rows.columns[0]), batch_id)
+        """Merge one batch into the table, once however often it is replayed."""
+        if self.versions.has(batch_id):
+            return
+        absorbed = self._parts(before=batch_id, since=batch_id + 1 - self._span(batch_id))
+        size = rows.count() + sum(part.read(rows.sparkSession).count() for part in absorbed)
+        merged = stack([rows, *[part.read(rows.sparkSession) for part in absorbed]])
+        with self.versions.adding(batch_id) as folder:
+            HashedRows.save(self.resolve(merged), folder, size)
 
     def read(self) -> DataFrame:
-        """Each key's current winner."""
-        last = max(self.versions.finished(), default=0)
-        rows = self._contenders(before=last + 1)
-        return rows if last % self.compact_every == 0 else self.resolve(rows)
-
-    def changed_by(self, batch_id: int, key: str) -> tuple[DataFrame, DataFrame]:
-        """The winners before and after an applied batch, of only the keys that it saved."""
-        saved, earlier = self.versions.read_latest(before=batch_id + 1), self._contenders(batch_id)
-        if batch_id % self.compact_every == 0:
-            return self.resolve(earlier), saved
-        before = self.resolve(fetch(earlier, saved, key))
-        return before, self.resolve(before.unionByName(saved))
-
-    def _contenders(self, before: int) -> DataFrame:
-        """The unresolved rows that make up the table as it stood before a batch."""
-        last = before - 1
-        return self.versions.read_all(since=last - last % self.compact_every, before=before)
+        """The rows that count now."""
+        spark, last = self.versions.spark, max(self.versions.finished(), default=-1)
+        parts = [part.read(spark) for part in self._parts(before=last + 1)]
+        if len(parts) > 1:
+            return self.resolve(stack(parts))
+        return parts[0] if parts else read_folders(spark, [], self.versions.schema)
+
+    def before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that counted for a stored or cached batch's keys before it was applied."""
+        return self.resolve(fetch(self._parts(before=batch_id), batch, self.versions.schema))
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches, up to this one, its version holds."""
+        span = 1
+        while (batch_id + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        return span
+
+    def _parts(self, before: int, since: int = 0) -> list[HashedRows]:
+        """The versions that together hold a range of batches."""
+        parts = []
+        while before > since:
+            parts.append(HashedRows(self.versions.spark, self.versions.latest(before)))
+            before -= self._span(before - 1)
+        return parts

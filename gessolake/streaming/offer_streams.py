@@ -19,7 +19,7 @@ from gessolake.sources.changes import (
 from gessolake.sources.deliveries import check_lines, line_outcomes, loaded_rows, rejected_lines
 from gessolake.sources.schemas import FEEDS, ID, OFFER_COLUMNS, TEXT, columns
 from gessolake.sources.sinks import Versions
-from gessolake.streaming.fetching import fetch, in_key_order
+from gessolake.streaming.fetching import HashedRows, fetch
 from gessolake.streaming.keyed_table import KeyedTable
 from gessolake.streaming.runner import (
     CATCH_UP,
@@ -29,7 +29,7 @@ from gessolake.streaming.runner import (
     read_stream,
     save_batch,
 )
-from gessolake.workspace import cached, materialise
+from gessolake.workspace import cached, new_folder
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 DAY_AND_SIZE = ["change_date", "size_id"]
@@ -115,13 +115,14 @@ def stream_discount_alerts(
     alerts = Versions(spark, f"{folder}/alerts", StructType([*discounts.schema, *details]))
 
     @cache
-    def standing_works() -> DataFrame:
+    def standing_works() -> HashedRows:
         works = tables.clean("artwork").select("work_id", "name", "museum_id")
-        return materialise(in_key_order(works.toDF("work_id", *details.names), "work_id"))
+        works, size = works.toDF("work_id", *details.names), tables.raw("artwork").count()
+        return HashedRows.save(works, new_folder(spark, "works"), size)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            works = fetch(standing_works(), batch, "work_id")
+            works = fetch([standing_works()], batch, standing_works().schema)
             save_batch(alerts, lookup(batch, works, "work_id", "left"), batch_id)
 
     follow(first_arrivals(discounts), alert, folder, pace)

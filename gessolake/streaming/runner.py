@@ -11,6 +11,7 @@ from gessolake.sources import paths
 from gessolake.sources.catalogue import Catalogue
 from gessolake.sources.schemas import schema_of
 from gessolake.sources.sinks import Versions
+from gessolake.streaming.fetching import FETCH_SETTINGS
 
 # State grows with the number of keys ever seen, so it is kept on disk rather than on the heap.
 # Each applies unless the session has its own value.
@@ -93,7 +94,7 @@ def follow(
         .trigger(**trigger)
         .foreachBatch(apply_batch)
     )
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    with _defaults(stream.sparkSession, STATE_SETTINGS | FETCH_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -12,7 +12,6 @@ from gessolake.operators.skew import balanced_join
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.sources.schemas import CATALOGUE, COUNT, ID, TEXT, columns
 from gessolake.sources.sinks import Versions
-from gessolake.streaming.fetching import fetch, in_key_order
 from gessolake.streaming.keyed_table import KeyedTable
 from gessolake.streaming.runner import (
     CATCH_UP,
@@ -62,22 +61,24 @@ def stream_museum_leaderboard(
     sizes = Versions(spark, f"{folder}/sizes", SIZES)
     leaderboard = Versions(spark, f"{folder}/leaderboard", LEADERBOARD)
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        works.apply(batch, batch_id)
-        before, after = works.changed_by(batch_id, "work_id")
+    def recount(arrived: DataFrame, before: DataFrame, batch_id: int) -> DataFrame:
+        after = least_copy(before.unionByName(arrived))
         moves = [
             sizes.read_latest(before=batch_id),
             before.select("museum_id", F.lit(-1).alias("no_of_paintings")),
             after.select("museum_id", F.lit(1).alias("no_of_paintings")),
         ]
-        totals = (
+        return (
             stack(moves)
             .groupBy("museum_id")
             .agg(F.sum("no_of_paintings").alias("no_of_paintings"))
             .where(F.col("museum_id").isNotNull() & (F.col("no_of_paintings") > 0))
         )
-        with cached(before):
-            save_batch(sizes, totals, batch_id)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        with cached(least_copy(batch)) as arrived, cached(works.before(arrived, batch_id)) as old:
+            works.apply(arrived, batch_id)
+            save_batch(sizes, recount(arrived, old, batch_id), batch_id)
         saved = sizes.read_latest(before=batch_id + 1)
         save_batch(leaderboard, top_with_ties(saved, "no_of_paintings", k, "dense"), batch_id)
 
@@ -100,7 +101,7 @@ def stream_match_images(
     works = read_stream(tables, "artwork", pace).select("work_id", "name")
     links = read_stream(tables, "image_link", pace).where(is_image)
     arrivals = stack([works, links]).dropna(subset=["work_id"])
-    seen = Versions(spark, f"{folder}/seen", MATCHES)
+    seen = KeyedTable(Versions(spark, f"{folder}/seen", MATCHES), lambda rows: rows.distinct())
     matches = Versions(spark, f"{folder}/matches", MATCHES)
 
     def titles(rows: DataFrame) -> DataFrame:
@@ -110,9 +111,12 @@ def stream_match_images(
         return rows.where(is_image).drop("name")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(fetch(seen.read_all(before=batch_id), batch, "work_id")) as old:
-            save_batch(seen, in_key_order(batch.distinct().subtract(old), "work_id"), batch_id)
-            new = seen.read_latest(before=batch_id + 1)
+        with (
+            cached(batch),
+            cached(seen.before(batch, batch_id)) as old,
+            cached(batch.distinct().subtract(old)) as new,
+        ):
+            seen.apply(new, batch_id)
             with_new_image = balanced_join(titles(old.union(new)), images(new), "work_id")
             with_old_image = balanced_join(images(old), titles(new), "work_id")
             save_batch(matches, with_new_image.unionByName(with_old_image), batch_id)

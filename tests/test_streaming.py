@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -15,8 +16,8 @@ from gessolake.operators.duplicates import dedupe
 from gessolake.sources import paths
 from gessolake.sources.schemas import CATALOGUE, schema_of
 from gessolake.sources.sinks import Versions
-from gessolake.streaming import offer_streams, work_streams
-from gessolake.streaming.fetching import fetch
+from gessolake.streaming import fetching, offer_streams, work_streams
+from gessolake.streaming.fetching import FETCH_SETTINGS, HashedRows, fetch
 from gessolake.streaming.keyed_table import KeyedTable
 from gessolake.streaming.runner import STATE_SETTINGS, Pace
 from gessolake.workspace import shared_folder
@@ -89,26 +90,55 @@ def test_partitioned_folders_and_new_partitions_are_followed(spark, tmp_path, ta
 
 
 @pytest.mark.parametrize(
-    "job", [work_streams.stream_match_images, work_streams.stream_museum_leaderboard]
+    "job",
+    [
+        work_streams.stream_match_images,
+        work_streams.stream_museum_leaderboard,
+        offer_streams.stream_discount_alerts,
+    ],
 )
-def test_a_one_row_batch_does_not_read_the_whole_saved_table(spark, tmp_path, target, job):
-    size, dataset = 1_000_000, write_dataset(tmp_path / "dataset")
+def test_scattered_keys_read_a_small_part_of_the_saved_table(spark, tmp_path, target, job):
+    size, dataset, noon = 1_000_000, write_dataset(tmp_path / "dataset"), datetime(2025, 1, 1, 12)
     values = ["id", F.lit("title"), "id", F.lit("style"), F.col("id") % 3]
     works = spark.range(size, numPartitions=2).select(*values).toDF(*CATALOGUE["artwork"].names)
     works.write.mode("append").parquet(f"{dataset}/artwork.parquet")
-    job(spark, dataset, target)
-    write_dataset(dataset, artwork=[(7, "a", 1, None, 5)], image_link=[(7, "seven.jpg")])
-    with counting_rows(spark, tmp_path) as counted:
-        result = job(spark, dataset, target)
-    assert counted["read"] < size / 4 and rows(result) == defined_rows(job, dataset)
-
-
-@pytest.mark.parametrize("wanted", [[], [None, 3, 3], [None, *range(0, 900, 3)]])
-def test_fetching_gives_just_the_rows_of_a_batch(spark, wanted):
-    saved = [(key,) for key in [None, *range(1000)] * 2]
-    batch = frame(spark, "key long", [(key,) for key in wanted])
-    found = fetch(frame(spark, "key long", saved), batch, "key")
-    assert rows(found) == bag(row for row in saved if row[0] in wanted)
+    with counting_rows(spark, tmp_path) as at_first:
+        job(spark, dataset, target)
+    # The alerts clean the standing works anew whenever they are started.
+    is_standing = job is offer_streams.stream_discount_alerts
+    for ids in ([7], range(11, size, 9_973)):
+        write_dataset(
+            dataset,
+            artwork=[] if is_standing else [(no, "a", 1, None, 5) for no in ids],
+            image_link=[(no, f"{no}.jpg") for no in ids],
+            offer_change=[(no, no, 1, "upsert", 1, 9, noon, noon) for no in ids],
+        )
+        with counting_rows(spark, tmp_path) as counted:
+            result = job(spark, dataset, target)
+        assert counted["read"] - at_first["read"] * is_standing < size / 8
+        assert rows(result) == defined_rows(job, dataset)
+
+
+@pytest.mark.parametrize("wanted", [[], [None, 3, 3], [None, *range(-90, 90, 3)], range(0, 900, 3)])
+def test_fetching_gives_just_the_rows_of_a_batch(spark, target, monkeypatch, wanted):
+    sizes = {"BUCKET_ROWS": 100, "PAGE_ROWS": 10, "KEYS_PER_SCAN": 16, "MAX_LISTED_KEYS": 100}
+    for name, value in sizes.items():
+        monkeypatch.setattr(fetching, name, value)
+    records = [(key, copy) for key in [None, *range(-100, 900)] for copy in range(2)]
+    saved = HashedRows.save(frame(spark, "key long, bucket int", records), target, len(records))
+    found = fetch([saved], frame(spark, "key int", [(key,) for key in wanted]), saved.schema)
+    assert rows(found) == bag(row for row in records if row[0] in wanted)
+    assert len({Path(file).parent for file in found.inputFiles()}) <= len(set(wanted))
+
+
+def test_thousands_of_keys_read_about_a_page_each(spark, tmp_path, target):
+    session, size = spark.newSession(), 3_000_000
+    session.conf.set(*FETCH_SETTINGS, *FETCH_SETTINGS.values())
+    saved = HashedRows.save(session.range(size), target, size)
+    batch = session.range(0, size, 1_000)
+    with counting_rows(session, tmp_path) as counted:
+        assert fetch([saved], batch, saved.schema).count() == 3_000
+    assert counted["read"] < 1.1 * 3_000 * fetching.PAGE_ROWS
 
 
 def test_a_running_stream_takes_up_new_files(spark, tmp_path, target):
@@ -158,14 +188,16 @@ def test_a_stream_leaves_the_session_as_it_was(spark, tiny_dataset):
 def test_a_keyed_table_is_right_across_compactions(spark, target):
     schema, chance, least = frame(spark, "key int, value int", []).schema, random.Random(1), {}
     table = KeyedTable(Versions(spark, target, schema), partial(dedupe, keys=["key"]), 2)
-    for batch_id in range(5):
+    for batch_id in range(9):
         batch = [(chance.choice([None, *range(9)]), chance.randrange(50)) for _ in range(6)]
-        earlier = bag(least.items())
+        earlier = bag(item for item in least.items() if item[0] in dict(batch))
         for key, value in batch:
             least[key] = min(value, least.get(key, value))
         table.apply(frame(spark, schema, batch), batch_id)
-        before, after = map(rows, table.changed_by(batch_id, "key"))
-        assert rows(table.read()) == earlier - before + after == bag(least.items())
+        assert rows(table.before(frame(spark, schema, batch), batch_id)) == earlier
+        assert rows(table.read()) == bag(least.items())
+        opened = {Path(file).parents[1] for file in table.read().inputFiles()}
+        assert len(opened) == (batch_id + 1).bit_count()
 
 
 def test_alerts_leave_one_scratch_table_however_many_batches_run(spark, tmp_path, target):
