@@ -1,81 +1,99 @@
-"""Recommending artists to museums from the circles that they belong to.
+"""Recommending artists to museums, from collections like theirs and from the company artists keep.
 
-A museum's anchors are its rarest artists that some other museum shows too, and every two of them
-name a circle. It also joins a group, a circle that all its shared artists choose by vote. The model
-is the count of each artist in each circle. A holding casts one vote, and a museum belongs to a
-fixed number of circles at most, so the work grows with the holdings however alike the museums are.
-"""
+Two models are learned from all holdings, and neither ever pairs two museums:
+
+- *Circles* find collections that are alike as a whole. A lot is drawn over all of a museum's shared
+  artists, and the two winners name a circle, so museums meet the more often the more they overlap
+  (MinHash). The model is the count of each artist in each circle.
+- *Companions* guide a collection that resembles no other. The model is, for each artist, those who
+  most often hang in the same museums.
 
-from itertools import combinations
+A holding takes part in a fixed number of draws and meetings, so the work grows with the holdings,
+however large or alike the museums are.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gessolake.operators.skew import lookup
 from gessolake.operators.windows import number_rows
 from gessolake.plans.holdings import artists_shown
+from gessolake.session import run_together
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.workspace import materialise
 
-ANCHORS = 6
+DRAWS = 32
 MEMBERSHIP = ["museum_id", "circle"]
 
 # The circle of all museums, whose chart is plain popularity.
 EVERYONE = ""
 
-# A group's name is this mark and the id of its host.
-GROUP = "@"
+# How many others a holding meets in its museum, and how many companions the model names per artist.
+COMPANIONS = 24
+
+# An artist's companions are weighed as if so many more museums showed the artist alone.
+DOUBT = 20
 
 
 def recommend_artists_to_museums(spark: SparkSession, dataset: Dataset, *, k: int = 5) -> DataFrame:
     """For every museum with an attributed work, the best ``k`` artists that it doesn't show yet.
 
-    In a circle, an artist's appeal is the share of the other members who show them, plus the share
-    of all museums that do. A museum's affinity to the circle is its Jaccard similarity to the mean
-    other member, with one of the two artists that they share by construction left out. The
-    ``score`` is the highest affinity times appeal in any circle, and at least that share of all.
+    The ``score`` is at least the artist's popularity: the share of all museums that show them.
+    Beyond that it is the best of what the museum's circles and its artists' companions offer.
 
-    In a group the affinity is 1, and the appeal is the share of all museums times one plus the
-    share of the other members. So a group also guides a collection too large to resemble any other.
+    In a circle, an artist's appeal is their popularity plus the share of the other members who show
+    them. It counts by the museum's affinity: its Jaccard similarity to the mean other member, with
+    one of the two artists that they share by construction left out. A companion scores their
+    popularity plus the pulls of all the museum's artists, over the root of the number of those.
     """
     shown = artists_shown(Catalogue.open(spark, dataset))
     n_museums = max(shown.select("museum_id").distinct().count(), 1)
     reach = shown.groupBy("artist_id").agg(F.count("*").alias("reach"))
-    held = materialise(lookup(shown, reach, "artist_id"))
-    in_circles = materialise(lookup(held, _memberships(held), "museum_id"))
+    held, popularity = materialise(lookup(shown, reach, "artist_id")), F.col("reach") / n_museums
+    by_circles, by_companions = run_together(
+        spark,
+        [lambda: _from_circles(held, popularity, k), lambda: _from_companions(held, popularity)],
+    )
+    offers = by_circles.unionByName(by_companions).groupBy("museum_id", "artist_id")
+    scored = materialise(offers.agg(F.round(F.max("score"), 12).alias("score")))
+    ranked = number_rows(scored, ["museum_id"], [F.desc("score"), "artist_id"])
+    number = F.col("row_no").cast("int").alias("recommendation_no")
+    return ranked.where(F.col("row_no") <= k).select("museum_id", number, "artist_id", "score")
 
-    popularity, others = F.col("reach") / n_museums, F.col("members") - 1
-    in_circle = F.when(F.col("circle") != EVERYONE, F.col("count") / others).otherwise(0)
-    in_group = F.col("circle").startswith(GROUP)
-    appeal = F.when(in_group, popularity * (1 + in_circle)).otherwise(in_circle + popularity)
+
+def _from_circles(held: DataFrame, popularity: Column, k: int) -> DataFrame:
+    in_circles = materialise(lookup(held, _memberships(held), "museum_id"))
+    in_circle = F.when(F.col("circle") != EVERYONE, F.col("count") / (F.col("members") - 1))
+    appeal = (in_circle.otherwise(0) + popularity).alias("appeal")
     counts = in_circles.groupBy("circle", "members", "artist_id", "reach").count()
-    counts = counts.select("circle", "artist_id", "count", appeal.alias("appeal"))
-    by_appeal = [F.desc("appeal"), "artist_id"]
-    charts = materialise(number_rows(materialise(counts), ["circle"], by_appeal, "place"))
+    counts = materialise(counts.select("circle", "artist_id", "count", appeal))
+    charts = materialise(number_rows(counts, ["circle"], [F.desc("appeal"), "artist_id"], "place"))
 
     placed = materialise(lookup(in_circles, charts, ["circle", "artist_id"]))
-    score = F.round(F.max(F.col("affinity") * F.col("appeal")), 12).alias("score")
     offers = lookup(_free_places(placed, k), charts, ["circle", "place"])
-    scored = materialise(offers.groupBy("museum_id", "artist_id").agg(score))
-    ranked = number_rows(scored, ["museum_id"], [F.desc("score"), "artist_id"])
-    number = F.col("row_no").cast("int").alias("recommendation_no")
-    return ranked.where(F.col("row_no") <= k).select("museum_id", number, "artist_id", "score")
+    return offers.selectExpr("museum_id", "artist_id", "affinity * appeal AS score")
 
 
 def _memberships(held: DataFrame) -> DataFrame:
-    """Each museum's circles, with their numbers of ``members`` and of members' ``holdings``."""
-    shared = held.where(F.col("reach") > 1)
-    rarest = number_rows(shared, ["museum_id"], ["reach", "artist_id"])
-    rarest = rarest.where(F.col("row_no") <= ANCHORS)
-    anchors = rarest.groupBy("museum_id").agg(F.sort_array(F.collect_list("artist_id")).alias("of"))
-    names = [
-        F.concat(F.get("of", a), F.lit("+"), F.get("of", b))
-        for a, b in combinations(range(ANCHORS), 2)
-    ]
-    circle = F.explode(F.array_compact(F.array(F.lit(EVERYONE), *names))).alias("circle")
+    """Each museum's circles, with their numbers of ``members`` and of members' ``holdings``.
+
+    A draw deals the artists to two urns, and the least lot in each wins. Rare artists, who say more
+    about a collection, tend to get lower lots.
+    """
+    ticket = F.xxhash64("artist_id", "draw")
+    lot = -F.log(F.shiftrightunsigned(ticket, 1) / 2.0**63) * F.sqrt("reach")
+    winners = [F.min_by("artist_id", F.when(ticket.bitwiseAND(1) == urn, lot)) for urn in (0, 1)]
+    drawn = (
+        held.where(F.col("reach") > 1)
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(DRAWS))))
+        .groupBy("museum_id", "draw")
+        .agg(F.sort_array(F.array(*winners)).alias("pair"))
+        .select("museum_id", F.concat(F.col("pair")[0], F.lit("+"), F.col("pair")[1]))
+        .toDF(*MEMBERSHIP)
+    )
     sizes = materialise(held.groupBy("museum_id").count())
-    anchored = sizes.join(anchors, "museum_id", "left").select("museum_id", "count", circle)
-    joined = materialise(anchored.unionByName(sizes.join(_groups(shared, sizes), "museum_id")))
+    in_drawn = sizes.join(drawn.dropna().distinct(), "museum_id")
+    joined = materialise(in_drawn.unionByName(sizes.withColumn("circle", F.lit(EVERYONE))))
     totals = joined.groupBy("circle").agg(
         F.count("*").alias("members"), F.sum("count").alias("holdings")
     )
@@ -83,23 +101,39 @@ def _memberships(held: DataFrame) -> DataFrame:
     return materialise(lookup(joined.drop("count"), lively, "circle"))
 
 
-def _groups(shared: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The ``circle`` of each museum's group, and of the group that it hosts, if any.
+def _from_companions(held: DataFrame, popularity: Column) -> DataFrame:
+    order = [F.xxhash64("museum_id", "artist_id"), "artist_id"]
+    seats = materialise(number_rows(held, ["museum_id"], order, "seat", total="size"))
+    pulls = (
+        lookup(seats.drop("reach"), _companions(seats), "artist_id")
+        .groupBy("museum_id", "size", F.col("companion").alias("artist_id"), "reach")
+        .agg(F.sum("pull").alias("pull"))
+    )
+    score = (popularity + F.col("pull") / F.sqrt("size")).alias("score")
+    unheld = pulls.join(held, ["museum_id", "artist_id"], "left_anti")
+    return unheld.select("museum_id", "artist_id", score)
+
 
-    An artist's museums line up from the largest collection down. Each votes for the one before it,
-    and the first for the second. A museum joins the host that it voted for most, over all its
-    artists. Ties go to the smaller id.
+def _companions(seats: DataFrame) -> DataFrame:
+    """Each artist's ``companion``s, with their ``reach`` and the ``pull`` towards them.
+
+    A museum's artists sit in a ring in random order, and each meets those on the next seats: in a
+    small museum, all others. A meeting counts as the share of the collection that the artist gets
+    to meet, since hanging together in a vast one says little.
     """
-    sized = materialise(lookup(shared, sizes, "museum_id"))
-    lines = materialise(number_rows(sized, ["artist_id"], [F.desc("count"), "museum_id"]))
-    beside = F.when(F.col("row_no") == 1, 2).otherwise(F.col("row_no") - 1)
-    voters = lines.select("museum_id", "artist_id", beside.alias("row_no"))
-    hosts = lines.select(F.col("museum_id").alias("host"), "artist_id", "row_no")
-    votes = voters.join(hosts, ["artist_id", "row_no"]).groupBy("museum_id", "host").count()
-    host = F.min_by("host", F.struct(-F.col("count"), "host")).alias("host")
-    chosen = votes.groupBy("museum_id").agg(host)
-    member = F.explode(F.array("museum_id", "host")).alias("museum_id")
-    return chosen.select(member, F.concat(F.lit(GROUP), "host").alias("circle")).distinct()
+    met = F.least(F.col("size") - 1, F.lit(COMPANIONS))
+    visits = (
+        seats.where(met > 0)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), met - 1)))
+        .withColumn("seat", (F.col("seat") + F.col("step")) % F.col("size") + 1)
+        .withColumn("pull", met / (F.col("size") - 1) / (F.col("reach") + DOUBT))
+        .select("museum_id", "seat", "artist_id", "pull")
+    )
+    hosts = seats.select("museum_id", "seat", F.col("artist_id").alias("companion"), "reach")
+    meetings = visits.join(hosts, ["museum_id", "seat"]).groupBy("artist_id", "companion", "reach")
+    pulls = materialise(meetings.agg(F.round(F.sum("pull"), 12).alias("pull")))
+    ranked = number_rows(pulls, ["artist_id"], [F.desc("pull"), F.desc("reach"), "companion"])
+    return materialise(ranked.where(F.col("row_no") <= COMPANIONS).drop("row_no"))
 
 
 def _free_places(placed: DataFrame, k: int) -> DataFrame:
@@ -112,8 +146,7 @@ def _free_places(placed: DataFrame, k: int) -> DataFrame:
     places = F.array(*[n + F.count_if(free_above < n) for n in range(1, k + 1)])
     others, own, common = F.col("members") - 1, F.count("*"), F.sum(F.col("count") - 1)
     either = own * others + (F.col("holdings") - own) - common
-    unanchored = (F.col("circle") == EVERYONE) | F.col("circle").startswith(GROUP)
-    affinity = F.when(unanchored, 1.0).otherwise((common - others) / either)
+    affinity = F.when(F.col("circle") == EVERYONE, 1.0).otherwise((common - others) / either)
     members = numbered.groupBy(*MEMBERSHIP, "members", "holdings")
     members = members.agg(affinity.alias("affinity"), places.alias("places"))
     return materialise(members.select(*MEMBERSHIP, "affinity", F.explode("places").alias("place")))

@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter, defaultdict
-from itertools import combinations
 from statistics import fmean
 
 import numpy as np
@@ -15,7 +14,7 @@ from gessolake.learning.recommendations import recommend_artists_to_museums
 from gessolake.learning.segments import museum_segments
 from gessolake.learning.style_model import predict_work_style
 from gessolake.learning.subject_model import suggest_work_subjects
-from tests.support import bag, catalogue, column, counting_rows, query, rows
+from tests.support import bag, catalogue, column, counting_rows, frame, query, rows
 
 TAGS = """SELECT work_id, subject FROM clean_work_subject SEMI JOIN artwork USING (work_id)
           WHERE subject IS NOT NULL"""
@@ -188,35 +187,39 @@ def test_recommendations_equal_scoring_every_artist(case):
     holdings, shown = query(dataset, HOLDINGS), defaultdict(set)
     for museum, artist in holdings:
         shown[museum].add(artist)
-    shares = {artist: n / len(shown) for artist, n in Counter(a for _, a in holdings).items()}
-    circles, expected = defaultdict(set), []
+    reach = Counter(artist for _, artist in holdings)
+    shares = {artist: n / len(shown) for artist, n in reach.items()}
+    tickets = "transform(sequence(1, 32), draw -> xxhash64(a, draw))"
+    hashed = frame(spark, "m long, a long", holdings).selectExpr("*", "xxhash64(m, a)", tickets)
+    seat, lots = {}, {}
+    for museum, artist, seat[museum, artist], drawn in hashed.collect():
+        lots[artist] = [(t % 2, -np.log(t % 2**64 / 2**64) * reach[artist] ** 0.5) for t in drawn]
+    circles, pulls, expected = defaultdict(set), defaultdict(Counter), []
     for museum, own in shown.items():
-        anchors = sorted((shares[a], a) for a in own if shares[a] > 1 / len(shown))[:6]
-        for pair in combinations(anchors, 2):
-            circles[pair].add(museum)
-    votes, groups = defaultdict(Counter), defaultdict(set)
-    by_size = sorted(shown, key=lambda m: (-len(shown[m]), m))
-    for artist in shares:
-        if len(line := [m for m in by_size if artist in shown[m]]) > 1:
-            for museum, host in zip(line, [line[1], *line[:-1]], strict=True):
-                votes[museum][host] += 1
-    for museum, cast in votes.items():
-        _, host = min((-n, host) for host, n in cast.items())
-        groups[host] |= {museum, host}
+        for draw in range(32):
+            line = sorted(((*lots[a][draw], a) for a in own if reach[a] > 1), reverse=True)
+            if len(winners := {urn: artist for urn, _, artist in line}) == 2:
+                circles[frozenset(winners.values())].add(museum)
+        ring = sorted(own, key=lambda artist: seat[museum, artist])
+        for at, artist in enumerate(ring):
+            met = (ring[at + 1 :] + ring[:at])[:24]
+            for other in met:
+                pulls[artist][other] += len(met) / (len(own) - 1) / (reach[artist] + 20)
+    companions = {
+        artist: sorted((-round(pull, 12), -reach[b], b) for b, pull in towards.items())[:24]
+        for artist, towards in pulls.items()
+    }
     for museum, own in shown.items():
         scores = {artist: share for artist, share in shares.items() if artist not in own}
+        for pull, _, companion in (entry for a in own for entry in companions.get(a, [])):
+            if companion not in own:
+                scores[companion] -= pull / len(own) ** 0.5
         for members in circles.values():
             if museum in members and (others := [shown[m] for m in members - {museum}]):
                 affinity = sum(len(own & o) - 1 for o in others) / sum(len(own | o) for o in others)
                 for artist in set().union(*others) - own:
                     appeal = sum(artist in o for o in others) / len(others) + shares[artist]
                     scores[artist] = max(scores[artist], affinity * appeal)
-        for members in groups.values():
-            if museum in members:
-                others = [shown[m] for m in members - {museum}]
-                for artist in set().union(*others) - own:
-                    lift = 1 + sum(artist in o for o in others) / len(others)
-                    scores[artist] = max(scores[artist], shares[artist] * lift)
         best = sorted((-round(score, 12), artist) for artist, score in scores.items())[:5]
         expected += [(museum, no, artist) for no, (_, artist) in enumerate(best, 1)]
     found = recommend_artists_to_museums(spark, dataset).collect()
