@@ -2,46 +2,34 @@
 
     P(language | all) ~ P(text | language) * P(declared | language) * P(language | host)
 
-The text model is naive Bayes over byte trigrams, counted over every row that declares a language.
+The text model (see ``trigram_model``) is counted over all rows, and knows every declared language.
 Each text then votes for the language that it looks like by itself. The votes, grouped by declared
 language, tell how far each declaration can be trusted. Grouped by address, they give the prior: a
 host's votes are smoothed towards its domain's, those towards its suffix's (``.de``), and those
 towards the corpus's. A long text thus speaks for itself, and a short one borrows from its site.
 
-Texts are scanned twice and never shuffled. Only the model, of a bounded size, leaves the executors.
+Texts are scanned twice and never shuffled. A group's votes name only the languages that got any.
 """
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gessolake.functions.columns import or_zero, unused_name
-from gessolake.llm.arrays import GOLDEN, STRETCH, in_slices, offsets_of, slices, stacked
-from gessolake.llm.corpus import constant, decodable, document_key, unpacked
+from gessolake.llm.corpus import constant, decodable, document_key, let, unpacked
 from gessolake.llm.markup import address_suffix, domain_name, host_name, language_code
+from gessolake.llm.trigram_model import MISCELLANEOUS, PAGE_COUNTS, UNDETERMINED, fit_text_model
 from gessolake.operators.skew import lookup
+from gessolake.session import run_together
 from gessolake.workspace import materialise
 
-# The ISO 639 codes for a language that can't be told, and for one without a code of its own.
-UNDETERMINED, MISCELLANEOUS = "und", "mis"
 LETTER = r"\p{L}"
 LANGUAGE_COLUMNS = ["declared", "host", "text_language", "language", "confidence"]
 
-# The model has a row of hashed trigram counts for each of the most often declared languages, and
-# one more for all others together.
-MAX_LANGUAGES, TRIGRAM_BITS = 255, 15
-TRIGRAMS = 1 << TRIGRAM_BITS
-
-# Each byte is part of three trigrams, so taking them as independent would count it thrice.
-OVERLAP = 3
-
-# How many trigrams, votes and declarations the fallback of each estimate is worth.
-TEXT_SMOOTHING, HOST_SMOOTHING, DECLARED_SMOOTHING = 1_000, 5.0, 10.0
+# How many votes and declarations the fallback of each estimate is worth.
+HOST_SMOOTHING, DECLARED_SMOOTHING = 5.0, 10.0
 
 # The fallback for declarations: this share of them is right.
 DECLARED_TRUST = 0.9
@@ -49,27 +37,6 @@ DECLARED_TRUST = 0.9
 LEVELS = ["suffix", "domain", "host"]
 
 
-class TextModel(NamedTuple):
-    """Log probabilities of trigrams. Language 0 is ``und``, to which all trigrams are alike."""
-
-    languages: list[str]
-    log_probabilities: np.ndarray
-
-    def likelihoods(self, text: Column) -> Column:
-        """A whole text's log likelihood under each language, less the highest of them."""
-        table = self.log_probabilities
-
-        @F.arrow_udf("array<float>")
-        def text_likelihoods(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in in_slices(batches):
-                sums = np.zeros((len(table), len(texts)))
-                for rows, trigrams in _trigrams(texts):
-                    sums += [np.bincount(rows, row[trigrams], len(texts)) for row in table]
-                yield stacked(((sums - sums.max(axis=0)).T / OVERLAP).astype(np.float32))
-
-        return text_likelihoods(text)
-
-
 def identify_languages(
     df: DataFrame,
     text: Column,
@@ -77,20 +44,19 @@ def identify_languages(
     address: Column,
     keep: Sequence[Column | str],
     *,
-    own_models: int = MAX_LANGUAGES,
+    page_counts: int = PAGE_COUNTS,
 ) -> DataFrame:
     """For every row, the ``keep`` columns, its likeliest ``language`` and the ``confidence`` in it.
 
     ``declared`` is a language tag, and ``address`` a URL or a source's name. The evidence comes
     back too, as ``declared``, ``host`` and ``text_language``. These names replace kept ones.
 
-    Languages beyond the ``own_models`` most often declared are learned as one pool. A text that
-    falls to the pool keeps the rare language that it declares, and is otherwise ``mis``.
+    A text in a language of which too little or nothing is declared is ``mis``. Random letters are
+    ``und``, and so is, with confidence 0, a text without letters, null and empty ones included.
 
-    A null or unreadable tag or address is no evidence. A text without letters, null and empty ones
-    included, is ``und`` with confidence 0; one that resembles no declared language is ``und`` too.
-    Long texts are read whole, repeated rows vote once each, and a tie goes to the language that is
-    declared more often. An empty table stays empty.
+    A null or unreadable tag or address is no evidence. Long texts are read whole, and repeated rows
+    vote once each. A tie goes to the language under which more text is declared, and then to the
+    first by name. An empty table stays empty. ``page_counts`` bounds memory and changes no result.
     """
     rows = df.select(
         F.struct(*keep).alias("row"),
@@ -98,45 +64,37 @@ def identify_languages(
         language_code(declared).alias("declared"),
         host_name(address).alias("host"),
     )
-    model = fit_text_model(rows, own_models)
-    claimed = _modelled(model.languages)
+    model = fit_text_model(rows, page_counts)
     width, names = len(model.languages), constant(model.languages, "array<string>")
-    evidence = materialise(
-        rows.withColumn("likelihoods", model.likelihoods(F.col("text")))
-        .withColumn("vote", F.when(F.col("text").rlike(LETTER), _best("likelihoods")))
-        .withColumn("claim", F.coalesce(F.array_position(names, claimed) - 1, F.lit(-1)))
-        .drop("text")
-    )
-    votes = np.zeros((width + 1, width))
-    tallies = evidence.dropna(subset="vote").groupBy("claim", "vote").count()
-    for claim, vote, count in tallies.take(votes.size):
-        votes[claim, vote] = count
-
-    overall = (votes.sum(axis=0) + 1 / width) / (votes.sum() + 1)
-    overall = constant(overall.tolist(), "array<double>")
-    trust = constant(declaration_likelihoods(votes[:-1]).tolist(), "array<array<double>>")
-    prior = F.coalesce("prior", overall)
-    weights = F.transform(
-        "likelihoods",
-        lambda likelihood, i: F.exp(likelihood)
-        * F.coalesce(F.get(trust, F.col("claim").cast("int"))[i], F.lit(1.0))
-        * prior[i],
-    )
-    confidence = F.array_max("weights") / _total("weights")
+    vote = F.when(F.col("text").rlike(LETTER), _best(F.col("fits.fit")))
+    evidence = materialise(model.with_fits(rows).withColumn("vote", vote).drop("text"))
+
+    tallies = evidence.dropna(subset="vote").groupBy("vote").agg(F.count("*"), F.count("declared"))
+    votes, declaring = [0] * width, [0] * width
+    for no, n_votes, n_declaring in tallies.take(width):
+        votes[no], declaring[no] = n_votes, n_declaring
+    voters = sum(votes)
+    votes, declaring = constant(votes, "array<bigint>"), constant(declaring, "array<bigint>")
+
+    def weight(candidate: Column, best_fit: Column) -> Column:
+        no = candidate["no"]
+        is_declared = (names[no] == F.col("declared")).cast("double")
+        expected = DECLARED_TRUST * is_declared + (1 - DECLARED_TRUST) / width
+        trust = _votes("declared", no) + DECLARED_SMOOTHING * expected
+        trust = F.coalesce(trust / (declaring[no] + DECLARED_SMOOTHING), F.lit(1.0))
+        prior = host_prior(no, (votes[no] + 1 / width) / (voters + 1))
+        return F.exp(candidate["fit"] - best_fit) * trust * prior
+
+    highest = F.array_max("fits.fit")
+    weights = let(highest, lambda best_fit: F.transform("fits", lambda fit: weight(fit, best_fit)))
+    total = F.aggregate("weights", F.lit(0.0), lambda so_far, value: so_far + value)
     has_letters = F.col("vote").isNotNull()
-    confirmed = F.when(F.col("best") == F.col("claim"), F.col("declared"))
-    fused = (
-        lookup(evidence, materialise(host_priors(evidence, overall)), "host", "left")
-        .withColumn("weights", weights)
-        .withColumn("best", F.when(has_letters, _best("weights")).otherwise(0))
-        .withColumns(
-            {
-                "text_language": names[F.coalesce("vote", F.lit(0))],
-                "language": F.coalesce(confirmed, names[F.col("best")]),
-                "confidence": F.when(has_letters, confidence).otherwise(0.0),
-            }
-        )
-    )
+    verdicts = {
+        "text_language": F.coalesce(names[F.col("vote")], F.lit(UNDETERMINED)),
+        "language": F.when(has_letters, names[_best(F.col("weights"))]).otherwise(UNDETERMINED),
+        "confidence": F.when(has_letters, F.array_max("weights") / total).otherwise(0.0),
+    }
+    fused = with_group_votes(evidence).withColumn("weights", weights).withColumns(verdicts)
     return unpacked(fused, LANGUAGE_COLUMNS)
 
 
@@ -152,117 +110,59 @@ def keep_languages(
 ) -> DataFrame:
     """The rows that ``is_accepted`` passes, with the identified language in ``lang``.
 
-    ``lang`` serves as the declaration and ``source`` as the host. Only the verdicts that change
-    something are joined back, so texts aren't shuffled while those fit a broadcast. If no row
-    declares a language there is nothing to judge by, and only texts without letters go.
+    ``lang`` serves as the declaration and ``source`` as the host. Where the language has no name,
+    ``lang`` stays as it was. Only the verdicts that change something are joined back, so texts
+    aren't shuffled while those fit a broadcast.
     """
-    if docs.where(language_code(F.col("lang")).isNotNull()).isEmpty():
-        return docs.where(F.col("text").rlike(LETTER))
     key = F.struct(document_key().alias("document"), "lang", "source")
     found = identify_languages(docs, *map(F.col, ["text", "lang", "source"]), [key.alias("key")])
-    accepted = is_accepted(wanted, min_confidence)
+    accepted, before = is_accepted(wanted, min_confidence), F.col("key.lang")
+    after = F.when(F.col("language") == MISCELLANEOUS, before).otherwise(F.col("language"))
     key_name, verdict = (unused_name(name, docs.columns) for name in ("_key", "_verdict"))
-    changes = found.where(~accepted | ~F.col("key.lang").eqNullSafe(F.col("language"))).select(
-        F.col("key").alias(key_name), F.struct(accepted.alias("stays"), "language").alias(verdict)
+    changes = found.where(~accepted | ~before.eqNullSafe(after)).select(
+        F.col("key").alias(key_name),
+        F.struct(accepted.alias("stays"), after.alias("lang")).alias(verdict),
     )
     return (
         lookup(docs.withColumn(key_name, key), materialise(changes.distinct()), key_name, "left")
         .where(F.coalesce(F.col(verdict)["stays"], F.lit(True)))
-        .withColumn("lang", F.coalesce(F.col(verdict)["language"], "lang"))
+        .withColumn("lang", F.coalesce(F.col(verdict)["lang"], "lang"))
         .drop(key_name, verdict)
     )
 
 
-def fit_text_model(rows: DataFrame, own_models: int = MAX_LANGUAGES) -> TextModel:
-    """Count the trigrams of every ``text`` under its ``declared`` language, or under the pool."""
-    tallies = rows.dropna(subset="declared").groupBy("declared").count()
-    known = [tag for tag, _ in tallies.orderBy(F.desc("count"), "declared").take(own_models + 1)]
-    if len(known) > own_models:
-        known[-1] = MISCELLANEOUS
-    cells = len(known) * TRIGRAMS
-
-    def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(cells, np.int64)
-        for batch in batches:
-            languages = pc.index_in(batch["declared"], pa.array(known, pa.string())).to_numpy()
-            for part in slices(batch["text"]):
-                for owners, trigrams in _trigrams(batch["text"][part]):
-                    np.add.at(counts, languages[part][owners] * TRIGRAMS + trigrams, 1)
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    labelled = rows.dropna(subset="declared").select(_modelled(known).alias("declared"), "text")
-    sums = labelled.mapInArrow(count_trigrams, "cell long, n long").groupBy("cell").sum("n")
-    cell, total = sums.toArrow().columns
-    counts = np.bincount(cell.to_numpy(), total.to_numpy(), cells).reshape(len(known), TRIGRAMS)
-    anywhere = (counts.sum(axis=0) + 1) / (counts.sum() + TRIGRAMS)
-    smoothed = np.vstack([np.ones(TRIGRAMS), counts + TEXT_SMOOTHING * anywhere])
-    table = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
-    return TextModel([UNDETERMINED, *known], table)
-
-
-def declaration_likelihoods(votes: np.ndarray) -> np.ndarray:
-    """P(declared | language), from votes by declared language (rows) and text language."""
-    expected = DECLARED_TRUST * np.eye(len(votes)) + (1 - DECLARED_TRUST) / len(votes)
-    return (votes + DECLARED_SMOOTHING * expected) / (votes.sum(axis=0) + DECLARED_SMOOTHING)
-
-
-def host_priors(evidence: DataFrame, overall: Column) -> DataFrame:
-    """Each ``host`` with its ``prior``: its votes, smoothed through its domain and suffix."""
-    host = F.col("host")
-    counts = materialise(
-        evidence.dropna(subset=["host", "vote"])
-        .groupBy("host", "vote")
-        .count()
-        .withColumns({"suffix": address_suffix(host), "domain": domain_name(host)})
-    )
-    hosts = counts.select(*LEVELS).distinct().withColumn("prior", overall)
+def with_group_votes(evidence: DataFrame) -> DataFrame:
+    """Add how the rows voted that share a row's ``declared``, ``host``, domain and suffix."""
+    parents = {"suffix": address_suffix(F.col("host")), "domain": domain_name(F.col("host"))}
+    counts = evidence.dropna(subset="vote").groupBy("declared", "host", "vote").count()
+    counts, groups = materialise(counts.withColumns(parents)), ["declared", *LEVELS]
+
+    def tally(group: str) -> DataFrame:
+        sums = counts.dropna(subset=group).groupBy(group, "vote").agg(F.sum("count").alias("n"))
+        by_language = F.map_from_entries(F.collect_list(F.struct("vote", "n")))
+        totals = by_language.alias(f"{group}_votes"), F.sum("n").alias(f"{group}_voters")
+        return materialise(sums.groupBy(group).agg(*totals))
+
+    tallies = run_together(evidence.sparkSession, [partial(tally, group) for group in groups])
+    rows = addressed = evidence.withColumns(parents)
+    for group, votes in zip(groups, tallies, strict=True):
+        rows = lookup(rows, votes, group, "left", profile=addressed)
+    return rows
+
+
+def host_prior(language: Column, overall: Column) -> Column:
+    """A language's ``overall`` share, moved in turn by the votes of suffix, domain and host."""
+    share = overall
     for level in LEVELS:
-        votes = (
-            counts.groupBy(level, "vote")
-            .agg(F.sum("count").alias("count"))
-            .groupBy(level)
-            .agg(
-                F.map_from_entries(F.collect_list(F.struct("vote", "count"))).alias("votes"),
-                F.sum("count").alias("voters"),
-            )
-        )
-        smoothed = F.transform(
-            "prior",
-            lambda share, i: (or_zero(F.try_element_at("votes", i)) + HOST_SMOOTHING * share)
-            / (or_zero("voters") + HOST_SMOOTHING),
-        )
-        hosts = lookup(hosts, votes, level, "left", profile=counts)
-        hosts = hosts.select(*LEVELS, smoothed.alias("prior"))
-    return hosts.select("host", "prior")
-
-
-def _modelled(languages: list[str]) -> Column:
-    """The ``declared`` language as the model knows it: by its own name, or as the pool."""
-    declared = F.col("declared")
-    return F.when(declared.isin(languages), declared).when(declared.isNotNull(), MISCELLANEOUS)
-
-
-def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each byte of a word, its text's number and a hash of it with its two neighbours.
-
-    They come a stretch at a time, so a long text needs no more working memory than a short one.
-    """
-    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), " ", "")
-    offsets = offsets_of(pc.binary_length(padded).to_numpy())
-    whole = np.frombuffer(padded.buffers()[2], np.uint8, offsets[-1])
-    for start in range(0, len(whole) - 2, STRETCH):
-        data = whole[start : start + STRETCH + 2]
-        in_word = (data >= 0x80) | (data >= ord("a")) & (data <= ord("z"))
-        data, counted = (data * in_word).astype(np.uint32), in_word[1:-1]
-        trigrams = (data[:-2] << 16 | data[1:-1] << 8 | data[2:])[counted]
-        borders = offsets_of(counted)[np.clip(offsets - (start + 1), 0, len(counted))]
-        rows = np.repeat(np.arange(len(texts)), np.diff(borders))
-        yield rows, (trigrams * np.uint32(GOLDEN >> 32) >> (32 - TRIGRAM_BITS)).astype(np.int64)
+        voters = or_zero(f"{level}_voters")
+        share = (_votes(level, language) + HOST_SMOOTHING * share) / (voters + HOST_SMOOTHING)
+    return share
 
 
-def _best(values: str) -> Column:
-    return (F.array_position(values, F.array_max(values)) - 1).cast("int")
+def _votes(group: str, language: Column) -> Column:
+    return or_zero(F.try_element_at(f"{group}_votes", language))
 
 
-def _total(values: str) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _best(scores: Column) -> Column:
+    """The number of the first of the ``fits`` that has the highest of their scores."""
+    return F.element_at("fits", F.array_position(scores, F.array_max(scores)).cast("int"))["no"]

@@ -1,10 +1,14 @@
+import math
+import random
+import re
+from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from gessolake.llm import languages, markup
-from gessolake.llm.languages import MAX_LANGUAGES, host_priors, identify_languages, keep_languages
+from gessolake.llm import markup, trigram_model
+from gessolake.llm.languages import host_prior, identify_languages, keep_languages, with_group_votes
 from gessolake.llm.queries import corpus_languages
 from tests.llm.samples import DOCUMENTS, SYLLABLES, prose
 from tests.support import bag, frame, rows
@@ -27,7 +31,8 @@ def test_each_kind_of_evidence_decides_where_the_text_cannot(any_scale):
         ("ok", "???", "http://unseen.de", "de"),
         (prose(1, 200_000, "fr"), None, "http://www.zeitung.de", "fr"),
         (prose(2, 60, "de"), "en", "http://www.news.co.uk", "de"),
-        ("これは日本語の文章です。ほかの言語とは似ていません", None, None, "und"),
+        ("これは日本語の文章です。ほかの言語とは似ていません", None, None, "mis"),
+        ("xqzj kvbw jjqx zxkq wvvq bqjz kxjv", None, None, "und"),
         ("12 + 34", "en", "http://www.news.co.uk", "und"),
         ("", "en", None, "und"),
         (None, None, None, "und"),
@@ -46,25 +51,90 @@ def test_reading_in_stretches_changes_no_likelihood(spark, monkeypatch):
     docs = frame(spark, "text string, declared string", records).coalesce(1)
 
     def likelihoods():
-        column = languages.fit_text_model(docs).likelihoods(F.col("text"))
-        return [value for [values] in docs.select(column).collect() for value in values]
+        fitted = trigram_model.fit_text_model(docs).with_fits(docs)
+        return [value for [values] in fitted.select("fits.fit").collect() for value in values]
 
     at_once = likelihoods()
-    monkeypatch.setattr(languages, "STRETCH", 7)
+    monkeypatch.setattr(trigram_model, "STRETCH", 7)
+    monkeypatch.setattr(trigram_model, "MAX_ITEMS", 11)
     assert likelihoods() == pytest.approx(at_once)
 
 
-def test_languages_without_a_model_of_their_own_are_still_told(spark):
-    cases = [(prose(1, 80, "fr"), None, "mis"), (prose(2, 80, "en"), "zz", "en")]
-    docs = frame(spark, DOCUMENTS, CORPUS + [(-1 - n, *c[:2], None) for n, c in enumerate(cases)])
-    evidence = map(F.col, ["text", "lang", "source"])
-    found = identify_languages(docs, *evidence, ["doc_id"], own_models=2)
-    expected = {n: lang for n, _, lang, _ in CORPUS} | {-1 - n: c[2] for n, c in enumerate(cases)}
-    assert {row.doc_id: row.language for row in found.collect()} == expected
+def plain_posteriors(records):
+    """Each record's posterior over all languages, for hosts that have no domain."""
+
+    def cells(text):
+        for word in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()):
+            for trigram in map(bytes, zip(b"\0" + word, word, word[1:] + b"\0")):
+                hashed = int.from_bytes(trigram, "big") * 0x9E3779B9 % 2**32 >> 17
+                yield hashed + 2**15 * (not trigram.isascii())
+
+    counts = defaultdict(Counter, und=Counter(range(2**15)))
+    for _, text, tag, _ in records:
+        for name in {tag or "mis", "mis"}:
+            counts[name].update(cells(text))
+    names = sorted(counts, key=lambda n: (n in ("mis", "und"), -counts[n].total(), n))
+
+    def fit(text, name):
+        seen, total = counts[name], counts[name].total()
+        new = {"mis": 0.5, "und": 0.001}.get(name, min(len(seen) / (total + len(seen)), 0.25))
+        return sum(math.log((1 - new) * seen[c] / total + new / 2**16) for c in cells(text)) / 3
+
+    fits = [{name: fit(text, name) for name in names} for _, text, _, _ in records]
+    votes = [(max(own, key=own.get), tag, host) for own, (*_, tag, host) in zip(fits, records)]
+    for own, (*_, tag, host) in zip(fits, records):
+        weights, at_host = {}, [vote for vote, _, other in votes if host and other == host]
+        for name in names:
+            tags = [other for vote, other, _ in votes if vote == name]
+            overall = (len(tags) + 1 / len(names)) / (len(votes) + 1)
+            prior = (at_host.count(name) + 5 * overall) / (len(at_host) + 5)
+            trust = tags.count(tag) + 10 * (0.9 * (tag == name) + 0.1 / len(names))
+            trust = trust / (len(tags) - tags.count(None) + 10) if tag else 1
+            weights[name] = math.exp(own[name] - max(own.values())) * trust * prior
+        yield {name: weight / sum(weights.values()) for name, weight in weights.items()}
+
+
+def test_verdicts_equal_a_plain_posterior_and_ties_go_to_the_first_name(any_scale):
+    rng, records = random.Random(0), []
+    for n, lang in enumerate(list(SYLLABLES) * 40):
+        tag, host = rng.choice([lang, lang, lang, "en", None]), rng.choice([lang, "x", None])
+        records.append((n, prose(n, rng.choice([1, 2, 30]), lang), tag, host))
+    records += [(120, "один два", "zz", None), (121, "один два", "yy", None)]
+    records += [(122, "два один", None, None)]
+    docs, evidence = frame(any_scale, DOCUMENTS, records), map(F.col, ["text", "lang", "source"])
+    found = sorted(identify_languages(docs, *evidence, ["doc_id"], page_counts=900).collect())
+    for row, posterior in zip(found, plain_posteriors(records), strict=True):
+        assert row.language == max(posterior, key=posterior.get)
+        assert row.confidence == pytest.approx(posterior[row.language], rel=1e-4)
+    assert found[-1].language == found[-1].text_language == "yy"
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    tags = ["".join(letters) for letters in product("abcdefg", repeat=3)][:300]
+
+    def spoken(tag, seed):
+        """Each made-up language has twelve syllables of its own."""
+        rng, pairs = random.Random(seed), list(product("bdfgklmnprstvz", "aeiouäéõ"))
+        syllables = ["".join(pair) for pair in random.Random(tag).sample(pairs, 12)]
+        return " ".join("".join(rng.choices(syllables, k=3)) for _ in range(50))
+
+    records = [(n, spoken(tag, n), tag, None) for n, tag in enumerate(tags * 2)]
+    records += [(-1 - n, spoken(tag, 1_000 + n), None, None) for n, tag in enumerate(tags)]
+    kept = keep_languages(frame(spark, DOCUMENTS, records)).where("doc_id < 0").collect()
+    assert [row.lang for row in sorted(kept, reverse=True)] == tags
+
+
+def test_one_declaration_neither_relabels_nor_drops_other_languages(spark, sample_dataset):
+    docs = spark.read.parquet(f"{sample_dataset}/documents.parquet")
+    docs = docs.withColumn("true", F.col("lang"))
+    first = docs.where("lang = 'en'").agg(F.min("doc_id")).first()[0]
+    kept = keep_languages(docs.withColumn("lang", F.when(F.col("doc_id") == first, "en")))
+    assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count()
+    assert kept.where(F.col("lang") != F.col("true")).isEmpty()
 
 
 def test_a_rare_language_is_kept_among_hundreds_of_tags(spark):
-    tags = ["".join(letters) for letters in product("abcdefg", repeat=3)][:MAX_LANGUAGES]
+    tags = ["".join(letters) for letters in product("abcdefg", repeat=3)][:300]
     crowd = [(n, prose(n, 30), tag, None) for n, tag in enumerate(tags * 2)]
     rare = (-1, "これは日本語の文章です。ほかの言語とは似ていません", "ja", None)
     kept = keep_languages(frame(spark, DOCUMENTS, [*crowd, rare]))
@@ -75,8 +145,10 @@ def test_priors_are_smoothed_from_suffix_to_domain_to_host(any_scale):
     votes = [("a.x.org", 0)] * 3 + [("b.x.org", 1)] * 2 + [("y.org", 1)] * 10 + [
         ("feed", 0), (None, 1)
     ]
-    evidence = frame(any_scale, "host string, vote int", votes)
-    priors = dict(host_priors(evidence, F.array(F.lit(0.5), F.lit(0.5))).collect())
+    evidence = frame(any_scale, "host string, vote int", votes).withColumn("declared", F.lit("en"))
+    prior = F.array(*[host_prior(F.lit(no), F.lit(0.5)) for no in (0, 1)])
+    priors = dict(with_group_votes(evidence).select("host", prior).collect())
+    assert priors.pop(None) == [0.5, 0.5]
     suffix = (3 + 5 * 0.5) / (15 + 5)
     domain = (3 + 5 * suffix) / (5 + 5)
     host = (3 + 5 * domain) / (3 + 5)
@@ -115,7 +187,7 @@ def test_filtering_keeps_whole_rows_and_corrects_their_language(any_scale):
     assert rows(keep_languages(docs, ["en", "fr"])) == bag((*r, 1, 2) for r in expected)
 
 
-def test_an_empty_table_stays_empty_and_an_undeclared_one_is_not_judged(spark):
+def test_an_empty_table_stays_empty_and_an_undeclared_one_keeps_its_words(spark):
     assert keep_languages(frame(spark, DOCUMENTS, [])).collect() == []
     undeclared = [(1, "some words", None, "a"), (2, "", None, "a")]
     assert rows(keep_languages(frame(spark, DOCUMENTS, undeclared))) == bag(undeclared[:1])
