@@ -6,12 +6,14 @@ unlabelled texts clean, less ``prior`` times that of calling the confirmed ones
 memorises its examples drives this estimate below zero, so training steps back whenever it is
 negative (non-negative PU learning; Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
-The model is linear in terms, which are words and their first few letters. Which terms it uses is
-decided from counts over the whole corpus; only their weights are fitted on a bounded sample.
+The model adds up the weights of terms, which are words and their first few letters, in a window
+that slides over the whole text. A text is as toxic as its worst window, in training too, so nothing
+that stands around a toxic passage can hide it. Which terms the model uses is decided from counts
+over the whole corpus; only their weights are fitted on a bounded sample.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -39,44 +41,72 @@ MIN_EVIDENCE = 3.5
 # That test takes a toxic term to be one that stands in a toxic text this often.
 PURITY = 0.9
 
-# A term counts for less in a long text, where it is likelier to turn up by chance.
-SHORT_TEXT_WORDS, LENGTH_POWER = 100, 0.75
+# Terms are listed on the driver while they take up no more than this. Beyond it the model weighs
+# their cells in the sieve, so terms may share a weight, but none goes without.
+MAX_TERM_BYTES = 16 << 20
 
-STEPS, STEP_SIZE, STEP_BACK, SHRINKAGE = 400, 0.3, 0.2, 2e-5
+WINDOW_WORDS = 200
 
+# Weights are multiples of this, so their sums are exact whichever texts share a batch.
+WEIGHT_UNIT = 2.0**-20
 
-class Features(NamedTuple):
-    """A sparse matrix with a row per text and a column per term."""
+# A term with enough evidence weighs at least this, even if it stands in no worst window.
+LEAST_WEIGHT = 0.001
+
+STEPS, STEP_SIZE, STEP_BACK, SHRINKAGE = 400, 0.3, 0.2, 1e-4
+
+
+class Hits(NamedTuple):
+    """Each occurrence of a term in ``size`` texts, in text order.
+
+    It has the row of its text, the column of its term, and the number of hits in the window that it
+    opens. No other window needs a look, because weights are never negative.
+    """
 
     rows: np.ndarray
     columns: np.ndarray
-    values: np.ndarray
+    spans: np.ndarray
     size: int
 
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        """The weighted sum of each row."""
-        return np.bincount(self.rows, self.values * weights[self.columns], self.size)
+    def window_sums(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of weights in the window of each hit."""
+        totals = np.append(0, np.cumsum(weights[self.columns]))
+        return totals[np.arange(len(self.rows)) + self.spans] - totals[:-1]
+
+    def highest(self, sums: np.ndarray) -> np.ndarray:
+        """The worst of each text's windows."""
+        highest = np.zeros(self.size)
+        np.maximum.at(highest, self.rows, sums)
+        return highest
+
+    def blame(self, shortfalls: np.ndarray) -> np.ndarray:
+        """Each hit's part in its text's verdict, which windows near the worst one share with it."""
+        shares, count = np.exp(-shortfalls), len(self.rows)
+        shares /= np.bincount(self.rows, shares, self.size)[self.rows]
+        ending = np.bincount(np.arange(count) + self.spans, shares, count + 1)
+        return np.cumsum(shares - ending[:-1])
 
 
 class ToxicityModel(NamedTuple):
-    """Weights of terms. A term that ends in a space is a whole word, any other a beginning."""
+    """Weights of terms or their cells. A term that ends in a space is a word, others beginnings."""
 
-    terms: list[str]
+    terms: list[str] | list[int]
     weights: list[float]
     bias: float
 
     def score(self, text: Column | str = "text") -> Column:
-        """How likely a whole text is toxic, from 0 to 1.
+        """How likely a whole text is toxic, from 0 to 1. Words added at its ends never lower it.
 
         Nothing but the text counts, so repeated rows score alike. Empty and null texts get the
         score of a text without any known term.
         """
-        terms, weights, bias = pa.array(self.terms, pa.string()), np.array(self.weights), self.bias
+        terms, weights, bias = _as_array(self.terms), np.array(self.weights), self.bias
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in in_slices(batches):
-                yield pa.array(_sigmoid(features(texts, terms).times(weights) + bias))
+                hits = find_hits(texts, terms)
+                yield pa.array(_sigmoid(hits.highest(hits.window_sums(weights)) + bias))
 
         return toxicity(decodable(text))
 
@@ -120,44 +150,66 @@ def fit_toxicity(
 
 
 def minimise_risk(
-    positive: Features, unlabelled: Features, width: int, prior: float
+    positive: Hits, unlabelled: Hits, width: int, prior: float
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk under logistic loss, by Adam.
 
-    Weights stay at or above zero: no word makes up for an insult, so padding can't hide one.
+    Weights stay above zero: no word makes up for an insult.
     """
 
-    def gradient(sample: Features, slopes: np.ndarray) -> np.ndarray:
-        by_term = np.bincount(sample.columns, sample.values * slopes[sample.rows], width)
-        return np.append(by_term, slopes.sum()) / sample.size
+    def judged(sample: Hits, model: np.ndarray) -> tuple[np.ndarray, Callable]:
+        """The texts' margins, and how slopes by margin add up to slopes by weight and bias."""
+        sums = sample.window_sums(model)
+        highest = sample.highest(sums)
+        blame = sample.blame(highest[sample.rows] - sums)
+
+        def gradient(slopes: np.ndarray) -> np.ndarray:
+            by_term = np.bincount(sample.columns, blame * slopes[sample.rows], width)
+            return np.append(by_term, slopes.sum()) / sample.size
+
+        return highest + model[-1], gradient
 
     model, drift, energy = np.zeros((3, width + 1))
+    model[:-1] = LEAST_WEIGHT
     for step in range(1, STEPS + 1):
-        on_positive = positive.times(model) + model[-1]
-        on_unlabelled = unlabelled.times(model) + model[-1]
+        on_positive, by_positive = judged(positive, model)
+        on_unlabelled, by_unlabelled = judged(unlabelled, model)
         clean_risk = _softplus(on_unlabelled).mean() - prior * _softplus(on_positive).mean()
-        clean_slope = gradient(unlabelled, _sigmoid(on_unlabelled))
-        clean_slope -= prior * gradient(positive, _sigmoid(on_positive))
+        clean_slope = by_unlabelled(_sigmoid(on_unlabelled))
+        clean_slope -= prior * by_positive(_sigmoid(on_positive))
         if clean_risk < 0:
             slope = -STEP_BACK * clean_slope
         else:
-            slope = clean_slope - prior * gradient(positive, _sigmoid(-on_positive))
+            slope = clean_slope - prior * by_positive(_sigmoid(-on_positive))
         slope[:-1] += SHRINKAGE * model[:-1]
         drift, energy = 0.9 * drift + 0.1 * slope, 0.999 * energy + 0.001 * slope**2
         pace = STEP_SIZE * (1 - step / (STEPS + 1))
         model -= pace * drift / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
-        model[:-1] = np.maximum(model[:-1], 0)
-    return model[:-1], float(model[-1])
+        model[:-1] = np.maximum(model[:-1], LEAST_WEIGHT)
+    return np.round(model[:-1] / WEIGHT_UNIT) * WEIGHT_UNIT, float(model[-1])
 
 
-def features(texts: pa.Array, terms: pa.Array) -> Features:
-    """For each text and term, how often a word bears the term, scaled by the text's length."""
+def find_hits(texts: pa.Array, terms: pa.Array) -> Hits:
+    """Every word of some texts that bears one of the terms, once for each that it bears."""
     words = _bare_words(texts)
-    borne = _borne(pc.index_in(_terms_of(words.vocabulary), terms))
-    known = (borne >= 0).any(axis=0)[words.codes]
-    rows, columns, counts = _count_borne(words.rows()[known], words.codes[known], borne)
-    scale = (1 + np.diff(words.offsets) / SHORT_TEXT_WORDS) ** -LENGTH_POWER
-    return Features(rows, columns, counts * scale[rows], len(scale))
+    forms = _terms_of(words.vocabulary)
+    if pa.types.is_integer(terms.type):
+        forms = pc.if_else(forms.is_valid(), _cells(forms.fill_null("")), None)
+    borne = _borne(pc.index_in(forms, terms)).T
+    known = np.flatnonzero((borne >= 0).any(axis=1)[words.codes])
+    columns = borne[words.codes[known]]
+    places = known[np.nonzero(columns >= 0)[0]]
+    rows = np.searchsorted(words.offsets, places, "right") - 1
+    ends = np.searchsorted(places, np.minimum(places + WINDOW_WORDS, words.offsets[rows + 1]))
+    return Hits(rows, columns[columns >= 0], ends - np.arange(len(ends)), len(texts))
+
+
+def _as_array(terms: list[str] | list[int]) -> pa.Array:
+    return pa.array(terms, pa.int32() if terms and isinstance(terms[0], int) else pa.string())
+
+
+def _cells(terms: pa.Array) -> np.ndarray:
+    return (string_hashes(terms) % np.uint64(SIEVE_CELLS)).astype(np.int32)
 
 
 def _bare_words(texts: pa.Array) -> Words:
@@ -205,7 +257,7 @@ def _document_counts(texts: DataFrame, name: str, sieve: np.ndarray) -> DataFram
             rows, codes, _ = _count_pairs(words.rows(), words.codes)
             _, columns, _ = _count_borne(rows, codes, _borne(coded.indices))
             counts = np.bincount(columns, minlength=len(terms))
-            cells = (string_hashes(terms) % np.uint64(len(sieve))).astype(np.int32)
+            cells = _cells(terms)
             yield pa.record_batch({"term": terms, "cell": cells, "n": counts}).filter(sieve[cells])
 
     partial = texts.select("text").mapInArrow(count_terms, "term string, cell int, n long")
@@ -214,7 +266,7 @@ def _document_counts(texts: DataFrame, name: str, sieve: np.ndarray) -> DataFram
 
 def _choose_terms(
     positives: DataFrame, texts: DataFrame, confirmed_share: float, prior: float, most: int | None
-) -> list[str]:
+) -> list[str] | list[int]:
     """The terms whose texts are confirmed about as often as toxic texts, not as texts at large."""
     toxic_share = PURITY * min(1.0, confirmed_share / prior)
     if toxic_share <= confirmed_share:
@@ -226,33 +278,33 @@ def _choose_terms(
     if_confirmed = math.log(toxic_share / confirmed_share)
     if_not = math.log((1 - toxic_share) / (1 - confirmed_share))
     evidence = F.col("confirmed") * (if_confirmed - if_not) + F.col("anywhere") * if_not
-    chosen = (
-        candidates.join(_document_counts(texts, "anywhere", sieve).drop("cell"), "term")
-        .where(evidence > MIN_EVIDENCE)
-        .orderBy(evidence.desc(), "term")
-    )
+    counted = candidates.join(_document_counts(texts, "anywhere", sieve).drop("cell"), "term")
+    chosen = counted.where(evidence > MIN_EVIDENCE)
     if most is not None:
-        chosen = chosen.limit(most)
-    return chosen.select("term").toArrow()["term"].to_pylist()
+        chosen = chosen.orderBy(evidence.desc(), "term").limit(most)
+    chosen = materialise(chosen)
+    is_listed = (chosen.agg(F.sum(F.octet_length("term"))).first()[0] or 0) <= MAX_TERM_BYTES
+    [listed] = chosen.select("term" if is_listed else "cell").distinct().toArrow().columns
+    return sorted(listed.to_pylist())
 
 
-def _sample(texts: DataFrame, size: int, most: int, terms: list[str]) -> Features:
-    """The features of the ``most`` texts with the least lots, out of ``size``."""
-    wanted = pa.array(terms, pa.string())
+def _sample(texts: DataFrame, size: int, most: int, terms: list[str] | list[int]) -> Hits:
+    """The hits in the ``most`` texts with the least lots, out of ``size``."""
+    wanted = _as_array(terms)
 
-    @F.arrow_udf("columns array<int>, values array<double>")
-    def sparse_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("columns array<int>, spans array<int>")
+    def term_hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in in_slices(batches):
-            found = features(part, wanted)
+            found = find_hits(part, wanted)
             offsets = np.searchsorted(found.rows, np.arange(found.size + 1))
-            fields = [as_lists(found.columns, offsets), as_lists(found.values, offsets)]
-            yield pa.StructArray.from_arrays(fields, ["columns", "values"])
+            fields = [as_lists(it.astype(np.int32), offsets) for it in (found.columns, found.spans)]
+            yield pa.StructArray.from_arrays(fields, ["columns", "spans"])
 
     likely = texts.where(F.col("lot") / 2.0**64 + 0.5 <= (1.1 * most + 100) / size)
-    rows = likely.select("lot", sparse_features("text").alias("row")).orderBy("lot").limit(most)
-    columns, values = rows.toArrow()["row"].combine_chunks().flatten()
-    flat = [columns.value_parent_indices(), columns.flatten(), values.flatten()]
-    return Features(*[part.to_numpy() for part in flat], len(columns))
+    rows = likely.select("lot", term_hits("text").alias("row")).orderBy("lot").limit(most)
+    columns, spans = rows.toArrow()["row"].combine_chunks().flatten()
+    flat = [columns.value_parent_indices(), columns.flatten(), spans.flatten()]
+    return Hits(*[part.to_numpy() for part in flat], len(columns))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -6,8 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gessolake.llm import toxicity
+from gessolake.llm.corpus import read_table
 from gessolake.llm.queries import toxicity_scores
-from gessolake.llm.toxicity import Features, features, fit_toxicity, minimise_risk
+from gessolake.llm.toxicity import Hits, find_hits, fit_toxicity, minimise_risk
 from tests.llm.samples import prose, save, texts, words
 from tests.support import frame, rows
 
@@ -27,17 +31,72 @@ def is_held_out(doc_id):
     return crc32(str(doc_id).encode()) % 3 == 1
 
 
-def test_features_count_every_word_that_bears_a_term():
-    found = features(
-        pa.array(["Blorf! blorfer, BLORFER", "", "blor"]), pa.array(["blorf ", "blor"])
-    )
-    assert list(zip(found.rows, found.columns)) == [(0, 0), (0, 1), (2, 1)]
-    assert found.values == pytest.approx([1.03**-0.75, 3 * 1.03**-0.75, 1.01**-0.75])
+def terms_by_word(text):
+    bare = [word.strip(toxicity.PUNCTUATION) for word in text.lower().split()]
+    return [[f"{word} ", *[word[:n] for n in (4, 5, 6, 7) if n <= len(word)]] for word in bare]
+
+
+def test_every_word_that_bears_a_term_is_a_hit():
+    said = ["Blorf! blorfer," + " x" * 198 + " BLORFER", "", "blor"]
+    found = find_hits(pa.array(said), pa.array(["blorf ", "blor"]))
+    assert list(zip(*found[:3])) == [(0, 0, 3), (0, 1, 2), (0, 1, 2), (0, 1, 1), (2, 1, 1)]
+
+
+def test_terms_risk_and_scores_equal_plain_versions(spark):
+    said = [f"{comment(i)}, {prose(i + 999, i % 7 * 60)}" for i in range(300)]
+    confirmed = range(0, 150, 5)
+    docs = texts(spark, enumerate(said))
+    model = fit_toxicity(docs, frame(spark, "doc_id long", [(i,) for i in confirmed]), 0.2)
+
+    borne = [terms_by_word(text) for text in said]
+    anywhere = Counter(term for text in borne for term in set().union(*text))
+    in_confirmed = Counter(term for i in confirmed for term in set().union(*borne[i]))
+    assert set(model.terms) == {
+        term
+        for term, n in in_confirmed.items()
+        if n > 1 and n * math.log(0.45 / 0.1) + (anywhere[term] - n) * math.log(0.55 / 0.9) > 3.5
+    }
+
+    weights = Counter(dict(zip(model.terms, model.weights)))
+    by_word = [[sum(weights[term] for term in terms) for terms in text] for text in borne]
+    worst = np.array([max(sum(w[at : at + 200]) for at in range(len(w))) for w in by_word])
+    scores = [score for _, score in sorted(docs.select("doc_id", model.score()).collect())]
+    assert scores == pytest.approx(1 / (1 + np.exp(-worst - model.bias)))
+
+    def risk(margins):
+        as_clean, as_toxic = np.logaddexp(0, margins), np.logaddexp(0, -margins)
+        on_clean = as_clean.mean() - 0.2 * as_clean[confirmed].mean()
+        return 0.2 * as_toxic[confirmed].mean() + max(on_clean, 0)
+
+    assert risk(worst + model.bias) < min(0.02, risk(worst / 2 + model.bias), risk(worst))
+
+
+def test_terms_beyond_the_listed_size_share_cells_and_none_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_TERM_BYTES", 10)
+    docs = texts(spark, [(i, comment(i)) for i in range(600)])
+    model = fit_toxicity(docs, frame(spark, "doc_id long", [(i,) for i in range(0, 200, 5)]), 0.2)
+    assert all(isinstance(cell, int) for cell in model.terms)
+    flagged = {row.doc_id for row in docs.where(model.score() >= 0.7).collect()}
+    assert flagged == set(range(0, 600, 5))
+
+
+def test_padding_hides_no_toxic_text_and_flags_no_clean_one(spark, sample_dataset):
+    docs, labels = (read_table(spark, sample_dataset, table) for table in ("documents", "labels"))
+    prior = labels.agg(F.avg("toxic")).first()[0]
+    model = fit_toxicity(docs, labels.where("toxic = 1"), prior)
+    scored = docs.join(labels, "doc_id").select("text", "toxic", model.score()).collect()
+    clean = " ".join(text for text, toxic, score in sorted(scored) if not toxic).split()
+    flagged = [(text, score) for text, toxic, score in scored if toxic and score >= 0.7]
+    before, after = " ".join(clean[:10_000]), " ".join(clean[10_000:20_000])
+    padded = [f"{before} {text} {after}" for text in ["", *dict(flagged)]]
+    alone, *found = (r[0] for r in texts(spark, enumerate(padded)).select(model.score()).collect())
+    assert len(found) > 10 and alone < 0.7
+    assert all(new >= old for new, old in zip(found, dict(flagged).values(), strict=True))
 
 
 def test_the_prior_corrects_for_positives_among_the_unlabelled():
     def marked(count, size):
-        return Features(np.arange(count), np.zeros(count, int), np.ones(count), size)
+        return Hits(np.arange(count), np.zeros(count, int), np.ones(count, int), size)
 
     # A fifth is toxic. A word stands in 90 % of those and 5 % of the rest, so in 22 % of all.
     [weight], bias = minimise_risk(marked(90, 100), marked(220, 1000), 1, prior=0.2)
@@ -56,7 +115,7 @@ def test_unconfirmed_toxic_texts_are_found_and_odd_rows_scored(spark):
     null, empty, long, spiked = (
         r[0] for r in texts(spark, enumerate(odd)).select(model.score()).collect()
     )
-    assert 0 < null == empty < 0.5 and long < 0.5 and long < spiked
+    assert 0 < null == empty < 0.5 and long < 0.5 and spiked >= 0.7
 
 
 def test_long_toxic_texts_are_flagged_and_equally_long_clean_ones_are_not(spark):
