@@ -4,27 +4,29 @@ Each source's documents are shuffled and cut into blocks, and ``pfair`` gives ea
 earliest deadline first. However long the mix, every beginning of it has each source less than one
 block away from its share.
 
-Only keys are numbered, in one range-partitioned sort, so no source ever has to fit a task. Whole
-rows are shuffled once to meet their slots, and once more if they are wanted in order.
+Only keys are numbered, in one range-partitioned sort, so no source ever has to fit a task. The
+sources are a table like any other, so there may be any number of them. Whole rows are shuffled once
+to meet their slots, and once more if they are wanted in order.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gessolake.functions.columns import named
-from gessolake.llm.corpus import constant, constant_table, document_key, packed, unpacked
-from gessolake.llm.pfair import due_by, timetable, whole_parts
+from gessolake.functions.columns import named, or_zero
+from gessolake.llm.corpus import constant_table, document_key, packed, unpacked
+from gessolake.llm.pfair import timetable
+from gessolake.operators.skew import lookup
 from gessolake.operators.windows import number_rows
 from gessolake.workspace import materialise
 
-# This bounds what is collected and broadcast: a row per source.
-MAX_SOURCES = 100_000
+# Weights are read to as many decimal digits of their sum as a double holds.
+DIGITS = 15
 
-Weights = Mapping[str | None, float]
+# By source, or as a table with the columns ``source`` and ``weight``.
+Weights = Mapping[str | None, float] | DataFrame
 SCHEDULE_COLUMNS = ["weight", "block", "release", "deadline", "slot", "position", "selected"]
 
 
@@ -44,10 +46,10 @@ def schedule(
     ``position``, which are null otherwise. Documents are shuffled within their source by a hash of
     ``order``, by default id and text.
 
-    ``weights`` are relative, and are read as ``whole_parts`` says. The mix ends by default where
+    ``weights`` are relative, and exact to ``DIGITS`` digits. The mix ends by default where
     the first source runs out, so that every beginning of it is on target. Past that point a spent
     source's slots stay empty. Without ``weights``, the mix takes from each source what
-    ``tempered_quotas`` allows.
+    ``tempered_quota`` allows.
 
     Null is a source like any other. A source without a positive weight is not selected; a weight
     without a source is ignored. Repeated rows take a position each, null ids and texts of any
@@ -70,14 +72,13 @@ def mix_sources(
     return unpacked(placed.where("selected").orderBy("position"), [])
 
 
-def tempered_quotas(blocks: Mapping[str | None, int], power: float = 0.5) -> dict[str | None, int]:
-    """How many blocks to take from each source so that none drowns out the others.
+def tempered_quota(blocks: Column, mean: float, power: float = 0.5) -> Column:
+    """How many blocks to take from a source so that none drowns out the others.
 
-    A source up to the mean size is used whole. One that is ``r`` times the mean gives
+    A source up to the ``mean`` size is used whole. One that is ``r`` times the mean gives
     ``r ** power`` times the mean. Nothing is repeated, and a tiny source does not shrink the mix.
     """
-    mean = sum(blocks.values()) / max(len(blocks), 1)
-    return {name: min(n, math.ceil(mean * (n / mean) ** power)) for name, n in blocks.items()}
+    return F.least(blocks, F.ceil(mean * (blocks / mean) ** power))
 
 
 def _scheduled(
@@ -90,9 +91,6 @@ def _scheduled(
 ) -> DataFrame:
     if block_size < 1 or (slots or 0) < 0:
         raise ValueError("blocks need a positive size, and the number of slots can't be negative")
-    if not all(0 <= weight < math.inf for weight in (weights or {}).values()):
-        raise ValueError("weights must be finite and not negative")
-    spark = docs.sparkSession
     # Rows are saved with their ids, so that a task which is run again sees the same ones.
     rows = materialise(
         docs.select(
@@ -102,50 +100,53 @@ def _scheduled(
             F.xxhash64(F.lit(seed), document_key() if order is None else order).alias("lot"),
         )
     )
-    sizes = _source_sizes(rows)
-    blocks = [-(-size // block_size) for size in sizes.values()]
-    wanted = tempered_quotas(dict(zip(sizes, blocks))) if weights is None else weights
-    parts = whole_parts([wanted.get(name, 0) for name in sizes])
-    if slots is None:
-        slots = sum(parts) if weights is None else _first_empty_slot(spark, parts, blocks)
-    turns = timetable(spark, parts, min(slots, max(due_by(parts, blocks), default=0)))
-
-    index, slot = F.col("row_no") - F.col("first_row"), F.col("slot")
+    numbered = number_rows(rows.drop("row"), [], ["source", "lot"])
+    # A source goes by the number of its first row, which keeps the order of their names.
+    n_blocks = F.call_function("div", F.count("*") + block_size - 1, F.lit(block_size))
+    sizes = numbered.groupBy("source").agg(
+        F.min("row_no").alias("source_no"), n_blocks.alias("blocks")
+    )
+    sources = materialise(_with_parts(materialise(sizes), weights))
+    total = sources.agg(F.sum("part")).first()[0] or 1
+    turns = _turns(sources, total, total if slots is None and weights is None else slots)
+
+    index, slot = F.col("row_no") - F.col("source_no"), F.col("slot")
     position = slot * block_size + index % block_size
+    shares = sources.select("source", "source_no", (F.col("part") / total).alias("weight"))
     places = (
-        number_rows(rows.drop("row"), [], ["source", "lot"])
-        .join(F.broadcast(_sources(spark, sizes, parts)), F.col("source").eqNullSafe(F.col("name")))
+        lookup(numbered, shares, "source", nulls_match=True, profile=rows)
         .withColumn("block", F.call_function("div", index, F.lit(block_size)))
-        # Spark estimates the timetable by its frames rather than its slots, and would broadcast it.
         .join(turns.hint("merge"), ["source_no", "block"], "left")
         .withColumns({"position": position, "selected": slot.isNotNull()})
     )
     return rows.select("row_id", "row").join(places, "row_id")
 
 
-def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
-    """The number of rows of each source, in Spark's order of their names."""
-    sizes = rows.groupBy("source").count().orderBy("source").take(MAX_SOURCES + 1)
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"at most {MAX_SOURCES} sources can be mixed; group them first")
-    return dict(sizes)
-
-
-def _sources(
-    spark: SparkSession, sizes: Mapping[str | None, int], parts: Sequence[int]
-) -> DataFrame:
-    """Each source's ``name``, ``source_no``, ``weight`` and ``first_row`` among all rows."""
-    total, first_rows = max(sum(parts), 1), accumulate(sizes.values(), initial=1)
-    sources = [
-        {"name": name, "source_no": no, "weight": part / total, "first_row": first_row}
-        for no, (name, part, first_row) in enumerate(zip(sizes, parts, first_rows))
-    ]
-    columns = "name: string, source_no: int, weight: double, first_row: bigint"
-    return constant_table(spark, sources, columns)
-
-
-def _first_empty_slot(spark: SparkSession, parts: Sequence[int], blocks: Sequence[int]) -> int:
-    """The first slot that falls to a source with none of its ``blocks`` left."""
-    at_latest = min(due_by(parts, [count + 1 for count in blocks]), default=0)
-    is_spent = F.col("block") >= constant(blocks, "array<bigint>")[F.col("source_no")]
-    return timetable(spark, parts, at_latest).where(is_spent).agg(F.min("slot")).first()[0] or 0
+def _with_parts(sizes: DataFrame, weights: Weights | None) -> DataFrame:
+    """Give each source its weight as a whole ``part``, which is positive if the weight is."""
+    if weights is None:
+        blocks, count = sizes.agg(F.sum("blocks"), F.count("*")).first()
+        mean = blocks / count if count else 1
+        return sizes.withColumn("part", tempered_quota(F.col("blocks"), mean))
+    if not isinstance(weights, DataFrame):
+        listed = [{"source": name, "weight": float(weight)} for name, weight in weights.items()]
+        weights = constant_table(sizes.sparkSession, listed, "source: string, weight: double")
+    weight = F.col("weight")
+    if not weights.where((weight < 0) | (weight >= math.inf)).isEmpty():
+        raise ValueError("weights must be finite and not negative")
+    given = weights.groupBy("source").agg(F.sum(weight.cast("double")).alias("weight"))
+    weighted = lookup(sizes, materialise(given), "source", "left", nulls_match=True)
+    magnitude = 10.0 ** math.ceil(math.log10(weighted.agg(F.sum(weight)).first()[0] or 1))
+    part = F.greatest(F.round(weight / magnitude * 10**DIGITS).cast("long"), F.lit(1))
+    return weighted.withColumn("part", or_zero(F.when(weight > 0, part))).drop("weight")
+
+
+def _turns(sources: DataFrame, total: int, slots: int | None) -> DataFrame:
+    """The timetable of the first ``slots``, or else of those before a source runs out."""
+    overdue = (F.col("blocks") + 1) / F.col("part") * total + 1
+    soonest, latest = sources.where("part > 0").agg(F.min(overdue), F.max(overdue)).first()
+    if slots is not None:
+        return timetable(sources, total, min(slots, math.ceil(latest or 0)))
+    turns = timetable(sources, total, math.ceil(soonest or 0))
+    spent = turns.join(sources.selectExpr("source_no", "blocks AS block"), ["source_no", "block"])
+    return turns.where(F.col("slot") < (spent.agg(F.min("slot")).first()[0] or 0))

@@ -1,175 +1,136 @@
 """The proportionate-fair timetable (Baruah et al., 1996), worked out in parallel in the JVM.
 
 Block ``j`` of a source with the share ``w`` is released at slot ``floor(j / w)`` and is due before
-slot ``ceil((j + 1) / w)``. Blocks choose by earliest deadline first, and each takes the first free
-slot from its release on. No deadline is missed and no slot stays empty, so after any ``t`` slots
-each source is less than one block away from ``w * t``.
+slot ``ceil((j + 1) / w)``. Each slot goes to the released block with the earliest deadline. No
+deadline is missed and no slot stays empty, so after any ``t`` slots each source is less than one
+block away from ``w * t``.
 
-Blocks are cut into frames by deadline. Which slots are free when a frame begins depends only on the
-blocks that were due within the longest window before it. Each frame replays those, and so needs
-nothing from any other frame.
+That very order is found without going slot by slot, on a binary tree over time (Dekel and Sahni,
+1983). Each level of it is one ranking by deadline within every node:
 
-The window of a very light source would make frames long. Such sources get a lane of evenly spaced
-slots, and the others the remaining ones. Any stretch of time holds at least as many slots of a lane
-as whole windows of its blocks, so each lane is scheduled by itself and still meets every deadline.
-"""
+1. Going up, a node learns which of the blocks released in it would be ``served`` in it, were no
+   earlier one waiting. What its left half leaves over competes with what its right half serves.
+2. Going down, a node shares out the blocks that it does serve. Those that were waiting compete for
+   its left half with those that this half would serve by itself, and the rest go to the right.
 
-from collections.abc import Sequence
-from itertools import accumulate
-from typing import NamedTuple
+The low levels run within frames, on one shuffle each way. Only blocks whose window crosses the end
+of a frame take part in the high levels, where one row stands in for all the others of a frame.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gessolake.llm.corpus import constant, constant_table, let
-from gessolake.operators.relations import stack
+from gessolake.operators.windows import running_totals
 from gessolake.session import shuffle_partitions
+from gessolake.workspace import materialise
 
-# A frame has about this many blocks, or as many as fall within its lane's longest window. For
-# weights from ``whole_parts`` those are at most about ``MAX_FRAME_BLOCKS``.
-FRAME_BLOCKS, MAX_FRAME_BLOCKS = 256, 250_000
-
-RESOLUTION = 10**15
-
-# A fold copies its result at every step, so a frame is folded in runs of this many blocks.
-RUN = 128
-
-TIMETABLE = "source_no: int, block: bigint, release: bigint, deadline: bigint, slot: bigint"
-
-
-class Lane(NamedTuple):
-    """Evenly spaced slots for some sources, which have ``parts`` of ``total`` by their number."""
-
-    parts: dict[int, int]
-    total: int
-    phase: int
-
-    def turns_before(self, slot: Column) -> Column:
-        """How many of the lane's slots come before a slot of the mix."""
-        return _scaled(slot, sum(self.parts.values()), self.total, self.phase)
-
-    def slot_of(self, turn: Column) -> Column:
-        """Where in the mix the lane's slot of that number lies."""
-        return _scaled(turn + 1, self.total, sum(self.parts.values()), -self.phase - 1)
+# A frame has two to this power slots. That changes the cost of a timetable, never a slot.
+FRAME_BITS = 10
 
+# The high levels are one more frame if they have no more rows than this.
+MAX_FRAME_ROWS = 1 << 14
 
-def whole_parts(weights: Sequence[float]) -> list[int]:
-    """Weights as whole numbers: unchanged if they are such, or else as parts of ``RESOLUTION``.
+BLOCK = ["source_no", "block", "release", "deadline"]
 
-    To bound the frames, a positive share counts as at least ``sources / MAX_FRAME_BLOCKS ** 2``.
-    Among twenty sources that is one block in three billion.
-    """
-    total = sum(weights)
-    is_whole = total <= RESOLUTION and all(weight == int(weight) for weight in weights)
-    scale = 1 if is_whole else RESOLUTION / total
-    least = _ceil_div(round(total * scale) * len(weights), MAX_FRAME_BLOCKS**2)
-    return [max(round(weight * scale), least) if weight else 0 for weight in weights]
-
-
-def due_by(parts: Sequence[int], blocks: Sequence[int]) -> list[int]:
-    """For each source with a part, within how many slots it has had that many blocks."""
-    total = sum(parts)
-    return [_ceil_div(count * total, part) for part, count in zip(parts, blocks) if part]
+# A stand-in has no deadline, and so comes first.
+URGENCY = ["deadline", "source_no", "release"]
 
 
 def timetable(
-    spark: SparkSession, parts: Sequence[int], slots: int, *, frame_blocks: int = FRAME_BLOCKS
+    sources: DataFrame, total: int, slots: int, *, frame_bits: int = FRAME_BITS
 ) -> DataFrame:
     """The first ``slots``, each with its ``source_no``, ``block``, ``release`` and ``deadline``.
 
-    Sources are numbered as in ``parts``, and a tied deadline goes to the lower number. A source
-    without a part gets no slot; if none has any, the timetable is empty.
+    ``sources`` has a row for each of any number of sources, with its ``part`` of ``total``. A tied
+    deadline goes to the lower ``source_no``, and a source without a part gets no slot.
     """
-    if not any(parts):
-        return constant_table(spark, [], TIMETABLE)
-    filled = [_filled(spark, lane, slots, frame_blocks) for lane in lanes(parts, frame_blocks)]
-    return stack(filled).where(F.col("slot") < slots)
-
-
-def lanes(parts: Sequence[int], frame_blocks: int = FRAME_BLOCKS) -> list[Lane]:
-    """One lane if its longest window fits a frame, or else the two with the smallest frames."""
-    ranked = sorted(((no, part) for no, part in enumerate(parts) if part), key=lambda item: item[1])
-    total, lighter = sum(parts), list(accumulate((part for _, part in ranked), initial=0))
-
-    def largest_frame(cut: int) -> float:
-        light, heavy = lighter[cut] / ranked[0][1], (total - lighter[cut]) / ranked[cut][1]
-        return max(frame_blocks, light, heavy)
-
-    cut = min(range(len(ranked)), key=largest_frame)
-    # One lane rounds its count of slots down and the other up, so they complement each other.
-    both = Lane(dict(ranked[:cut]), total, 0), Lane(dict(ranked[cut:]), total, total - 1)
-    return [lane for lane in both if lane.parts]
-
-
-def _filled(spark: SparkSession, lane: Lane, slots: int, frame_blocks: int) -> DataFrame:
-    """A lane's timetable, far enough to hold every block that can lie in the first ``slots``."""
-    window = _ceil_div(lane.total, min(lane.parts.values())) + 1
-    length = max(window, frame_blocks * lane.total // sum(lane.parts.values()))
-    count = _ceil_div(slots + window, length)
-    frames = spark.range(count, numPartitions=min(count, shuffle_partitions(spark)))
-    start = F.col("id") * length
-    replay_start = F.greatest(start - window, F.lit(0))
-    members = [{"no": no, "part": part} for no, part in lane.parts.items()]
-    sources = constant(members, "array<struct<no: int, part: bigint>>")
-
-    def due(source: Column, slot: Column) -> Column:
-        return _scaled(slot, source["part"], lane.total)
-
-    def blocks_of(source: Column) -> Column:
-        part = source["part"]
-        return F.transform(
-            F.sequence(due(source, replay_start), due(source, start + length) - 1),
-            lambda block: F.struct(
-                _scaled(block + 1, lane.total, part, part - 1).alias("deadline"),
-                source["no"].alias("source_no"),
-                block.alias("block"),
-                _scaled(block, lane.total, part).alias("release"),
-            ),
-        )
-
-    def placed(blocks: Column) -> Column:
-        zero = F.lit(0).cast("long")
-        used = F.aggregate(sources, zero, lambda n, source: n + due(source, replay_start))
-        earliest = F.transform(blocks, lambda block: lane.turns_before(block["release"]))
-        turns = let(earliest, lambda wishes: _first_free(wishes, used))
-        return F.zip_with(blocks, turns, lambda block, turn: block.withField("turn", turn))
-
-    by_deadline = F.sort_array(F.flatten(F.transform(sources, blocks_of)))
-    own = frames.select("id", F.inline(let(by_deadline, placed))).where(F.col("deadline") > start)
-    slot = lane.slot_of(F.col("turn")).alias("slot")
-    return own.select("source_no", "block", "release", "deadline", slot)
-
-
-def _first_free(wishes: Column, used: Column) -> Column:
-    """For each wish in turn, the first number from it on that is free. Those below ``used`` aren't.
-
-    The state lists the free numbers up to one after which all are free: about one per source.
-    """
-    nothing = F.array().cast("array<bigint>")
-
-    def state(free: Column, taken: Column) -> Column:
-        return F.struct(free.alias("free"), taken.alias("taken"))
-
-    def take(before: Column, wish: Column) -> Column:
-        free, last = before["free"], F.element_at(before["free"], -1)
-        extended = F.concat(free, F.sequence(last + 1, F.greatest(last, wish) + 1))
-        return let(
-            F.coalesce(F.get(F.filter(free, lambda number: number >= wish), 0), wish),
-            lambda found: state(
-                F.array_remove(extended, found), F.concat(before["taken"], F.array(found))
-            ),
-        )
-
-    def take_run(before: Column, at: Column) -> Column:
-        return F.aggregate(
-            F.slice(wishes, at, RUN),
-            state(before["free"], nothing),
-            take,
-            lambda after: state(after["free"], F.concat(before["taken"], after["taken"])),
-        )
-
-    runs = F.sequence(F.lit(1), F.size(wishes), F.lit(RUN))
-    return F.aggregate(runs, state(F.array(used), nothing), take_run)["taken"]
+    levels = range(max(slots - 1, 0).bit_length())
+    low, high = levels[:frame_bits], levels[frame_bits:]
+    tasks = min((slots >> frame_bits) + 2, shuffle_partitions(sources.sparkSession))
+
+    def in_frames(blocks: DataFrame, by: str, bits: int) -> DataFrame:
+        return blocks.withColumn("frame", F.shiftright(by, bits)).repartition(tasks, "frame")
+
+    blocks = _released(sources, total, slots, 1 << frame_bits, tasks).withColumn("load", _long(1))
+    blocks = _compete(in_frames(blocks, "release", len(low)), "release", "true", in_frame=True)
+    blocks = blocks.selectExpr("* EXCEPT (place)", "bigint(place = 1) AS served")
+    for level in low:
+        blocks = _rise(blocks, level, in_frame=True)
+    blocks = materialise(blocks)
+
+    start = F.shiftleft("frame", len(low))
+    is_inside = F.col("deadline") <= start + (1 << len(low))
+    stand_ins = blocks.where(is_inside).groupBy("frame").agg(F.count("*").alias("load"))
+    stand_ins = stand_ins.withColumns({"release": start, "served": _long(1 << len(low))})
+    crossing = blocks.where(~is_inside).unionByName(stand_ins, allowMissingColumns=True)
+    is_few = blocks.where(~is_inside).count() + (1 << len(high)) <= MAX_FRAME_ROWS
+    crossing = in_frames(crossing, "release", len(levels)) if is_few else crossing
+    for level in high:
+        crossing = _rise(crossing, level, in_frame=is_few)
+    crossing = crossing.where(_is_served(len(levels))).withColumn("slot", _long(0))
+    for level in reversed(high):
+        crossing = _descend(crossing, level, in_frame=is_few)
+
+    inside = blocks.where(is_inside).withColumn("slot", start)
+    blocks = in_frames(inside.unionByName(crossing.dropna(subset="deadline")), "slot", len(low))
+    for level in reversed(low):
+        blocks = _descend(blocks, level, in_frame=True)
+    return materialise(blocks.where(F.col("slot") < slots).select(*BLOCK, "slot"))
+
+
+def _released(sources: DataFrame, total: int, slots: int, run: int, tasks: int) -> DataFrame:
+    """Every block that is released in time. A large source's are made in runs, by many tasks."""
+    part, block = F.col("part"), F.col("block")
+    last = (_scaled(F.lit(slots), part, max(total, 1), total - 1) - 1).alias("last")
+    return (
+        sources.where(part > 0)
+        .select("source_no", "part", last)
+        .where(F.col("last") >= 0)
+        .withColumn("first", F.explode(F.sequence(_long(0), "last", _long(run))))
+        .repartition(tasks, "source_no", "first")
+        .withColumn("last", F.least("last", F.col("first") + run - 1))
+        .withColumn("block", F.explode(F.sequence("first", "last")))
+        .withColumn("release", _scaled(block, total, part))
+        .withColumn("deadline", _scaled(block + 1, total, part, part - 1))
+        .select(*BLOCK)
+    )
+
+
+def _rise(blocks: DataFrame, level: int, *, in_frame: bool) -> DataFrame:
+    """From the bit of ``served`` for a block's node on ``level``, set the one for its parent."""
+    competes = f"getbit(served, {level}) = getbit(release, {level})"
+    stays = f"if({competes}, place <= {1 << level}, {_is_served(level)})"
+    return _compete(blocks, f"release >> {level + 1}", competes, in_frame=in_frame).selectExpr(
+        "* EXCEPT (served, place)", f"served + if({stays}, {2 << level}, 0) AS served"
+    )
+
+
+def _descend(blocks: DataFrame, level: int, *, in_frame: bool) -> DataFrame:
+    """Move each ``slot`` from the start of a block's node to that of its half, on ``level``."""
+    room = 1 << level
+    competes = f"(release < slot OR release < slot + {room} AND {_is_served(level)})"
+    return _compete(blocks, "slot", competes, in_frame=in_frame).selectExpr(
+        "* EXCEPT (slot, place)", f"slot + if({competes} AND place <= {room}, 0, {room}) AS slot"
+    )
+
+
+def _compete(blocks: DataFrame, node: str, competes: str, *, in_frame: bool) -> DataFrame:
+    """Add the ``place`` up to which the competing rows of a node fill it, in order of urgency."""
+    claim = f"if({competes}, load, 0)"
+    if in_frame:
+        order = ", ".join(URGENCY)
+        window = f"PARTITION BY frame, {node} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+        return blocks.selectExpr("*", f"sum({claim}) OVER ({window}) AS place")
+    nodes = materialise(blocks.withColumn("node", F.expr(node)))
+    return running_totals(nodes, ["node"], URGENCY, {"place": F.expr(claim)}, {}).drop("node")
+
+
+def _is_served(level: int) -> str:
+    return f"getbit(served, {level}) = 1"
+
+
+def _long(value: int) -> Column:
+    return F.lit(value).cast("long")
 
 
 def _scaled(
@@ -177,7 +138,3 @@ def _scaled(
 ) -> Column:
     """``(value * factor + offset) // divisor``, exact even if the product exceeds 64 bits."""
     return F.call_function("div", value.cast("decimal(19)") * factor + offset, F.lit(divisor))
-
-
-def _ceil_div(dividend: int, divisor: int) -> int:
-    return -(-dividend // divisor)

@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gessolake.llm.mixing import mix_sources, schedule, tempered_quotas
-from gessolake.llm.pfair import MAX_FRAME_BLOCKS, lanes, timetable, whole_parts
+from gessolake.llm import pfair
+from gessolake.llm.mixing import mix_sources, schedule, tempered_quota
+from gessolake.llm.pfair import timetable
 from gessolake.llm.queries import source_mix
 from tests.plan_rules import scalable
 from tests.support import frame, rows
@@ -25,7 +26,7 @@ def corpus(spark, **sizes):
 def earliest_deadline_first(parts, slots):
     shares, done = [Fraction(part, sum(parts)) for part in parts], [0] * len(parts)
     for slot in range(slots):
-        released = [s for s, share in enumerate(shares) if floor(done[s] / share) <= slot]
+        released = [s for s, share in enumerate(shares) if share and done[s] // share <= slot]
         chosen = min(released, key=lambda s: ceil((done[s] + 1) / shares[s]))
         done[chosen] += 1
         yield chosen
@@ -40,7 +41,8 @@ def worst_lag(order, weights):
 
 
 def sources_in_order(spark, parts, slots, **options):
-    found = scalable(timetable(spark, parts, slots, **options)).collect()
+    sources = frame(spark, "source_no long, part long", enumerate(parts))
+    found = timetable(sources, sum(parts), slots, **options).collect()
     found.sort(key=lambda row: row.slot)
     assert [row.slot for row in found] == list(range(slots))
     assert all(row.release <= row.slot < row.deadline for row in found)
@@ -49,25 +51,37 @@ def sources_in_order(spark, parts, slots, **options):
 
 @settings(deadline=None, max_examples=20)
 @given(parts=st.lists(st.integers(1, 25), min_size=1, max_size=7))
-def test_frames_join_into_the_plain_schedule_and_are_never_a_block_off(spark, parts):
+def test_the_timetable_is_the_plain_schedule_and_never_a_block_off(spark, parts):
     order = sources_in_order(spark, parts, 1_000)
     assert order == list(earliest_deadline_first(parts, 1_000))
     assert worst_lag(order, dict(enumerate(parts))) < 1
 
 
 @pytest.mark.parametrize("seed", range(6))
-def test_weights_far_apart_get_two_lanes_and_are_never_a_block_off(spark, seed):
+def test_weights_far_apart_keep_the_plain_schedule_across_frames(spark, seed):
     rng = random.Random(seed)
-    parts = [10**11, 0, 10**14 + 1, *[int(10 ** rng.uniform(11, 14)) for _ in range(3 * seed)]]
-    assert len(lanes(parts, 4)) == 2
-    order = sources_in_order(spark, parts, 9_000, frame_blocks=4)
+    parts = [10**11, 0, 10**14 + 1, 1, *[int(10 ** rng.uniform(11, 14)) for _ in range(3 * seed)]]
+    order = sources_in_order(spark, parts, 9_000)
+    assert order == list(earliest_deadline_first(parts, 9_000))
     assert worst_lag(order, dict(enumerate(parts))) < 1
 
 
-@given(st.lists(st.integers(1, 10**11) | st.floats(1e-30, 1e30), min_size=1, max_size=200))
-def test_frames_stay_bounded_for_any_weights(weights):
-    for lane in lanes(whole_parts(weights)):
-        assert sum(lane.parts.values()) / min(lane.parts.values()) <= 1.01 * MAX_FRAME_BLOCKS
+@pytest.mark.parametrize(("bits", "most"), [(2, 1_000), (7, 0)])
+def test_frames_change_no_slot_of_a_light_source(large_scale, monkeypatch, bits, most):
+    monkeypatch.setattr(pfair, "MAX_FRAME_ROWS", most)
+    order = sources_in_order(large_scale, [1, 200, 300, 500], 1_001, frame_bits=bits)
+    assert order == list(earliest_deadline_first([1, 200, 300, 500], 1_001))
+
+
+def test_over_a_hundred_thousand_sources_are_mixed_by_a_table_of_weights(spark):
+    hosts = 100_001
+    source = F.when(F.col("id") < hosts, F.format_string("host%06d", "id")).otherwise("web")
+    docs = spark.range(2 * hosts).select(F.col("id").alias("doc_id"), source.alias("source"))
+    weights = docs.groupBy("source").agg(F.count("*").alias("weight"))
+    placed = schedule(docs, weights, order=F.col("doc_id")).select("position", "source").toArrow()
+    # "web" is due every second slot, and the hosts, all due at the end, fill the gaps by name.
+    expected = [name for no in range(hosts) for name in ("web", f"host{no:06}")]
+    assert placed.sort_by("position")["source"].to_pylist() == expected[:-2] + expected[:-3:-1]
 
 
 def test_the_mix_follows_the_schedule_until_a_source_runs_out(any_scale):
@@ -100,7 +114,7 @@ def test_blocks_lie_in_their_windows_whatever_the_partitioning(spark, large_scal
 
 
 def test_by_default_only_oversized_sources_are_cut(spark):
-    assert tempered_quotas({"a": 400, "b": 59, "c": 40, "d": 1, "e": 0})["a"] == 200
+    assert spark.range(1).select(tempered_quota(F.lit(400), 100)).first()[0] == 200
     order = [row.source for row in mix_sources(corpus(spark, a=225, b=74, c=1)).collect()]
     assert Counter(order) == {"a": 150, "b": 74, "c": 1} and worst_lag(order, Counter(order)) < 1
 
@@ -122,8 +136,9 @@ def test_odd_rows(any_scale):
     only_a = schedule(docs, {"a": 1, None: 0}).select("source", "slot", "selected")
     assert set(rows(only_a)) == {(None, None, False), *[("a", slot, True) for slot in range(3)]}
     assert mix_sources(corpus(any_scale)).collect() == mix_sources(docs, {}).collect() == []
-    with pytest.raises(ValueError):
-        schedule(docs, {"a": -1})
+    for weight in (-1, float("inf"), float("nan")):
+        with pytest.raises(ValueError, match="finite"):
+            schedule(docs, {"a": weight})
 
 
 def test_the_report_places_every_document(spark, tiny_dataset):
