@@ -2,11 +2,14 @@
 
 Loose patterns propose spans and the labelers vote on each. No span is labelled by hand: from where
 the labelers agree, expectation-maximisation estimates how reliable each is (Dawid and Skene, 1979).
-That turns votes into probabilities, on which a logistic span classifier is trained. The classifier
-also sees the kind and shape of a span, so it can decide where the labelers are silent or split.
+A logistic span classifier is then trained on the weighted votes. It reads the words of a span and
+of its context, so it decides where the labelers are silent or split.
 
-Spans with equal features are interchangeable. Spark therefore counts each combination over the
-whole corpus, and both models are fitted on those counts: a few thousand rows at most.
+Each of these two views is taught only by the labelers of the other (Collins and Singer, 1999), or
+it would just learn their lists by heart. So a name that no list has is learned from standing after
+"Dear", and a phrase that no labeler knows is learned from the listed names that follow it.
+
+Spark counts the votes over the whole corpus. Only the classifier is fitted on a bounded sample.
 """
 
 from functools import reduce
@@ -20,16 +23,29 @@ from pyspark.sql import functions as F
 from gessolake.llm.corpus import constant, decodable, let
 from gessolake.llm.labelers import KINDS, LABELERS, Kind
 from gessolake.llm.spans import matches, replace_spans
+from gessolake.workspace import materialise
 
-# What the classifier sees of a span besides votes: patterns for it, or for what stands before it.
-SHAPES = {
-    "quoted": ("before", r"""["']$"""),
-    "assigned": ("before", r"""[:=]\s*["']?$"""),
-    "opens_sentence": ("before", r"(?:^|\n|[^.]{4}[.!?] )$"),
-    "in_path": ("before", r"[/\\#]$"),
-    "long": ("value", r"^.{32}"),
+# What the classifier reads: a part of a match, and a pattern whose group is the clue.
+OWN_CLUES = {
+    "first word": ("value", r"^(\p{L}++)"),
+    "last word": ("value", r"(?<!\p{L})(\p{L}++)$"),
+    "layout": ("layout", r"(?s)(.*)"),
+}
+CONTEXT_CLUES = {
+    "word before": ("before", r"(?<!\p{L})(\p{L}++)\P{L}*+$"),
+    "second word before": ("before", r"(?<!\p{L})(\p{L}++)\P{L}++\p{L}++\P{L}*+$"),
+    "sign before": ("before", r"([^\p{L}0-9 ]) *+\z"),
+    "word after": ("after", r"(\p{L}++)"),
 }
-MAX_COMBINATIONS = len(KINDS) * 3 ** len(LABELERS) * 2 ** len(SHAPES)
+
+# The clues of each view, and the labelers that teach it.
+VIEWS = [
+    (slice(len(OWN_CLUES)), ["context"]),
+    (slice(len(OWN_CLUES), None), ["form", "gazetteer"]),
+]
+
+# A clue of a kind is hashed to one of so many weights.
+CELLS = 1 << 16
 
 # Before any evidence, a labeler is right this often and this share of a kind's proposals is
 # personal data. Each of these beliefs is worth this many spans.
@@ -39,11 +55,11 @@ ASSUMED_RELIABILITY, ASSUMED_RATE, ASSUMED_SPANS = 0.8, 0.3, 20
 # a flood of false proposals can't drown the true ones of its kind.
 RELIABILITY_RANGE, RATE_RANGE = (0.55, 0.97), (0.1, 0.4)
 
-EM_STEPS, FIT_STEPS, SHRINKAGE = 100, 500, 5.0
+EM_STEPS, FIT_STEPS, SHRINKAGE = 100, 200, 2.0
 
 
 class SpanClassifier(NamedTuple):
-    """Each labeler's reliability, an intercept for each kind, and weights of votes and shapes."""
+    """Each labeler's reliability, each kind's intercept, and the weight of each cell of clues."""
 
     reliabilities: dict[str, float]
     intercepts: dict[str, float]
@@ -57,12 +73,16 @@ class SpanClassifier(NamedTuple):
         different kinds may overlap. Null and empty texts have none; repeated rows have the same.
         """
         weights = constant(self.weights, "array<double>")
+        trust = constant([_logit(self.reliabilities[name]) for name in LABELERS], "array<double>")
 
         def scored(proposal: Column) -> Column:
             def of_kind(values: list, kind: str) -> Column:
                 return constant(values, f"array<{kind}>")[proposal["kind"]]
 
-            terms = F.zip_with(proposal["features"], weights, lambda x, weight: x * weight)
+            terms = F.concat(
+                F.zip_with(proposal["votes"], trust, lambda vote, weight: vote * weight),
+                F.transform(proposal["clues"], lambda cell: weights[cell]),
+            )
             intercept = of_kind([self.intercepts[kind.name] for kind in KINDS], "double")
             margin = F.aggregate(terms, intercept, lambda total, term: total + term)
             return F.struct(
@@ -86,35 +106,57 @@ class SpanClassifier(NamedTuple):
 
 
 def proposals(text: Column | str) -> Column:
-    """All kinds' matches, with ``start``, the number of its ``kind``, ``end`` and features."""
-    return let(
+    """All matches, with ``start``, ``kind`` by number, ``end``, ``votes`` and ``clues``."""
+
+    def with_clues(found: Column) -> Column:
+        match = found["match"]
+        layout = F.regexp_replace(F.regexp_replace(match["value"], "[0-9]", "9"), r"\p{L}++", "a")
+        parts = {name: match[name] for name in ("value", "before", "after")} | {"layout": layout}
+        clues = [
+            F.xxhash64(found["kind"], F.lit(name), F.lower(F.regexp_extract(parts[of], pattern, 1)))
+            for name, (of, pattern) in (OWN_CLUES | CONTEXT_CLUES).items()
+        ]
+        return F.struct(
+            match["start"].alias("start"),
+            found["kind"].alias("kind"),
+            match["end"].alias("end"),
+            found["votes"].alias("votes"),
+            F.array(*[clue.bitwiseAND(CELLS - 1).cast("int") for clue in clues]).alias("clues"),
+        )
+
+    voted = let(
         decodable(text),
         lambda whole: F.concat(*[_propose(whole, *numbered) for numbered in enumerate(KINDS)]),
     )
+    return F.transform(voted, with_clues)
 
 
-def fit_span_classifier(docs: DataFrame, text: Column | str = "text") -> SpanClassifier:
-    """Train on the proposals in all rows, repeated ones too. Other columns are ignored.
+def fit_span_classifier(
+    docs: DataFrame, text: Column | str = "text", *, max_spans: int = 50_000
+) -> SpanClassifier:
+    """Train on the proposals in all rows. Other columns are ignored.
 
-    Where there is no evidence, as in an empty table, the result is an evenly weighted vote.
+    Reliabilities rest on all proposals, repeated ones too. The weights of clues are fitted on at
+    most ``max_spans`` distinct ones, chosen by hash among the kinds that aren't certain. Where
+    there is no evidence, as in an empty table, the result is an evenly weighted vote.
     """
-    found = docs.select(F.inline_outer(proposals(text))).groupBy("kind", "features").count()
-    seen = sorted(row for row in found.take(MAX_COMBINATIONS + 1) if row.features)
-    kinds = np.eye(len(KINDS))[[row.kind for row in seen]]
-    features = np.array([row.features for row in seen]).reshape(-1, len(LABELERS) + len(SHAPES))
-    counts = np.array([row["count"] for row in seen])
-
-    reliabilities, beliefs = estimate_reliabilities(features[:, : len(LABELERS)], kinds, counts)
-    as_voted = np.concatenate(
-        [np.full(len(KINDS), _logit(ASSUMED_RATE)), _logit(reliabilities), np.zeros(len(SHAPES))]
-    )
-    # Spans that the votes settle teach the most, and the classifier carries that over to the rest.
-    lessons = counts * (2 * beliefs - 1) ** 2
-    fitted = _fit_logistic(np.hstack([kinds, features]), beliefs > 0.5, lessons, as_voted).tolist()
+    found = docs.select(F.inline_outer(proposals(text))).groupBy("kind", "votes", "clues").count()
+    found = materialise(found).dropna()
+    tallies = found.groupBy("kind", "votes").agg(F.sum("count").alias("n"))
+    seen = sorted(tallies.take(len(KINDS) * 3 ** len(LABELERS)))
+    kinds, counts = np.eye(len(KINDS))[[row.kind for row in seen]], np.array([r.n for r in seen])
+    votes = np.array([row.votes for row in seen]).reshape(-1, len(LABELERS))
+    reliabilities, beliefs = estimate_reliabilities(votes, kinds, counts)
+    intercepts = _logit(_rates(beliefs, kinds, counts))
+
+    uncertain = [number for number, kind in enumerate(KINDS) if not kind.certain]
+    spans = found.where(F.col("kind").isin(uncertain)).drop("count")
+    sample = spans.orderBy(F.xxhash64(*spans.columns)).take(max_spans)
+    weights = _fit_clues(*map(np.array, zip(*sample)), reliabilities) if sample else np.zeros(CELLS)
     return SpanClassifier(
         dict(zip(LABELERS, reliabilities.tolist())),
-        {kind.name: intercept for kind, intercept in zip(KINDS, fitted)},
-        fitted[len(KINDS) :],
+        {kind.name: intercept for kind, intercept in zip(KINDS, intercepts.tolist())},
+        weights.round(4).tolist(),
     )
 
 
@@ -134,19 +176,14 @@ def estimate_reliabilities(
         right = (contested * beliefs) @ (votes > 0) + (contested * (1 - beliefs)) @ (votes < 0)
         cast = contested @ (votes != 0)
         reliabilities = _share(right, cast, ASSUMED_RELIABILITY).clip(*RELIABILITY_RANGE)
-        rates = _share((counts * beliefs) @ kinds, counts @ kinds, ASSUMED_RATE).clip(*RATE_RANGE)
+        rates = _rates(beliefs, kinds, counts)
     return reliabilities, beliefs
 
 
 def _propose(text: Column, number: int, kind: Kind) -> Column:
     def described(match: Column) -> Column:
-        shapes = [match[part].rlike(pattern).cast("int") for part, pattern in SHAPES.values()]
-        return F.struct(
-            match["start"].alias("start"),
-            F.lit(number).alias("kind"),
-            match["end"].alias("end"),
-            F.array(*kind.votes(match["value"], match["before"]), *shapes).alias("features"),
-        )
+        votes = F.array(*kind.votes(match["value"], match["before"]))
+        return F.struct(F.lit(number).alias("kind"), match.alias("match"), votes.alias("votes"))
 
     if kind.marks:
         text = F.when(reduce(or_, map(text.contains, kind.marks)), text).otherwise("")
@@ -154,21 +191,37 @@ def _propose(text: Column, number: int, kind: Kind) -> Column:
     return F.transform(valid, described)
 
 
-def _fit_logistic(
-    features: np.ndarray, targets: np.ndarray, counts: np.ndarray, start: np.ndarray
+def _fit_clues(
+    kinds: np.ndarray, votes: np.ndarray, clues: np.ndarray, reliabilities: np.ndarray
 ) -> np.ndarray:
-    """Weighted logistic regression, drawn towards ``start`` where evidence is thin.
+    """By how much each cell moves the log odds that the other view's labelers speak for a span."""
+    weights = np.zeros(CELLS)
+    for view, teachers in VIEWS:
+        verdicts = votes @ (_logit(reliabilities) * np.isin(LABELERS, teachers))
+        targets = np.maximum(2 * _sigmoid(verdicts) - 1, 0)
+        usual = (np.bincount(kinds, targets) + 0.5) / (np.bincount(kinds) + 1)
+        weights += _fit_logistic(clues[:, view], targets, _logit(usual)[kinds])
+    return weights
+
+
+def _fit_logistic(cells: np.ndarray, targets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Logistic regression on rows that list their cells, drawn to zero where evidence is thin.
 
     Steps use an upper bound of the curvature (Böhning and Lindsay, 1988), so none can overshoot.
     """
-    curvature = features.T @ (features * counts[:, None]) / 4 + SHRINKAGE * np.eye(len(start))
-    inverse, weights = np.linalg.inv(curvature), start
+    width, listed = cells.shape[1], cells.ravel()
+    weights, curvatures = np.zeros(CELLS), width * np.bincount(listed, None, CELLS) / 4 + SHRINKAGE
     for _ in range(FIT_STEPS):
-        errors = counts * (_sigmoid(features @ weights) - targets)
-        weights = weights - inverse @ (features.T @ errors + SHRINKAGE * (weights - start))
+        errors = _sigmoid(offsets + weights[cells].sum(axis=1)) - targets
+        slopes = np.bincount(listed, errors.repeat(width), CELLS) + SHRINKAGE * weights
+        weights -= slopes / curvatures
     return weights
 
 
+def _rates(beliefs: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return _share((counts * beliefs) @ kinds, counts @ kinds, ASSUMED_RATE).clip(*RATE_RANGE)
+
+
 def _share(part: np.ndarray, whole: np.ndarray, assumed: float) -> np.ndarray:
     return (part + assumed * ASSUMED_SPANS) / (whole + ASSUMED_SPANS)
 

@@ -31,33 +31,29 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches: ``start``, ``end``, ``value``, and what is ``before``.
+    """The leftmost non-overlapping matches: ``start``, ``end``, ``value``, ``before``, ``after``.
 
-    That context is the last ``CONTEXT_LENGTH`` characters since the previous match.
+    That context is up to ``CONTEXT_LENGTH`` characters on each side, and ends at the next match.
     """
 
-    def placed(found: Column) -> Column:
-        lengths = F.transform(found, lambda x: F.length(x["gap"]) + F.length(x["value"]))
-        return F.zip_with(
-            found,
+    def placed(values: Column, gaps: Column) -> Column:
+        lengths = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
+        return F.transform(
             running(lengths, lambda a, b: a + b),
-            lambda x, end: F.struct(
-                (end - F.length(x["value"])).alias("start"),
+            lambda end, i: F.struct(
+                (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
-                x["value"].alias("value"),
-                F.right(x["gap"], F.lit(CONTEXT_LENGTH)).alias("before"),
+                values[i].alias("value"),
+                F.right(gaps[i], F.lit(CONTEXT_LENGTH)).alias("before"),
+                F.left(gaps[i + 1], F.lit(CONTEXT_LENGTH)).alias("after"),
             ),
         )
 
     def with_gaps(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.slice(F.split(text, pattern), 1, F.size(values)))
-        return F.zip_with(
-            gaps.otherwise(values),
-            values,
-            lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")),
-        )
+        gaps = F.when(F.size(values) > 0, F.split(text, pattern)).otherwise(values)
+        return let(gaps, lambda found: placed(values, found))
 
-    return let(let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps), placed)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
 
 def replace_spans(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gessolake.llm.personal_data import estimate_reliabilities, fit_span_classifier
 from gessolake.llm.queries import personal_data_spans
-from tests.llm.samples import prose, save, sha256, texts
+from tests.llm.samples import prose, save, sha256, texts, words
 from tests.plan_rules import scalable
 from tests.support import stored
 
@@ -103,6 +103,33 @@ def test_the_classifier_adds_spans_and_leaves_lookalikes_alone(spark, classifier
     }
 
 
+def test_training_finds_held_out_names_that_the_votes_miss(spark):
+    rng = random.Random(0)
+    invented = (word.title() for word in words(0, 10_000))
+
+    def story(phrase, given):
+        span = f"{given or next(invented)} {next(invented)}"
+        return f"{prose(rng.random(), 5)} {phrase.format(span)} {prose(rng.random(), 5)}", span
+
+    taught = [story("thanks to {} for", rng.choice(["Maria", "Paul", None])) for _ in range(200)]
+    taught += [story("dear {},", rng.choice(["Maria", "Kevin", None])) for _ in range(200)]
+    taught += [story(rng.choice(["{}", "read chapter {} first"]), None) for _ in range(900)]
+    model = fit_span_classifier(texts(spark, [(None, text) for text, _ in taught]))
+    voting = model._replace(weights=[0.0] * len(model.weights))
+
+    names = [story("thanks to {} for", None) for _ in range(50)]
+    names += [story("{}", "Kevin") for _ in range(50)]
+    titles = [story(phrase, None) for phrase in ["{}", "read chapter {} first"] * 50]
+    held_out = texts(spark, [(None, text) for text, _ in names + titles])
+
+    def found_by(classifier):
+        found = held_out.select("text", classifier.spans()).collect()
+        return {(text, text[span.start : span.end]) for text, spans in found for span in spans}
+
+    learned = found_by(model)
+    assert not found_by(voting) and learned <= set(names) and len(learned) >= 85
+
+
 def test_redaction_of_odd_and_hostile_texts(spark, classifier):
     runs = " ".join(["7" * 200_000, "x" * 200_000, "1 " * 100_000, "a." * 100_000, "+1" * 100_000])
     cases = {
