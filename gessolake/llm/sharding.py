@@ -102,7 +102,9 @@ def _permute_shards(dealt: DataFrame, shards: int, seed: int) -> DataFrame:
     """
     pieces = -(-PIECES_PER_TASK * shuffle_partitions(dealt.sparkSession) // shards)
     lot = F.xxhash64(F.lit(seed), "origin", "place")
-    dealt = dealt.withColumns({"lot": lot, "piece": F.pmod(lot, F.lit(pieces))})
+    # Pieces are ranges of lots, so their number has no bearing on the order.
+    piece = F.shiftright(F.shiftright(lot, 32) * pieces, 32)
+    dealt = dealt.withColumns({"lot": lot, "piece": piece})
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("piece")) - F.col("count")
     sizes = dealt.groupBy("shard", "piece").count()
     offsets = sizes.select("shard", "piece", earlier.alias("offset"))

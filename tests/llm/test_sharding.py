@@ -48,6 +48,13 @@ def test_the_shuffle_is_uniform_and_repeatable(spark):
     ) != rows(shard_rows(source, 4, seed=2))
 
 
+def test_places_do_not_depend_on_the_number_of_shuffle_partitions(spark):
+    wider = spark.newSession()
+    wider.conf.set("spark.sql.shuffle.partitions", "19")
+    first, second = (shard_rows(s.range(1_000, numPartitions=3), 4) for s in (spark, wider))
+    assert rows(first) == rows(second)
+
+
 def test_repeated_rows_and_clashing_columns_are_saved(spark, target):
     columns = "row int, origin int, place int, lot int, Shard string"
     write_shards(frame(spark, columns, [(None, 1, 2, 3, "old")] * 10), target, 3)
