@@ -37,6 +37,7 @@ from gessolake.llm.arrays import (
     split_words,
     stacked,
 )
+from gessolake.llm.commonness import cells, count_commonness
 from gessolake.llm.corpus import decodable, spread
 from gessolake.llm.linking import (
     TILE_WORDS,
@@ -49,12 +50,6 @@ from gessolake.llm.linking import (
 from gessolake.operators.skew import lookup
 from gessolake.workspace import materialise, releasing_shuffles
 
-# Shingles are counted in this many cells, which travel in pages. The result is a byte per cell.
-COUNTER_BITS, PAGES = 22, 256
-
-# A cell is common if its count lies this many standard deviations of chance above the median.
-CHANCE_MARGIN = 4
-
 # The last bits of a shingle's hash give its length in bytes, as far as they can.
 LENGTH_BITS = 6
 LENGTH_MASK = np.uint64((1 << LENGTH_BITS) - 1)
@@ -153,40 +148,12 @@ def prefix(
     places = mix(shingles + np.uint64(order * GOLDEN % 2**64))
     if order == 0:
         places = ~shingles << np.uint64(64 - LENGTH_BITS) | places >> np.uint64(LENGTH_BITS)
-    levels = commonness[_cells(shingles)].astype(np.uint64)
+    levels = commonness[cells(shingles)].astype(np.uint64)
     places = levels << np.uint64(56) | places >> np.uint64(8)
     last = len(shingles) - resemblance.least_size(len(shingles))
     return shingles[places <= np.partition(places, last)[last]]
 
 
-def count_commonness(texts: DataFrame, width: int) -> np.ndarray:
-    """For each cell, the binary logarithm of its surplus hits, or 0 if chance explains them."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, np.int32)
-        for part in in_slices(batch["text"] for batch in batches):
-            np.add.at(counts, _cells(np.concatenate(shingle_sets(part, width))), np.int32(1))
-        pages = [pa.compress(page, "zstd", asbytes=True) for page in counts.reshape(PAGES, -1)]
-        yield pa.record_batch({"page": np.arange(PAGES), "counts": pages})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((1 << COUNTER_BITS) // PAGES, np.int64)
-        for batch in batches:
-            for packed in batch["counts"]:
-                page = pa.decompress(packed.as_buffer(), 4 * len(totals), "zstd")
-                totals += np.frombuffer(page, np.int32)
-        usual = np.median(totals)
-        surplus = np.where(totals - usual > CHANCE_MARGIN * (usual + 1) ** 0.5, totals - usual, 1)
-        levels = np.log2(surplus).astype(np.uint8).tobytes()
-        yield pa.record_batch({"page": batch["page"][:1], "levels": [levels]})
-
-    pages = texts.mapInArrow(count, "page long, counts binary").groupBy("page")
-    commonness = np.zeros((PAGES, (1 << COUNTER_BITS) // PAGES), np.uint8)
-    for page in pages.applyInArrow(add_up, "page long, levels binary").toArrow().to_pylist():
-        commonness[page["page"]] = np.frombuffer(page["levels"], np.uint8)
-    return commonness.ravel()
-
-
 class PrefixJudge:
     """Intersects the prefix filters of all orders for the texts of a cell, and then verifies."""
 
@@ -216,18 +183,20 @@ def _filtered(docs: DataFrame, resemblance: Resemblance) -> tuple:
     if min(resemblance) < 1 or resemblance.percent > 100:
         raise ValueError("a join needs a word per shingle, an order, and from 1 to 100 percent")
     texts = spread(docs.select(decodable().alias("text")))
-    counted = count_commonness(texts, resemblance.shingle_words)
+    counted = count_commonness(texts, partial(shingle_sets, width=resemblance.shingle_words))
     commonness = docs.sparkSession.sparkContext.broadcast(counted)
 
     corpus = Corpus.sign(docs, partial(_signature, commonness, resemblance))
     members = follow_leaders(corpus.nodes)
     prefixes = _further_prefixes(commonness, resemblance, "text")
-    suspects = materialise(corpus.texts_of(members).withColumn("prefixes", prefixes))
-    for order in range(1, resemblance.orders):
-        own = suspects.select("node", F.col("prefixes")[order - 1].alias("prefix"))
-        within_group = F.transform("prefix", lambda shingle: F.xxhash64("leader", shingle))
-        keyed = members.join(own.hint("shuffle_hash"), "node").withColumn("keys", within_group)
-        members = follow_leaders(materialise(keyed.select("node", "size", "keys")))
+    keyed = suspects = materialise(corpus.with_texts(members).withColumn("prefixes", prefixes))
+    for further in range(resemblance.orders - 1):
+        if further:
+            own = suspects.select("node", "prefixes")
+            keyed = materialise(own.join(members.hint("shuffle_hash"), "node"))
+        within_group = F.transform(F.col("prefixes")[further], lambda x: F.xxhash64("leader", x))
+        in_groups = keyed.withColumn("leader", F.explode("leaders"))
+        members = follow_leaders(in_groups.withColumn("keys", within_group))
     return corpus, members, suspects, partial(PrefixJudge, commonness, resemblance)
 
 
@@ -271,7 +240,3 @@ def _further_prefixes(commonness: Broadcast, resemblance: Resemblance, text: str
             yield pa.array(prefixes, pa.list_(pa.list_(pa.int64())))
 
     return further_prefixes(text)
-
-
-def _cells(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - COUNTER_BITS)).view(np.int64)

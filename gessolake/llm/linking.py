@@ -78,11 +78,12 @@ class Corpus(NamedTuple):
         numbered = nodes.withColumn("node", F.monotonically_increasing_id())
         return cls(texts, signed, materialise(numbered))
 
-    def texts_of(self, members: DataFrame) -> DataFrame:
-        """``node``, ``size`` and one ``text`` for each node that occurs in ``members``."""
-        wanted = self.nodes.join(members.select("node").distinct(), "node")
-        found = lookup(self.texts, materialise(wanted.select("key", "node", "size")), "key")
-        return found.drop("key").dropDuplicates(["node"])
+    def with_texts(self, members: DataFrame) -> DataFrame:
+        """Add one ``text`` to each of some distinct nodes."""
+        wanted = self.nodes.select("node", "key").join(members, "node")
+        # The join reuses the shuffle by which repeated rows are merged.
+        once = self.texts.withColumn("key", F.col("key").cast(wanted.schema["key"].dataType))
+        return once.dropDuplicates(["key"]).join(wanted.hint("merge"), "key").drop("key")
 
     def classes(self, names: DataFrame) -> DataFrame:
         """Each distinct document's ``key`` and ``size``, and its class's ``first`` key and rows.
@@ -106,7 +107,7 @@ class Corpus(NamedTuple):
 
 
 def follow_leaders(keyed: DataFrame) -> DataFrame:
-    """Rows ``leader``, ``node``, ``size`` in which nodes with common ``keys`` share a leader."""
+    """Each ``node`` that shares some ``keys``, with its ``size`` and those keys' ``leaders``."""
     entries = keyed.select("node", "size", F.explode("keys").alias("shared"))
     leaders = (
         entries.groupBy("shared")
@@ -116,7 +117,8 @@ def follow_leaders(keyed: DataFrame) -> DataFrame:
     )
     # Both sides come straight from a shuffle, so adaptive execution splits a crowded key.
     followers = entries.join(materialise(leaders).hint("shuffle_hash"), "shared")
-    return materialise(followers.select("leader", "node", "size").distinct())
+    by_node = followers.groupBy("node", "size")
+    return materialise(by_node.agg(F.collect_set("leader").alias("leaders")))
 
 
 def class_names(
@@ -126,29 +128,25 @@ def class_names(
     tile_words: int = TILE_WORDS,
 ) -> DataFrame:
     """The ``name`` of each ``node``'s class, under all links between followers of one leader."""
-    members = _with_load(members, tile_words)
-    seats = materialise(members.groupBy("node", "load").agg(F.min("leader").alias("block")))
-    blocks = seats.groupBy("block").agg(_tiles(F.col("node") != F.col("block")).alias("tiles"))
-    blocks = materialise(blocks.where(F.col("tiles") > 0))
-    seats = lookup(seats, blocks, "block").withColumn("row", _dealt("tiles"))
+    seats = _with_load(members, tile_words).withColumn("block", F.array_min("leaders"))
+    blocks = seats.where("node != block").groupBy("block").agg(_tiles(F.lit(True)).alias("tiles"))
+    seats = lookup(seats, blocks, "block", "left").withColumn("row", _dealt("tiles"))
     chairs = blocks.select(F.col("block").alias("node"), "block", _each_below("tiles").alias("row"))
     cells = seats.where("node != block").select(*chairs.columns).union(chairs)
     cells = cells.withColumns({"column": F.col("row"), "tile": F.col("row")})
     cells = cells.withColumns({"name": F.col("node"), "met_in": F.col("node")})
-    names = materialise(component_names(_compare(cells, texts, partial(_span, judge))))
+    names = _roots(_compare(cells, texts, partial(_span, judge)).toDF("node", "name"))
 
     def name_of(rows: DataFrame, node: str, name: str) -> DataFrame:
-        found = lookup(rows, names.toDF(node, name), node, "left", profile=members)
+        found = lookup(rows, names.toDF(node, name), node, "left", profile=_by_leader(members))
         return found.withColumn(name, F.coalesce(name, node))
 
-    met_in = seats.select("node", F.xxhash64("block", "row").alias("met_in"))
-    known = name_of(name_of(members, "node", "name"), "leader", "block").drop("leader").distinct()
-    known = known.join(met_in, "node", "left").withColumn("met_in", F.coalesce("met_in", "node"))
-    further = _compare(_grid(materialise(known)), texts, partial(_span, judge))
-    merged = materialise(component_names(further))
+    met = _by_leader(seats.withColumn("met_in", F.xxhash64("block", "row")).drop("block"))
+    known = name_of(name_of(met, "node", "name"), "leader", "block")
+    known = materialise(known.select("block", "node", "name", "load", "met_in").distinct())
+    merged = materialise(component_names(_compare(_grid(known), texts, partial(_span, judge))))
     renamed = lookup(names, merged.toDF("name", "final"), "name", "left")
-    renamed = renamed.select("node", F.coalesce("final", "name").alias("name"))
-    return renamed.union(merged).distinct()
+    return renamed.select("node", F.coalesce("final", "name").alias("name")).union(merged)
 
 
 def all_links(
@@ -158,7 +156,7 @@ def all_links(
     tile_words: int = TILE_WORDS,
 ) -> DataFrame:
     """Every link between two followers of a leader, once, as the nodes ``a`` and ``b``."""
-    known = _with_load(members, tile_words).withColumnRenamed("leader", "block")
+    known = _by_leader(_with_load(members, tile_words)).withColumnRenamed("leader", "block")
     known = known.withColumns({"name": F.col("node"), "met_in": F.col("node")})
     return _compare(_grid(known), texts, partial(_span, judge, every_link=True)).distinct()
 
@@ -166,7 +164,20 @@ def all_links(
 def _with_load(members: DataFrame, tile_words: int) -> DataFrame:
     """Replace each ``size`` by the ``load``, which is the share of a tile that the text takes."""
     load = F.greatest(F.col("size") / tile_words, F.lit(1 / TEXTS_PER_TILE))
-    return members.select("leader", "node", F.least(load, F.lit(0.5)).alias("load"))
+    return members.select("leaders", "node", F.least(load, F.lit(0.5)).alias("load"))
+
+
+def _by_leader(members: DataFrame) -> DataFrame:
+    return members.withColumn("leader", F.explode("leaders")).drop("leaders")
+
+
+def _roots(forest: DataFrame) -> DataFrame:
+    """Replace the ``name`` of each ``node``, its parent, by its root. A pass halves every path."""
+    while True:
+        jumped = lookup(forest, forest.toDF("name", "above"), "name", "left")
+        if jumped.dropna().isEmpty():
+            return forest
+        forest = materialise(jumped.select("node", F.coalesce("above", "name").alias("name")))
 
 
 def _tiles(is_counted: Column) -> Column:
@@ -198,7 +209,7 @@ def _grid(known: DataFrame) -> DataFrame:
     outer, inner, tile = F.col("outer"), F.col("inner"), F.col("tile")
     own_tile = F.when(is_outside | (inner == 0), _dealt("outer")).otherwise(outer + _dealt("inner"))
     return (
-        lookup(known, materialise(blocks.where("is_unsettled")), "block")
+        lookup(known, blocks.where("is_unsettled"), "block")
         .withColumn("tile", own_tile)
         .withColumn("other", _each_below(F.when(tile < outer, outer + inner).otherwise(outer)))
         .withColumns({"row": F.least("tile", "other"), "column": F.greatest("tile", "other")})
@@ -217,7 +228,7 @@ def _compare(cells: DataFrame, texts: DataFrame, link: Callable[[pa.Table], pa.T
 def _span(
     judge: Callable[[pa.Array], Judge], rows: pa.Table, *, every_link: bool = False
 ) -> pa.Table:
-    """Links between the classes in a cell: only as many as connect them, unless all are wanted.
+    """A link from each class in a cell to the least that it is connected to, or else every link.
 
     Texts that have met before aren't compared, nor are those of one tile in a cell of two.
     """
@@ -231,8 +242,10 @@ def _span(
         is_open[: i + 1] = False
         for j in judging.candidates(i, is_open) if is_open.any() else ():
             if classes[i] != classes[j] and judging.confirms(i, j):
-                links.append(sorted((names[i], names[j])))
-                if not every_link:
-                    classes[classes == classes[j]] = classes[i]
+                if every_link:
+                    links.append(sorted((names[i], names[j])))
+                else:
+                    classes[classes == max(classes[[i, j]])] = min(classes[[i, j]])
+    links += {(name, least) for name, least in zip(names, classes, strict=True) if name != least}
     ends = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})

@@ -1,3 +1,4 @@
+from functools import partial
 from itertools import combinations
 from types import SimpleNamespace
 
@@ -10,11 +11,10 @@ from pyspark.sql import functions as F
 
 from gessolake.definitions import definition
 from gessolake.llm.arrays import mix
+from gessolake.llm.commonness import COUNTER_BITS, count_commonness
 from gessolake.llm.jaccard_join import (
-    COUNTER_BITS,
     PrefixJudge,
     Resemblance,
-    count_commonness,
     jaccard_components,
     jaccard_pairs,
     prefix,
@@ -71,7 +71,7 @@ def test_each_further_order_lets_fewer_strangers_through():
 def test_boilerplate_stays_out_of_prefixes(spark):
     notice = prose(0, 80)
     said = [f"{notice} {prose(seed, 20)}" for seed in range(1, 50)]
-    commonness = count_commonness(texts(spark, enumerate(said)), 3)
+    commonness = count_commonness(texts(spark, enumerate(said)), partial(shingle_sets, width=3))
     common, *sets = shingle_sets(pa.array([notice, *said]), 3)
     firsts = [prefix(each, order, commonness, STRICT) for each in sets for order in range(3)]
     assert not np.isin(np.concatenate(firsts), common).any()
