@@ -1,104 +1,104 @@
 """Classes of near-duplicate documents, by Order MinHash and banded alignment.
 
-1. Equal texts are merged, and each distinct one is sketched. Texts that agree on a sketch entry
-   share a bucket, and become followers of that bucket's first text.
-2. A crowded bucket may hold one family of copies, or strangers who share a passage. Its texts are
-   regrouped by their rarest shingles, which parts strangers but never two similar texts (prefix
-   filtering; Xiao, Wang, Lin and Yu, 2008).
-3. Each leader's followers are verified in tiles of bounded size. A task returns one link per text
-   that it attaches, never pairs. Only followers of a many-tiled group who stay apart from their
-   leader go on to meet its other tiles.
+1. Texts of equal words are merged, and each distinct one is sketched. Texts that agree on an entry
+   of the sketch are candidates. An entry drawn from boilerplate counts only for a text that might
+   owe enough of its words to that boilerplate, so strangers who share a passage don't meet on it.
+2. Candidates are brought together in cells of bounded size (see ``linking``). No group is cut
+   short, and a family of close copies costs time in proportion to its size.
+3. In a cell, exact bounds reject at once the texts that have too few words and word pairs in about
+   the same place, such as those whose parts have only moved. Alignment decides about the rest.
 4. The links are contracted to classes.
-
-No bucket is cut short. A family of close copies costs time in proportion to its size, however
-large. Only for a large family that hovers about the threshold does the work of step 3 grow faster.
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gessolake.llm.arrays import in_slices, offsets_of, split_words, stacked
+from gessolake.llm.arrays import in_slices, split_words, stacked
+from gessolake.llm.commonness import cells, count_commonness
 from gessolake.llm.corpus import decodable, document_key, keep_documents, spread
-from gessolake.llm.order_minhash import hash_functions, labelled_shingles, sketch, within_edits
-from gessolake.operators.graph import component_names
-from gessolake.operators.skew import lookup
+from gessolake.llm.linking import TILE_WORDS, Corpus, class_names, follow_leaders
+from gessolake.llm.order_minhash import (
+    BandMatches,
+    entries,
+    hash_functions,
+    labelled_shingles,
+    least_places,
+    within_edits,
+)
 from gessolake.workspace import materialise, releasing_shuffles
 
-# A bucket with more texts than this is crowded.
-CROWD = 8
-
-# A tile has about this many shingles, where no text counts as less than a share of it.
-TILE_SHINGLES, TEXTS_PER_TILE = 400_000, 500
-
-# Keeps rounding from pushing a product such as 0.8 * 5 across a whole number.
+# Keeps rounding from pushing a product such as 0.2 * 5 below a whole number.
 SLACK = 1e-9
 
-LINKS = "leader binary, a binary, b binary, size long, is_led boolean"
+# Shingles belong to one piece of boilerplate if their counts are within so many doublings.
+KINDRED_LEVELS = 3
 
 
 class Likeness(NamedTuple):
     """When two texts are near duplicates, and how hard they are looked for.
 
-    Words are lower-cased and parted by ASCII white space. Two texts are linked if the Jaccard
-    similarity of their labelled shingles reaches ``min_overlap`` and their edit similarity in
-    words, one less the distance over the greater length, reaches ``min_alignment``. A text whose
-    parts have only changed places is thus no duplicate. A pair with similarity ``J`` whose shared
-    shingles are in the same order is missed with probability ``(1 - J ** picks) ** sketches``: by
-    default, less than one in a million.
+    Words are lower-cased and parted by ASCII white space. Two texts are linked if their edit
+    similarity in words, one less the distance over the greater length, reaches ``min_similarity``.
+
+    There are as many sketch entries as find a pair with probability ``recall`` when it is just at
+    that threshold and its edits fall at random. Closer pairs are found more surely: by default all
+    but one in a hundred thousand at 0.9. A pair without a common shingle is never found.
     """
 
     shingle_words: int = 5
-    min_overlap: float = 0.8
-    min_alignment: float = 0.8
-    picks: int = 3
-    sketches: int = 20
+    min_similarity: float = 0.8
+    picks: int = 2
+    recall: float = 0.9
+
+    def sketches(self) -> int:
+        """How many entries a sketch has."""
+        intact = self.min_similarity**self.shingle_words
+        agreement = min((intact / (2 - intact)) ** self.picks, self.recall)
+        return math.ceil(math.log1p(-self.recall) / math.log1p(-agreement))
+
+    def edits(self, length: np.ndarray | int) -> np.ndarray:
+        """The greatest distance of a linked pair whose longer text has this length."""
+        return np.int64((1 - self.min_similarity) * length + SLACK)
 
 
 def near_duplicate_classes(
-    docs: DataFrame, likeness: Likeness = Likeness(), *, tile_shingles: int = TILE_SHINGLES
+    docs: DataFrame, likeness: Likeness = Likeness(), *, tile_words: int = TILE_WORDS
 ) -> DataFrame:
     """Each document's ``doc_id``, ``class_id``, ``class_size`` and whether it is ``kept``.
 
     A class is all documents that a chain of links connects. It is named after the least id in it,
     and that document is kept; under equal ids, the text with the least ``text_hash``.
 
-    Null and empty texts form one class, and texts of any length are compared whole. A null id comes
-    first. Rows that repeat id and text all count in ``class_size`` but are reported once. An empty
-    table stays empty, and further columns are ignored.
+    Null and empty texts form one class, and texts of any length are compared whole. A pair exactly
+    at the threshold is linked. A null id comes first. Rows that repeat id and text all count in
+    ``class_size`` but are reported once. An empty table stays empty; further columns are ignored.
     """
-    texts = docs.select(document_key().alias("key"), decodable().alias("text")).withColumn(
-        "node", F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
-    )
+    if not (0 < likeness.min_similarity <= 1 and 0 < likeness.recall < 1):
+        raise ValueError("the similarity must be above 0 and up to 1, and the recall below 1")
     with releasing_shuffles(docs.sparkSession):
-        sketched = materialise(
-            spread(texts).select("key", "node", _sketched("text", likeness).alias("sketch"))
-        )
-        members = _bucket_members(sketched)
-        distinct = texts.select("node", "text").dropDuplicates(["node"])
-        crowding = members.groupBy("node").agg(F.max("is_crowded").alias("is_crowded"))
-        candidates = materialise(distinct.join(crowding, "node"))
-        followers = _followers(members, candidates.where("is_crowded"), likeness)
-        links = _verified_links(followers, candidates.drop("is_crowded"), likeness, tile_shingles)
-        documents = sketched.groupBy("key", "node").count()
-        documents = materialise(
-            lookup(documents, component_names(links), "node", "left", profile=sketched).select(
-                "key", "count", F.coalesce("name", "node").alias("name")
-            )
-        )
-        classes = materialise(
-            documents.groupBy("name").agg(F.min("key").alias("first"), F.sum("count").alias("size"))
-        )
-    return lookup(documents, classes, "name").select(
+        texts = spread(docs.select(decodable().alias("text")))
+        counted = count_commonness(texts, partial(_shingles_of, likeness))
+        commonness = docs.sparkSession.sparkContext.broadcast(counted)
+        corpus = Corpus.sign(docs, partial(_sketch, commonness, likeness))
+        members = follow_leaders(corpus.nodes)
+        suspects = materialise(corpus.with_texts(members))
+        names = class_names(members, suspects, partial(AlignmentJudge, likeness), tile_words)
+        classes = corpus.classes(names)
+    return classes.select(
         "key.doc_id",
         F.col("first.doc_id").alias("class_id"),
-        F.col("size").alias("class_size"),
+        "class_size",
         (F.col("key") == F.col("first")).alias("kept"),
         "key.text_hash",
     )
@@ -110,148 +110,78 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return keep_documents(docs, kept.select(F.struct("doc_id", "text_hash")), document_key())
 
 
-def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
-    words = split_words(pc.utf8_lower(texts))
-    hashes = words.hashes()
-    return [hashes[start:end] for start, end in pairwise(words.offsets)]
-
-
-def _shingles_of(texts: pa.Array, likeness: Likeness) -> list[np.ndarray]:
-    return [labelled_shingles(words, likeness.shingle_words) for words in _word_hashes(texts)]
+class AlignmentJudge:
+    """Aligns those texts of a cell that an exact count of their possible matches doesn't part.
 
+    An edit spoils at most one word and two word pairs, and whatever it leaves lies within the band.
+    """
 
-def _sketched(text: str, likeness: Likeness) -> Column:
-    @F.arrow_udf("size long, buckets array<long>")
-    def order_minhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        functions = hash_functions(likeness.sketches)
-        for texts in in_slices(batches):
-            shingles = _shingles_of(texts, likeness)
-            keys = [sketch(each, functions, likeness.picks).view(np.int64) for each in shingles]
-            fields = [pa.array(map(len, shingles), pa.int64()), stacked(keys)]
-            yield pa.StructArray.from_arrays(fields, ["size", "buckets"])
+    def __init__(self, likeness: Likeness, texts: pa.Array):
+        self.likeness, self.words = likeness, _word_hashes(texts)
+        self.sizes = np.array([len(words) for words in self.words])
+        self.matches = {width: BandMatches(self.words, width) for width in (2, 1)}
 
-    return order_minhash(text)
+    def candidates(self, text: int, is_open: np.ndarray) -> np.ndarray:
+        longer, gaps = np.maximum(self.sizes, self.sizes[text]), abs(self.sizes - self.sizes[text])
+        limits = self.likeness.edits(longer)
+        is_open = is_open & (gaps <= limits)
+        # An alignment has to come back from wherever it strays, which halves how far it can.
+        drifts = (limits + gaps) / (2 * longer)
+        for width, matches in self.matches.items():
+            if is_open.any():
+                is_open &= matches(text, drifts[is_open].max()) >= longer - width * limits
+        return np.flatnonzero(is_open)
 
+    def confirms(self, text: int, other: int) -> bool:
+        limit = self.likeness.edits(self.sizes[[text, other]].max())
+        return within_edits(self.words[text], self.words[other], int(limit))
 
-def _bucket_members(sketched: DataFrame) -> DataFrame:
-    """``bucket``, ``node``, its ``size`` and ``is_crowded``, for buckets with several texts."""
-    distinct = materialise(sketched.select("node", "sketch.*").dropDuplicates(["node"]))
-    entries = distinct.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = materialise(shared.select("bucket", (F.col("count") > CROWD).alias("is_crowded")))
-    # Both sides come straight from a shuffle, so adaptive execution splits a crowded bucket.
-    return materialise(entries.join(shared.hint("merge"), "bucket"))
 
+def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
+    """The words of each text. A text without any gets a blank one."""
+    words = split_words(pc.utf8_lower(texts))
+    hashes, blank = words.hashes(), np.zeros(1, np.uint64)
+    return [hashes[start:end] if start < end else blank for start, end in pairwise(words.offsets)]
 
-def _followers(members: DataFrame, crowded: DataFrame, likeness: Likeness) -> DataFrame:
-    """Rows ``leader``, ``node``, ``size`` in which any two similar bucket mates share a leader."""
-    calm = members.where(~F.col("is_crowded")).select(
-        F.col("bucket").alias("group"), "node", "size", F.col("size").alias("rest"), F.lit(0.0)
-    )
-    grouped = materialise(_by_rare_shingles(crowded, likeness).union(calm))
-    groups = grouped.groupBy("group").agg(
-        F.min(F.struct("oddity", "node"))["node"].alias("leader"), F.min("size").alias("least")
-    )
-    # From their first common shingle on, two similar texts must both have this many left.
-    needed = (F.col("size") + F.col("least")) * likeness.min_overlap / (1 + likeness.min_overlap)
-    viable = lookup(grouped, materialise(groups), "group").where(F.col("rest") >= needed - SLACK)
-    return materialise(viable.select("leader", "node", "size").distinct())
 
+def _shingles_of(likeness: Likeness, texts: pa.Array) -> list[np.ndarray]:
+    return [labelled_shingles(words, likeness.shingle_words) for words in _word_hashes(texts)]
 
-def _by_rare_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each text under every shared shingle, as ``group``, that a partner could first meet it on.
 
-    With shingles ordered from rare to common, ``rest`` counts those from that one on. ``oddity`` is
-    lowest for the most typical text of a family, which makes the best leader.
-    """
+def _sketch(commonness: Broadcast, likeness: Likeness, text: str) -> Column:
+    functions = hash_functions(likeness.sketches())
 
-    @F.arrow_udf("array<long>")
-    def shingle_hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in in_slices(batches):
-            yield stacked([each.view(np.int64) for each in _shingles_of(part, likeness)])
-
-    lists = materialise(texts.select("node", shingle_hashes("text").alias("all")))
-    held = lists.select("node", F.size("all").alias("size"), F.explode("all").alias("group"))
-    shared = materialise(held.groupBy("group").count().where(F.col("count") > 1))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "group")
-    whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = lookup(held, shared, "group").select(
-        "group",
-        "node",
-        "size",
-        F.row_number().over(commonest_first).alias("rest"),
-        (-F.sum("count").over(whole) / F.col("size")).alias("oddity"),
-    )
-    return ranked.where(F.col("rest") >= F.col("size") * likeness.min_overlap - SLACK)
+    def keys(words: np.ndarray) -> np.ndarray:
+        shingles = labelled_shingles(words, likeness.shingle_words)
+        places = least_places(shingles, functions, likeness.picks)
+        levels = commonness.value[cells(shingles)]
+        drawn = levels[places].min(axis=1)
+        too_common = (n for n in sorted(set(drawn.tolist())) if _is_more_than(levels, n, likeness))
+        is_telling = drawn < next(too_common, math.inf)
+        return entries(shingles[places], functions)[is_telling].view(np.int64)
 
+    @F.arrow_udf("digest binary, size long, keys array<long>")
+    def order_minhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_slices(batches):
+            said = _word_hashes(texts)
+            fields = {
+                "digest": pa.array(map(xxhash.xxh3_128_digest, said), pa.binary()),
+                "size": pa.array(map(len, said), pa.int64()),
+                "keys": stacked([keys(words) for words in said]),
+            }
+            yield pa.StructArray.from_arrays(fields.values(), list(fields))
 
-def _verified_links(
-    followers: DataFrame, candidates: DataFrame, likeness: Likeness, tile_shingles: int
-) -> DataFrame:
-    """Links ``a``, ``b`` that connect all followers of a leader who are near duplicates."""
-    load = F.sum(F.greatest("size", F.lit(tile_shingles // TEXTS_PER_TILE)))
-    tiles = F.least(F.ceil(load / tile_shingles), F.count("*") - 1).alias("tiles")
-    groups = materialise(followers.groupBy("leader").agg(tiles).where(F.col("tiles") > 0))
-    own_tile = F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
-    seated = lookup(followers, groups, "leader").select("leader", "node", own_tile)
-
-    def verify(seats: DataFrame, cell: list[str]) -> DataFrame:
-        with_texts = lookup(seats, candidates, "node", spread_by=cell)
-        cells = with_texts.groupBy(*cell)
-        return materialise(cells.applyInArrow(lambda rows: _link_cell(rows, likeness), LINKS))
-
-    leaders = groups.select("leader", F.col("leader").alias("node"), every_tile)
-    first = verify(seated.where("node != leader").union(leaders), ["leader", "tile"])
-    large = groups.where(F.col("tiles") > 1)
-    if large.isEmpty():
-        return first
-
-    unled = first.where("NOT is_led").select("leader", F.col("a").alias("node"), "size")
-    apart = materialise(lookup(unled, large, "leader"))
-    party_count = F.ceil(load / tile_shingles).alias("parties")
-    parties = materialise(apart.groupBy("leader").agg(party_count))
-    visitors = lookup(apart, parties, "leader").select(
-        "leader", "node", every_tile, F.pmod(F.hash("node"), F.col("parties")).alias("party")
-    )
-    hosts = lookup(seated, parties, "leader", profile=followers).select(
-        "leader", "node", "tile", F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
-    )
-    return first.union(verify(visitors.union(hosts), ["leader", "tile", "party"]))
-
-
-def _link_cell(rows: pa.Table, likeness: Likeness) -> pa.Table:
-    """Link each text of a cell to the least of its class there, and mark the leader's class."""
-    rows = rows.sort_by("node")
-    leader, nodes = rows["leader"], rows["node"]
-    texts = _word_hashes(rows["text"].combine_chunks())
-    firsts, sizes = connect(texts, likeness), [len(words) for words in texts]
-    is_led = np.isin(firsts, firsts[pc.equal(nodes, leader).to_numpy()])
-    return pa.table(
-        {"leader": leader, "a": nodes, "b": nodes.take(firsts), "size": sizes, "is_led": is_led}
-    )
+    return order_minhash(text)
 
 
-def connect(texts: list[np.ndarray], likeness: Likeness) -> np.ndarray:
-    """For each of some texts, the first of them that a chain of links connects it to.
+def _is_more_than(levels: np.ndarray, level: int, likeness: Likeness) -> bool:
+    """Whether a text has more words beside its boilerplate of that level than a copy may differ by.
 
-    Only texts that aren't connected yet are aligned, so a family of n costs about n alignments.
+    A stretch of up to two shingles' width might be the trace of an edit or two, and isn't counted.
     """
-    shingles = [labelled_shingles(words, likeness.shingle_words) for words in texts]
-    sizes = np.array([len(each) for each in shingles])
-    offsets = offsets_of(sizes)
-    distinct, codes = np.unique(np.concatenate(shingles), return_inverse=True)
-    firsts = np.arange(len(texts))
-    for i, words in enumerate(texts):
-        if (firsts[i:] == firsts[i]).all():
-            break
-        is_own = np.zeros(len(distinct), bool)
-        is_own[codes[offsets[i] : offsets[i + 1]]] = True
-        common = np.add.reduceat(is_own[codes[offsets[i] :]], offsets[i:-1] - offsets[i], dtype=int)
-        overlaps = common / (sizes[i] + sizes[i:] - common)
-        is_open = (overlaps >= likeness.min_overlap - SLACK) & (firsts[i:] != firsts[i])
-        for j in i + np.flatnonzero(is_open):
-            limit = int((1 - likeness.min_alignment) * max(len(words), len(texts[j])) + SLACK)
-            if firsts[j] != firsts[i] and within_edits(words, texts[j], limit):
-                firsts[firsts == max(firsts[i], firsts[j])] = min(firsts[i], firsts[j])
-    return firsts
+    if not level:
+        return False
+    kindred = np.flatnonzero(levels >= max(level - KINDRED_LEVELS, 1))
+    stretches = np.diff(kindred, prepend=-1, append=len(levels)) - 1
+    beside = np.maximum(stretches - 2 * likeness.shingle_words, 0).sum()
+    return beside > likeness.edits(len(levels) + likeness.shingle_words - 1)

@@ -1,17 +1,22 @@
 """Order MinHash sketches (Marçais, DeBlasio, Pandey and Kingsford, 2019) and banded alignment.
 
-These work on one text, or one pair, given as an array of word hashes.
+These work on one text, or on a few, each given as an array of word hashes.
 """
 
+import math
+
 import numpy as np
 
-from gessolake.llm.arrays import GOLDEN, mix, rolling_hashes, run_starts
+from gessolake.llm.arrays import GOLDEN, mix, offsets_of, rolling_hashes, run_starts
 
 # No working matrix grows beyond about this many items, unless a single row is longer.
 MAX_ITEMS = 1 << 20
 
 UNREACHED = -(1 << 40)
 
+# A text is cut into this many equal zones, so that a set of them is one number.
+ZONES = 64
+
 
 def labelled_shingles(words: np.ndarray, width: int) -> np.ndarray:
     """In text order, a hash of each ``width`` consecutive words and of how often they came before.
@@ -33,22 +38,58 @@ def hash_functions(count: int) -> np.ndarray:
     return mix(np.arange(1, count + 1, dtype=np.uint64) * np.uint64(GOLDEN)) | np.uint64(1)
 
 
-def sketch(shingles: np.ndarray, functions: np.ndarray, picks: int) -> np.ndarray:
-    """For each function, one hash of the ``picks`` least shingles taken in their text order.
+def least_places(shingles: np.ndarray, functions: np.ndarray, picks: int) -> np.ndarray:
+    """For each function, where its ``picks`` least shingles stand, in their text order."""
+    places = np.zeros((len(functions), min(picks, len(shingles))), np.int64)
+    step = max(1, MAX_ITEMS // len(shingles))
+    for at in range(0, len(functions), step):
+        ranks = functions[at : at + step, None] * shingles
+        for pick in range(places.shape[1]):
+            least = places[at : at + step, pick] = ranks.argmin(axis=1)
+            ranks[np.arange(len(ranks)), least] = ~np.uint64(0)
+    return np.sort(places)
+
+
+def entries(picked: np.ndarray, functions: np.ndarray) -> np.ndarray:
+    """For each function, one hash of the shingles that it picked.
 
     Two texts agree on it if they share those shingles and have them in the same order.
     """
-    picks, step = min(picks, len(shingles)), max(1, MAX_ITEMS // len(shingles))
-    least = [
-        np.argpartition(functions[at : at + step, None] * shingles, picks - 1)[:, :picks].copy()
-        for at in range(0, len(functions), step)
-    ]
     keys = functions
-    for picked in shingles[np.sort(np.concatenate(least))].T:
-        keys = (keys ^ picked) * np.uint64(GOLDEN)
+    for shingles in picked.T:
+        keys = (keys ^ shingles) * np.uint64(GOLDEN)
     return keys
 
 
+class BandMatches:
+    """Counts the runs of ``width`` words that each of some texts has about where one of them does.
+
+    A text has a run for each of its words; the last ones are filled up with blanks.
+    """
+
+    def __init__(self, texts: list[np.ndarray], width: int):
+        sizes, blanks = [len(words) for words in texts], np.zeros(width - 1, np.uint64)
+        self.offsets = offsets_of(sizes)
+        owners, places = np.repeat(np.arange(len(texts)), sizes), np.arange(self.offsets[-1])
+        filled = np.concatenate([part for words in texts for part in (words, blanks)])
+        runs = rolling_hashes(filled, width)[places + owners * (width - 1)]
+        distinct, self.codes = np.unique(runs, return_inverse=True)
+        zones = (places - self.offsets[owners]) * ZONES // np.array(sizes)[owners]
+        self.zones, self.n_runs = np.uint64(1) << zones.astype(np.uint64), len(distinct)
+
+    def __call__(self, no: int, drift: float) -> np.ndarray:
+        """The counts against text ``no``, if a run may move by that share of a text's length."""
+        own = slice(self.offsets[no], self.offsets[no + 1])
+        near, reach, radius = self.zones[own], 0, math.floor(drift * ZONES) + 1
+        while reach < radius:
+            step = min(reach + 1, radius - reach)
+            near, reach = near | near << np.uint64(step) | near >> np.uint64(step), reach + step
+        allowed = np.zeros(self.n_runs, np.uint64)
+        np.bitwise_or.at(allowed, self.codes[own], near)
+        is_matched = allowed[self.codes] & self.zones > 0
+        return np.add.reduceat(is_matched, self.offsets[:-1], dtype=np.int64)
+
+
 def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and replacements turn ``a`` into ``b``.
 

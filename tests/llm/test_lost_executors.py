@@ -2,13 +2,32 @@
 
 import pytest
 
-from gessolake.llm.queries import exact_copies, repeated_passages, shuffled_shards, source_mix
-from tests.support import rows, while_losing_shuffles
+import corpus_pipeline
+from gessolake.llm import queries
+from tests.support import while_losing_shuffles
 
+IN_THE_JVM = [
+    queries.exact_copies,
+    queries.shuffled_shards,
+    queries.source_mix,
+    queries.filter_interactions,
+]
+WITH_PYTHON = [
+    queries.repeated_passages,
+    queries.toxicity_scores,
+    queries.near_copies,
+    queries.whitened_embeddings,
+    queries.shingle_components,
+    corpus_pipeline.run,
+]
+
+
+@pytest.mark.parametrize("job", IN_THE_JVM + WITH_PYTHON)
+def test_results_survive_the_loss_of_all_shuffle_output(request, large_scale, tiny_dataset, job):
+    if job in WITH_PYTHON:
+        request.getfixturevalue("python_tasks")
 
-@pytest.mark.parametrize("job", [exact_copies, repeated_passages, shuffled_shards, source_mix])
-def test_results_survive_the_loss_of_all_shuffle_output(large_scale, tiny_dataset, job):
     def run():
-        return rows(job(large_scale, tiny_dataset))
+        return sorted(map(repr, job(large_scale, tiny_dataset).collect()))
 
     assert run() == while_losing_shuffles(large_scale, run)

@@ -1,11 +1,21 @@
+import random
 from collections import Counter
-from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gessolake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from gessolake.llm import near_duplicates
+from gessolake.llm.near_duplicates import (
+    AlignmentJudge,
+    Likeness,
+    drop_near_duplicates,
+    near_duplicate_classes,
+)
 from gessolake.llm.queries import near_copies
 from tests.llm.samples import edit_distance, edited, prose, texts
 from tests.support import bag, components, rows, stored
@@ -13,41 +23,100 @@ from tests.support import bag, components, rows, stored
 pytestmark = pytest.mark.usefixtures("python_tasks")
 
 
+def plain_link_test(records):
+    """Only a pair that has too few words in common to be linked is spared the full table."""
+    said = {doc_id: [hash(word) for word in text.lower().split()] for doc_id, text in records}
+    held = {i: {w + k for w, n in Counter(said[i]).items() for k in range(n)} for i in said}
+
+    def is_linked(a, b):
+        shorter, longer = sorted([len(said[a]), len(said[b])])
+        is_close = 5 * shorter >= 4 * longer and 5 * len(held[a] & held[b]) >= 4 * longer
+        return is_close and 5 * edit_distance(said[a], said[b]) <= longer
+
+    return is_linked
+
+
 def classes_of_all_pairs(records):
-    said = {doc_id: text.lower().split() for doc_id, text in records}
-    shingles = {
-        doc_id: Counter(tuple(w[at : at + 5]) for at in range(max(len(w) - 4, 1)))
-        for doc_id, w in said.items()
-    }
-    links = [
-        (a, b)
-        for a, b in combinations(said, 2)
-        if not shingles[a].keys().isdisjoint(shingles[b])
-        and (
-            shingles[a] & shingles[b]
-        ).total() >= Fraction(4, 5) * (shingles[a] | shingles[b]).total()
-        and 5 * edit_distance(said[a], said[b]) <= max(len(said[a]), len(said[b]))
-    ]
-    return components(said, links)
+    is_linked, group = plain_link_test(records), {doc_id: {doc_id} for doc_id, _ in records}
+    for a, b in combinations(group, 2):
+        if group[a] is not group[b] and is_linked(a, b):
+            group |= dict.fromkeys(merged := group[a] | group[b], merged)
+    return bag((doc_id, min(members), len(members)) for doc_id, members in group.items())
+
+
+def counted_work(spark, monkeypatch, said):
+    """How many texts are brought to a cell, and how many pairs are aligned there."""
+    seated, aligned = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    class CountingJudge(AlignmentJudge):
+        def __init__(self, likeness, cell):
+            seated.add(len(cell))
+            super().__init__(likeness, cell)
+
+        def confirms(self, text, other):
+            aligned.add(1)
+            return super().confirms(text, other)
+
+    monkeypatch.setattr(near_duplicates, "AlignmentJudge", CountingJudge)
+    near_duplicate_classes(texts(spark, enumerate(said)))
+    return seated.value, aligned.value
 
 
 def test_classes_equal_those_of_comparing_all_pairs(any_scale):
     model, notice, chain = prose(1, 120), prose(2, 100), [prose(3, 200)]
     for step in range(12):
         chain.append(edited(chain[-1], step, 3))
-    family = [edited(model, seed, seed % 6) for seed in range(150)]
+    family = [edited(model, seed, seed % 16) for seed in range(150)]
     cousins = [edited(text, "again", 1) for text in family[::7]]
-    strangers = [f"{notice} {prose(100 + seed, 10 + seed % 20)}" for seed in range(80)]
+    strangers = [f"{notice} {prose(100 + seed, 10 + seed % 40)}" for seed in range(80)]
     swapped = [f"{prose(4, 100)} {prose(5, 100)}", f"{prose(5, 100)} {prose(4, 100)}"]
     records = list(enumerate([*family, *cousins, *strangers, *chain, *swapped, model.upper()]))
-    found = near_duplicate_classes(texts(any_scale, records), tile_shingles=2_000).collect()
+    found = near_duplicate_classes(texts(any_scale, records), tile_words=2_000).collect()
     assert bag(row[:3] for row in found) == classes_of_all_pairs(records)
     assert all(row.kept == (row.doc_id == row.class_id) for row in found)
 
 
-def test_the_report_equals_comparing_all_pairs_of_the_sample(spark, tiny_dataset):
-    expected = classes_of_all_pairs([row[:2] for row in stored(tiny_dataset, "documents")])
-    assert rows(near_copies(spark, tiny_dataset).drop("kept")) == expected
+def test_recall_against_the_edit_similarity_of_all_pairs(spark, sample_dataset):
+    records = [row[:2] for row in stored(sample_dataset, "documents")]
+    is_linked = plain_link_test(records)
+    links = [pair for pair in combinations(dict(records), 2) if is_linked(*pair)]
+    true = {doc_id: least for doc_id, least, _ in components(dict(records), links)}
+    found = dict(near_copies(spark, sample_dataset).select("doc_id", "class_id").collect())
+    assert all(true[doc_id] == true[class_id] for doc_id, class_id in found.items())
+    said = {doc_id: text.lower().split() for doc_id, text in records}
+    assert np.mean([found[a] == found[b] for a, b in links if said[a] != said[b]]) >= 0.95
+
+
+def test_lone_pairs_are_found_down_to_the_threshold(spark):
+    originals = [prose(seed, 100) for seed in range(200)]
+    said = [*originals, *[edited(text, seed, 20) for seed, text in enumerate(originals)]]
+    assert near_duplicate_classes(texts(spark, enumerate(said))).where("NOT kept").count() >= 180
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.integers(1, 150), st.integers(0, 20), st.integers(0, 30), st.integers(0, 30))
+def test_the_bounds_part_no_linked_pair(length, edits, cut, added):
+    said = prose(length, length)
+    other = " ".join(f"{edited(said + ' end' * edits, cut, edits)} {prose(0, added)}".split()[cut:])
+    longer = max(len(said.split()), len(other.split()))
+    similarity = 1 - edit_distance(said.split(), other.split() or [""]) / longer
+    judge = AlignmentJudge(Likeness(min_similarity=similarity), pa.array([said, other]))
+    for text in (0, 1):
+        assert list(judge.candidates(text, np.arange(2) != text)) == [1 - text]
+    assert judge.confirms(0, 1)
+
+
+def test_texts_whose_parts_have_only_moved_are_parted_without_alignment(spark, monkeypatch):
+    paragraphs = [prose(seed, 50) for seed in range(16)]
+    said = [" ".join(random.Random(seed).sample(paragraphs, 16)) for seed in range(640)]
+    seated, aligned = counted_work(spark, monkeypatch, said)
+    assert seated >= len(said) > 10 * aligned
+
+
+def test_strangers_who_share_a_passage_never_meet(spark, monkeypatch):
+    said = [f"{prose(0, 60)} {prose(seed, 45)}" for seed in range(1, 1_000)]
+    seated, aligned = counted_work(spark, monkeypatch, [*said, edited(said[0], 0, 5)])
+    assert seated < len(said) / 4 and aligned == 1
 
 
 def test_odd_rows(spark):

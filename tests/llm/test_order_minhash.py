@@ -4,7 +4,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gessolake.llm.arrays import mix
-from gessolake.llm.order_minhash import hash_functions, labelled_shingles, sketch, within_edits
+from gessolake.llm.order_minhash import (
+    entries,
+    hash_functions,
+    labelled_shingles,
+    least_places,
+    within_edits,
+)
 from tests.llm.samples import edit_distance
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=14)
@@ -15,9 +21,8 @@ def hashed(numbers):
 
 
 def agreement(a, b):
-    first, second = (
-        sketch(labelled_shingles(hashed(x), 1), hash_functions(4000), 3) for x in (a, b)
-    )
+    functions, shingles = hash_functions(4000), (labelled_shingles(hashed(x), 1) for x in (a, b))
+    first, second = (entries(x[least_places(x, functions, 3)], functions) for x in shingles)
     return np.mean(first == second)
 
 
