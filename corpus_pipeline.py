@@ -26,7 +26,8 @@ from gessolake.workspace import materialise, releasing_shuffles
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Correct ``lang``, and drop the documents whose language can't be told.
 
-    Null, empty and letterless texts go. A null ``lang`` or ``source`` is merely no evidence, and
+    Null, empty and letterless texts go, as do random letters. A language that no row declares is
+    kept. A null ``lang`` or ``source`` is merely no evidence, very long texts are read whole, and
     repeated rows share their fate.
     """
     return keep_languages(docs)
@@ -35,7 +36,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, letter case from A to Z aside: that with the largest id.
 
-    Null texts equal empty ones, a null id loses, and of repeated rows one stays.
+    Null texts equal empty ones, and very long ones are digested whole. A null id loses, and of
+    repeated rows one stays.
     """
     return drop_exact_copies(docs)
 
@@ -43,7 +45,8 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of near duplicates: that with the least id.
 
-    Null texts equal empty ones, a null id comes first, and of repeated rows one stays.
+    Null texts equal empty ones, and very long ones are aligned whole. A null id comes first, and of
+    repeated rows one stays.
     """
     return drop_near_duplicates(docs)
 
@@ -51,7 +54,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, taking from oversized ones only their tempered share.
 
-    Null is a source of its own, and repeated rows take a place each.
+    Null is a source of its own. Every row takes one place, be it repeated, empty or very long.
     """
     return mix_sources(docs)
 
@@ -59,7 +62,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by ``token_ids``, ``n_tokens`` and the ``decoded`` text that a model sees.
 
-    A null or empty text has no tokens. Input columns of those three names are replaced.
+    A null or empty text has no tokens, a very long one is encoded whole, and repeated rows stay.
+    Input columns of those three names are replaced.
     """
     coded = Vocabulary().round_trip("text", readable=True)
     ids = coded["ids"]
