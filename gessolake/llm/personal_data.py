@@ -44,8 +44,8 @@ VIEWS = [
     (slice(len(OWN_CLUES), None), ["form", "gazetteer"]),
 ]
 
-# A clue of a kind is hashed to one of so many weights.
-CELLS = 1 << 16
+# A clue of a kind is hashed to one of so many weights. A plan holds each in two bytes.
+CELLS, WEIGHT_STEP = 1 << 16, 2.0**-10
 
 # Before any evidence, a labeler is right this often and this share of a kind's proposals is
 # personal data. Each of these beliefs is worth this many spans.
@@ -72,16 +72,21 @@ class SpanClassifier(NamedTuple):
         ``certain``. Certain spans are always reported and others from ``threshold`` on. Spans of
         different kinds may overlap. Null and empty texts have none; repeated rows have the same.
         """
-        weights = constant(self.weights, "array<double>")
+        steps = np.round(np.array(self.weights) / WEIGHT_STEP).clip(-(2**15), 2**15 - 1) + 2**15
+        table = F.lit(steps.astype(">u2").tobytes())
         trust = constant([_logit(self.reliabilities[name]) for name in LABELERS], "array<double>")
 
+        def weight_of(cell: Column) -> Column:
+            step = F.conv(F.hex(F.substring(table, 2 * cell + 1, 2)), 16, 10).cast("int")
+            return (step - 2**15) * WEIGHT_STEP
+
         def scored(proposal: Column) -> Column:
             def of_kind(values: list, kind: str) -> Column:
                 return constant(values, f"array<{kind}>")[proposal["kind"]]
 
             terms = F.concat(
                 F.zip_with(proposal["votes"], trust, lambda vote, weight: vote * weight),
-                F.transform(proposal["clues"], lambda cell: weights[cell]),
+                F.transform(proposal["clues"], weight_of),
             )
             intercept = of_kind([self.intercepts[kind.name] for kind in KINDS], "double")
             margin = F.aggregate(terms, intercept, lambda total, term: total + term)
@@ -156,7 +161,7 @@ def fit_span_classifier(
     return SpanClassifier(
         dict(zip(LABELERS, reliabilities.tolist())),
         {kind.name: intercept for kind, intercept in zip(KINDS, intercepts.tolist())},
-        weights.round(4).tolist(),
+        weights.tolist(),
     )
 
 
