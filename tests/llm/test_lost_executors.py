@@ -2,7 +2,6 @@
 
 import pytest
 
-import corpus_pipeline
 from gessolake.llm import queries
 from tests.support import while_losing_shuffles
 
@@ -15,10 +14,10 @@ IN_THE_JVM = [
 WITH_PYTHON = [
     queries.repeated_passages,
     queries.toxicity_scores,
+    queries.corpus_languages,
     queries.near_copies,
     queries.whitened_embeddings,
     queries.shingle_components,
-    corpus_pipeline.run,
 ]
 
 
