@@ -64,6 +64,31 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), offsets)
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word that ``split_words`` finds, and where each text's words start.
+
+    Words are read eight bytes at a time from where they stand, which spares making a vocabulary.
+    """
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    joined = np.frombuffer(b" ".join([b"", *encoded, b" " * 7]), np.uint8)
+    is_space = (joined == ord(" ")) | (joined >= ord("\t")) & (joined <= ord("\r"))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+
+    def hash_pieces(at: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        foreign_bits = 8 * np.maximum(8 - bytes_left, 0)
+        pieces = eights[at] << foreign_bits.view(np.uint64)
+        return mix(pieces + bytes_left.view(np.uint64) * np.uint64(GOLDEN))
+
+    hashes, long = hash_pieces(starts, sizes), np.flatnonzero(sizes > 8)
+    further = (sizes[long] - 1) // 8
+    owners = np.repeat(long, further)
+    skipped = 8 * (np.arange(1, len(owners) + 1) - np.repeat(offsets_of(further)[:-1], further))
+    np.add.at(hashes, owners, hash_pieces(starts[owners] + skipped, sizes[owners] - skipped))
+    return hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in encoded]))
+
+
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where consecutive parts of these sizes start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

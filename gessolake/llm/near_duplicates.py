@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gessolake.llm.arrays import in_slices, split_words, stacked
+from gessolake.llm.arrays import hash_words, in_slices, stacked
 from gessolake.llm.commonness import cells, count_commonness
 from gessolake.llm.corpus import decodable, document_key, keep_documents, spread
 from gessolake.llm.linking import TILE_WORDS, Corpus, class_names, follow_leaders
@@ -139,9 +139,9 @@ class AlignmentJudge:
 
 def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
     """The words of each text. A text without any gets a blank one."""
-    words = split_words(pc.utf8_lower(texts))
-    hashes, blank = words.hashes(), np.zeros(1, np.uint64)
-    return [hashes[start:end] if start < end else blank for start, end in pairwise(words.offsets)]
+    hashes, offsets = hash_words(pc.utf8_lower(texts))
+    blank = np.zeros(1, np.uint64)
+    return [hashes[start:end] if start < end else blank for start, end in pairwise(offsets)]
 
 
 def _shingles_of(likeness: Likeness, texts: pa.Array) -> list[np.ndarray]:

@@ -14,6 +14,9 @@ MAX_ITEMS = 1 << 20
 
 UNREACHED = -(1 << 40)
 
+# Up to this many diagonals are followed faster one by one than in a matrix.
+FEW_DIAGONALS = 6
+
 # A text is cut into this many equal zones, so that a set of them is one number.
 ZONES = 64
 
@@ -100,29 +103,32 @@ def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
     goal = len(b) - len(a)
     if abs(goal) > limit:
         return False
+    if max(len(a), len(b)) <= limit:
+        return True
     centre = limit + 1
-    reach = np.full(2 * centre + 1, UNREACHED)
+    diagonals = np.arange(-centre, centre + 1)
+    ends = np.minimum(len(a), len(b) - diagonals)
+    reach = np.full(len(diagonals), UNREACHED)
     reach[centre] = -1
     for edits in range(limit + 1):
         spare = limit - edits
         low, high = max(-edits, goal - spare, -len(a)), min(edits, goal + spare, len(b))
-        diagonals = np.arange(low, high + 1)
-        around = reach[centre + low - 1 : centre + high + 2]
+        band = slice(centre + low, centre + high + 1)
+        around = reach[band.start - 1 : band.stop + 1]
         rows = np.maximum(np.maximum(around[1:-1], around[2:]) + 1, around[:-2])
-        reach[centre + low : centre + high + 1] = _follow_matches(a, b, rows, diagonals)
+        reach[band] = _follow_matches(a, b, rows, diagonals[band], ends[band])
         if reach[centre + goal] == len(a):
             return True
     return False
 
 
 def _follow_matches(
-    a: np.ndarray, b: np.ndarray, rows: np.ndarray, diagonals: np.ndarray
+    a: np.ndarray, b: np.ndarray, rows: np.ndarray, diagonals: np.ndarray, ends: np.ndarray
 ) -> np.ndarray:
-    """Move down each diagonal while the words agree, looking further ahead with every step."""
-    ends = np.minimum(len(a), len(b) - diagonals)
-    rows = np.minimum(rows, ends)
-    moving, ahead = np.flatnonzero((rows >= 0) & (rows < ends)), max(1, 1024 // len(rows))
-    while len(moving):
+    """Move down each diagonal while the words agree. On most of them, not even the first does."""
+    rows, ahead = np.minimum(rows, ends), 4
+    (moving,) = (a.take(rows, mode="clip") == b.take(rows + diagonals, mode="clip")).nonzero()
+    while len(moving) > FEW_DIAGONALS:
         at = rows[moving, None] + np.arange(ahead)
         agree = a.take(at, mode="clip") == b.take(at + diagonals[moving, None], mode="clip")
         agree &= at < ends[moving, None]
@@ -130,4 +136,19 @@ def _follow_matches(
         rows[moving] += np.where(is_unbroken, ahead, agree.argmin(axis=1))
         moving = moving[is_unbroken]
         ahead = max(1, min(8 * ahead, MAX_ITEMS // max(len(moving), 1)))
+    for no in moving.tolist():
+        row = rows.item(no)
+        rows[no] = row + _common_prefix(a[row:], b[row + diagonals.item(no) :])
     return rows
+
+
+def _common_prefix(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words agree from the start, at a cost in proportion to that number."""
+    start, end = 0, min(len(a), len(b))
+    while start < end:
+        stop = min(8 * start + 128, end)
+        differs = a[start:stop] != b[start:stop]
+        if differs[first := differs.argmax()]:
+            return start + first
+        start = stop
+    return end

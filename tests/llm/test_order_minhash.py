@@ -1,9 +1,12 @@
+from itertools import chain
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gessolake.llm.arrays import mix
+from gessolake.llm.arrays import hash_words, mix
 from gessolake.llm.order_minhash import (
     entries,
     hash_functions,
@@ -11,9 +14,10 @@ from gessolake.llm.order_minhash import (
     least_places,
     within_edits,
 )
-from tests.llm.samples import edit_distance
+from tests.llm.samples import edit_distance, edited
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=14)
+PIECES = st.sampled_from([*"ab \t\n\v\f\r\0\x08\x0e\xa0é語", "12345678", "87654321"])
 
 
 def hashed(numbers):
@@ -32,6 +36,26 @@ def test_banded_alignment_agrees_with_the_full_table(a, b, limit):
     assert within_edits(hashed(a), hashed(b), limit) == (edit_distance(a, b) <= limit)
 
 
+@pytest.mark.parametrize("period", [1, 2, 7, 2_000])
+@pytest.mark.parametrize("edits", [1, 12, 150])
+def test_long_and_repetitive_texts_are_aligned_at_exactly_their_distance(period, edits):
+    said = " ".join(str(place % period) for place in range(2_000))
+    a, b = (hash_words(pa.array([text]))[0] for text in (said, edited(said, period, edits)))
+    distance = int(edit_distance(a, b))
+    assert within_edits(a, b, distance) and within_edits(b, a, distance + 40)
+    assert not within_edits(a, b, distance - 1) and not within_edits(b, a, distance - 1)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(PIECES, max_size=30).map("".join), min_size=1, max_size=6))
+def test_words_have_equal_hashes_only_if_they_are_equal(said):
+    hashes, offsets = hash_words(pa.array(["sliced off", *said])[1:])
+    words = [text.encode().split() for text in said]
+    assert np.diff(offsets).tolist() == [len(own) for own in words]
+    pairs = set(zip(chain(*words), hashes.tolist(), strict=True))
+    assert len(pairs) == len(set(chain(*words))) == len(set(hashes.tolist()))
+
+
 def test_labels_tell_the_occurrences_of_a_shingle_apart():
     short, long = (labelled_shingles(hashed([1, 2] * n), 2).tolist() for n in (3, 10))
     assert len(set(long)) == 19 and long[:5] == short
