@@ -2,11 +2,13 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a
 deduplicated or aggregated side does not. So hot keys are looked for in a sample and salted. The
-sample steers the plan only: results are the same whichever keys it finds.
+sample also tells how many tasks a table needs. It steers the plan only: results are the same
+whatever it finds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from math import ceil
 from operator import and_
 from weakref import WeakKeyDictionary
 
@@ -21,6 +23,10 @@ from gessolake.workspace import estimated_bytes, is_small
 MIN_ROWS_SETTING = "spark.gessolake.hotKey.minRows"
 DEFAULT_MIN_ROWS = 10_000
 
+# A clustered table is dealt over so many tasks that each gets about this many rows at most.
+TASK_ROWS_SETTING = "spark.gessolake.shuffle.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
+
 # The sample is sized to hold about this many rows of the smallest key worth splitting.
 SIGHTINGS = 100
 
@@ -46,17 +52,44 @@ def hot_key_test(df: DataFrame, keys: Sequence[str], *, fans_out: bool = False)
     row ``fans_out`` into many, a key is hot as soon as it has the minimum number of rows.
     """
     spark, min_rows = df.sparkSession, _min_rows(df)
-    # Under a collation, equal texts hash differently. Such a column must not tell keys apart.
-    keys = [key for key in keys if "collate" not in df.schema[key].dataType.simpleString()]
-    if not keys or estimated_bytes(df) < min_rows * NEGLIGIBLE_BYTES_PER_ROW:
+    keys, fraction = _hashable(df, keys), _sample_fraction(df)
+    if not keys or not fraction:
         return None
-    fraction = min(1.0, SIGHTINGS / min_rows)
-    sampled, heaviest = _sample_keys(df, tuple(keys), fraction)
+    sampled, heaviest = _sample_keys(df, keys, fraction)
     enough = max(min_rows * fraction, 0 if fans_out else sampled / shuffle_partitions(spark))
     hot = [fingerprint for fingerprint, seen in heaviest.items() if seen >= enough]
     return _fingerprint(df, keys).isin(hot) if hot else None
 
 
+def tasks_to_fit(df: DataFrame, keys: Sequence[str]) -> int | None:
+    """A partition count that bounds each task's rows of ``df``, or None if the session's will do.
+
+    Adaptive execution never adds partitions, and merges them by their compressed size. Narrow rows
+    take some forty times that in a hash table, so their number is estimated from the key sample.
+    """
+    spark = df.sparkSession
+    keys, fraction = _hashable(df, keys), _sample_fraction(df)
+    if not keys or not fraction:
+        return None
+    sampled, _ = _sample_keys(df, keys, fraction)
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    needed, usual = ceil(sampled / fraction / task_rows), shuffle_partitions(spark)
+    if needed <= min(usual, spark.sparkContext.defaultParallelism):
+        return None
+    return max(needed, usual)
+
+
+def _hashable(df: DataFrame, keys: Sequence[str]) -> tuple[str, ...]:
+    # Under a collation, equal texts hash differently. Such a column must not tell keys apart.
+    return tuple(key for key in keys if "collate" not in df.schema[key].dataType.simpleString())
+
+
+def _sample_fraction(df: DataFrame) -> float:
+    min_rows = _min_rows(df)
+    is_negligible = estimated_bytes(df) < min_rows * NEGLIGIBLE_BYTES_PER_ROW
+    return 0.0 if is_negligible else min(1.0, SIGHTINGS / min_rows)
+
+
 def _min_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
 
@@ -82,12 +115,53 @@ def _sample_keys(df: DataFrame, keys: tuple[str, ...], fraction: float) -> tuple
     return known[keys, fraction]
 
 
+def cluster(df: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Partition by ``keys`` over so many ``tasks``, or else as adaptive execution sees fit."""
+    return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
+
+
 def cluster_unless_hot(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` so that later steps on them share one shuffle, if no key is hot.
 
     With a hot key ``df`` is returned as it is, and each step aggregates before its own shuffle.
     """
-    return df.repartition(*keys) if hot_key_test(df, keys) is None else df
+    return cluster(df, keys, tasks_to_fit(df, keys)) if hot_key_test(df, keys) is None else df
+
+
+def split_off_hot(
+    df: DataFrame,
+    keys: Sequence[str],
+    *,
+    profile: DataFrame | None = None,
+    tasks: int | None = None,
+) -> list[DataFrame]:
+    """The rows of ordinary keys, clustered to fit their tasks, and then those of any hot keys.
+
+    ``profile`` is as in ``lookup``. At least ``tasks`` partitions are made, to suit a later join.
+    """
+    profile = df if profile is None else profile
+    is_hot = hot_key_test(profile, keys)
+    tasks = max(tasks or 0, tasks_to_fit(profile, keys) or 0)
+    if is_hot is None:
+        return [cluster(df, keys, tasks)]
+    return [cluster(df.where(~is_hot), keys, tasks), df.where(is_hot)]
+
+
+def per_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+    *,
+    profile: DataFrame | None = None,
+    tasks: int | None = None,
+) -> DataFrame:
+    """Apply an aggregation whose many small groups each lie within one value of ``keys``.
+
+    Merging such groups before the shuffle would hold a whole input split in memory and save little.
+    So rows are shuffled first, and only those of hot keys are merged before.
+    """
+    parts = split_off_hot(df, keys, profile=profile, tasks=tasks)
+    return reduce(lambda upper, lower: upper.union(lower), map(aggregate, parts))
 
 
 def salt(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gessolake.operators.duplicates import dedupe, drop_nth_duplicate
-from gessolake.operators.skew import cluster_unless_hot, lookup
+from gessolake.operators.skew import lookup, per_key
 from gessolake.session import run_together
 from gessolake.sources import paths
 from gessolake.sources.database import Database, as_database, as_stored, is_noted_clean
@@ -147,7 +147,7 @@ class Catalogue:
             return drop_nth_duplicate(rows, KEYS[table], n=INVALID_HOURS_COPY)
         if table in ("product_size", "work_subject"):
             # These are mostly joined to their works next, which can share this shuffle.
-            rows = cluster_unless_hot(rows, ["work_id"])
+            return per_key(rows, ["work_id"], partial(dedupe, keys=KEYS[table]))
         return dedupe(rows, KEYS[table]) if table in DEDUPED_TABLES else rows
 
     def one_per_key(self, table: str) -> DataFrame:

@@ -66,7 +66,10 @@ def stored(dataset, table):
 
 @contextmanager
 def counting_rows(spark, folder):
-    """Count the rows that the block's tasks read, write and shuffle; filled in when it ends."""
+    """Count the rows that the block's tasks read, write and shuffle; filled in when it ends.
+
+    ``task_memory`` is the most bytes of execution memory that one of them took.
+    """
     context, log, counts = spark.sparkContext._jsc.sc(), Path(folder, uuid.uuid4().hex), Counter()
     log.mkdir()
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -88,6 +91,7 @@ def counting_rows(spark, folder):
             counts["read"] += metrics["Input Metrics"]["Records Read"]
             counts["written"] += metrics["Output Metrics"]["Records Written"]
             counts["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            counts["task_memory"] = max(counts["task_memory"], metrics["Peak Execution Memory"])
 
 
 def files_under(folder):
