@@ -7,13 +7,15 @@ that name, the report's gets a leading underscore. ``feeds`` names the dataset t
 delivery or the feed, where that is not ``dataset`` itself.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gessolake.functions.columns import unused_name
 from gessolake.functions.offers import is_upsert
 from gessolake.operators.duplicates import dedupe
-from gessolake.operators.skew import lookup
+from gessolake.operators.skew import cluster, lookup, per_key, tasks_to_fit
 from gessolake.sources.catalogue import Catalogue, Dataset, Target
 from gessolake.sources.changes import latest_changes, unusable_changes, usable_changes
 from gessolake.sources.database import Database
@@ -84,16 +86,25 @@ def merge_offer_changes(
     feed = Catalogue.open(spark, feeds or tables).raw("offer_change")
     # Deduplicated by their whole key, both sides reach the join already partitioned for it.
     offers = tables.raw(table)
-    offers = offers if table in tables.clean_tables else dedupe(offers, OFFER_KEY)
+    tasks = tasks_to_fit(offers, OFFER_KEY)
+    if table not in tables.clean_tables:
+        offers = per_key(offers, OFFER_KEY, partial(dedupe, keys=OFFER_KEY))
+    elif tasks:
+        offers = cluster(offers, OFFER_KEY, tasks)
     change_id = unused_name("change_id", offers.columns)
-    merged = apply_changes(offers, feed, change_id)
+    merged = apply_changes(offers, feed, change_id, tasks=tasks)
     return _save_merge(tables, root, table, merged, F.isnotnull(change_id), unusable_changes(feed))
 
 
-def apply_changes(offers: DataFrame, feed: DataFrame, report: str = "change_id") -> DataFrame:
-    """``offers``, one row per key, after the feed. Applying the same feed again changes nothing."""
+def apply_changes(
+    offers: DataFrame, feed: DataFrame, report: str = "change_id", *, tasks: int | None = None
+) -> DataFrame:
+    """``offers``, one row per key, after the feed. Applying the same feed again changes nothing.
+
+    If the offers are clustered by key, give their number of ``tasks`` to deal the feed alike.
+    """
     prices = ["sale_price", "regular_price"]
-    winners = latest_changes(usable_changes(feed)).select(
+    winners = per_key(usable_changes(feed), OFFER_KEY, latest_changes, tasks=tasks).select(
         *OFFER_KEY, F.struct(*prices, "change_id", is_upsert().alias("keeps")).alias("_new")
     )
     new = F.col("_new")
@@ -116,4 +127,5 @@ def _save_merge(
         changes = merged.where(is_changed).select(*KEYS[table], report)
         parts = {table: merged.drop(report), "changes": changes, "quarantine": quarantined}
         saved = tables.save_change(root, parts, clean=tables.clean_tables | {table})
-    return lookup(saved[table], saved["changes"], KEYS[table], "left")
+    tasks = tasks_to_fit(saved[table], KEYS[table])
+    return lookup(saved[table], saved["changes"], KEYS[table], "left", tasks=tasks)

@@ -191,6 +191,7 @@ def lookup(
     profile: DataFrame | None = None,
     nulls_match: bool = False,
     spread_by: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Equi-join ``facts``, in which a key may be hot, to ``table``.
 
@@ -198,7 +199,8 @@ def lookup(
     with the hot keys salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     When ``facts`` is costly to compute, pass as ``profile`` a cheap DataFrame whose keys are
     distributed alike, such as the stored table that it derives from. When ``table`` has many rows
-    per key too, name in ``spread_by`` columns that tell the facts of one key apart.
+    per key too, name in ``spread_by`` columns that tell the facts of one key apart. ``tasks``
+    fixes the partitions of a shuffled join in which nulls don't match; see ``tasks_to_fit``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how} join")
@@ -206,11 +208,13 @@ def lookup(
     if is_small(table):
         return _join(facts, F.broadcast(table), keys, how, nulls_match)
     is_hot = hot_key_test(facts if profile is None else profile, keys, fans_out=bool(spread_by))
-    if is_hot is None:
-        return _join(facts, table, keys, how, nulls_match)
     name = unused_name(SALT, facts.columns + table.columns)
-    facts, table = salt(facts, is_hot, spread_by, name), replicate(table, is_hot, name)
-    return _join(facts, table, [*keys, name], how, nulls_match).drop(name)
+    if is_hot is not None:
+        facts, table = salt(facts, is_hot, spread_by, name), replicate(table, is_hot, name)
+        keys = [*keys, name]
+    if tasks and not nulls_match:
+        facts, table = cluster(facts, keys, tasks), cluster(table, keys, tasks)
+    return _join(facts, table, keys, how, nulls_match).drop(name)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

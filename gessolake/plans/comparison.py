@@ -1,16 +1,18 @@
 """What differs between two snapshots of a catalogue."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gessolake.functions.columns import named
 from gessolake.operators.relations import stack
-from gessolake.operators.skew import lookup
+from gessolake.operators.skew import split_off_hot
+from gessolake.session import run_together
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.sources.schemas import CATALOGUE, KEYS
 from gessolake.workspace import materialise
 
-RECORD = ["table_name", "key_id", "key_detail"]
 SIDES = ["n_old", "n_new"]
 
 
@@ -21,29 +23,18 @@ def diff_catalogues(spark: SparkSession, dataset: Dataset, *, newer: Dataset) ->
     names the columns whose sets of values differ. A column that one side lacks is null there.
     """
     old, new = Catalogue.open(spark, dataset).check(), Catalogue.open(spark, newer).check()
-    compared = {table: _compared_columns(old, new, table) for table in CATALOGUE}
-    tallies = materialise(stack(_tally(old, new, table, compared[table]) for table in CATALOGUE))
-    n_old, n_new = map(F.col, SIDES)
-    sums = [F.sum(side).alias(side) for side in SIDES]
-    keys = materialise(tallies.where(n_old != n_new).select(*RECORD).distinct())
-    rows = materialise(lookup(tallies, keys, RECORD, "left_semi", nulls_match=True))
-
-    names = F.create_map(*[F.lit(item) for pair in compared.items() for item in pair])
-    places = F.sort_array(F.collect_set("pos"))
-    differing = (
-        rows.select(*RECORD, *SIDES, F.posexplode("values"))
-        .groupBy(*RECORD, "pos", "col")
-        .agg(*sums)
-        .where((n_old == 0) | (n_new == 0))
-        .groupBy(*RECORD)
-        .agg(F.transform(places, lambda at: names[F.col("table_name")][at]).alias("names"))
-    )
-    counts = rows.groupBy(*RECORD).agg(*sums)
-    change = F.when(n_old == 0, "added").when(n_new == 0, "removed").otherwise("changed")
-    listed = F.when(change == "changed", F.concat_ws(",", "names"))
-    return lookup(counts, differing, RECORD, "left", profile=keys, nulls_match=True).select(
-        *RECORD, change.alias("change"), *SIDES, listed.alias("changed_columns")
-    )
+    comparisons = [partial(_diff_table, old, new, table) for table in CATALOGUE]
+    return materialise(stack(run_together(spark, comparisons)))
+
+
+def _diff_table(old: Catalogue, new: Catalogue, table: str) -> DataFrame:
+    """One shuffle brings both sides of an ordinary key together, and it is judged right there."""
+    keys, compared = KEYS[table], _compared_columns(old, new, table)
+    both = _side(old, table, compared, False).union(_side(new, table, compared, True))
+    ordinary, *hot = (_tally(part, keys) for part in split_off_hot(both, keys))
+    # Most keys are unchanged, so they leave before their rows are taken apart by column.
+    ordinary = ordinary.withColumn("differs", F.max("differs").over(Window.partitionBy(*keys)))
+    return stack(_changes(part, table, compared) for part in [ordinary.where("differs"), *hot])
 
 
 def _compared_columns(old: Catalogue, new: Catalogue, table: str) -> list[str]:
@@ -51,21 +42,55 @@ def _compared_columns(old: Catalogue, new: Catalogue, table: str) -> list[str]:
     return [name for name in of_both if name not in KEYS[table]]
 
 
-def _tally(old: Catalogue, new: Catalogue, table: str, compared: list[str]) -> DataFrame:
+def _side(tables: Catalogue, table: str, compared: list[str], is_new: bool) -> DataFrame:
+    """One snapshot's rows. Further columns become text, since their types may have changed."""
+    rows = tables.raw(table)
+    values = []
+    for no, name in enumerate(compared):
+        value = named(name) if name in rows.columns else F.lit(None)
+        value = value if name in CATALOGUE[table].names else value.cast("string")
+        values.append(value.alias(f"value_{no}"))
+    return rows.select(*KEYS[table], *values, F.lit(is_new).alias("is_new"))
+
+
+def _tally(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Each distinct row as its key and its other ``values`` in text, counted on both sides."""
-    key_id, *detail = KEYS[table]
+    values = [name for name in rows.columns if name not in (*keys, "is_new")]
+    texts = F.array(*[F.col(name).cast("string") for name in values]).cast("array<string>")
+    differs = F.col("n_old") != F.col("n_new")
+    return (
+        rows.groupBy(*keys, *values)
+        .agg(F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new"))
+        .select(*keys, *SIDES, texts.alias("values"), differs.alias("differs"))
+    )
 
-    def side(rows: DataFrame, is_new: bool) -> DataFrame:
-        values = [named(name) if name in rows.columns else F.lit(None) for name in compared]
-        return rows.select(
+
+def _changes(tallies: DataFrame, table: str, compared: list[str]) -> DataFrame:
+    """The report's row for each key that has a tally which ``differs``."""
+    keys, place = KEYS[table], F.col("pos")
+    key_id, *detail = keys
+    n_old, n_new = map(F.col, SIDES)
+    differs = F.max("differs").alias("differs")
+    is_first, is_one_sided = place.isNull() | (place == 0), (n_old == 0) | (n_new == 0)
+    names = [F.when(F.max((place == no) & is_one_sided), name) for no, name in enumerate(compared)]
+    change = F.when(n_old == 0, "added").when(n_new == 0, "removed").otherwise("changed")
+    return (
+        tallies.select(*keys, *SIDES, "differs", F.posexplode_outer("values"))
+        .groupBy(*keys, "pos", "col")
+        .agg(*[F.sum(side).alias(side) for side in SIDES], differs)
+        .groupBy(*keys)
+        .agg(
+            *[F.sum(F.when(is_first, F.col(side))).alias(side) for side in SIDES],
+            differs,
+            F.concat_ws(",", *names).alias("names"),
+        )
+        .where("differs")
+        .select(
             F.lit(table).alias("table_name"),
             F.col(key_id).alias("key_id"),
             (F.col(*detail) if detail else F.lit(None)).cast("string").alias("key_detail"),
-            F.array(*[v.cast("string") for v in values]).cast("array<string>").alias("values"),
-            F.lit(is_new).alias("is_new"),
+            change.alias("change"),
+            *SIDES,
+            F.when(change == "changed", F.col("names")).alias("changed_columns"),
         )
-
-    both = side(old.raw(table), False).union(side(new.raw(table), True))
-    return both.groupBy(*RECORD, "values").agg(
-        F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new")
     )
