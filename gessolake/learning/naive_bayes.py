@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gessolake.functions.columns import or_zero
-from gessolake.operators.skew import lookup
+from gessolake.operators.skew import cluster, lookup, per_key, tasks_to_fit
 from gessolake.operators.windows import number_rows
 from gessolake.workspace import materialise
 
@@ -25,19 +25,23 @@ def classify(examples: DataFrame, features: DataFrame) -> DataFrame:
     if not n_labels:
         return examples.withColumn("prediction", F.col("label"))
     slots = range(min(n_labels, LABELS_PER_BLOCK))
+    tasks = tasks_to_fit(features, ["id"])
 
     # Up to a term that all labels share, this is log(P(label | feature) / P(label)).
     weight = F.log1p(F.col("count") / (F.col("smoothing") * F.col("share"))).cast("float")
-    counts = lookup(features, labelled, "id").groupBy("feature", "smoothing", "label").count()
+    seen = lookup(features, labelled, "id", tasks=tasks)
+    counts = seen.groupBy("feature", "smoothing", "label").count()
     weights = materialise(
-        lookup(counts, labels, "label", profile=labelled)
+        cluster(lookup(counts, labels, "label", profile=labelled), ["feature", "block"], tasks)
         .groupBy("feature", "block")
         .agg(*[F.max(F.when(F.col("slot") == slot, weight)).alias(f"w{slot}") for slot in slots])
     )
-    evidence = (
-        lookup(features, weights, "feature")
-        .groupBy("id", "block")
-        .agg(*[or_zero(F.sum(f"w{slot}")).alias(f"w{slot}") for slot in slots])
+    sums = [or_zero(F.sum(f"w{slot}")).alias(f"w{slot}") for slot in slots]
+    evidence = per_key(
+        lookup(features, weights, "feature", tasks=tasks),
+        ["id"],
+        lambda weighed: weighed.groupBy("id", "block").agg(*sums),
+        profile=features,
     )
     blocks = labels.groupBy("block").agg(
         F.sort_array(F.collect_list(F.struct("slot", "candidate")))["candidate"].alias("candidates")
