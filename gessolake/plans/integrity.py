@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gessolake.functions.columns import or_zero, sort_key
 from gessolake.operators.duplicates import number_copies
 from gessolake.operators.relations import certainly_absent, stack
+from gessolake.operators.skew import per_key
 from gessolake.session import run_together
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.sources.schemas import CATALOGUE, KEYS, LINKS, OFFER_KEY, Link
@@ -35,9 +36,8 @@ def duplicate_key_report(spark: SparkSession, dataset: Dataset) -> DataFrame:
         rows, copies = tables.raw(table), F.col("copies")
         others = [sort_key(field) for field in rows.schema if field.name not in KEYS[table]]
         varies = [(F.min(c) != F.max(c)) | F.count(c).between(1, F.count("*") - 1) for c in others]
-        keys = rows.groupBy(*KEYS[table]).agg(
-            F.count("*").alias("copies"), reduce(or_, varies, F.lit(False)).alias("conflicts")
-        )
+        tally = F.count("*").alias("copies"), reduce(or_, varies, F.lit(False)).alias("conflicts")
+        keys = per_key(rows, KEYS[table], lambda part: part.groupBy(*KEYS[table]).agg(*tally))
         return keys.select(
             F.lit(table).alias("table_name"),
             F.count("*").alias("n_keys"),
@@ -47,7 +47,7 @@ def duplicate_key_report(spark: SparkSession, dataset: Dataset) -> DataFrame:
             or_zero(F.max(copies)).alias("max_copies"),
         )
 
-    return stack(map(report, CATALOGUE))
+    return stack(run_together(spark, [partial(report, table) for table in CATALOGUE]))
 
 
 def number_repeated_offers(spark: SparkSession, dataset: Dataset) -> DataFrame:
