@@ -15,8 +15,7 @@ from gessolake.functions.columns import unused_name
 from gessolake.functions.offers import is_marked_up
 from gessolake.jobs.reports import count_report
 from gessolake.operators.duplicates import number_copies
-from gessolake.operators.relations import distinct_ids
-from gessolake.operators.skew import lookup
+from gessolake.operators.relations import flag_matches
 from gessolake.sources.catalogue import (
     CLEANED_TABLES,
     INVALID_HOURS_COPY,
@@ -155,7 +154,7 @@ def _with_broken_links(tables: Catalogue, table: str, name: str) -> DataFrame:
     for link in LINKS:
         if link.child == table:
             found = unused_name(f"found_{link.column}", rows.columns)
-            known = distinct_ids(tables.raw(link.parent), link.column).withColumn(found, F.lit(1))
-            rows = lookup(rows, known, link.column, "left", profile=tables.raw(table))
-            reasons[found] = F.when(F.col(found).isNull(), f"unknown_{link.column}")
+            parent = tables.raw(link.parent)
+            rows = flag_matches(rows, parent, link.column, found, stored=tables.raw(table))
+            reasons[found] = F.when(~F.col(found), f"unknown_{link.column}")
     return rows.withColumn(name, F.concat_ws(", ", *reasons.values())).drop(*reasons)

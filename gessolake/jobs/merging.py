@@ -54,15 +54,15 @@ def upsert_imported_works(
 def upsert_works(works: DataFrame, revisions: DataFrame, report: str = "action") -> DataFrame:
     """Apply ``revisions`` to ``works``, both with one row per work id, and add the action."""
     details = [name for name in CATALOGUE["artwork"].names if name != "work_id"]
-    old, new = F.col("_old"), F.col("_new")
+    old, new = F.struct(*details), F.col("_new")
     action = (
-        F.when(old.isNull(), "inserted")
+        F.when(F.isnull("_old"), "inserted")
         .when(new.isNull() | (new == old), UNCHANGED)
         .otherwise("updated")
     )
     values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in details}
     return (
-        works.withColumn("_old", F.struct(*details))
+        works.withColumn("_old", F.lit(True))
         .join(revisions.select("work_id", F.struct(*details).alias("_new")), "work_id", "full")
         .withColumns(values | {report: action})
         .drop("_old", "_new")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gessolake.operators.skew import lookup
+from gessolake.workspace import is_small, materialise
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -49,6 +50,25 @@ def lacking_match(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return lookup(left, distinct_ids(right, key), key, "left_anti")
 
 
+def flag_matches(
+    left: DataFrame, right: DataFrame, key: str, name: str, *, stored: DataFrame | None = None
+) -> DataFrame:
+    """Add to ``left`` whether its key occurs in ``right``, where most keys are expected to.
+
+    If the known ids are too many to broadcast, the dangling ones are found from the ids alone and
+    looked up instead. Whole rows are shuffled only if those are too many as well. ``left`` is read
+    twice, unless a ``stored`` table with just the same keys is given.
+    """
+    stored = left if stored is None else stored
+    ids = distinct_ids(right, key)
+    lists_known = is_small(ids)
+    if not lists_known:
+        ids = materialise(distinct_ids(stored, key).join(ids, key, "left_anti"))
+    found = lookup(left, ids.withColumn(name, F.lit(True)), key, "left", profile=stored)
+    is_listed = F.col(name).isNotNull()
+    return found.withColumn(name, is_listed if lists_known else F.col(key).isNotNull() & ~is_listed)
+
+
 def certainly_absent(
     left: DataFrame, right: DataFrame, key: str, *, profile: DataFrame | None = None
 ) -> DataFrame:

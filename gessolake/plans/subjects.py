@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gessolake.functions.text import sorted_list
 from gessolake.operators.baskets import count_together
 from gessolake.operators.ranking import head_and_tail, top_with_ties
-from gessolake.operators.relations import having_match
+from gessolake.operators.relations import flag_matches, having_match
 from gessolake.operators.skew import lookup
 from gessolake.sources.catalogue import Catalogue, Dataset
 from gessolake.workspace import materialise
@@ -20,12 +20,12 @@ def subject_tags(spark: SparkSession, dataset: Dataset) -> DataFrame:
 def top_subjects(spark: SparkSession, dataset: Dataset, *, k: int = 10) -> DataFrame:
     """The subjects ranked up to ``k`` by number of catalogued works, keeping ties."""
     tables = Catalogue.open(spark, dataset)
-    tags = having_match(
-        tables.clean("work_subject"),
-        tables.raw("artwork"),
-        "work_id",
-        profile=tables.raw("work_subject"),
-    )
+    tags, works = tables.clean("work_subject").select("work_id", "subject"), tables.raw("artwork")
+    if "work_subject" in tables.clean_tables:
+        tags = flag_matches(tags, works, "work_id", "is_catalogued").where("is_catalogued")
+    else:
+        # Cleaning shuffles the tags by work anyway, and the join shares that shuffle.
+        tags = having_match(tags, works, "work_id", profile=tables.raw("work_subject"))
     counts = tags.groupBy("subject").agg(F.count("*").alias("no_of_paintings"))
     return top_with_ties(counts, "no_of_paintings", k)
 

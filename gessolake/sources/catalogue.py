@@ -27,6 +27,10 @@ INVALID_HOURS_COPY = 2
 # latter matters because repairing opening hours again would drop more rows.
 SNAPSHOT_NOTE = "_SNAPSHOT.json"
 
+# Snapshots pile up, so they are packed more tightly than by default, unless a session sets a codec.
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
+SNAPSHOT_CODEC = "zstd"
+
 # Says of a folder of tables that all of them are clean.
 CLEAN_MARKER = "_CLEAN"
 
@@ -214,7 +218,8 @@ class Catalogue:
             return self._save_to_database(root, frames, set(clean))
         unstored = [name for name in CATALOGUE | FEEDS if name not in self.locations | dict(frames)]
         written = {table: self.raw(table) for table in unstored if self.has(table)} | dict(frames)
-        saved = self._add_snapshot(root, written, clean, lambda _, rows, at: save_table(rows, at))
+        save = partial(save_table, compression=self.spark.conf.get(CODEC_SETTING, SNAPSHOT_CODEC))
+        saved = self._add_snapshot(root, written, clean, lambda _, rows, at: save(rows, at))
         return {name: saved[name] for name in frames}
 
     def _save_to_database(

@@ -20,9 +20,9 @@ FINISHED_MARKER = "_FINISHED"
 DIGITS = 9
 
 
-def save_table(df: DataFrame, target: str) -> DataFrame:
+def save_table(df: DataFrame, target: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to a path that must not exist yet, and return the saved rows."""
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").parquet(target, compression=compression)
     return read_folders(df.sparkSession, [target], df.schema)
 
 
