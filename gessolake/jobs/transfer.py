@@ -37,14 +37,24 @@ def load_tables(
 
 
 def export_tables(
-    spark: SparkSession, dataset: Dataset, target: str, *, file_format: str = "csv"
+    spark: SparkSession,
+    dataset: Dataset,
+    target: str,
+    *,
+    file_format: str = "csv",
+    compression: str | None = None,
 ) -> DataFrame:
-    """Write the stored tables as files that ``load_tables`` reads back, and count their rows."""
+    """Write the stored tables as files that ``load_tables`` reads back, and count their rows.
+
+    CSV and JSON take several times the room of the tables, unless ``compression`` names a codec
+    such as ``gzip``. Loading recognises the codec by the ending of each file's name.
+    """
     tables = Catalogue.open(spark, dataset).check()
     folder = tables.output_folder(target, "exported")
 
     def export(table: str) -> None:
-        write_files(tables.raw(table), table_path(folder, table, file_format), file_format)
+        path = table_path(folder, table, file_format)
+        write_files(tables.raw(table), path, file_format, compression=compression)
 
     run_together(spark, [partial(export, table) for table in CATALOGUE])
     return count_report({table: {"n_rows": tables.raw(table)} for table in CATALOGUE})

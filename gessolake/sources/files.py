@@ -21,14 +21,23 @@ CSV_DIALECT = {
 }
 WRITE_OPTIONS = {"csv": CSV_DIALECT, "json": {"ignoreNullFields": False}, "orc": {}, "parquet": {}}
 
+# One task has to read a whole compressed text file, so such files are kept short.
+COMPRESSED_TEXT_OPTIONS = {"maxRecordsPerFile": 1_000_000, "zlib.compress.level": "BEST_SPEED"}
+
 # JSON records with more distinct keys than this are refused as not being a table.
 MAX_COLUMNS = 10_000
 
 
-def write_files(df: DataFrame, path: str, file_format: str) -> None:
+def write_files(
+    df: DataFrame, path: str, file_format: str, *, compression: str | None = None
+) -> None:
     """Write a table to a new folder, in the dialect that ``read_files`` expects."""
     _check_format(file_format)
-    df.write.format(file_format).options(**WRITE_OPTIONS[file_format]).save(path)
+    options = WRITE_OPTIONS[file_format]
+    if compression:
+        options = options | {"compression": compression}
+        options |= COMPRESSED_TEXT_OPTIONS if file_format in ("csv", "json") else {}
+    df.write.format(file_format).options(**options).save(path)
 
 
 def read_files(

@@ -11,7 +11,7 @@ from gessolake.sources.files import read_files, write_files
 from gessolake.sources.schemas import CATALOGUE
 from gessolake.sources.sinks import Versions
 from gessolake.workspace import materialise, shared_folder
-from tests.support import bag, column, defined_rows, frame, query, rows, stored
+from tests.support import bag, column, defined_rows, frame, query, rows, stored, write_dataset
 
 # Made up to trip a CSV reader.
 AWKWARD_TEXTS = [
@@ -44,6 +44,17 @@ def test_any_text_survives_a_round_trip(spark, target, file_format, texts):
     assert rows(read_files(spark, "artist", target, file_format)) == bag(artists)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_a_compressed_export_is_small_and_loads_intact(spark, tmp_path, file_format):
+    artists, files = list(enumerate(AWKWARD_TEXTS)), tmp_path / "files"
+    dataset = write_dataset(tmp_path / "raw", artist=artists)
+    export_tables(spark, dataset, files, file_format=file_format, compression="gzip")
+    written = sum(path.stat().st_size for path in files.glob("*/part-*"))
+    assert 0 < written < sum(map(len, AWKWARD_TEXTS)) / 10
+    load_tables(spark, files, tmp_path / "loaded", file_format=file_format)
+    assert bag(stored(tmp_path / "loaded", "artist")) == bag(artists)
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_columns_are_matched_by_header(spark, tmp_path, line_end):
     lines = ["born,full_name,artist_id", '1900,"Bo ""B"", Jr",', "1901,Cy,7", ""]
